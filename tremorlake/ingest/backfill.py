@@ -4,7 +4,7 @@ Each load's resume point depends on the one before, yet no loop over days is nee
 moves the point back, and an event that a load filters out could not have moved it forward. So the
 point after a day is the running maximum, over the successful days, of each day's own point.
 
-The windows without a partition below, and the broadcasts, hold one row per calendar day.
+The windows without a partition below hold one row per calendar day.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from tremorlake.functions.times import epoch_ms_of, timestamp_of, utc_date
 from tremorlake.ingest.audit import FAILURE, FIRST_START_MS, JOB_ID, SOURCE_NAME, SUCCESS, resume_after
 from tremorlake.ingest.load import in_scope
 from tremorlake.operators.joins import lookup
-from tremorlake.session import materialize, run_together
+from tremorlake.scratch import materialize
+from tremorlake.session import run_together
 from tremorlake.sources.feed import accepted, flatten_feed
 from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def replay_daily(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     )
     runs = materialize(_daily_runs(offers))
     batches = (
-        offers.join(F.broadcast(runs.where("unusable = 0")), "run_date")
+        offers.join(runs.where("unusable = 0"), "run_date")
         .where(in_scope(F.col("start_ms")))
         .withColumn(LOAD_TIME, F.timestamp_millis(epoch_ms_of("run_time")))
     )
@@ -102,6 +103,7 @@ def missed_late_events(responses: DataFrame) -> DataFrame:
         .agg(F.max("time").alias("max_time"))
         .select("run_date", F.max(resume_after("max_time")).over(_days(-1)).alias("cutoff"))
     )
+    # A century of cutoffs takes under a megabyte.
     return (
         offers.where("id IS NOT NULL")
         .join(F.broadcast(cutoffs), "run_date")

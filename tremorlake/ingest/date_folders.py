@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.folders import Folder
 from tremorlake.functions.times import date_of
 from tremorlake.operators.joins import new_rows, union_all
+from tremorlake.scratch import materialize
 from tremorlake.session import default_settings, small_frame
 from tremorlake.sources.schemas import RAW, ddl
-from tremorlake.sources.tables import Folder
 
 _SCHEMA = ddl({**RAW, "event_date": "date"})
 
@@ -36,19 +37,19 @@ class DateFolders:
 
     def load(self, batch: DataFrame) -> DataFrame:
         """Add the rows of ids that no folder holds, and describe each date as read back afterwards."""
-        before = self.read()
-        self.append(new_rows(batch, before, "id"))
-        states = [
-            before.selectExpr("event_date", "true AS earlier"),
-            self.read().selectExpr("event_date", "false AS earlier", "mag"),
+        added = materialize(new_rows(batch, self.read(), "id"))
+        self.append(added)
+        tallied = [
+            added.select(date_of("time").alias("event_date"), F.lit(True).alias("added")),
+            self.read().selectExpr("event_date", "false AS added", "mag"),
         ]
         return (
-            union_all(states)
+            union_all(tallied)
             .groupBy("event_date")
             .agg(
-                F.expr("count_if(earlier) AS rows_before"),
-                F.expr("count_if(NOT earlier) - count_if(earlier) AS rows_added"),
-                F.expr("count_if(NOT earlier) AS rows_after"),
+                F.expr("count_if(NOT added) - count_if(added) AS rows_before"),
+                F.expr("count_if(added) AS rows_added"),
+                F.expr("count_if(NOT added) AS rows_after"),
                 F.max("mag").alias("max_mag"),
             )
             .withColumn("touched", F.col("rows_added") > 0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.attributes import MIN_MAGNITUDE
@@ -18,9 +18,17 @@ from tremorlake.ingest.audit import FIRST_START_MS, Run, resume_after
 from tremorlake.operators.joins import new_rows
 from tremorlake.sources.feed import flatten_feed, unusable_responses
 from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.service import EventService
 from tremorlake.sources.tables import Table, Written
 from tremorlake.sources.warehouse import Warehouse
 
+# Responses that were fetched already, or the service to ask for them.
+Feed = DataFrame | EventService
+
+
+class FetchFailed(RuntimeError):
+    """The service gave no usable response for part of the period asked for."""
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -49,12 +57,20 @@ def set_aside_unusable(warehouse: Warehouse, responses: DataFrame) -> Written:
 
 
 def ingest(
-    warehouse: Warehouse, responses: DataFrame, *, min_magnitude: float = MIN_MAGNITUDE, step_ms: int = SECOND_MS
+    warehouse: Warehouse, feed: Feed, *, min_magnitude: float = MIN_MAGNITUDE, step_ms: int = SECOND_MS
 ) -> LoadResult:
-    """Load the feed's events from the resume point on. A failure is logged and then raised."""
+    """Load the feed's events from the resume point on. A failure is logged and then raised.
+
+    Unusable responses are set aside. From a service they also fail the load, so that the next one
+    asks for the same period again.
+    """
 
     def fetch(start_ms: int) -> DataFrame:
-        set_aside_unusable(warehouse, responses)
+        live = isinstance(feed, EventService)
+        responses = feed.fetch(warehouse.spark, start_ms, min_magnitude) if live else feed
+        rejected = set_aside_unusable(warehouse, responses)
+        if live and rejected.count:
+            raise FetchFailed(f"Unusable responses: {rejected.count}. They are in the table rejected_responses.")
         events = flatten_feed(responses).where(in_scope(start_ms, min_magnitude))
         return events.withColumn(LOAD_TIME, F.current_timestamp())
 
@@ -77,9 +93,7 @@ def _load(
         table.create_if_absent()
     run = Run.begin(audit)
     try:
-        seen = Observation()
-        batch = fetch(run.start_ms).observe(seen, resume_after(F.max("time"), step_ms).alias("resume_ms"))
-        landed = landing.replace(batch, unless_empty=True)
+        landed = landing.replace(fetch(run.start_ms), observe=[resume_after(F.max("time"), step_ms)], unless_empty=True)
         report("landing")
         added = insert_new(main, landed.rows) if landed.count else landed
         report("main")
@@ -88,6 +102,6 @@ def _load(
         raise
     if landed.count == 0:
         return LoadResult(added, run.succeed(0, run.resume_point), "SUCCESS: No new records to ingest.")
-    resume_ms = seen.get["resume_ms"]
+    (resume_ms,) = landed.observed
     entry = run.succeed(added.count, None if resume_ms is None else from_epoch_ms(resume_ms))
     return LoadResult(added, entry, f"SUCCESS: {added.count} rows ingested.")

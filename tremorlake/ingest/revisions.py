@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import broadcast_if_small, narrow_to
+from tremorlake.operators.joins import narrow_to
 from tremorlake.operators.latest import latest_rows
-from tremorlake.session import materialize_counted
+from tremorlake.scratch import materialize
 from tremorlake.sources.schemas import RAW
 from tremorlake.sources.tables import Table
 
@@ -56,11 +56,10 @@ def merge_revisions(main: Table, batch: DataFrame) -> DataFrame:
     with the `action` taken: 'inserted', 'updated' or 'kept'.
     """
     before = main.read()
-    winners, count = materialize_counted(
+    winners = materialize(
         _side_by_side(before, batch, "left")
         .where("stored.id IS NULL OR struct(landed.updated, landed.time) > struct(stored.updated, stored.time)")
         .selectExpr("landed.*", "if(stored.id IS NULL, 'inserted', 'updated') AS action")
     )
     merged = main.replace(latest_revisions(before.unionByName(winners.select(*RAW)))).rows
-    actions = broadcast_if_small(winners.select("id", "action"), count)
-    return merged.join(actions, "id", "left").fillna({"action": "kept"})
+    return merged.join(winners.select("id", "action"), "id", "left").fillna({"action": "kept"})

@@ -1,49 +1,46 @@
-"""Predicting the alert level from an event's measurements, by multinomial logistic regression."""
+"""Predicting the alert level from an event's measurements, with a decision tree.
+
+The level follows the shaking above all, but the events that lack a level often lack an intensity too.
+So a missing intensity is first estimated from magnitude and depth. The measurements are then put in
+steps, and the tree learns from each distinct example once, weighted by its events: a table whose size
+is bounded, whatever the size of the catalogue.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.attributes import ALERT_LEVELS, alert_rank
 from tremorlake.functions.times import to_epoch_ms
-from tremorlake.session import materialize_counted
+from tremorlake.learning import intensity
+from tremorlake.scratch import materialize, materialize_observed
 
 TEST_FROM = datetime(2026, 10, 1)
+TREE_DEPTH = 5
+MIN_LEAF_EVENTS = 25
 
-# Each measure with the range it is clipped to, so that a wild value can't sway the fit. Intensity
-# comes twice, since nearly all the difference between levels lies above 4.
+# Each measure with the range it is clipped to, and the size of its steps.
 _MEASURES = (
-    ("mmi", 0, 4),
-    ("mmi", 4, 10),
-    ("cdi", 0, 10),
-    ("mag", 4, 10),
-    ("ln(greatest(depth, 0) + 10)", 2, 7),
-    ("log1p(greatest(felt, 0))", 0, 12),
-    ("if(tsunami = 1, 1, 0)", 0, 1),
-    *[(f"if({name} IS NULL, 1, 0)", 0, 1) for name in ("mmi", "cdi", "mag", "depth")],
-    # Where intensity is unknown, magnitude has to stand in for it.
-    ("if(mmi IS NULL, mag, NULL)", 4, 10),
+    ("shaking", 0, 12, 0.1),
+    ("cdi", 0, 12, 2),
+    ("mag", 4, 10, 1),
+    ("depth", 0, 300, 75),
+    ("log10(felt + 1D)", 0, 5, 1),
+    ("tsunami", 0, 1, 1),
 )
-
-
-def _features() -> Column:
-    clipped = ", ".join(f"double(least(greatest({value}, {low}), {high}))" for value, low, high in _MEASURES)
-    return array_to_vector(F.expr(f"array({clipped})"))
-
-
-def _level_name(index: str) -> Column:
-    return F.get(F.lit(list(ALERT_LEVELS)), F.col(index).cast("int"))
+# Enough for the tree to try a split at every step of every measure.
+_SPLITS = 256
 
 
 def predict_alerts(events: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """Each event with its `split`, its `label` if it has one, and the `predicted` level.
 
-    The model is fitted on the labelled events before `test_from`; later ones are held out.
+    All is fitted on the labelled events before `test_from`; later ones are held out.
     """
     split = (
         F.when(F.col("level").isNull(), "unlabelled")
@@ -51,15 +48,44 @@ def predict_alerts(events: DataFrame, test_from: datetime = TEST_FROM) -> DataFr
         .otherwise("train")
     )
     training = F.col("split") == "train"
-    examples, training_rows = materialize_counted(
+    examples, (training_events, *moments) = materialize_observed(
         events.withColumn("level", alert_rank() - 1).select(
-            "id", split.alias("split"), "level", _features().alias("features")
+            "id", split.alias("split"), "level", "mmi", "cdi", "mag", "depth", "felt", "tsunami"
         ),
-        training,
+        F.count(F.when(training, 1)),
+        *intensity.moments(among=training),
     )
-    if training_rows:
-        regression = LogisticRegression(labelCol="level", family="multinomial", regParam=1e-4, maxIter=25, tol=1e-4)
-        scored = regression.fit(examples.where(training)).transform(examples)
+    examples = examples.withColumn("shaking", F.coalesce("mmi", intensity.fitted_intensity(moments)))
+    if training_events:
+        tree = _fit(examples.where(training), training_events)
+        scored = tree.transform(examples.withColumn("features", array_to_vector(F.array(*_steps()))))
     else:
         scored = examples.withColumn("prediction", F.lit(0))
-    return scored.select("id", "split", _level_name("level").alias("label"), _level_name("prediction").alias("predicted"))
+    return scored.select("id", "split", _level_name("level", "label"), _level_name("prediction", "predicted"))
+
+
+def _steps() -> list[Column]:
+    """The number of each measure's step, or -1 where it is unknown."""
+    return [
+        F.expr(f"nvl2({value}, rint(least(greatest({value}, {low}), {high}) / {step}D), -1) AS step_{number}")
+        for number, (value, low, high, step) in enumerate(_MEASURES)
+    ]
+
+
+def _fit(training: DataFrame, events: int) -> DecisionTreeClassificationModel:
+    distinct = materialize(training.groupBy(*_steps(), "level").count())
+    tree = DecisionTreeClassifier(
+        labelCol="level",
+        weightCol="count",
+        maxDepth=TREE_DEPTH,
+        maxBins=_SPLITS,
+        minWeightFractionPerNode=min(MIN_LEAF_EVENTS / events, 0.1),
+        seed=0,
+    )
+    levels = {"ml_attr": {"type": "nominal", "vals": list(ALERT_LEVELS)}}
+    features = array_to_vector(F.array(*distinct.columns[: len(_MEASURES)]))
+    return tree.fit(distinct.withMetadata("level", levels).withColumn("features", features))
+
+
+def _level_name(index: str, name: str) -> Column:
+    return F.get(F.lit(list(ALERT_LEVELS)), F.col(index).cast("int")).alias(name)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, on_globe, unit_vector
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize
 
 CLUSTERS = 20
 # A centre is final when it is this near to the mean direction of its events.
 TOLERANCE = 0.005
 
-# The sphere passes through fewer than 5,000 cubes of this edge.
-_FIRST_EDGE = 1 / 16
+# The sphere passes through fewer than 20,000 cubes of this edge.
+_FIRST_EDGE = 1 / 32
 _CELLS_PER_CLUSTER = 10
 _RESTARTS, _SEED_STEPS, _MAX_PASSES = 6, 25, 100
 

@@ -22,7 +22,7 @@ from tremorlake.functions.attributes import MIN_MAGNITUDE, PLAUSIBLE_MAGNITUDES
 from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.times import DAY_MS, timestamp_of
 from tremorlake.operators.joins import union_all
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize_observed
 from tremorlake.sources.schemas import LOAD_TIME
 
 REGION_DEGREES = 2
@@ -69,17 +69,20 @@ def _catalog(events: DataFrame) -> tuple[DataFrame, int]:
     """The plausible events by region, and when they end. None can happen after it was loaded."""
     row, column = grid_cell(1 / REGION_DEGREES)
     plausible = on_globe() & F.col("mag").between(MIN_MAGNITUDE, PLAUSIBLE_MAGNITUDES[1])
-    catalog = materialize(
+    catalog, (newest_ms,) = materialize_observed(
         events.where(plausible & (F.col("time") <= F.unix_millis(LOAD_TIME))).select(
             (row * REGION_DEGREES).alias("region_lat"), (column * REGION_DEGREES).alias("region_lon"), "time", "mag"
-        )
+        ),
+        F.max("time"),
     )
-    return catalog, (catalog.agg(F.max("time")).first()[0] or 0) + 1
+    return catalog, (newest_ms or 0) + 1
 
 
 def _forecast(catalog: DataFrame, start_ms: int) -> DataFrame:
-    panel = materialize(_panel(catalog, start_ms))
-    model = _fit(panel.where("fitted"))
+    summed = ["observed", "usual", *[f"pressures[{shape}]" for shape in range(len(_SHAPES))]]
+    sums = [F.expr(f"sum(if(fitted, {value}, 0))") for value in summed]
+    panel, (observed, usual, *pressures) = materialize_observed(_panel(catalog, start_ms), *sums)
+    model = _fit(panel.where("fitted"), observed, usual, pressures)
     alpha, decay = _SHAPES[model.shape]
     background = model.usual_weight * F.col("usual")
     triggered = model.pressure_weight * F.col("pressures")[model.shape]
@@ -129,14 +132,12 @@ def _panel(catalog: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
-def _fit(panel: DataFrame) -> Triggering:
-    """The most likely model.
+def _fit(panel: DataFrame, observed: int, usual: float, pressures: list[float]) -> Triggering:
+    """The most likely model, given the sums of the panel's columns.
 
     At the maximum, the expected events add up to the observed ones. That leaves one unknown for b and
     K together, the share of events that are triggered, and one pass can score every choice.
     """
-    sums = [f"sum(pressures[{shape}])" for shape in range(len(_SHAPES))]
-    observed, usual, *pressures = panel.selectExpr("sum(observed)", "sum(usual)", *sums).first()
     if not observed or not all(pressures):
         return Triggering()
     share = F.col("percent") / 100

@@ -1,12 +1,17 @@
-"""Shaking intensity from magnitude and depth: mmi = a + b * mag + c * ln(depth + 10)."""
+"""Shaking intensity from magnitude and depth: mmi = a + b * mag + c * ln(depth + 10).
+
+Least squares needs only means and covariances, which are gathered while the events are being stored.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.attributes import plausible_magnitude
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize_observed
 
 DEPTH_OFFSET_KM = 10
 
@@ -17,25 +22,33 @@ _COLLINEAR = 1e-11
 
 def fill_intensity(events: DataFrame) -> DataFrame:
     """Each plausible event with the least-squares estimate of `mmi`, which fills it where missing."""
-    usable = materialize(
-        events.where(plausible_magnitude() & (F.col("depth") > -DEPTH_OFFSET_KM)).select(
-            "id", "mmi", "mag", F.log(F.col("depth") + DEPTH_OFFSET_KM).alias("log_depth")
-        )
-    )
-    predicted = usable.select("id", "mmi", _fit(usable.where("mmi IS NOT NULL")).alias("predicted_mmi"))
+    usable, values = materialize_observed(events.where(_plausible()).select("id", "mmi", "mag", "depth"), *moments())
+    predicted = usable.select("id", "mmi", fitted_intensity(values).alias("predicted_mmi"))
     return predicted.withColumn("filled_mmi", F.coalesce("mmi", "predicted_mmi"))
 
 
-def _fit(known: DataFrame) -> Column:
-    """The fitted model, from one pass for means and covariances; null if no single fit is best."""
-    means = ("avg(mag)", "avg(log_depth)", "avg(mmi)")
-    spreads = ("var_pop(mag)", "var_pop(log_depth)", "covar_pop(mag, log_depth)")
-    links = ("covar_pop(mag, mmi)", "covar_pop(log_depth, mmi)")
-    moments = known.selectExpr(*means, *spreads, *links).first()
-    mag, depth, mmi, var_mag, var_depth, mag_depth, mag_mmi, depth_mmi = (value or 0.0 for value in moments)
+def moments(among: Column | bool = True) -> list[Column]:
+    """The aggregates that the fit needs, over the plausible events with an intensity."""
+    known = _plausible() & F.col("mmi").isNotNull() & among
+    mag, depth, mmi = (F.when(known, value) for value in (F.col("mag"), _log_depth(), F.col("mmi")))
+    pairs = ((mag, mag), (depth, depth), (mag, depth), (mag, mmi), (depth, mmi))
+    return [F.avg(mag), F.avg(depth), F.avg(mmi), *[F.covar_pop(*pair) for pair in pairs]]
+
+
+def fitted_intensity(values: Sequence[float | None]) -> Column:
+    """The model for the given values of `moments`; null if no single fit is best."""
+    mag, depth, mmi, var_mag, var_depth, mag_depth, mag_mmi, depth_mmi = (value or 0.0 for value in values)
     determinant = var_mag * var_depth - mag_depth**2
     if min(var_mag, var_depth) < _NO_VARIANCE or determinant < _COLLINEAR * var_mag * var_depth:
         return F.lit(None).cast("double")
     per_mag = (mag_mmi * var_depth - depth_mmi * mag_depth) / determinant
     per_depth = (depth_mmi * var_mag - mag_mmi * mag_depth) / determinant
-    return mmi + per_mag * (F.col("mag") - mag) + per_depth * (F.col("log_depth") - depth)
+    return F.when(_plausible(), mmi + per_mag * (F.col("mag") - mag) + per_depth * (_log_depth() - depth))
+
+
+def _plausible() -> Column:
+    return plausible_magnitude() & (F.col("depth") > -DEPTH_OFFSET_KM)
+
+
+def _log_depth() -> Column:
+    return F.log(F.col("depth") + DEPTH_OFFSET_KM)

@@ -15,7 +15,7 @@ from tremorlake.operators.joins import lookup
 from tremorlake.operators.latest import top_rows
 from tremorlake.places.parsing import ending
 from tremorlake.places.replies import clean_replies
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 MIN_VARIANT_LENGTH = 4

@@ -9,7 +9,6 @@ from tremorlake.functions import attributes
 from tremorlake.functions.keys import KEY_ATTRIBUTES
 from tremorlake.functions.times import timestamp_of
 from tremorlake.models.events import RECENCY
-from tremorlake.operators.latest import latest_rows
 from tremorlake.operators.ordered import group_sum, lag, lead, ordered_groups, row_number
 from tremorlake.operators.validity import expiry, validity
 
@@ -64,9 +63,11 @@ def revision_history(raw: DataFrame, batch: DataFrame) -> DataFrame:
         .unionByName(batch.selectExpr(*columns, "false AS loaded"))
         .where("id IS NOT NULL AND updated IS NOT NULL")
     )
-    versions = latest_rows(rows, ["id", "time", "updated"], ["loaded"])
+    version = F.struct("updated", "time")
     return (
-        ordered_groups(versions, ["id"], ["updated", "time"], sized_by=rows)
+        ordered_groups(rows, ["id"], ["updated", "time", F.desc("loaded")])
+        .scan(version_before=lag(version))
+        .where(~version.eqNullSafe(F.col("version_before")))
         .scan(version_no=row_number(), next_updated=lead("updated"), previous_mag=lag("mag"))
         .rows()
         .select(

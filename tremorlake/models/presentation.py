@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.functions.attributes import decode
 from tremorlake.functions.text import sql_literal
 from tremorlake.models.marts import BOOKKEEPING_COLUMNS, MARTS
 from tremorlake.operators.joins import union_all
@@ -41,10 +42,13 @@ def store_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> dict[st
 
 def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Create or replace the views of the given stored marts, and return them by view name."""
+    for layer in ("marts", "presentation"):
+        location = sql_literal(warehouse.folder(layer, ""))
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database(layer)} LOCATION {location}")
     views = {}
     for name, rows in stored_marts.items():
         table = _point_catalog_at(warehouse, name, rows.schema)
-        view = f"{_database(warehouse, 'presentation')}.{view_name(name)}"
+        view = f"{warehouse.database('presentation')}.{view_name(name)}"
         columns = ", ".join(column for column in rows.columns if column not in BOOKKEEPING_COLUMNS)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
         views[view_name(name)] = warehouse.spark.table(view)
@@ -54,21 +58,21 @@ def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -
 def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
     """Per view: its columns, rows, distinct keys, and rows with a null anywhere."""
     keys = {view_name(name): mart.key for name, mart in MARTS.items()}
-    labels = [(name, ",".join(sorted(map(str.lower, view.columns)))) for name, view in views.items()]
+    columns = {name: ",".join(sorted(map(str.lower, view.columns))) for name, view in views.items()}
     rows = union_all(
-        views[name].selectExpr(
+        view.selectExpr(
             f"'{name}' AS view_name",
-            f"'{columns}' AS column_names",
             f"CAST({keys[name]} AS string) AS key",
-            " OR ".join(f"{column} IS NULL" for column in views[name].columns) + " AS incomplete",
+            " OR ".join(f"{column} IS NULL" for column in view.columns) + " AS incomplete",
         )
-        for name, columns in labels
+        for name, view in views.items()
     )
-    listed = small_frame(rows.sparkSession, labels, "view_name string, column_names string")
+    listed = small_frame(rows.sparkSession, [(name,) for name in views], "view_name string")
     return (
         union_all([rows, listed])
-        .groupBy("view_name", "column_names")
+        .groupBy("view_name")
         .agg(
+            decode("view_name", columns).alias("column_names"),
             F.count("incomplete").alias("row_count"),
             F.count_distinct("key").alias("distinct_keys"),
             F.count_if("incomplete").alias("incomplete_rows"),
@@ -82,16 +86,10 @@ def _show_if_published(warehouse: Warehouse, name: str, stored: DataFrame) -> Da
     return stored
 
 
-def _database(warehouse: Warehouse, layer: str) -> str:
-    database, location = warehouse.database(layer), sql_literal(warehouse.folder(layer, ""))
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-    return database
-
-
 def _point_catalog_at(warehouse: Warehouse, name: str, schema: StructType) -> str:
     spark = warehouse.spark
-    table = f"{_database(warehouse, 'marts')}.{name}"
-    location = sql_literal(warehouse.table("marts", name).location)
+    table = f"{warehouse.database('marts')}.{name}"
+    location = sql_literal(warehouse.table("marts", name).location.path)
     if not spark.catalog.tableExists(table):
         storage = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
         spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) {storage}")

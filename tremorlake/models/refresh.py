@@ -12,9 +12,9 @@ from tremorlake.models.fact import fact_seismic_event
 from tremorlake.models.marts import FACT
 from tremorlake.models.presentation import extend_mart, store_mart
 from tremorlake.models.staging import stage
-from tremorlake.operators.joins import broadcast_if_small, lookup, mark_known, narrow_to, new_rows, union_all
+from tremorlake.operators.joins import lookup, mark_known, narrow_to, new_rows, union_all
 from tremorlake.places.gazetteer import PlaceDescriber
-from tremorlake.session import materialize, materialize_counted
+from tremorlake.scratch import materialize, materialize_counted
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -53,13 +53,13 @@ def refresh_locations(
         "updated": lambda rows: location_rows(rows.select("*", "stored.region", "stored.country")),
         "unchanged": lambda rows: rows.select("stored.*"),
     }
-    touched, count = materialize_counted(
+    touched = materialize(
         union_all(
             outcome(compared.where(F.col("action") == action)).withColumn("action", F.lit(action))
             for action, outcome in outcomes.items()
         )
     )
-    others = lookup(dimension, broadcast_if_small(touched.select("location"), count), ["location"], "left_anti")
+    others = lookup(dimension, touched.select("location"), ["location"], "left_anti")
     store_mart(warehouse, "dim_location", others.unionByName(touched.drop("action")))
     return touched
 

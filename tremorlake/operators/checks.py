@@ -5,23 +5,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import sql_literal
 from tremorlake.operators.joins import union_all
-from tremorlake.session import small_frame
 
-# How the rows that share one value of the checked column add to a check's failures.
-_FAILURES = """
-    CASE counts
-        WHEN 'rows' THEN own_rows
-        WHEN 'values' THEN 1
-        WHEN 'repeated values' THEN if(own_rows > 1, 1, 0)
-        WHEN 'orphan rows' THEN if(in_parent, 0, own_rows)
-    END
-"""
+
+class Failure(Enum):
+    """What a check counts, as SQL over the suspect rows that share one value of its column."""
+
+    ROW = "own_rows"
+    VALUE = "1"
+    REPEATED_VALUE = "if(own_rows > 1, 1, 0)"
+    ORPHAN_ROW = "if(in_parent, 0, own_rows)"
 
 
 @dataclass(frozen=True)
@@ -35,21 +34,26 @@ class Check:
     column: str
     name: str
     suspect: str
-    counts: str = "rows"
+    counts: Failure = Failure.ROW
     parent: str | None = None
 
+    @property
+    def is_on_key(self) -> bool:
+        """Whether it takes other rows to tell if a row fails, so that nearly every row is suspect."""
+        return self.counts in (Failure.REPEATED_VALUE, Failure.ORPHAN_ROW)
+
 
 def not_null(*columns: str) -> list[Check]:
     return [Check(column, "not_null", f"`{column}` IS NULL") for column in columns]
 
 
 def unique(column: str) -> Check:
-    return Check(column, "unique", f"`{column}` IS NOT NULL", "repeated values")
+    return Check(column, "unique", f"`{column}` IS NOT NULL", Failure.REPEATED_VALUE)
 
 
 def accepted_values(column: str, values: Iterable[str | float]) -> Check:
     listed = ", ".join(map(sql_literal, values))
-    return Check(column, "accepted_values", f"`{column}` NOT IN ({listed})", "values")
+    return Check(column, "accepted_values", f"`{column}` NOT IN ({listed})", Failure.VALUE)
 
 
 def accepted_range(column: str, low: float, high: float) -> Check:
@@ -58,7 +62,7 @@ def accepted_range(column: str, low: float, high: float) -> Check:
 
 def relationship(column: str, parent: str) -> Check:
     """Each non-null value must stand in the column of the same name in `parent`."""
-    return Check(column, "relationships", f"`{column}` IS NOT NULL", "orphan rows", parent)
+    return Check(column, "relationships", f"`{column}` IS NOT NULL", Failure.ORPHAN_ROW, parent)
 
 
 def run_checks(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -70,29 +74,52 @@ def run_checks(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Ch
     checks = [(model, check) for model, suite in suites.items() for check in suite]
     probes = defaultdict(list)
     for number, (model, check) in enumerate(checks):
-        value = "CAST(NULL AS string)" if check.counts == "rows" else f"CAST(`{check.column}` AS string)"
-        probes[model].append(f"{number}, {check.suspect}, {value}, true")
+        probes[model].append(_Probe(number, check, own=True))
         if check.parent:
-            probes[check.parent].append(f"{number}, true, {value}, false")
-    evidence = union_all(
-        tables[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (number, suspect, value, own)")
-        for model, rows in probes.items()
-    )
-    declared = small_frame(
-        evidence.sparkSession,
-        [(number, model, check.column, check.name, check.counts) for number, (model, check) in enumerate(checks)],
-        "number int, model string, column_name string, check_name string, counts string",
+            probes[check.parent].append(_Probe(number, check, own=False))
+    counting = " ".join(
+        f"WHEN {number} THEN {check.counts.value}"
+        for number, (_, check) in enumerate(checks)
+        if check.counts is not Failure.ROW
     )
+    failures = f"CASE number {counting} ELSE {Failure.ROW.value} END" if counting else Failure.ROW.value
     found = (
-        evidence.where("suspect")
+        union_all(_evidence(tables[model], its_probes) for model, its_probes in probes.items())
         .groupBy("number", "value")
         .agg(F.expr("count_if(own) AS own_rows"), F.expr("bool_or(NOT own) AS in_parent"))
-        .join(F.broadcast(declared), "number")
-        .withColumn("failures", F.expr(_FAILURES))
+        .selectExpr("number", f"{failures} AS failures")
     )
+    declared = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
+    labels = ", ".join(f"({', '.join(map(sql_literal, (model, check.column, check.name)))})" for model, check in checks)
     return (
-        union_all([found, declared])
-        .groupBy("model", "column_name", "check_name")
-        .agg(F.expr("coalesce(sum(failures), 0) AS failures"))
-        .withColumn("passed", F.expr("failures = 0"))
+        found.unionByName(declared)
+        .groupBy("number")
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr(
+            f"inline(slice(array({labels}), number + 1, 1)) AS (model, column_name, check_name)",
+            "failures",
+            "failures = 0 AS passed",
+        )
     )
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """What one check wants to know of a table: its `own` one, or the parent of a foreign key."""
+
+    number: int
+    check: Check
+    own: bool
+
+    def __str__(self) -> str:
+        value = "NULL" if self.check.counts is Failure.ROW else f"`{self.check.column}`"
+        suspect = self.check.suspect if self.own else "true"
+        return f"struct({self.number} AS number, {suspect} AS suspect, string({value}) AS value, {self.own} AS own)"
+
+
+def _evidence(table: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
+    """A row without a fault of its own, which is nearly every row, gives only its keys."""
+    faulty = " OR ".join(f"({probe.check.suspect})" for probe in probes if not probe.check.is_on_key) or "false"
+    everything = ", ".join(map(str, probes))
+    keys = ", ".join(str(probe) for probe in probes if probe.check.is_on_key)
+    return table.selectExpr(f"inline(if({faulty}, array({everything}), array({keys})))").where("suspect")

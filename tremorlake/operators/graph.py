@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators import kernels
-from tremorlake.operators.joins import broadcast_if_small
+from tremorlake.operators.joins import lookup
 from tremorlake.operators.skew import max_group_rows
-from tremorlake.session import materialize_counted
+from tremorlake.scratch import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of the undirected, non-null (a, b) edges.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
@@ -24,52 +24,51 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     node's neighbours are ever listed, so a hub costs only its edges. A component is labelled with an
     arbitrary one of its nodes.
     """
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"if({_lot('a', _depth)} < {_lot('b', _depth)}, a, b) AS end")
-    leaders, nodes = materialize_counted(
-        ends.groupBy("node").agg(F.expr(f"min({_lot('end', _depth)}).name AS leader"))
-    )
-    contracted = edges
+    return _contract(edges, 0)
+
+
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    lots = [f"struct(xxhash64({depth}, {end}) AS hash, {end} AS name)" for end in ("a", "b")]
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(lots)}) AS lot")
+    leaders = materialize(ends.groupBy("node").agg(F.expr("min(lot).name AS component")))
     for end in ("a", "b"):
-        renamed = broadcast_if_small(leaders.toDF(end, f"leader_{end}"), nodes)
-        contracted = contracted.join(renamed, end)
-    contracted, remaining = materialize_counted(
-        contracted.where("leader_a != leader_b")
+        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
+    between_leaders, remaining = materialize_counted(
+        edges.where("leader_a != leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
-    labels = leaders.toDF("node", "component")
     if remaining == 0:
-        return labels
+        return leaders
     if remaining <= max_group_rows(edges.sparkSession):
-        merged = contracted.groupBy().applyInPandas(kernels.label_components, labels.schema)
+        merged = between_leaders.groupBy().applyInPandas(kernels.label_components, leaders.schema)
     else:
-        merged = connected_components(contracted, _depth + 1)
-    merged = broadcast_if_small(merged.toDF("leader", "component"), 2 * remaining)
-    return leaders.join(merged, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
-
-
-def _lot(node: str, depth: int) -> str:
-    return f"named_struct('hash', xxhash64({depth}, `{node}`), 'name', `{node}`)"
+        merged = materialize(_contract(between_leaders, depth + 1))
+    return lookup(leaders, merged.toDF("component", "merged"), ["component"]).selectExpr(
+        "node", "coalesce(merged, component) AS component"
+    )
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
-    """(node, root, steps) for each row of (node, parent) links, which must form a forest.
+    """(node, parent, root, steps) for each row of stored (node, parent) links, which must form a forest.
 
     Pointer jumping: each pass doubles the distance that a node can see up its chain.
     """
     unsettled = ~F.col("settled")
-    paths, total = materialize_counted(links.selectExpr("node", "parent AS ancestor", "1L AS steps", "false AS settled"))
-    climbing, remaining = paths, total
-    while remaining:
-        above = broadcast_if_small(paths.toDF("ancestor", "next_ancestor", "next_steps", "next_settled"), total)
-        jumped = climbing.join(above, "ancestor", "left").selectExpr(
+    paths = links.selectExpr("node", "parent", "parent AS ancestor", "1L AS steps", "false AS settled")
+    climbing = paths
+    while True:
+        above = paths.selectExpr("node AS ancestor", "struct(ancestor, steps, settled) AS next")
+        jumped = lookup(climbing, above, ["ancestor"]).selectExpr(
             "node",
-            "coalesce(next_ancestor, ancestor) AS ancestor",
-            "steps + coalesce(next_steps, 0) AS steps",
-            "coalesce(next_settled, true) AS settled",
+            "parent",
+            "coalesce(next.ancestor, ancestor) AS ancestor",
+            "steps + coalesce(next.steps, 0) AS steps",
+            "coalesce(next.settled, true) AS settled",
         )
         paths, remaining = materialize_counted(jumped.unionByName(paths.where("settled")), unsettled)
+        if remaining == 0:
+            return paths.selectExpr("node", "parent", "ancestor AS root", "steps")
         climbing = paths.where(unsettled)
-        if 0 < remaining <= max_group_rows(links.sparkSession):
+        if remaining <= max_group_rows(links.sparkSession):
             climbing = climbing.groupBy().applyInPandas(kernels.shorten_paths, paths.schema)
-    return paths.selectExpr("node", "ancestor AS root", "steps")

@@ -1,4 +1,8 @@
-"""Joins of a batch with a much larger table, and lookups from rows with hot keys."""
+"""Joins of a batch with a much larger table, and lookups from rows with hot keys.
+
+Nothing here forces a broadcast. Spark sends a side to every task only if its size is within
+`spark.sql.autoBroadcastJoinThreshold`, and each join is shaped to be sound when shuffled as well.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.tremorlake.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(rows: DataFrame, count: int) -> bool:
-    return count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows, whose number is known, for broadcast; beyond the limit they are shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows, count) else rows
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null matches null.
 
-    Spark broadcasts the table if it measures it to be small. Otherwise the null-safe keys give both
-    sides a shuffle of their own, even if `table` was just grouped by these keys, and that is the
-    plan in which adaptive execution splits the hot keys of `rows` over many tasks.
+    If the table is too large to broadcast, the null-safe keys give both sides a shuffle of their own,
+    even if `table` was just grouped by these keys. That is the plan in which adaptive execution
+    splits the hot keys of `rows` over many tasks.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
@@ -39,19 +31,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those `stored` rows whose key occurs in `batch`, without a shuffle.
-
-    The keys of a small batch are broadcast, so that only its few partners leave the scan of the
-    large table. For a larger batch all of `stored` is returned, and the caller's join does the work.
-    """
-    wanted = batch.select(*keys)
-    if not fits_broadcast(wanted, wanted.count()):
-        return stored
-    return lookup(stored, F.broadcast(wanted), keys, "left_semi")
+    """The `stored` rows whose key occurs in `batch`. For a small batch, no others leave the scan."""
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def _known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return narrow_to(stored.select(*keys), batch, keys).distinct()
+    # Spark moves the join below the `distinct` if it can broadcast the batch's keys. So a small batch
+    # never shuffles the large table, and a large batch shuffles a hot key only once per task.
+    return narrow_to(stored.select(*keys).distinct(), batch, keys)
 
 
 def mark_known(batch: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -73,4 +60,4 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: str, *, strict: bool = Fa
         if with_key < total:
             return batch.limit(0)
     keyed = batch.where(F.col(key).isNotNull())
-    return lookup(keyed, _known_keys(batch, stored, [key]), [key], "left_anti")
+    return lookup(keyed, _known_keys(keyed, stored, [key]), [key], "left_anti")

@@ -8,6 +8,7 @@ window and its single shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremorlake.functions import ColumnOrName, as_column
-from tremorlake.operators.skew import hot_keys, key_hash, max_group_rows
-from tremorlake.session import materialize
+from tremorlake.operators.skew import SHARES_PER_PARTITION, estimate_groups, key_hash, max_group_rows
+from tremorlake.scratch import materialize
+from tremorlake.session import shuffle_partitions
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -117,20 +119,22 @@ def ordered_groups(
     Where `rows` is costly to compute, `sized_by` may name a cheaper frame with the same key columns
     and groups at least as large; it is then read in place of `rows` to find the hot groups.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_keys(rows if sized_by is None else sized_by, keys, max_group_rows(rows.sparkSession))
+    window, limit = Window.partitionBy(*keys).orderBy(*order), max_group_rows(rows.sparkSession)
+    hot = estimate_groups(rows if sized_by is None else sized_by, keys, limit).hot
     if not hot:
         return OrderedGroups(window, rows, None)
+    # Several slices for each task that they would fill, so that hashing spreads them evenly.
+    slices = SHARES_PER_PARTITION * min(shuffle_partitions(rows.sparkSession), math.ceil(sum(hot.values()) / limit))
     is_hot = key_hash(keys).isin(list(hot))
-    return OrderedGroups(window, rows.where(~is_hot), _slice(rows.where(is_hot), keys, order))
+    return OrderedGroups(window, rows.where(~is_hot), _slice(rows.where(is_hot), keys, order, slices))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: int) -> DataFrame:
     # The input partition breaks ties, so that even exact copies spread over slices, and do so in
     # the same way when a task is retried. Storing the result fixes slices and positions for good.
     return materialize(
         rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _SLICE)
+        .repartitionByRange(slices, *keys, *order, _SLICE)
         .sortWithinPartitions(*keys, *order)
         .withColumns(
             {_GROUP: F.struct(*keys), _SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
@@ -147,7 +151,7 @@ def _scan_slices(sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         .agg(*[scan.summary.alias(carried[name]) for name, scan in scans.items()])
         .withColumns({carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()})
     )
-    # One row per hot key plus one per slice border: at most five per shuffle partition.
+    # One row per hot key plus one per slice border: at most eight per shuffle partition.
     return (
         sliced.join(F.broadcast(carries), [_GROUP, _SLICE])
         .withColumns({name: scan.value(F.col(carried[name]), rows) for name, scan in scans.items()})

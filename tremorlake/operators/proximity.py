@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, chord_of, squared_chord
-from tremorlake.operators.skew import hot_keys, key_hash, max_group_rows
+from tremorlake.operators.skew import GroupSizes, estimate_groups, key_hash, max_group_rows
 from tremorlake.session import shuffle_partitions, small_frame
 
 CENTRE = "centre_"
@@ -84,41 +84,52 @@ def as_centres(covered: DataFrame) -> DataFrame:
     return covered.toDF(*[name if name == "cell" else CENTRE + name for name in covered.columns])
 
 
-def crowding(events: DataFrame, reach: Reach) -> float:
-    """How many events the average event shares its cell with: the cost per row of a `near_join`."""
-    sizes = reach.grid.place(events).groupBy("cell").agg(F.count("*").cast("double").alias("size"))
-    return sizes.agg(F.expr("coalesce(sum(size * size) / sum(size), 0D)")).first()[0]
+def cell_sizes(placed: DataFrame) -> GroupSizes:
+    """How full the cells are. Their `crowding` is what a join costs for each centre."""
+    return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed))
 
 
 def near_join(
-    events: DataFrame, centres: DataFrame, reach: Reach, where: Column | None = None, how: str = "inner"
+    events: DataFrame,
+    centres: DataFrame,
+    reach: Reach,
+    where: Column | None = None,
+    how: str = "inner",
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Join each event to the centres that reach it, whose columns get the prefix `centre_`."""
+    """Join each event to the centres that reach it, whose columns get the prefix `centre_`.
+
+    `sizes` may pass on the `cell_sizes` of these events, or of a catalogue that they are part of.
+    """
     condition = reach.holds() if where is None else where & reach.holds()
-    covered = as_centres(reach.grid.cover(centres, reach))
-    return cell_join(reach.grid.place(events), covered, condition, how)
+    return cell_join(reach.grid.place(events), as_centres(reach.grid.cover(centres, reach)), condition, how, sizes)
 
 
-def cell_join(placed: DataFrame, covered: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+def cell_join(
+    placed: DataFrame, covered: DataFrame, condition: Column, how: str = "inner", sizes: GroupSizes | None = None
+) -> DataFrame:
     """Join on `cell`. The events of a hot cell are salted over tasks that each get all its centres."""
     spark = placed.sparkSession
-    share = max(1, max_group_rows(spark) // _PAIRING_COST)
-    hot = hot_keys(placed, ["cell"], 2 * share)
-    if hot:
-        splits = [(key, min(shuffle_partitions(spark), math.ceil(size / share))) for key, size in hot.items()]
+    if hot := (sizes or cell_sizes(placed)).hot:
+        most, share = shuffle_partitions(spark), _rows_per_salt(placed)
+        splits = [(key, min(most, math.ceil(size / share))) for key, size in hot.items()]
         # At most four cells per shuffle partition can be hot.
         salts = F.broadcast(small_frame(spark, splits, "_hot bigint, _salts int"))
-
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            return (
-                rows.join(salts, key_hash(["cell"]) == F.col("_hot"), "left")
-                .fillna({"_salts": 1})
-                .withColumn("_salt", salt)
-                .withColumn("cell", F.xxhash64("cell", "_salt"))
-                .select(rows.columns)
-            )
-
-        placed = salted(placed, F.pmod(F.hash(*placed.columns), F.col("_salts")))
-        covered = salted(covered, F.expr("explode(sequence(0, _salts - 1))"))
+        placed = _salted(placed, salts, F.pmod(F.hash(*placed.columns), F.col("_salts")))
+        covered = _salted(covered, salts, F.expr("explode(sequence(0, _salts - 1))"))
     covered = covered.withColumnRenamed("cell", "_covered")
     return placed.join(covered, F.expr("cell = _covered") & condition, how).drop("cell", "_covered")
+
+
+def _rows_per_salt(placed: DataFrame) -> int:
+    return max(1, max_group_rows(placed.sparkSession) // _PAIRING_COST)
+
+
+def _salted(rows: DataFrame, salts: DataFrame, salt: Column) -> DataFrame:
+    return (
+        rows.join(salts, key_hash(["cell"]) == F.col("_hot"), "left")
+        .fillna({"_salts": 1})
+        .withColumn("_salt", salt)
+        .withColumn("cell", F.xxhash64("cell", "_salt"))
+        .select(rows.columns)
+    )

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.ordered import group_sum, ordered_groups, running_sum
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null `value`, to be aggregated with `value_at`.
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, *, repetitive: bool = True) -> DataFrame:
+    """Each group's non-null values in ascending order, to be aggregated with `value_at`.
 
-    `copies` counts the value's rows, `last_rank` is the position of the last of them in ascending
-    order, from 1, and `total` is the group's number of values. Unlike Spark's exact `percentile`,
-    this never gathers a group's values in one task.
+    A row stands for `copies` equal values, `last_rank` is the position of the last of them, from 1,
+    and `total` is the group's number of values. Equal values are only combined if they are `repetitive`
+    enough to repay the shuffle. Unlike Spark's exact `percentile`, this never gathers a group in one task.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    values = rows.where(F.col(value).isNotNull()).select(*keys, value, F.lit(1).alias("copies"))
+    if repetitive:
+        values = values.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     return (
-        ordered_groups(materialize(histogram), keys, [value])
+        ordered_groups(materialize(values), keys, [value])
         .scan(last_rank=running_sum("copies"), total=group_sum("copies"))
         .rows()
     )

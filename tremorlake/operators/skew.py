@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.session import shuffle_partitions
@@ -12,8 +13,10 @@ from tremorlake.session import shuffle_partitions
 TASK_ROWS_SETTING = "spark.tremorlake.maxRowsPerGroup"
 DEFAULT_TASK_ROWS = 100_000
 
+# A hot group holds at least this part of an average shuffle partition, which bounds their number.
+SHARES_PER_PARTITION = 4
+
 _HITS_TO_DETECT = 200
-_KEYS_PER_PARTITION = 4
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,24 +28,33 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, int]:
-    """Estimated sizes, by `key_hash`, of the groups that would hold up their shuffle partition.
+@dataclass(frozen=True)
+class GroupSizes:
+    """Estimates that only choose a plan: every row is still processed, and no result depends on them.
 
-    A hot group has at least `min_rows` rows and a quarter of an average partition, so there are at
-    most four per partition, whatever the data. The estimate only chooses a plan: every row is still
-    processed, and no result depends on it.
+    `hot` has the sizes, by `key_hash`, of the groups that would hold up their shuffle partition.
+    `crowding` is the number of others that the average row shares its group with.
     """
-    most = _KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _HITS_TO_DETECT / min_rows)
+
+    hot: dict[int, int]
+    crowding: float
+
+
+def estimate_groups(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> GroupSizes:
+    """Size up the groups from a sample of the key columns. None below `min_hot_rows` counts as hot."""
+    most = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _HITS_TO_DETECT / min_hot_rows)
+    sample = Observation()
     largest = (
         rows.select(key_hash(keys).alias("key"))
         .sample(fraction, seed=0)
-        .rollup("key")
-        .count()
-        .where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(most + 1)
+        .groupBy("key")
+        .agg(F.count("*").alias("hits"))
+        .observe(sample, F.expr("sum(hits) AS hits"), F.expr("sum(hits * (hits - 1D)) / sum(hits) AS crowding"))
+        .where(f"hits >= {min_hot_rows * fraction}")
+        .orderBy(F.desc("hits"))
+        .take(most)
     )
-    hits = dict(largest)
-    total = hits.pop(None, 0)
-    return {key: int(count / fraction) for key, count in hits.items() if count * most >= total}
+    overall = sample.get
+    hot = {key: int(hits / fraction) for key, hits in largest if hits * most >= overall["hits"]}
+    return GroupSizes(hot, (overall["crowding"] or 0) / fraction)

@@ -6,6 +6,7 @@ replies are stored before anything reads them, and later builds ask only about t
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from tremorlake.operators.joins import lookup
 from tremorlake.operators.latest import latest_rows
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.places.replies import clean_replies
+from tremorlake.scratch import materialize
 from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
 
@@ -49,29 +51,36 @@ def hosted_model(
     prompts_per_call: int = 32,
     attempts: int = 4,
     first_pause_s: float = 1.0,
+    max_failures_in_a_row: int = 3,
 ) -> Model:
     """A model behind any client. `connect` runs once in each of `connections` tasks.
 
-    A call that raises is retried after pauses that double. If it keeps failing, its places get a null
-    reply: the replies already paid for are kept, and the next build asks about the rest again.
+    A call that raises is retried after pauses that double. If it keeps failing, its places get the
+    error as their reply, and a task whose calls all fail stops calling. The replies already paid for
+    are kept either way, and the next build asks about the rest again.
     """
     prompt = PROMPT
 
-    def call(complete: Complete, places: list[str]) -> list[str | None]:
-        for attempt in range(attempts):
-            try:
-                return [reply for _, reply in zip(places, complete([prompt + text for text in places]), strict=True)]
-            except Exception:
-                if attempt + 1 < attempts:
-                    time.sleep(first_pause_s * 2**attempt)
-        return [None] * len(places)
+    def call(complete: Complete, places: list[str], attempt: int = 1) -> list[str]:
+        try:
+            return [reply for _, reply in zip(places, complete([prompt + text for text in places]), strict=True)]
+        except Exception:
+            if attempt == attempts:
+                raise
+        time.sleep(first_pause_s * 2 ** (attempt - 1))
+        return call(complete, places, attempt + 1)
 
     def ask_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        complete = connect()
+        complete, errors = connect(), []
         for frame in frames:
             for start in range(0, len(frame), prompts_per_call):
                 places = frame["place"].iloc[start : start + prompts_per_call].tolist()
-                yield pd.DataFrame({"place": places, "reply": call(complete, places)})
+                if len(errors) < max_failures_in_a_row:
+                    try:
+                        replies, errors = call(complete, places), []
+                    except Exception as error:
+                        errors.append(json.dumps({"error": repr(error)}))
+                yield pd.DataFrame({"place": places, "reply": errors[-1] if errors else replies})
 
     def ask(places: DataFrame) -> DataFrame:
         return places.repartition(connections, "place").mapInPandas(ask_partition, "place string, reply string")
@@ -107,15 +116,21 @@ class PlaceExtractor:
     model: Model
 
     def __call__(self, places: DataFrame) -> DataFrame:
-        asked = self._answers().select("place").distinct()
-        unasked = places.select("place").where("place IS NOT NULL").join(asked, "place", "left_anti")
-        self.store.append(self.model.ask(unasked).withColumn("answered_by", F.lit(self.model.name)))
-        votes = (
-            self._answers()
-            .groupBy("place", "region", "country")
-            .agg(F.count("*").alias("votes"), F.min("answered_by").alias("answered_by"))
-        )
-        return lookup(places, latest_rows(votes, ["place"], ["votes", "country", "region"]), ["place"])
-
-    def _answers(self) -> DataFrame:
-        return clean_replies(self.store.read().where("place IS NOT NULL")).where("answered")
+        known = materialize(_best_answers(self.store.read()))
+        unasked = places.select("place").where("place IS NOT NULL").join(known, "place", "left_anti")
+        asked = self.store.append(self.model.ask(unasked).withColumn("answered_by", F.lit(self.model.name)))
+        return lookup(places, known.unionByName(_answers(asked.rows)), ["place"])
+
+
+def _answers(replies: DataFrame) -> DataFrame:
+    readable = clean_replies(replies.where("place IS NOT NULL")).where("answered")
+    return readable.selectExpr("place", "region", "country", "1L AS votes", "answered_by")
+
+
+def _best_answers(replies: DataFrame) -> DataFrame:
+    votes = (
+        _answers(replies)
+        .groupBy("place", "region", "country")
+        .agg(F.sum("votes").alias("votes"), F.min("answered_by").alias("answered_by"))
+    )
+    return latest_rows(votes, ["place"], ["votes", "country", "region"])

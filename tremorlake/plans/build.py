@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.ingest.load import ingest
+from tremorlake.ingest.load import Feed, ingest
 from tremorlake.models.marts import derive_marts
 from tremorlake.models.presentation import publish_views, store_marts
 from tremorlake.models.staging import stage_all, store_staging
@@ -40,11 +40,9 @@ class BuildReport:
         return union_all([*tagged, listed]).groupBy("layer", "object_name").agg(F.count("is_row").alias("row_count"))
 
 
-def build(
-    warehouse: Warehouse, responses: DataFrame, magnitude_types: DataFrame, describe: PlaceDescriber
-) -> BuildReport:
+def build(warehouse: Warehouse, feed: Feed, magnitude_types: DataFrame, describe: PlaceDescriber) -> BuildReport:
     """Load new events from the feed, then replace the lookup, staging tables, marts and views."""
-    message = ingest(warehouse, responses).message
+    message = ingest(warehouse, feed).message
     logger.info("Ingest into %s: %s", warehouse.env, message)
     main = warehouse.main.read()
     written = store_staging(warehouse, {"magnitude_types": magnitude_types, **stage_all(main)})

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.joins import union_all
-from tremorlake.session import materialize, run_together, small_frame
+from tremorlake.scratch import materialize
+from tremorlake.session import run_together, small_frame
 from tremorlake.sources.feed import accepted, feature_fields, flatten_feed, parse_responses
 from tremorlake.sources.schemas import FEED_PROPERTIES, RAW_WIDTHS, RESPONSES
 from tremorlake.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def quarantine_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store accepted and quarantined responses apart, and return both as stored."""
-    judged = materialize(judge_responses(responses))
+    judged = judge_responses(responses)
     writes = {
         name: partial(warehouse.table("raw", f"{name}_responses").replace, judged.where(belongs))
         for name, belongs in {"accepted": accepted(), "quarantined": ~accepted()}.items()

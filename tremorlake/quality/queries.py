@@ -31,7 +31,8 @@ def checks_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, checked_at: datetime = datetime(2026, 12, 20)) -> DataFrame:
     """Whether each raw table had a load in the 24 hours before `checked_at`."""
-    return raw.freshness({name: read_input(spark, data_dir, name) for name in ("quake_raw", "quake_landing")}, checked_at)
+    tables = {name: read_input(spark, data_dir, name) for name in ("quake_raw", "quake_landing")}
+    return raw.freshness(tables, checked_at)
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

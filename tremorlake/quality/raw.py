@@ -15,7 +15,7 @@ from tremorlake.functions.times import floor_div, to_epoch_micros, utc_date, utc
 from tremorlake.models.dimensions import magnitude_methods
 from tremorlake.operators.joins import union_all
 from tremorlake.quality.suites import RAW_RULES
-from tremorlake.session import run_together
+from tremorlake.session import run_together, small_frame
 from tremorlake.sources.schemas import EVENT, LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
 
@@ -77,12 +77,8 @@ def unaccepted_values(raw: DataFrame) -> DataFrame:
 
 def magnitude_code_coverage(raw: DataFrame, magnitude_types: DataFrame) -> DataFrame:
     """Each magnitude code in use or in the lookup, as 'mapped', 'unmapped' or 'unused'."""
-    used = (
-        raw.groupBy("magtype")
-        .count()
-        .select(magnitude_code().alias("magnitude_type_code"), "magtype", "count")
-    )
-    coverage = "CASE WHEN magnitude_type_desc IS NULL THEN 'unmapped' WHEN row_count = 0 THEN 'unused' ELSE 'mapped' END"
+    used = raw.groupBy("magtype").count().withColumn("magnitude_type_code", magnitude_code())
+    coverage = "if(magnitude_type_desc IS NULL, 'unmapped', if(row_count = 0, 'unused', 'mapped'))"
     return (
         union_all([used, magnitude_methods(magnitude_types)])
         .groupBy("magnitude_type_code")
@@ -96,29 +92,24 @@ def magnitude_code_coverage(raw: DataFrame, magnitude_types: DataFrame) -> DataF
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column of text or numbers: nulls, distinct values, the largest group, the longest text.
+    """Per column: nulls, distinct values, the rows of the most frequent one, and the longest text.
 
-    One scan turns each row into one cell per column, so there is a single count by value for all.
+    The columns of each type share one count by value, so every column is read once.
     """
-    slots = {"text": "string", "whole": "bigint", "real": "double"}
-
-    def cell(name: str, kind: str) -> str:
-        own = {"string": "text", "float": "real", "double": "real"}.get(kind, "whole")
-        values = [f"CAST({f'`{name}`' if slot == own else 'NULL'} AS {wide})" for slot, wide in slots.items()]
-        return f"'{name}', {', '.join(values)}"
-
-    cells = ", ".join(cell(name, kind) for name, kind in rows.dtypes)
+    tallies = [small_frame(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, count bigint")]
+    for kind in dict.fromkeys(kind for _, kind in rows.dtypes):
+        cells = rows.unpivot([], [name for name, its_kind in rows.dtypes if its_kind == kind], "column_name", "value")
+        length = "length(value)" if kind == "string" else "int(NULL)"
+        counts = cells.groupBy("column_name", "value").count()
+        tallies.append(counts.selectExpr("column_name", "count", "value IS NOT NULL AS filled", f"{length} AS length"))
     return (
-        rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column_name, {', '.join(slots)})")
-        .groupBy("column_name", *slots)
-        .count()
-        .withColumn("missing", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)))
+        union_all(tallies)
         .groupBy("column_name")
         .agg(
-            F.expr("sum(if(missing, count, 0)) AS null_rows"),
-            F.expr("count_if(NOT missing) AS distinct_values"),
-            F.expr("max(if(missing, 0, count)) AS top_value_rows"),
-            F.expr("max(length(text)) AS max_length"),
+            F.expr("sum(if(filled, 0, count)) AS null_rows"),
+            F.expr("count_if(filled) AS distinct_values"),
+            F.expr("max(if(filled, count, 0)) AS top_value_rows"),
+            F.max("length").alias("max_length"),
         )
     )
 

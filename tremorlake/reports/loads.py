@@ -69,7 +69,7 @@ def latency(main: DataFrame) -> DataFrame:
         .select(utc_date("loaded").alias("load_date"), (F.unix_millis("loaded") - F.col("time")).alias("delay"))
     )
     return (
-        value_ranks(delays, ["load_date"], "delay")
+        value_ranks(delays, ["load_date"], "delay", repetitive=False)
         .groupBy("load_date")
         .agg(
             F.max("total").alias("row_count"),

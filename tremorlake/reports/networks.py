@@ -9,7 +9,7 @@ from tremorlake.functions.attributes import magnitude_band
 from tremorlake.functions.text import folded, list_items
 from tremorlake.operators.joins import lookup
 from tremorlake.operators.quantiles import median, value_ranks
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize
 
 POORLY_LOCATED = "gap > 180 OR nst < 10"
 _MEDIANS = {"nst": "median_stations", "gap": "median_gap_deg", "rms": "median_rms_sec", "dmin": "median_dmin_deg"}

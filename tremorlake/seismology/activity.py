@@ -11,9 +11,9 @@ from tremorlake.functions.attributes import MIN_MAGNITUDE, PLAUSIBLE_MAGNITUDES,
 from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.text import folded
 from tremorlake.functions.times import date_of
+from tremorlake.models.events import identified_events
 from tremorlake.operators.joins import narrow_to, union_all
 from tremorlake.operators.ordered import last_before, ordered_groups
-from tremorlake.models.events import identified_events
 from tremorlake.places.gazetteer import with_country
 
 DEEP_KM = 300
@@ -48,7 +48,8 @@ def spikes(events: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.max("mag").alias("max_mag"))
     )
     # A country has at most one row per calendar day here.
-    days_before = Window.partitionBy("country").orderBy(F.unix_date("event_date")).rangeBetween(-SPIKE_BASELINE_DAYS, -1)
+    by_day = Window.partitionBy("country").orderBy(F.unix_date("event_date"))
+    days_before = by_day.rangeBetween(-SPIKE_BASELINE_DAYS, -1)
     return (
         daily.withColumn("events_before", F.coalesce(F.sum("events").over(days_before), F.lit(0)))
         .where(f"events >= {SPIKE_MIN_EVENTS} AND {SPIKE_BASELINE_DAYS} * events > {SPIKE_FACTOR} * events_before")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import AXES
 from tremorlake.functions.times import DAY_MS, HOUR_MS
 from tremorlake.operators.graph import tree_roots
 from tremorlake.operators.joins import lookup, union_all
-from tremorlake.operators.proximity import Reach, crowding, near_join
-from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, measured
-from tremorlake.session import materialize
+from tremorlake.operators.proximity import CENTRE, Reach, cell_sizes, near_join
+from tremorlake.operators.skew import GroupSizes
+from tremorlake.scratch import materialize
+from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, measured
 
 AFTERSHOCK_REACH = Reach(km=50, earliest_ms=1, latest_ms=72 * HOUR_MS)
 PARENT_KM, PARENT_MS = 30, 12 * HOUR_MS
@@ -24,33 +26,31 @@ _LOOK_BACK_FACTOR = 32
 def aftershock_counts(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
     """For each major event, the smaller events within reach after it."""
     catalog = materialize(measured(events))
-    majors = catalog.where(F.col("mag") >= MAJOR_MAGNITUDE)
-    followers = near_join(catalog, majors, reach, F.expr("mag < centre_mag")).selectExpr(
-        "centre_id AS id", "centre_mag AS mag", "mag AS follower_mag", "time - centre_time AS delay"
-    )
-    return (
-        union_all([followers, majors.select("id", "mag")])
-        .groupBy("id", "mag")
+    majors, shock = catalog.where(F.col("mag") >= MAJOR_MAGNITUDE), [*ORIGIN, "mag"]
+    # Major events that differ in nothing but their id share one search.
+    tallies = (
+        near_join(catalog, majors.select(*shock).distinct(), reach, F.expr("mag < centre_mag"))
+        .withColumn("delay", F.expr("time - centre_time"))
+        .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock])
         .agg(
-            F.count("delay").alias("aftershocks"),
+            F.count("*").alias("aftershocks"),
             F.count_if(F.col("delay") <= DAY_MS).alias("first_day_aftershocks"),
-            F.max("follower_mag").alias("max_aftershock_mag"),
+            F.max("mag").alias("max_aftershock_mag"),
             F.min("delay").alias("first_delay_ms"),
         )
     )
+    return lookup(majors, tallies, shock).drop(*ORIGIN).fillna(0, ["aftershocks", "first_day_aftershocks"])
 
 
 def families(events: DataFrame) -> DataFrame:
     """Each event with the one that likely triggered it, and with the first event of its family."""
     catalog = materialize(measured(events))
-    links = materialize(parent_links(catalog))
-    descent = links.join(tree_roots(links), "node")
-    members = materialize(
-        catalog.join(descent, F.expr("id = node"), "left").selectExpr(
-            "id", "parent AS parent_id", "coalesce(root, id) AS root_id", "CAST(coalesce(steps, 0) AS int) AS generation"
-        )
+    descendants = tree_roots(materialize(parent_links(catalog))).toDF("id", "parent_id", "root_id", "generation")
+    members = catalog.join(descendants, "id", "left").selectExpr(
+        "id", "parent_id", "coalesce(root_id, id) AS root_id", "int(coalesce(generation, 0)) AS generation"
     )
-    return lookup(members, members.groupBy("root_id").agg(F.count("*").alias("family_size")), ["root_id"])
+    sizes = descendants.groupBy("root_id").agg(F.expr("count(*) + 1 AS family_size"))
+    return lookup(members, sizes, ["root_id"]).fillna({"family_size": 1})
 
 
 def parent_links(catalog: DataFrame) -> DataFrame:
@@ -60,26 +60,43 @@ def parent_links(catalog: DataFrame) -> DataFrame:
     So the search there starts with a look-back short enough to hold few events, and widens only for
     the events that have found none. Whatever it finds first is the latest.
     """
-    candidates, look_backs = catalog, [PARENT_MS]
-    if crowding(catalog, _looking_back(PARENT_MS)) > MAX_CROWDING:
+    candidates, searches = catalog, [_Search.over(catalog, PARENT_MS)]
+    if searches[0].is_crowded:
         # Of events that differ in nothing but their id, only the first can be a parent.
-        candidates = materialize(catalog.groupBy("time", *AXES, "mag").agg(F.min("id").alias("id")))
-        while look_backs[0] >= _LOOK_BACK_FACTOR and crowding(candidates, _looking_back(look_backs[0])) > MAX_CROWDING:
-            look_backs.insert(0, look_backs[0] // _LOOK_BACK_FACTOR)
-    searching, found = catalog, []
-    for look_back in look_backs[:-1]:
-        found.append(materialize(_latest_parents(searching, candidates, look_back)))
-        searching = materialize(searching.join(found[-1], F.expr("id = node"), "left_anti"))
-    return union_all([*found, _latest_parents(searching, candidates, PARENT_MS)])
-
-
-def _looking_back(milliseconds: int) -> Reach:
-    return Reach(PARENT_KM, -milliseconds, -1)
-
-
-def _latest_parents(children: DataFrame, candidates: DataFrame, look_back: int) -> DataFrame:
-    return (
-        near_join(candidates, children, _looking_back(look_back), F.expr("mag >= centre_mag"))
-        .groupBy(F.col("centre_id").alias("node"))
-        .agg(F.expr("min(struct(-time, id)).id AS parent"))
-    )
+        candidates = materialize(catalog.groupBy(*ORIGIN, "mag").agg(F.min("id").alias("id")))
+        searches = [_Search.over(candidates, PARENT_MS)]
+    while searches[0].is_crowded and searches[0].look_back_ms >= _LOOK_BACK_FACTOR:
+        searches.insert(0, _Search.over(candidates, searches[0].look_back_ms // _LOOK_BACK_FACTOR))
+    orphans, found = catalog, []
+    for search in searches[:-1]:
+        found.append(materialize(search.parents(orphans, candidates)))
+        orphans = materialize(orphans.join(found[-1], F.expr("id = node"), "left_anti"))
+    return union_all([*found, searches[-1].parents(orphans, candidates)])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for parents within one look-back, and how full its cells are."""
+
+    reach: Reach
+    sizes: GroupSizes
+
+    @classmethod
+    def over(cls, candidates: DataFrame, look_back_ms: int) -> _Search:
+        reach = Reach(PARENT_KM, -look_back_ms, -1)
+        return cls(reach, cell_sizes(reach.grid.place(candidates)))
+
+    @property
+    def look_back_ms(self) -> int:
+        return -self.reach.earliest_ms
+
+    @property
+    def is_crowded(self) -> bool:
+        return self.sizes.crowding > MAX_CROWDING
+
+    def parents(self, children: DataFrame, candidates: DataFrame) -> DataFrame:
+        return (
+            near_join(candidates, children, self.reach, F.expr("mag >= centre_mag"), sizes=self.sizes)
+            .groupBy(F.col("centre_id").alias("node"))
+            .agg(F.expr("min(struct(-time, id)).id AS parent"))
+        )

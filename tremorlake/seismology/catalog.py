@@ -8,12 +8,14 @@ from tremorlake.functions.attributes import MAGNITUDE_BANDS
 from tremorlake.functions.geo import AXES, on_globe, unit_vector
 
 MAJOR_MAGNITUDE = MAGNITUDE_BANDS["Major"]
+# Where and when an event happened.
+ORIGIN = ("time", *AXES)
 
 
 def located(events: DataFrame, *columns: str) -> DataFrame:
     """The events with a time and a position on the globe, as id, time, x, y, z and `columns`."""
     placed = events.where("time IS NOT NULL").where(on_globe())
-    return placed.withColumns(unit_vector()).select("id", "time", *AXES, *columns)
+    return placed.withColumns(unit_vector()).select("id", *ORIGIN, *columns)
 
 
 def measured(events: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tremorlake.functions.times import SECOND_MS
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.joins import lookup
 from tremorlake.operators.proximity import CENTRE, Reach, as_centres, cell_join
+from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import located
-from tremorlake.session import materialize
 
 SAME_QUAKE = Reach(km=100, earliest_ms=-16 * SECOND_MS, latest_ms=16 * SECOND_MS)
 
@@ -31,7 +31,8 @@ def duplicate_reports(events: DataFrame, reach: Reach = SAME_QUAKE) -> DataFrame
         .where("centre_net < net")
     )
     own_cell = F.xxhash64("cell", "net")
-    pairs = cell_join(placed.withColumn("cell", own_cell), visits.withColumn("cell", own_cell).drop("net"), reach.holds())
+    visitors = visits.withColumn("cell", own_cell).drop("net")
+    pairs = cell_join(placed.withColumn("cell", own_cell), visitors, reach.holds())
     named = F.array_contains(list_pieces("ids"), F.col("centre_id"))
     named_back = F.array_contains(list_pieces("centre_ids"), F.col("id"))
     return pairs.select(
@@ -54,5 +55,7 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     groups = linked.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("id").alias("group_events"), F.count("*").alias("group_names")
     )
-    alone = names.where("component IS NULL").selectExpr("id", "id AS group_id", "1L AS group_events", "1L AS group_names")
+    alone = names.where("component IS NULL").selectExpr(
+        "id", "id AS group_id", "1L AS group_events", "1L AS group_names"
+    )
     return lookup(linked.where("id IS NOT NULL"), groups, ["component"]).drop("component").unionByName(alone)

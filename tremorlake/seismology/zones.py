@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.operators.graph import connected_components
-from tremorlake.operators.joins import lookup
-from tremorlake.session import materialize
+from tremorlake.scratch import materialize_observed
 
 CELLS_PER_DEGREE = 4
 # Half of the eight neighbours, as steps in row and column; the others see the cell from their side.
@@ -23,24 +22,22 @@ def _cell_number(row_step: int = 0, column_step: int = 0) -> str:
 def seismic_zones(events: DataFrame) -> DataFrame:
     """Each dense cell with its zone, which is named after its lowest, then westernmost, cell."""
     row, column = grid_cell(CELLS_PER_DEGREE)
-    cells = materialize(
-        events.where(on_globe()).groupBy(row.alias("cell_y"), column.alias("cell_x")).agg(F.count("*").alias("events"))
-    )
-    active, total = cells.agg(F.count("*"), F.sum("events")).first()
-    dense = cells.where(F.col("events") * active >= (total or 0)).withColumn("node", F.expr(_cell_number()))
+    counts = events.where(on_globe()).groupBy(row.alias("cell_y"), column.alias("cell_x")).count()
+    cells, (active, total) = materialize_observed(counts, F.count("*"), F.sum("count"))
+    dense = cells.where(F.col("count") * active >= (total or 0)).withColumn("node", F.expr(_cell_number()))
     neighbours = ", ".join(_cell_number(*step) for step in _STEPS)
     touching = dense.selectExpr("node AS a", f"explode(array({neighbours})) AS b").join(
         dense.selectExpr("node AS b"), "b", "left_semi"
     )
-    members = materialize(
-        dense.join(connected_components(touching), "node", "left").selectExpr(
-            "cell_y", "cell_x", "events", "coalesce(component, node) AS zone"
-        )
-    )
-    zones = members.groupBy("zone").agg(
-        F.min("cell_y").alias("zone_y"),
-        F.expr("min(struct(cell_y, cell_x)).cell_x AS zone_x"),
-        F.count("*").alias("zone_cells"),
-        F.sum("events").alias("zone_events"),
+    # A zone can't be larger than the grid, which has about a million cells.
+    zone = Window.partitionBy(F.coalesce("component", "node"))
+    first_cell = F.min(F.struct("cell_y", "cell_x")).over(zone)
+    return dense.join(connected_components(touching), "node", "left").select(
+        "cell_y",
+        "cell_x",
+        F.col("count").alias("events"),
+        first_cell["cell_y"].alias("zone_y"),
+        first_cell["cell_x"].alias("zone_x"),
+        F.count("*").over(zone).alias("zone_cells"),
+        F.sum("count").over(zone).alias("zone_events"),
     )
-    return lookup(members, zones, ["zone"]).drop("zone")

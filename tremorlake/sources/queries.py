@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.session import scratch_folder
+from tremorlake.scratch import scratch_folder
 from tremorlake.sources import feed, seeds
 from tremorlake.sources.inputs import read_input
 from tremorlake.sources.warehouse import Warehouse

@@ -10,55 +10,29 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.folders import Folder, OwnFolder
+from tremorlake.scratch import write_observed
 from tremorlake.session import small_frame
 
-
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
-    def names(self) -> list[str]:
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-
-class Draft(Folder):
-    """A new hidden folder that holds one write until it is published."""
-
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
-
-    def publish(self, target: Folder) -> None:
-        self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"Could not publish {target.path}. Is another job writing this table?")
-
-    def discard(self) -> None:
-        self._system.delete(self._path, True)
+# The part that a version starts with.
+BASE = "base"
 
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, read back from storage, and their number."""
+    """The rows of one write, read back from storage, their number, and what else was observed of them."""
 
     rows: DataFrame
     count: int
+    observed: Sequence = ()
 
 
 class Table:
@@ -75,19 +49,19 @@ class Table:
         self._origin = None if origin is None else self._conform(origin)
 
     @property
-    def location(self) -> str:
+    def location(self) -> Folder:
         """The folder of the current version, which any Parquet reader can open."""
-        return self._version(self._current()).path
+        return self._version(self._current())
+
+    def part(self, name: str) -> Folder:
+        return self.location / f"part={name}"
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions. They are kept for readers; expiring them is up to you."""
         return [self._version(number).path for number in self._numbers()[:-1]]
 
-    def parts(self) -> list[str]:
-        return [name.removeprefix("part=") for name in self._version(self._current()).names()]
-
     def exists(self) -> bool:
-        return self._origin is not None or bool(self.parts())
+        return self._origin is not None or self.location.exists()
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -97,36 +71,52 @@ class Table:
         """The rows as of now; later writes don't show in the returned frame."""
         number = self._current()
         version = self._version(number)
-        if not version.names():
-            if self._origin is None and self._schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
-            return small_frame(self.spark, [], self._schema.toDDL()) if self._origin is None else self._origin
-        stored = self._scan(version, self._schema).drop("part")
-        return stored if self._origin is None or number > 0 else self._origin.unionByName(stored)
-
-    def replace(self, rows: DataFrame, *, unless_empty: bool = False) -> Written:
-        """Make `rows` the table's contents."""
-        rows = self._conform(rows)
-        draft, target = Draft(self.folder), self._version(self._current() + 1)
-        count = _write(rows, f"{draft.path}/part=base")
-        if unless_empty and count == 0:
-            draft.discard()
-            return Written(rows.limit(0), 0)
-        draft.publish(target)
-        return Written(self._scan(target / "part=base", rows.schema), count)
+        if version.exists():
+            stored = self._scan(version, self._schema)
+            return stored if self._origin is None or number > 0 else self._origin.unionByName(stored)
+        if self._origin is not None:
+            return self._origin
+        if self._schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
+        return small_frame(self.spark, [], self._schema.toDDL())
+
+    def read_stream(self) -> DataFrame:
+        """The written rows of the current version as a stream, which goes on with each append."""
+        self.create_if_absent()
+        reader = self.spark.readStream.schema(self.read().schema)
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
+
+    def replace(self, rows: DataFrame, *, observe: Sequence[Column] = (), unless_empty: bool = False) -> Written:
+        """Make `rows` the table's contents. The aggregates in `observe` are computed in the same pass."""
+        rows, target = self._conform(rows), self._version(self._current() + 1)
+        with self._draft() as draft:
+            count, *observed = write_observed(rows, (draft / f"part={BASE}").path, F.count("*"), *observe)
+            if unless_empty and count == 0:
+                return Written(rows.limit(0), 0, observed)
+            draft.publish(target)
+        return Written(self._scan(target, rows.schema), count, observed)
 
     def append(self, rows: DataFrame, part: str | None = None) -> Written:
         """Add `rows`. A named part is added only once: a repeat returns what the first call stored."""
-        rows = self._conform(rows)
-        draft = Draft(self.folder)
-        target = self._version(self._current()) / f"part={part or 'load-' + uuid.uuid4().hex}"
-        count = _write(rows, draft.path)
-        if target.exists():
+        rows, target = self._conform(rows), self.part(part or f"load-{uuid.uuid4().hex}")
+        with self._draft() as draft:
+            # Even a repeat computes its rows, since a stream saves its state only as they are read.
+            (count,) = write_observed(rows, draft.path, F.count("*"))
+            if count == 0 and part is None:
+                return Written(rows.limit(0), 0)
+            repeated = target.exists()
+            if not repeated:
+                draft.publish(target)
+        stored = self._scan(target, rows.schema)
+        return Written(stored, stored.count() if repeated else count)
+
+    @contextmanager
+    def _draft(self) -> Iterator[OwnFolder]:
+        draft = OwnFolder(self.folder, "_draft")
+        try:
+            yield draft
+        finally:
             draft.discard()
-            stored = self._scan(target, rows.schema)
-            return Written(stored, stored.count())
-        draft.publish(target)
-        return Written(self._scan(target, rows.schema), count)
 
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
@@ -141,10 +131,5 @@ class Table:
         return rows if self._schema is None else rows.to(self._schema)
 
     def _scan(self, folder: Folder, schema: StructType | None) -> DataFrame:
-        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(folder.path)
-
-
-def _write(rows: DataFrame, path: str) -> int:
-    seen = Observation()
-    rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(path)
-    return seen.get["rows"]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.session import scratch_folder
+from tremorlake.scratch import scratch_folder
 from tremorlake.sources import schemas
 from tremorlake.sources.tables import Table
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tremorlake.functions import attributes
 from tremorlake.functions.times import DAY_MS, HOUR_MS, floor_div, timestamp_of, utc_date
 from tremorlake.models.dimensions import magnitude_methods
-from tremorlake.models.fact import fact_rows
+from tremorlake.models.fact import fact_rows, fact_seismic_event
 from tremorlake.models.staging import stage
 from tremorlake.operators.joins import lookup
+from tremorlake.operators.latest import latest_rows
 from tremorlake.places.gazetteer import with_country
 from tremorlake.quality.suites import RAW_RULES
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE
 from tremorlake.sources.schemas import LOAD_TIME
-from tremorlake.sources.tables import Table
 from tremorlake.streaming import jobs
 from tremorlake.streaming.jobs import StreamJob
 
@@ -35,13 +35,18 @@ def drop_replays(raw: DataFrame, folder: str, every: str | None = None) -> Strea
 
 
 def upsert_fact(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep the event fact current. State holds each event's newest row, so an older one changes nothing."""
-    newest = (
-        stage(raw, "seismic_event")
-        .groupBy("event_id")
-        .agg(F.max_by(F.struct("*"), F.struct("unix_timestamp", "updated")).alias("newest"))
+    """Keep the event fact current. Each row keeps its revision's `updated`, so an older one changes nothing."""
+
+    def newest_facts(rows: DataFrame) -> DataFrame:
+        return fact_seismic_event(rows, keep=["updated"])
+
+    staged = stage(raw, "seismic_event")
+    fact = jobs.Ledger(
+        jobs.table_for(fact_rows(staged, keep=["updated"]), folder),
+        lambda rows: latest_rows(rows, ["event_id"], ["event_timestamp", "updated"]),
     )
-    return jobs.upsert_into(fact_rows(newest.select("newest.*")), ["event_id"], folder, every)
+    query = jobs.start(staged, folder, lambda batch: fact.add(newest_facts(batch.rows), batch), every)
+    return StreamJob(query, lambda: fact.read().drop("updated"))
 
 
 def serious_alerts(
@@ -111,8 +116,7 @@ def band_windows(raw: DataFrame, folder: str, every: str | None = None) -> Strea
         windows = rows.groupBy("window_start", "window_end", "magnitude_band")
         return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
-    ledger = jobs.Ledger(Table(raw.sparkSession, folder, jobs.schema_of(changes)), total)
-    return StreamJob(jobs.start(changes, folder, lambda batch: ledger.add(total(batch.rows), batch), every), ledger.read)
+    return jobs.fold_into(changes, total, folder, every)
 
 
 def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -121,6 +125,7 @@ def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> St
     faults["small"] = f"mag < {attributes.MIN_MAGNITUDE}"
     faults["failing"] = " OR ".join(faults.values())
     counts = raw.groupBy(utc_date(LOAD_TIME).alias("load_date")).agg(
-        F.count("*").alias("row_count"), *[F.expr(f"count_if({fault}) AS {kind}_rows") for kind, fault in faults.items()]
+        F.count("*").alias("row_count"),
+        *[F.expr(f"count_if({fault}) AS {kind}_rows") for kind, fault in faults.items()],
     )
     return jobs.upsert_into(counts, ["load_date"], folder, every)

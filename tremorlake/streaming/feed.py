@@ -9,7 +9,8 @@ from tremorlake.functions.times import timestamp_of
 from tremorlake.ingest.audit import Run, resume_after
 from tremorlake.ingest.load import in_scope, set_aside_unusable
 from tremorlake.operators.joins import lookup, new_rows
-from tremorlake.session import materialize, run_together
+from tremorlake.scratch import materialize
+from tremorlake.session import run_together
 from tremorlake.sources.feed import flatten_feed
 from tremorlake.sources.schemas import LOAD_TIME, RAW
 from tremorlake.sources.warehouse import Warehouse

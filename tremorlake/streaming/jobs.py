@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.latest import latest_rows
+from tremorlake.scratch import temporary_scratch
 from tremorlake.session import default_settings
-from tremorlake.sources.tables import Table, Written
+from tremorlake.sources.tables import BASE, Table, Written
 
 # State has no expiry here, so it belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {
@@ -32,43 +33,30 @@ class Batch:
     name: str
 
 
+@dataclass(frozen=True)
 class Ledger:
     """A stream's output table. Each batch appends its changes, and `fold` turns changes into rows.
 
-    A batch thus writes in proportion to its own size and never rewrites the table. Every
-    `COMPACT_EVERY` batches the changes are folded for good, so readers have few parts to combine.
+    A batch thus writes in proportion to its own size. Every `compact_every` batches the changes are
+    folded for good, if they have grown to a fair share of the table, so a row is rewritten only a few times.
     `fold` must accept its own output, and leave the changes of a single batch as they are.
     """
 
-    COMPACT_EVERY = 200
-
-    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.table, self.fold = table, fold
+    table: Table
+    fold: Callable[[DataFrame], DataFrame]
+    compact_every: int = 100
+    compact_share: float = 0.25
 
     def add(self, changes: DataFrame, batch: Batch) -> Written:
         # Compacting before a new batch, never after it, folds only batches that can't be repeated.
-        parts = self.table.parts()
-        if len(parts) >= self.COMPACT_EVERY and batch.name not in parts:
-            self.table.replace(self.read())
+        if batch.number % self.compact_every == 0 and not self.table.part(batch.name).exists():
+            if self.table.part(BASE).size() < (1 - self.compact_share) * self.table.location.size():
+                self.table.replace(self.read())
         return self.table.append(changes, batch.name)
 
     def read(self) -> DataFrame:
         rows = self.table.read()
-        return self.fold(rows) if len(self.table.parts()) > 1 else rows
-
-
-class UpsertLedger(Ledger):
-    """A ledger with one row per key: a batch's row replaces the stored one."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        table = Table(spark, folder, f"{schema}, batch bigint")
-        super().__init__(table, lambda rows: latest_rows(rows, keys, ["batch"]))
-
-    def upsert(self, batch: Batch) -> None:
-        self.add(batch.rows.withColumn("batch", F.lit(batch.number)), batch)
-
-    def current(self) -> DataFrame:
-        return self.read().drop("batch")
+        return self.fold(rows) if len(self.table.location.names()) > 1 else rows
 
 
 @dataclass(frozen=True)
@@ -84,8 +72,9 @@ class StreamJob:
         return self.result()
 
 
-def schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+def table_for(rows: DataFrame, folder: str) -> Table:
+    """A table with the columns of `rows`."""
+    return Table(rows.sparkSession, folder, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
 
 def start(rows: DataFrame, folder: str, write: Callable[[Batch], object], every: str | None) -> StreamingQuery:
@@ -97,7 +86,8 @@ def start(rows: DataFrame, folder: str, write: Callable[[Batch], object], every:
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(Batch(batch_rows, number, f"batch-{number:08d}-{query_id}"))
+        with temporary_scratch():
+            write(Batch(batch_rows, number, f"batch-{number:08d}-{query_id}"))
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -106,13 +96,26 @@ def start(rows: DataFrame, folder: str, write: Callable[[Batch], object], every:
 
 
 def append_to(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
-    ledger = Ledger(Table(rows.sparkSession, folder, schema_of(rows)))
-    return StreamJob(start(rows, folder, lambda batch: ledger.add(batch.rows, batch), every), ledger.read)
+    """Store each of the stream's rows once."""
+    table = table_for(rows, folder)
+    return StreamJob(start(rows, folder, lambda batch: table.append(batch.rows, batch.name), every), table.read)
+
+
+def fold_into(rows: DataFrame, fold: Callable[[DataFrame], DataFrame], folder: str, every: str | None) -> StreamJob:
+    """Keep `fold` of all the stream's rows, for a `fold` that may be applied to parts first."""
+    ledger = Ledger(table_for(rows, folder), fold)
+    return StreamJob(start(rows, folder, lambda batch: ledger.add(fold(batch.rows), batch), every), ledger.read)
 
 
 def upsert_into(rows: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamJob:
-    ledger = UpsertLedger(rows.sparkSession, folder, schema_of(rows), keys)
-    return StreamJob(start(rows, folder, ledger.upsert, every), ledger.current)
+    """Keep the result of a streaming aggregation by `keys`: a batch's row replaces the stored one."""
+
+    def numbered(changes: DataFrame, number: int) -> DataFrame:
+        return changes.withColumn("batch", F.lit(number).cast("bigint"))
+
+    ledger = Ledger(table_for(numbered(rows, 0), folder), lambda changes: latest_rows(changes, keys, ["batch"]))
+    query = start(rows, folder, lambda batch: ledger.add(numbered(batch.rows, batch.number), batch), every)
+    return StreamJob(query, lambda: ledger.read().drop("batch"))
 
 
 def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -7,17 +7,17 @@ that can be salted and split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, floor_div, timestamp_of
-from tremorlake.operators.joins import broadcast_if_small, narrow_to, union_all
-from tremorlake.operators.proximity import Reach, near_join
-from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, located
-from tremorlake.session import materialize_counted
+from tremorlake.operators.joins import narrow_to, union_all
+from tremorlake.operators.proximity import CENTRE, Reach, near_join
+from tremorlake.scratch import materialize
+from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, located
 from tremorlake.sources.tables import Table
-from tremorlake.streaming.jobs import Batch, Ledger, StreamJob, schema_of, start
+from tremorlake.streaming.jobs import Batch, Ledger, StreamJob, start, table_for
 
 FOLLOWER_REACH = Reach(km=50, earliest_ms=1, latest_ms=HOUR_MS)
 SWARM_PAUSE_MS = 6 * HOUR_MS
@@ -29,12 +29,16 @@ _CELL = ["cell_lat", "cell_lon"]
 class _History:
     """All rows so far, sorted by day within each file, so that a filter on days skips the rest."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        table = Table(spark, f"{folder}/history", f"{schema}, day bigint, batch bigint")
-        self._ledger = Ledger(table, lambda rows: rows.repartitionByRange("day", "id").sortWithinPartitions("day"))
+    def __init__(self, stream: DataFrame, folder: str):
+        table = table_for(self._marked(stream, 0), f"{folder}/history")
+        self._ledger = Ledger(table, lambda rows: rows.repartitionByRange("time", "id").sortWithinPartitions("day"))
+
+    @staticmethod
+    def _marked(rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumns({"day": floor_div("time", DAY_MS), "batch": F.lit(number).cast("bigint")})
 
     def add(self, batch: Batch) -> DataFrame:
-        rows = batch.rows.distinct().withColumns({"day": floor_div("time", DAY_MS), "batch": F.lit(batch.number)})
+        rows = self._marked(batch.rows.distinct(), batch.number)
         return self._ledger.add(rows.sortWithinPartitions("day"), batch).rows
 
     def around(self, rows: DataFrame, first_ms: Column, last_ms: Column) -> DataFrame:
@@ -46,24 +50,32 @@ class _History:
 
 def aftershock_pairs(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Match each major event with the events that follow it nearby within the hour."""
-    spark = raw.sparkSession
     is_major = F.coalesce(F.col("mag") >= MAJOR_MAGNITUDE, F.lit(False))
     sightings = located(raw.where("id IS NOT NULL").withColumn("major", is_major), "major")
-    history = _History(spark, folder, schema_of(sightings))
-    pairs = Ledger(Table(spark, f"{folder}/pairs", "major_id string, follower_id string, delay_ms bigint"), _least_delay)
+    history = _History(sightings, folder)
+    schema = "major_id string, follower_id string, delay_ms bigint"
+    pairs = Ledger(Table(raw.sparkSession, f"{folder}/pairs", schema), _least_delay)
 
     def match(batch: Batch) -> None:
         reach = FOLLOWER_REACH.latest_ms
         nearby = history.around(history.add(batch), F.col("time") - reach, F.col("time") + reach)
-        involves_batch = F.expr(f"{batch.number} IN (batch, centre_batch) AND id != centre_id")
-        matches = near_join(nearby, nearby.where("major"), FOLLOWER_REACH, involves_batch).selectExpr(
-            "centre_id AS major_id", "id AS follower_id", "time - centre_time AS delay_ms"
-        )
-        pairs.add(_least_delay(matches), batch)
+        pairs.add(_least_delay(_matches(nearby, batch.number)), batch)
 
     return StreamJob(start(sightings, folder, match, every), pairs.read)
 
 
+def _matches(rows: DataFrame, batch: int) -> DataFrame:
+    """The matches in which a row of the batch takes part. Major rows with one origin share a search."""
+    shock = [*ORIGIN, "batch"]
+    majors = rows.where("major").selectExpr(*shock, "id AS major_id")
+    followers = (
+        near_join(rows, majors.select(*shock).distinct(), FOLLOWER_REACH, F.expr(f"{batch} IN (batch, centre_batch)"))
+        .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock], F.col("id").alias("follower_id"))
+        .agg(F.expr("min(time - centre_time) AS delay_ms"))
+    )
+    return followers.join(majors, shock).where("major_id != follower_id")
+
+
 def _least_delay(matches: DataFrame) -> DataFrame:
     return matches.groupBy("major_id", "follower_id").agg(F.min("delay_ms").alias("delay_ms"))
 
@@ -74,30 +86,30 @@ def swarms(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     A batch merges its rows into the stored bursts and recounts those that it changed. Bursts only
     grow, so a stored burst that lies within a later one is out of date, and folding drops it.
     """
-    spark = raw.sparkSession
     sightings = (
         raw.where("id IS NOT NULL AND time IS NOT NULL")
         .where(on_globe())
         .selectExpr("int(floor(latitude)) AS cell_lat", "int(floor(longitude)) AS cell_lon", "id", "time", "mag")
     )
-    history = _History(spark, folder, schema_of(sightings))
+    history = _History(sightings, folder)
     schema = "cell_lat int, cell_lon int, first_ms bigint, last_ms bigint, events bigint, max_mag double"
-    bursts = Ledger(Table(spark, f"{folder}/bursts", schema), lambda rows: _merge_periods(rows, "events", "max_mag"))
+    table = Table(raw.sparkSession, f"{folder}/bursts", schema)
+    bursts = Ledger(table, lambda rows: _merge_periods(rows, "events", "max_mag"))
 
     def extend(batch: Batch) -> None:
         arrived = history.add(batch)
         periods = arrived.groupBy(*_CELL, _slot("time").alias("slot")).agg(
             F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.lit(True).alias("changed")
         )
-        merged = _merge_periods(union_all([periods, narrow_to(bursts.table.read(), arrived, _CELL)]), "changed")
-        slots, count = materialize_counted(
+        merged = _merge_periods(union_all([periods, narrow_to(table.read(), arrived, _CELL)]), "changed")
+        slots = materialize(
             merged.where("changed").withColumn("slot", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))))
         )
         slot_start = F.col("slot") * SWARM_PAUSE_MS
         recounted = (
             history.around(slots, slot_start, slot_start + SWARM_PAUSE_MS - 1)
             .withColumn("slot", _slot("time"))
-            .join(broadcast_if_small(slots, count), [*_CELL, "slot"])
+            .join(slots, [*_CELL, "slot"])
             .groupBy(*_CELL, "first_ms", "last_ms")
             .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
         )

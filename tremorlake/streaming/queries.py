@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.session import scratch_folder
+from tremorlake.scratch import scratch_folder
 from tremorlake.sources.inputs import read_inputs, stream_input
 from tremorlake.sources.schemas import COORDINATES
 from tremorlake.sources.warehouse import Warehouse
