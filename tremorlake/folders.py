@@ -21,6 +21,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same to every reader and to the catalog."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)

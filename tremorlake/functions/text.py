@@ -53,15 +53,16 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     """
     text = as_column(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}')),
-        f"values array<struct<{fields}>>, envelope_closed boolean, flawed string",
+        F.concat(F.lit('{"envelope_values":['), text, F.lit(',{"envelope_closed":true}]}')),
+        f"envelope_values array<struct<{fields}, envelope_closed boolean>>, flawed string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
+        values = parsed["envelope_values"]
+        complete = (F.array_size(values) == 2) & F.get(values, 1)["envelope_closed"]
         well_formed = parsed["flawed"].isNull() | F.try_parse_json(text).isNotNull()
-        complete = parsed["envelope_closed"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(complete & well_formed, F.get(parsed["values"], 0))
+        return F.when(complete & well_formed, F.get(values, 0).dropFields("envelope_closed"))
 
     # Binding the envelope to a lambda variable keeps it from being parsed once per use.
     return F.get(F.transform(F.array(envelope), unwrap), 0)

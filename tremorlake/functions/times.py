@@ -1,7 +1,7 @@
 """Conversions between epoch milliseconds, UTC timestamps without a zone, dates and instants.
 
-`date_format` and `date_trunc` pass zone-less timestamps through the session's zone, which shifts
-the times in a daylight-saving gap. These functions use integer arithmetic instead.
+`date_format`, `date_trunc` and `timestamp_diff` pass zone-less timestamps through the session's zone,
+which shifts the times in a daylight-saving gap. These functions use exact arithmetic instead.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def date_of(epoch_ms: ColumnOrName) -> Column:
 
 
 def epoch_ms_of(timestamp: ColumnOrName) -> Column:
-    return floor_div(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_SQL), as_column(timestamp)), 1000)
+    seconds = (as_column(timestamp) - F.expr(_EPOCH_SQL)).cast("decimal(18, 6)")
+    return F.floor(seconds * SECOND_MS).cast("bigint")
 
 
 def utc_timestamp(instant: ColumnOrName) -> Column:

@@ -111,10 +111,7 @@ def _panel(catalog: DataFrame, start_ms: int) -> DataFrame:
     felt = past.withColumn("week", F.expr(f"explode(sequence(greatest(own_week - {MEMORY_WEEKS}, 0), own_week))"))
     felt = felt.withColumn("since", F.expr(f"if(week < own_week, age - 7 * week + {OMORI_DELAY_DAYS}, NULL)"))
     quiet = past.select(*_REGION).distinct().withColumn("week", F.expr(f"explode(sequence(0, {weeks}))"))
-    pressures = ", ".join(
-        f"coalesce(sum(pow(10, {alpha} * (mag - {MIN_MAGNITUDE})) * (pow(since, 1 - {p}) - pow(since + 7, 1 - {p}))), 0)"
-        for alpha, p in _SHAPES
-    )
+    pressures = ", ".join(f"coalesce(sum({_pressure(*shape)}), 0)" for shape in _SHAPES)
     panel = (
         union_all([felt.where(F.col("week") <= weeks), quiet])
         .groupBy(*_REGION, "week")
@@ -132,6 +129,11 @@ def _panel(catalog: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
+def _pressure(alpha: float, decay: float) -> str:
+    """An event's productivity, times the integral of Omori's law over the week that starts `since` days after it."""
+    return f"pow(10, {alpha} * (mag - {MIN_MAGNITUDE})) * (pow(since, 1 - {decay}) - pow(since + 7, 1 - {decay}))"
+
+
 def _fit(panel: DataFrame, observed: int, usual: float, pressures: list[float]) -> Triggering:
     """The most likely model, given the sums of the panel's columns.
 

@@ -55,6 +55,15 @@ def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -
     return views
 
 
+def open_views(warehouse: Warehouse) -> None:
+    """Make the views this session's default database. A catalog that has never held them gets them first."""
+    catalog, database = warehouse.spark.catalog, warehouse.database("presentation")
+    if not catalog.databaseExists(database):
+        tables = {name: warehouse.table("marts", name) for name in MARTS}
+        publish_views(warehouse, {name: table.read() for name, table in tables.items() if table.exists()})
+    catalog.setCurrentDatabase(database)
+
+
 def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
     """Per view: its columns, rows, distinct keys, and rows with a null anywhere."""
     keys = {view_name(name): mart.key for name, mart in MARTS.items()}

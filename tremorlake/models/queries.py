@@ -8,6 +8,7 @@ from tremorlake.models import dimensions, fact, history, refresh
 from tremorlake.models.marts import FACT
 from tremorlake.models.presentation import store_mart
 from tremorlake.models.staging import stage, stage_all, store_staging
+from tremorlake.places.extraction import Model, archive_extractor
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.sources.inputs import read_input, read_inputs
 from tremorlake.sources.schemas import LOAD_TIME
@@ -40,6 +41,17 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("dim_location", dimensions.dim_location(_staged(spark, data_dir, "location"), describe))
 
 
+def dim_location_extracted(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """Store and return the location dimension with the regions and countries that a language model gives.
+
+    Archived replies are used first. Without a model, the offline rules answer for the other places.
+    """
+    warehouse = Warehouse.scratch(spark)
+    describe = archive_extractor(warehouse, read_input(spark, data_dir, "place_replies"), model)
+    rows = dimensions.dim_location(_staged(spark, data_dir, "location"), describe)
+    return store_mart(warehouse, "dim_location", rows).drop(LOAD_TIME)
+
+
 def dim_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the dimension of alert level, tsunami flag and felt flag."""
     return _stored("dim_alert_status", dimensions.dim_alert_status(_staged(spark, data_dir, "alert_status")))

@@ -94,10 +94,6 @@ def offline_model(countries: DataFrame) -> Model:
     return Model("offline", lambda places: gazetteer(countries)(places).select("place", reply.alias("reply")))
 
 
-def countries_named_in(replies: DataFrame) -> DataFrame:
-    return clean_replies(replies).where("country != ''").selectExpr("country AS country_name")
-
-
 def reply_store(warehouse: Warehouse, archive: DataFrame | None = None) -> Table:
     """The warehouse's table of replies, which starts with the (place, reply) rows of `archive`."""
     origin = None if archive is None else archive.withColumn("answered_by", F.lit("archive"))
@@ -122,6 +118,12 @@ class PlaceExtractor:
         return lookup(places, known.unionByName(_answers(asked.rows)), ["place"])
 
 
+def archive_extractor(warehouse: Warehouse, archive: DataFrame, model: Model | None = None) -> PlaceExtractor:
+    """An extractor that starts from archived replies. By default it goes on offline, with the countries they name."""
+    countries = clean_replies(archive).where("country != ''").selectExpr("country AS country_name")
+    return PlaceExtractor(reply_store(warehouse, archive), model or offline_model(countries))
+
+
 def _answers(replies: DataFrame) -> DataFrame:
     readable = clean_replies(replies.where("place IS NOT NULL")).where("answered")
     return readable.selectExpr("place", "region", "country", "1L AS votes", "answered_by")

@@ -30,14 +30,11 @@ def country_spelling_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.spelling_suggestions(*read_inputs(spark, data_dir, "quake_raw", "countries"))
 
 
-def place_extract_hosted_model(
-    spark: SparkSession, data_dir: str, model: extraction.Model | None = None
-) -> DataFrame:
+def place_extract_hosted_model(spark: SparkSession, data_dir: str, model: extraction.Model | None = None) -> DataFrame:
     """Region and country of each distinct place, from archived replies or else by asking `model`.
 
     Without a model, the offline rules answer; `answered_by` tells which source a row has.
     """
     raw, archive = read_inputs(spark, data_dir, "quake_raw", "place_replies")
-    model = model or extraction.offline_model(extraction.countries_named_in(archive))
-    extract = extraction.PlaceExtractor(extraction.reply_store(Warehouse.scratch(spark), archive), model)
+    extract = extraction.archive_extractor(Warehouse.scratch(spark), archive, model)
     return extract(raw.select("place").where("place IS NOT NULL").distinct())

@@ -9,5 +9,6 @@ WITH cells AS (
 )
 SELECT column_name, coalesce(max(n) FILTER (value IS NULL), 0) AS null_rows, count(value) AS distinct_values,
     coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_value_rows, max(width) AS max_length
-FROM (SELECT *, count(*) AS n FROM cells GROUP BY ALL)
+FROM (DESCRIBE SELECT * EXCLUDE (dwh_create_timestamp) FROM quake_raw)
+LEFT JOIN (SELECT *, count(*) AS n FROM cells GROUP BY ALL) USING (column_name)
 GROUP BY column_name

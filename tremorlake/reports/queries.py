@@ -18,9 +18,10 @@ from tremorlake.sources.warehouse import Warehouse
 def star_event_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one wide row per event, by following the fact's keys into the dimensions."""
     raw, methods, countries = read_inputs(spark, data_dir, "quake_raw", "magnitude_types", "countries")
-    warehouse, staged = Warehouse.scratch(spark), {**stage_all(raw), "magnitude_types": methods}
+    warehouse, describe = Warehouse.scratch(spark), gazetteer(countries)
+    staged = {**stage_all(raw), "magnitude_types": methods}
     # Stored dimensions have a known size, so the small ones are joined without shuffling the fact.
-    marts = store_marts(warehouse, {name: derive_mart(spark, name, staged, gazetteer(countries)) for name in DIMENSIONS})
+    marts = store_marts(warehouse, {name: derive_mart(spark, name, staged, describe) for name in DIMENSIONS})
     marts[FACT] = fact_seismic_event(staged["seismic_event"], keep=DIMENSION_ATTRIBUTES)
     return warehouse.table("presentation", "event_wide").replace(join_star(marts).select(*star.WIDE_COLUMNS)).rows
 

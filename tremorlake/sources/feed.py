@@ -26,6 +26,11 @@ def read_feed_files(spark: SparkSession, folder: str, *, streaming: bool = False
     )
 
 
+def read_feed_table(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """A Parquet table of archived responses."""
+    return (spark.readStream if streaming else spark.read).schema(ddl(RESPONSES)).parquet(path)
+
+
 def feature_fields(columns: Sequence[str]) -> str:
     """The declared schema of a feature, cut down to what the given raw columns need."""
     fields = {"id": "string"}

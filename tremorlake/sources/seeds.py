@@ -1,4 +1,4 @@
-"""The lookup of magnitude methods, which is maintained by hand as a CSV file."""
+"""The lookups that are maintained by hand: magnitude methods and countries."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.session import small_frame
-from tremorlake.sources.schemas import MAGNITUDE_TYPE_WIDTHS, MAGNITUDE_TYPES, ddl
+from tremorlake.sources.schemas import COUNTRIES, MAGNITUDE_TYPE_WIDTHS, MAGNITUDE_TYPES, ddl
 from tremorlake.sources.warehouse import Warehouse
 
 # The magnitude method codes in common seismological use, with their descriptions.
@@ -39,6 +39,13 @@ def standard_magnitude_types(spark: SparkSession) -> DataFrame:
     return small_frame(spark, STANDARD_MAGNITUDE_TYPES.items(), ddl(MAGNITUDE_TYPES))
 
 
+def read_countries(spark: SparkSession, path: str) -> DataFrame:
+    """The recognised countries, from `*.parquet` or else from a text file with one name per line."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(ddl(COUNTRIES)).parquet(path)
+    return spark.read.text(path).selectExpr("trim(value) AS country_name").where("country_name != ''")
+
+
 def export_seed(magnitude_types: DataFrame, folder: str) -> None:
     """Write the lookup, a few dozen rows, as one CSV file in a new folder."""
     magnitude_types.select(*MAGNITUDE_TYPES).coalesce(1).write.options(**_CSV).csv(folder)
@@ -46,7 +53,8 @@ def export_seed(magnitude_types: DataFrame, folder: str) -> None:
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup's CSV file. A wrong header or a malformed line is an error."""
-    reader = spark.read.schema(ddl(MAGNITUDE_TYPES))
+    # With the default marker for null, which is empty text, a quoted empty field would be null too.
+    reader = spark.read.schema(ddl(MAGNITUDE_TYPES)).option("nullValue", "\0")
     return reader.options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.folders import Folder
 from tremorlake.scratch import scratch_folder
 from tremorlake.sources import schemas
 from tremorlake.sources.tables import Table
@@ -36,7 +37,7 @@ class Warehouse:
             raise ValueError(f"Unknown environment {env!r}; choose one of {', '.join(ENVIRONMENTS)}.")
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} can't start the name of a database.")
-        self.spark, self.root, self.env, self.name = spark, root.rstrip("/"), env, name
+        self.spark, self.root, self.env, self.name = spark, Folder(spark, root).absolute().rstrip("/"), env, name
         self._origins = dict(origins or {})
 
     @classmethod
