@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import to_epoch_ms
+from tremorlake.operators.skew import TASK_ROWS_SETTING
+from tremorlake.places.gazetteer import PlaceDescriber, gazetteer
 from tremorlake.session import small_frame
 from tremorlake.sources.schemas import INPUT_TABLES, ddl
+from tremorlake.sources.seeds import standard_magnitude_types
 
 T0 = to_epoch_ms(datetime(2026, 6, 1))
 LOADED_AT = datetime(2026, 12, 1, 3, tzinfo=UTC)
 
+# Makes a few rows take the plans meant for huge tables: every group is hot and nothing is broadcast.
+AS_IF_HUGE = {TASK_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -60,7 +68,8 @@ def feature(id: str | None, time: int | None = T0, mag: float | None = 5.5, **pr
 
 def response(response_id: int, *features: dict, day: int = 1, **changes) -> dict:
     body = json.dumps({"type": "FeatureCollection", "features": features})
-    return {"response_id": response_id, "fetched_at": datetime(2026, 12, day, 1), "http_status": 200, "body": body, **changes}
+    fetched_at = datetime(2026, 12, day, 1)
+    return {"response_id": response_id, "fetched_at": fetched_at, "http_status": 200, "body": body, **changes}
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], table: str = "quake_raw") -> DataFrame:
@@ -68,6 +77,28 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], table: str = "quake_raw"
     return small_frame(spark, [[row.get(name) for name in columns] for row in rows], ddl(columns))
 
 
+def lookups(spark: SparkSession) -> tuple[DataFrame, PlaceDescriber]:
+    """The magnitude methods, and a gazetteer that knows the country 'Bel'."""
+    return standard_magnitude_types(spark), gazetteer(frame(spark, [{"country_name": "Bel"}], "countries"))
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each fail once, after they have handed their rows on."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("Lost on purpose.")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
+def files_in(folder: str | Path) -> dict[Path, int]:
+    """The data files under a local folder, with the times they were written."""
+    files = Path(str(folder).removeprefix("file:")).rglob("*.parquet")
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -85,6 +116,23 @@ def read_rows(data_dir: str, table: str = "quake_raw") -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def current_events(rows: Iterable[dict]) -> list[dict]:
+    """Per non-null id, the row with the greatest time, then updated."""
+    oldest_first = sorted(rows, key=lambda row: _sort_key((row["time"], row["updated"])))
+    return list({row["id"]: row for row in oldest_first if row["id"] is not None}.values())
+
+
+def is_on_globe(row: Mapping) -> bool:
+    latitude, longitude = row["latitude"], row["longitude"]
+    return latitude is not None and longitude is not None and abs(latitude) <= 90 and abs(longitude) <= 180
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -94,7 +142,10 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
