@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 from collections import defaultdict
+from dataclasses import replace
 from math import ceil
 from random import Random
 
@@ -17,7 +18,7 @@ from tremorlake.operators import bloom, checks, ordered, quantiles
 from tremorlake.operators.graph import connected_components, tree_roots
 from tremorlake.operators.joins import lookup, mark_known, new_rows
 from tremorlake.operators.latest import latest_rows
-from tremorlake.operators.proximity import Reach, near_join
+from tremorlake.operators.proximity import Grid, NearJoin, Reach
 from tremorlake.operators.skew import TASK_ROWS_SETTING, estimate_groups
 from tremorlake.seismology.catalog import located
 from tremorlake.session import small_frame
@@ -147,13 +148,32 @@ def test_near_join_meets_each_close_pair_once_anywhere_on_the_globe(spark, any_s
     events = located(frame(spark, rows))
     close = [(a, b) for a in rows for b in rows if -100 <= a["time"] - b["time"] <= 300]
     expected = [(a["id"], b["id"]) for a, b in close if brute_force.kilometres(a, b) <= reach.km]
-    assert tuples(near_join(events, events, reach), "id", "centre_id") == sorted(expected)
+    near = NearJoin.over(events, reach)
+    for plan in (near, replace(near, grid=Grid(reach.chord, 100))):
+        assert tuples(plan.join(events, events), "id", "centre_id") == sorted(expected)
+
+
+def test_cells_are_small_only_where_events_are_dense(spark):
+    def grid(step_ms: int) -> Grid:
+        columns = ("id", f"id * {step_ms} AS time", "id % 97 / 20 AS latitude", "id % 101 / 20 AS longitude")
+        return NearJoin.over(located(spark.range(50_000).selectExpr(*columns)), Reach(30, 1, 10_000)).grid
+
+    assert grid(step_ms=1).edge < grid(step_ms=1000).edge
+
+
+@pytest.mark.parametrize("crowd", [10, 20_000])
+def test_pairs_across_sides_leave_out_a_crowd_from_one_side(spark, crowd):
+    columns = ("id", "id % 5 AS time", "1D AS latitude", "1D AS longitude", "if(id < 2, id * 2, 1) AS net")
+    events = located(spark.range(crowd).selectExpr(*columns), "net")
+    pairs = NearJoin.over(events, Reach(50, -9, 9)).pairs_across(events, "net")
+    expected = [(one, other) for one in (0, 1) for other in range(one + 1, crowd)]
+    assert tuples(pairs.selectExpr("least(id, centre_id)", "greatest(id, centre_id)")) == expected
 
 
 def test_a_hot_cell_is_joined_by_many_tasks(spark, as_if_huge):
     events = located(spark.range(8000).selectExpr("id", "id AS time", "1D AS latitude", "1D AS longitude"))
     with configured(spark, UNMERGED_PARTITIONS):
-        joined = near_join(events, events.where("time < 3"), Reach(50, 0, 10_000))
+        joined = NearJoin.over(events, Reach(50, 0, 100_000)).join(events, events.where("time < 3"))
         assert joined.count() == 3 * 8000 - 3
         assert largest_task_share(joined) < 0.4
 

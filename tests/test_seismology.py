@@ -61,5 +61,5 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 def test_widening_searches_find_the_same_parents(spark, tangled_dir, monkeypatch):
-    monkeypatch.setattr(aftershocks, "MAX_CROWDING", 0.1)
+    monkeypatch.setattr(aftershocks, "MAX_SEARCH_COST", 0)
     check(spark, tangled_dir, "aftershock_families")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import narrow_to
+from tremorlake.operators.joins import lookup, narrow_to
 from tremorlake.operators.latest import latest_rows
 from tremorlake.scratch import materialize
 from tremorlake.sources.schemas import RAW
@@ -32,18 +32,14 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
     return latest_rows(raw.where("id IS NOT NULL"), ["id"], ["updated", "time"])
 
 
-def _side_by_side(main: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-    """Each batch id's latest revision as `landed`, next to the main table's as `stored`."""
-    stored = latest_revisions(narrow_to(main, batch, ["id"])).alias("stored")
-    return latest_revisions(batch).alias("landed").join(stored, F.expr("landed.id = stored.id"), how)
-
-
 def newer_revisions(main: DataFrame, batch: DataFrame) -> DataFrame:
     """The known events whose revision in `batch` is newer, with the columns that it would change."""
+    landed = latest_revisions(batch).alias("landed")
+    stored = latest_revisions(narrow_to(main, batch, ["id"])).alias("stored")
     changes = ", ".join(f"if(landed.{name} <=> stored.{name}, NULL, '{name}')" for name in COMPARED_COLUMNS)
     shown = [f"{side}.{name} AS {side}_{name}" for name in ("updated", "mag", "alert") for side in ("stored", "landed")]
     return (
-        _side_by_side(main, batch, "inner")
+        landed.join(stored, F.expr("landed.id = stored.id"))
         .where("landed.updated > stored.updated OR (landed.updated IS NOT NULL AND stored.updated IS NULL)")
         .selectExpr("landed.id", *shown, f"concat_ws(',', {changes}) AS changed_columns")
     )
@@ -52,14 +48,19 @@ def newer_revisions(main: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_revisions(main: Table, batch: DataFrame) -> DataFrame:
     """Leave one row per id in the table, the latest revision. The stored row wins a tie.
 
-    The merged table replaces the old one in a single step, so a stop loses nothing. Returns its rows
-    with the `action` taken: 'inserted', 'updated' or 'kept'.
+    Only the ids that are in the batch, or stored more than once, have their rows compared; while they
+    are few, all other rows are copied without a shuffle. The merged table replaces the old one in a
+    single step, so a stop loses nothing. Returns its rows with the `action` taken: 'inserted',
+    'updated' or 'kept'.
     """
-    before = main.read()
-    winners = materialize(
-        _side_by_side(before, batch, "left")
-        .where("stored.id IS NULL OR struct(landed.updated, landed.time) > struct(stored.updated, stored.time)")
-        .selectExpr("landed.*", "if(stored.id IS NULL, 'inserted', 'updated') AS action")
+    before = main.read().where("id IS NOT NULL")
+    rows = before.selectExpr("*", "true AS stored").unionByName(batch.selectExpr(*RAW, "false AS stored"))
+    contested = materialize(
+        rows.groupBy("id")
+        .agg(F.count("*").alias("rows"), F.bool_or("stored").alias("known"))
+        .where("id IS NOT NULL AND (rows > 1 OR NOT known)")
     )
-    merged = main.replace(latest_revisions(before.unionByName(winners.select(*RAW)))).rows
+    winners = latest_rows(lookup(rows, contested, ["id"], "inner"), ["id"], ["updated", "time", "stored"])
+    winners = materialize(winners.selectExpr(*RAW, "if(stored, 'kept', if(known, 'updated', 'inserted')) AS action"))
+    merged = main.replace(lookup(before, contested, ["id"], "left_anti").unionByName(winners.drop("action"))).rows
     return merged.join(winners.select("id", "action"), "id", "left").fillna({"action": "kept"})

@@ -21,7 +21,7 @@ TOLERANCE = 0.005
 # The sphere passes through fewer than 20,000 cubes of this edge.
 _FIRST_EDGE = 1 / 32
 _CELLS_PER_CLUSTER = 10
-_RESTARTS, _SEED_STEPS, _MAX_PASSES = 6, 25, 100
+_RESTARTS, _MAX_PASSES = 6, 100
 
 
 def cluster_epicentres(events: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -61,12 +61,13 @@ def _starting_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) ->
         for index in range(clusters):
             centres[index] = cells[random.choice(len(cells), p=weights * gaps / (weights @ gaps))]
             gaps = np.minimum(gaps, ((cells - centres[index]) ** 2).sum(axis=1))
-        for _ in range(_SEED_STEPS):
-            distances = sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in range(3))
-            nearest = distances.argmin(axis=1)
+        for _ in range(_MAX_PASSES):
+            nearest = (cells @ centres.T).argmax(axis=1)
             sums = np.column_stack([np.bincount(nearest, weights * along, clusters) for along in cells.T])
-            centres = _normalized(np.where(sums.any(axis=1, keepdims=True), sums, centres))
-        runs.append((weights @ distances.min(axis=1), centres))
+            before, centres = centres, _normalized(np.where(sums.any(axis=1, keepdims=True), sums, centres))
+            if np.abs(centres - before).max() < TOLERANCE / 10:
+                break
+        runs.append((weights @ ((cells - centres[nearest]) ** 2).sum(axis=1), centres))
     return min(runs, key=lambda run: run[0])[1]
 
 

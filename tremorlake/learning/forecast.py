@@ -5,8 +5,8 @@ The model is a weekly form of the epidemic-type aftershock sequence (Ogata, 1988
     expected events = b * (the region's usual rate) + K * (pressure from its recent events)
 
 An event's pressure grows with its magnitude as 10^(alpha * (mag - 5)), and fades with its age by
-Omori's law with exponent p. Pressure is summed per region and week, so events are never paired, and
-the fit works on a panel whose size is bounded by the map and the calendar. All four parameters are
+Omori's law with exponent p. Events are summed per region and hour at once, so they are never paired,
+and the fit works on a panel whose size is bounded by the map and the calendar. All four parameters are
 chosen by Poisson likelihood over the past weeks.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.attributes import MIN_MAGNITUDE, PLAUSIBLE_MAGNITUDES
 from tremorlake.functions.geo import grid_cell, on_globe
-from tremorlake.functions.times import DAY_MS, timestamp_of
+from tremorlake.functions.times import DAY_MS, HOUR_MS, timestamp_of
 from tremorlake.operators.joins import union_all
 from tremorlake.scratch import materialize_observed
 from tremorlake.sources.schemas import LOAD_TIME
@@ -34,7 +34,7 @@ OMORI_DELAY_DAYS = 0.05
 # The values tried for alpha, for p, and, in hundredths, for the share of triggered events.
 PRODUCTIVITIES = (0.0, 0.3, 0.6, 0.9, 1.2)
 DECAYS = (1.05, 1.3, 1.6, 2.0)
-SHARES = range(0, 100, 2)
+MAX_TRIGGERED_PERCENT = 99
 
 _REGION = ["region_lat", "region_lon"]
 _SHAPES = list(product(PRODUCTIVITIES, DECAYS))
@@ -81,7 +81,7 @@ def _catalog(events: DataFrame) -> tuple[DataFrame, int]:
 def _forecast(catalog: DataFrame, start_ms: int) -> DataFrame:
     summed = ["observed", "usual", *[f"pressures[{shape}]" for shape in range(len(_SHAPES))]]
     sums = [F.expr(f"sum(if(fitted, {value}, 0))") for value in summed]
-    panel, (observed, usual, *pressures) = materialize_observed(_panel(catalog, start_ms), *sums)
+    panel, (observed, usual, *pressures) = materialize_observed(_panel(*_hours(catalog, start_ms)), *sums)
     model = _fit(panel.where("fitted"), observed, usual, pressures)
     alpha, decay = _SHAPES[model.shape]
     background = model.usual_weight * F.col("usual")
@@ -99,23 +99,39 @@ def _forecast(catalog: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
-def _panel(catalog: DataFrame, start_ms: int) -> DataFrame:
-    """One row per active region and `week`, counted back from week 0, which begins at `start_ms`."""
-    past = (
+def _hours(catalog: DataFrame, start_ms: int) -> tuple[DataFrame, int]:
+    """Events and their productivities per region and hour before `start_ms`, and how many weeks they fill."""
+    productivities = ", ".join(f"sum(pow(10, {alpha} * (mag - {MIN_MAGNITUDE})))" for alpha in PRODUCTIVITIES)
+    hours = (
         catalog.where(F.col("time").between(start_ms - HISTORY_WEEKS * WEEK_MS, start_ms - 1))
-        .withColumn("age", (start_ms - F.col("time")) / DAY_MS)
-        .withColumn("own_week", F.expr("int(ceil(age / 7))"))
+        .groupBy(*_REGION, F.expr(f"({start_ms - 1} - time) div {HOUR_MS} AS hours_ago"))
+        .agg(F.count("*").alias("events"), F.expr(f"array({productivities}) AS productivities"))
+        .withColumn("own_week", F.expr(f"int(hours_ago div {WEEK_MS // HOUR_MS}) + 1"))
     )
     # The catalogue starts where its events do, a few misdated ones aside.
-    weeks = past.agg(F.expr("int(ceil(percentile(own_week, 0.995)))")).first()[0] or 1
-    felt = past.withColumn("week", F.expr(f"explode(sequence(greatest(own_week - {MEMORY_WEEKS}, 0), own_week))"))
-    felt = felt.withColumn("since", F.expr(f"if(week < own_week, age - 7 * week + {OMORI_DELAY_DAYS}, NULL)"))
-    quiet = past.select(*_REGION).distinct().withColumn("week", F.expr(f"explode(sequence(0, {weeks}))"))
+    stored, (weeks,) = materialize_observed(hours, F.expr("int(ceil(percentile(own_week, 0.995, events)))"))
+    return stored, weeks or 1
+
+
+def _panel(hours: DataFrame, weeks: int) -> DataFrame:
+    """One row per active region and `week`, counted back from week 0, the one to forecast."""
+    calendar = hours.select(*_REGION).distinct().withColumns({"first_week": F.lit(0), "own_week": F.lit(weeks)})
+    remembered = hours.withColumn("first_week", F.expr(f"greatest(own_week - {MEMORY_WEEKS}, 0)"))
+    days_since = f"(hours_ago + 0.5D) / 24 - 7 * week + {OMORI_DELAY_DAYS}"
     pressures = ", ".join(f"coalesce(sum({_pressure(*shape)}), 0)" for shape in _SHAPES)
+    # A region has at most one row per hour of the year, so it is moved once, before its rows multiply.
     panel = (
-        union_all([felt.where(F.col("week") <= weeks), quiet])
+        union_all([remembered, calendar])
+        .repartition(*_REGION)
+        .withColumn("week", F.expr("explode(sequence(first_week, own_week))"))
+        .where(F.col("week") <= weeks)
+        .withColumn("since", F.expr(f"if(week < own_week, {days_since}, NULL)"))
+        .withColumn("fading", F.expr(f"array({', '.join(map(_fading, DECAYS))})"))
         .groupBy(*_REGION, "week")
-        .agg(F.expr("count_if(week = own_week) AS observed"), F.expr(f"array({pressures}) AS pressures"))
+        .agg(
+            F.expr("coalesce(sum(if(week = own_week, events, 0)), 0) AS observed"),
+            F.expr(f"array({pressures}) AS pressures"),
+        )
     )
     # The usual rate is a mean of logarithms, which bursts hardly move, over the region's other weeks.
     region = Window.partitionBy(*_REGION)
@@ -129,29 +145,34 @@ def _panel(catalog: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
+def _fading(decay: float) -> str:
+    """The integral of Omori's law, up to a factor, over the week that starts `since` days after an event."""
+    return f"pow(since, 1 - {decay}) - pow(since + 7, 1 - {decay})"
+
+
 def _pressure(alpha: float, decay: float) -> str:
-    """An event's productivity, times the integral of Omori's law over the week that starts `since` days after it."""
-    return f"pow(10, {alpha} * (mag - {MIN_MAGNITUDE})) * (pow(since, 1 - {decay}) - pow(since + 7, 1 - {decay}))"
+    return f"productivities[{PRODUCTIVITIES.index(alpha)}] * fading[{DECAYS.index(decay)}]"
 
 
 def _fit(panel: DataFrame, observed: int, usual: float, pressures: list[float]) -> Triggering:
     """The most likely model, given the sums of the panel's columns.
 
     At the maximum, the expected events add up to the observed ones. That leaves one unknown for b and
-    K together, the share of events that are triggered, and one pass can score every choice.
+    K together, the share of events that are triggered. What a share gains in likelihood depends only on
+    each week's ratio of pressure to usual rate, so a histogram of that ratio scores every choice.
     """
     if not observed or not all(pressures):
         return Triggering()
-    share = F.col("percent") / 100
-    pressure = F.col("pressure") / F.get(F.lit(pressures), "shape")
-    likelihood = F.sum(F.col("observed") * F.log((1 - share) * F.col("usual") / usual + share * pressure))
+    ratio = F.col("pressure") / F.get(F.lit(pressures), "shape") * usual / F.col("usual")
     best = (
         panel.where("observed > 0")
         .selectExpr("observed", "usual", "posexplode(pressures) AS (shape, pressure)")
-        .withColumn("percent", F.expr(f"explode(sequence({SHARES[0]}, {SHARES[-1]}, {SHARES.step}))"))
+        .groupBy("shape", (F.rint(20 * F.log(ratio)) / 20).alias("log_ratio"))
+        .agg(F.sum("observed").alias("observed"))
+        .withColumn("percent", F.expr(f"explode(sequence(0, {MAX_TRIGGERED_PERCENT}))"))
         .groupBy("shape", "percent")
-        .agg(likelihood.alias("likelihood"))
-        .orderBy(F.desc("likelihood"), "shape", "percent")
+        .agg(F.expr("sum(observed * log1p(percent / 100 * (coalesce(exp(log_ratio), 0) - 1))) AS gain"))
+        .orderBy(F.desc("gain"), "shape", "percent")
         .first()
     )
     triggered = observed * best["percent"] / 100

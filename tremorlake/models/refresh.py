@@ -47,7 +47,7 @@ def refresh_locations(
         F.struct("*").alias("stored"),
         epoch_ms_of("row_effective_date").alias("stored_time"),
     )
-    compared = _decide(lookup(arrivals, known, ["place"]), loaded)
+    compared = _decide(lookup(arrivals, narrow_to(known, batch, ["place"]), ["place"]), loaded)
     outcomes = {
         "inserted": lambda rows: location_rows(describe(rows)),
         "updated": lambda rows: location_rows(rows.select("*", "stored.region", "stored.country")),

@@ -131,8 +131,8 @@ def ordered_groups(
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: int) -> DataFrame:
     # The input partition breaks ties, so that even exact copies spread over slices, and do so in
-    # the same way when a task is retried. Storing the result fixes slices and positions for good.
-    return materialize(
+    # the same way when a task is retried.
+    return (
         rows.withColumn(_SLICE, F.spark_partition_id())
         .repartitionByRange(slices, *keys, *order, _SLICE)
         .sortWithinPartitions(*keys, *order)
@@ -143,6 +143,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
 
 
 def _scan_slices(sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    # Storing the rows fixes their slices and positions, so the summaries and the window see the same.
+    sliced = materialize(sliced)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     rows = Window.partitionBy(_GROUP, _SLICE).orderBy(_POSITION)
     carried = {name: f"_carry_{name}" for name in scans}

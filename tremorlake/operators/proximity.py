@@ -1,8 +1,9 @@
 """Joining events that lie close together in space and time.
 
-Events carry a unit vector (x, y, z) and an epoch `time`. Space and time are cut into cells a few
-times the size of the reach. An event stays in its own cell, a centre is copied to the few cells that
-its reach touches, and an equi-join on the cell meets each close pair exactly once.
+Events carry a unit vector (x, y, z) and an epoch `time`. Space and time are cut into cells. An event
+stays in its own cell, a centre is copied to the few cells that its reach touches, and an equi-join on
+the cell meets each close pair exactly once. Large cells need fewer copies and small ones fewer
+comparisons, so their size is chosen from how densely the events lie.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, chord_of, squared_chord
-from tremorlake.operators.skew import GroupSizes, estimate_groups, key_hash, max_group_rows
+from tremorlake.operators.skew import SHARES_PER_PARTITION, GroupSizes, estimate_groups, key_hash, max_group_rows
 from tremorlake.session import shuffle_partitions, small_frame
 
 CENTRE = "centre_"
 
+# The cell sizes to choose from, in lengths of the reach's period, coarsest first.
+_SCALES = (4, 1, 0.25)
+# Shuffling and sorting one more copy of a centre takes about as long as this many comparisons.
+_COPY_COST = 150
 # A row of a cell is compared with many others, so cells are split at a fraction of a group's limit.
 _PAIRING_COST = 50
 # Widens a reach by far more than any floating-point error when its cells are listed.
@@ -38,8 +43,8 @@ class Reach:
         return chord_of(self.km)
 
     @property
-    def grid(self) -> Grid:
-        return Grid(4 * self.chord, self.latest_ms - self.earliest_ms + 1)
+    def span_ms(self) -> int:
+        return self.latest_ms - self.earliest_ms + 1
 
     def holds(self) -> Column:
         """Whether a joined row's event is within reach of its centre."""
@@ -55,9 +60,6 @@ class Grid:
     span_ms: int
     shift: float = 0.0
 
-    def _index(self, value: str, size: float) -> str:
-        return f"floor(({value}) / {float(size)!r}D + {self.shift!r}D)"
-
     def cell(self) -> Column:
         """The coordinates of the row's cell."""
         indexes = [f"{self._index(axis, self.edge)} AS {axis}" for axis in AXES]
@@ -78,41 +80,73 @@ class Grid:
             covered = covered.selectExpr("*", f"explode({indexes}) AS _cell_{axis}")
         return covered.select(*centres.columns, F.xxhash64(*[f"_cell_{axis}" for axis in ranges]).alias("cell"))
 
+    def copies(self, reach: Reach) -> float:
+        """How many rows `cover` makes of the average centre."""
+        return (1 + 2 * reach.chord / self.edge) ** len(AXES) * (1 + reach.span_ms / self.span_ms)
 
-def as_centres(covered: DataFrame) -> DataFrame:
-    """Prefix all columns but `cell`, to tell them from an event's in a joined row."""
-    return covered.toDF(*[name if name == "cell" else CENTRE + name for name in covered.columns])
+    def _index(self, value: str, size: float) -> str:
+        return f"floor(({value}) / {float(size)!r}D + {self.shift!r}D)"
 
 
-def cell_sizes(placed: DataFrame) -> GroupSizes:
-    """How full the cells are. Their `crowding` is what a join costs for each centre."""
-    return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed))
+@dataclass(frozen=True)
+class NearJoin:
+    """A join within one reach, planned by `over` for a catalogue. It serves any part of the catalogue too."""
+
+    reach: Reach
+    grid: Grid
+    sizes: GroupSizes
+
+    @classmethod
+    def over(cls, catalog: DataFrame, reach: Reach) -> NearJoin:
+        plans = []
+        for scale in _SCALES:
+            grid = Grid(4 * scale * reach.chord, math.ceil(scale * reach.span_ms))
+            if all(plan.cost > grid.copies(reach) * _COPY_COST for plan in plans):
+                plans.append(cls(reach, grid, _cell_sizes(grid.place(catalog))))
+        return min(plans, key=lambda plan: plan.cost)
 
+    @property
+    def cost(self) -> float:
+        """The estimated work for each centre, in comparisons."""
+        return self.grid.copies(self.reach) * (_COPY_COST + self.sizes.crowding)
+
+    def join(self, events: DataFrame, centres: DataFrame, where: str = "true", how: str = "inner") -> DataFrame:
+        """Join each event to the centres that reach it, whose columns get the prefix `centre_`."""
+        condition = F.expr(where) & self.reach.holds()
+        return _cell_join(self.grid.place(events), self._covered(centres), self.sizes, condition, how)
+
+    def pairs_across(self, events: DataFrame, side: str) -> DataFrame:
+        """Each close pair of events that differ in the column `side`, once. The reach must be symmetric.
+
+        Where cells are crowded, an event first finds which other sides are present in the cells it
+        reaches, and then meets only their events. So the events of one side are never compared.
+        """
+        in_order = f"{CENTRE}{side} < {side}"
+        if self.sizes.crowding <= _COPY_COST:
+            return self.join(events, events, in_order)
+        placed = self.grid.place(events)
+        visits = self._covered(events).join(placed.select("cell", side).distinct(), "cell").where(in_order)
+        placed, visits = (rows.withColumn("cell", F.xxhash64("cell", side)) for rows in (placed, visits))
+        return _cell_join(placed, visits.drop(side), _cell_sizes(placed), self.reach.holds(), "inner")
+
+    def _covered(self, centres: DataFrame) -> DataFrame:
+        return self.grid.cover(centres, self.reach).toDF(*[CENTRE + name for name in centres.columns], "cell")
+
+
+def _cell_sizes(placed: DataFrame) -> GroupSizes:
+    return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed))
 
-def near_join(
-    events: DataFrame,
-    centres: DataFrame,
-    reach: Reach,
-    where: Column | None = None,
-    how: str = "inner",
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
-    """Join each event to the centres that reach it, whose columns get the prefix `centre_`.
 
-    `sizes` may pass on the `cell_sizes` of these events, or of a catalogue that they are part of.
-    """
-    condition = reach.holds() if where is None else where & reach.holds()
-    return cell_join(reach.grid.place(events), as_centres(reach.grid.cover(centres, reach)), condition, how, sizes)
+def _rows_per_salt(placed: DataFrame) -> int:
+    return max(1, max_group_rows(placed.sparkSession) // _PAIRING_COST)
 
 
-def cell_join(
-    placed: DataFrame, covered: DataFrame, condition: Column, how: str = "inner", sizes: GroupSizes | None = None
-) -> DataFrame:
+def _cell_join(placed: DataFrame, covered: DataFrame, sizes: GroupSizes, condition: Column, how: str) -> DataFrame:
     """Join on `cell`. The events of a hot cell are salted over tasks that each get all its centres."""
-    spark = placed.sparkSession
-    if hot := (sizes or cell_sizes(placed)).hot:
-        most, share = shuffle_partitions(spark), _rows_per_salt(placed)
-        splits = [(key, min(most, math.ceil(size / share))) for key, size in hot.items()]
+    if sizes.hot:
+        spark, share = placed.sparkSession, _rows_per_salt(placed)
+        most = SHARES_PER_PARTITION * shuffle_partitions(spark)
+        splits = [(key, min(most, math.ceil(size / share))) for key, size in sizes.hot.items()]
         # At most four cells per shuffle partition can be hot.
         salts = F.broadcast(small_frame(spark, splits, "_hot bigint, _salts int"))
         placed = _salted(placed, salts, F.pmod(F.hash(*placed.columns), F.col("_salts")))
@@ -121,10 +155,6 @@ def cell_join(
     return placed.join(covered, F.expr("cell = _covered") & condition, how).drop("cell", "_covered")
 
 
-def _rows_per_salt(placed: DataFrame) -> int:
-    return max(1, max_group_rows(placed.sparkSession) // _PAIRING_COST)
-
-
 def _salted(rows: DataFrame, salts: DataFrame, salt: Column) -> DataFrame:
     return (
         rows.join(salts, key_hash(["cell"]) == F.col("_hot"), "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.session import shuffle_partitions
@@ -44,17 +44,21 @@ def estimate_groups(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) ->
     """Size up the groups from a sample of the key columns. None below `min_hot_rows` counts as hot."""
     most = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _HITS_TO_DETECT / min_hot_rows)
-    sample = Observation()
+    # Every group counts towards a total under the null key, and a large one under its own key as well.
+    listed_under = f"explode(if(hits >= {min_hot_rows * fraction}, array(NULL, key), array(NULL))) AS key"
     largest = (
         rows.select(key_hash(keys).alias("key"))
         .sample(fraction, seed=0)
         .groupBy("key")
         .agg(F.count("*").alias("hits"))
-        .observe(sample, F.expr("sum(hits) AS hits"), F.expr("sum(hits * (hits - 1D)) / sum(hits) AS crowding"))
-        .where(f"hits >= {min_hot_rows * fraction}")
-        .orderBy(F.desc("hits"))
-        .take(most)
+        .selectExpr("hits", listed_under)
+        .groupBy("key")
+        .agg(F.sum("hits").alias("hits"), F.expr("sum(hits * (hits - 1D)) AS pairs"))
+        .orderBy(F.desc("hits"), F.asc_nulls_first("key"))
+        .take(1 + most)
     )
-    overall = sample.get
-    hot = {key: int(hits / fraction) for key, hits in largest if hits * most >= overall["hits"]}
-    return GroupSizes(hot, (overall["crowding"] or 0) / fraction)
+    if not largest:
+        return GroupSizes({}, 0.0)
+    total, *groups = largest
+    hot = {group.key: int(group.hits / fraction) for group in groups if group.hits * most >= total.hits}
+    return GroupSizes(hot, total.pairs / total.hits / fraction)

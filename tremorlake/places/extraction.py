@@ -112,7 +112,7 @@ class PlaceExtractor:
     model: Model
 
     def __call__(self, places: DataFrame) -> DataFrame:
-        known = materialize(_best_answers(self.store.read()))
+        places, known = materialize(places), materialize(_best_answers(self.store.read()))
         unasked = places.select("place").where("place IS NOT NULL").join(known, "place", "left_anti")
         asked = self.store.append(self.model.ask(unasked).withColumn("answered_by", F.lit(self.model.name)))
         return lookup(places, known.unionByName(_answers(asked.rows)), ["place"])

@@ -49,9 +49,11 @@ def product_usage(events: DataFrame) -> DataFrame:
     # Every event also lists the empty product, whose count is then the size of the band.
     products = F.array_append(list_items(F.coalesce("types", F.lit(""))), "")
     counts = materialize(
-        events.select(magnitude_band().alias("magnitude_band"), "net", F.explode(products).alias("product"))
+        events.groupBy(magnitude_band().alias("magnitude_band"), "net", "types")
+        .count()
+        .withColumn("product", F.explode(products))
         .groupBy("magnitude_band", "product")
-        .agg(F.count("*").alias("events"), F.count_distinct("net").alias("networks"))
+        .agg(F.sum("count").alias("events"), F.count_distinct("net").alias("networks"))
     )
     six_bands = F.broadcast(counts.where("product = ''").selectExpr("magnitude_band", "events AS band_events"))
     return lookup(counts.where("product != ''"), six_bands, ["magnitude_band"]).selectExpr(

@@ -28,14 +28,14 @@ def _merge_group() -> Column:
 def distinct_counts(raw: DataFrame) -> DataFrame:
     """Rows, and estimated distinct ids and places, per month, for 'unknown' times, and for 'all'."""
     counted = {"id": "distinct_events", "place": "distinct_places"}
-    month = F.coalesce(year_month(date_of("time")), F.lit("unknown")).alias("month")
+    month = F.coalesce(year_month("month"), F.lit("unknown"))
     # The sketch would skip empty text, which is a value here; its hash is not skipped.
     hashed = {name: F.expr(f"if({name} IS NULL, NULL, xxhash64({name}))") for name in counted}
     return (
-        raw.select(month, _merge_group(), *counted)
+        raw.select(F.trunc(date_of("time"), "month").alias("month"), _merge_group(), *counted)
         .groupBy("month", "merge_group")
         .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(hashed[name], HLL_BITS).alias(name) for name in counted])
-        .withColumn("year_month", F.expr("explode(array(month, 'all'))"))
+        .withColumn("year_month", F.explode(F.array(month, F.lit("all"))))
         .groupBy("year_month")
         .agg(
             F.sum("rows").alias("row_count"),

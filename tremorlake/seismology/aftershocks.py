@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS, HOUR_MS
 from tremorlake.operators.graph import tree_roots
 from tremorlake.operators.joins import lookup, union_all
-from tremorlake.operators.proximity import CENTRE, Reach, cell_sizes, near_join
-from tremorlake.operators.skew import GroupSizes
+from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
 from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, measured
 
@@ -19,7 +16,7 @@ AFTERSHOCK_REACH = Reach(km=50, earliest_ms=1, latest_ms=72 * HOUR_MS)
 PARENT_KM, PARENT_MS = 30, 12 * HOUR_MS
 
 # A search for parents is preceded by a shorter one while it would cost more comparisons per event.
-MAX_CROWDING = 256
+MAX_SEARCH_COST = 2000
 _LOOK_BACK_FACTOR = 32
 
 
@@ -29,7 +26,8 @@ def aftershock_counts(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Dat
     majors, shock = catalog.where(F.col("mag") >= MAJOR_MAGNITUDE), [*ORIGIN, "mag"]
     # Major events that differ in nothing but their id share one search.
     tallies = (
-        near_join(catalog, majors.select(*shock).distinct(), reach, F.expr("mag < centre_mag"))
+        NearJoin.over(catalog, reach)
+        .join(catalog, majors.select(*shock).distinct(), "mag < centre_mag")
         .withColumn("delay", F.expr("time - centre_time"))
         .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock])
         .agg(
@@ -60,43 +58,27 @@ def parent_links(catalog: DataFrame) -> DataFrame:
     So the search there starts with a look-back short enough to hold few events, and widens only for
     the events that have found none. Whatever it finds first is the latest.
     """
-    candidates, searches = catalog, [_Search.over(catalog, PARENT_MS)]
-    if searches[0].is_crowded:
+    candidates, searches = catalog, [_search(catalog, PARENT_MS)]
+    if searches[0].cost > MAX_SEARCH_COST:
         # Of events that differ in nothing but their id, only the first can be a parent.
         candidates = materialize(catalog.groupBy(*ORIGIN, "mag").agg(F.min("id").alias("id")))
-        searches = [_Search.over(candidates, PARENT_MS)]
-    while searches[0].is_crowded and searches[0].look_back_ms >= _LOOK_BACK_FACTOR:
-        searches.insert(0, _Search.over(candidates, searches[0].look_back_ms // _LOOK_BACK_FACTOR))
+        searches = [_search(candidates, PARENT_MS)]
+    while searches[0].cost > MAX_SEARCH_COST and (shorter := searches[0].reach.span_ms // _LOOK_BACK_FACTOR):
+        searches.insert(0, _search(candidates, shorter))
     orphans, found = catalog, []
     for search in searches[:-1]:
-        found.append(materialize(search.parents(orphans, candidates)))
+        found.append(materialize(_latest_parents(search, orphans, candidates)))
         orphans = materialize(orphans.join(found[-1], F.expr("id = node"), "left_anti"))
-    return union_all([*found, searches[-1].parents(orphans, candidates)])
-
-
-@dataclass(frozen=True)
-class _Search:
-    """A search for parents within one look-back, and how full its cells are."""
+    return union_all([*found, _latest_parents(searches[-1], orphans, candidates)])
 
-    reach: Reach
-    sizes: GroupSizes
 
-    @classmethod
-    def over(cls, candidates: DataFrame, look_back_ms: int) -> _Search:
-        reach = Reach(PARENT_KM, -look_back_ms, -1)
-        return cls(reach, cell_sizes(reach.grid.place(candidates)))
+def _search(candidates: DataFrame, look_back_ms: int) -> NearJoin:
+    return NearJoin.over(candidates, Reach(PARENT_KM, -look_back_ms, -1))
 
-    @property
-    def look_back_ms(self) -> int:
-        return -self.reach.earliest_ms
 
-    @property
-    def is_crowded(self) -> bool:
-        return self.sizes.crowding > MAX_CROWDING
-
-    def parents(self, children: DataFrame, candidates: DataFrame) -> DataFrame:
-        return (
-            near_join(candidates, children, self.reach, F.expr("mag >= centre_mag"), sizes=self.sizes)
-            .groupBy(F.col("centre_id").alias("node"))
-            .agg(F.expr("min(struct(-time, id)).id AS parent"))
-        )
+def _latest_parents(search: NearJoin, children: DataFrame, candidates: DataFrame) -> DataFrame:
+    return (
+        search.join(candidates, children, "mag >= centre_mag")
+        .groupBy(F.col("centre_id").alias("node"))
+        .agg(F.expr("min(struct(-time, id)).id AS parent"))
+    )

@@ -18,8 +18,8 @@ from tremorlake.operators import kernels
 from tremorlake.operators.joins import union_all
 from tremorlake.operators.latest import top_rows
 from tremorlake.operators.ordered import ordered_groups, row_number
-from tremorlake.operators.proximity import CENTRE, Grid, Reach, cell_sizes, near_join
-from tremorlake.operators.skew import GroupSizes, max_group_rows
+from tremorlake.operators.proximity import CENTRE, Grid, NearJoin, Reach
+from tremorlake.operators.skew import max_group_rows
 from tremorlake.scratch import materialize, materialize_counted
 from tremorlake.seismology.catalog import measured
 
@@ -41,14 +41,14 @@ def _rank(prefix: str = "") -> str:
 def decluster(events: DataFrame) -> DataFrame:
     """Each located event with its role, and the highest-ranked mainshock close to it."""
     catalog = materialize(measured(events))
-    sizes = cell_sizes(CLOSE.grid.place(catalog))
-    unbeaten = materialize(_unbeaten(catalog, sizes))
+    close = NearJoin.over(catalog, CLOSE)
+    unbeaten = materialize(_unbeaten(catalog, close))
     # Most events have nothing close to them, and take no part after the first pass.
     loners = unbeaten.where("alone").selectExpr("id", "id AS mainshock_id", "'mainshock' AS role")
     others = materialize(catalog.join(loners, "id", "left_anti"))
     role = "CASE WHEN id = main.id THEN 'mainshock' WHEN time < main.time THEN 'foreshock' ELSE 'aftershock' END"
     return (
-        near_join(others, _mainshocks(others, unbeaten.where("NOT alone"), sizes), CLOSE, sizes=sizes)
+        close.join(others, _mainshocks(others, unbeaten.where("NOT alone"), close))
         .groupBy("id", "time")
         .agg(F.expr(f"min({_rank(CENTRE)}) AS main"))
         .selectExpr("id", "main.id AS mainshock_id", f"{role} AS role")
@@ -56,18 +56,18 @@ def decluster(events: DataFrame) -> DataFrame:
     )
 
 
-def _mainshocks(catalog: DataFrame, first_picks: DataFrame, sizes: GroupSizes) -> DataFrame:
+def _mainshocks(catalog: DataFrame, first_picks: DataFrame, close: NearJoin) -> DataFrame:
     """Passes take turns: a join settles the bulk, and a sweep the chains that it leaves."""
     undecided, picks = catalog, [first_picks]
     while True:
-        undecided, remaining = materialize_counted(near_join(undecided, picks[-1], CLOSE, how="left_anti", sizes=sizes))
+        undecided, remaining = materialize_counted(close.join(undecided, picks[-1], how="left_anti"))
         if remaining == 0:
             return union_all(picked.select(catalog.columns) for picked in picks)
         turn = len(picks)
-        picks.append(materialize(_swept(undecided, remaining, turn) if turn % 2 else _unbeaten(undecided, sizes)))
+        picks.append(materialize(_swept(undecided, remaining, turn) if turn % 2 else _unbeaten(undecided, close)))
 
 
-def _unbeaten(undecided: DataFrame, sizes: GroupSizes) -> DataFrame:
+def _unbeaten(undecided: DataFrame, close: NearJoin) -> DataFrame:
     """The events that outrank all close to them, and whether they are `alone`.
 
     All events of a small enough cell are close to each other, so only its best needs the test.
@@ -76,7 +76,7 @@ def _unbeaten(undecided: DataFrame, sizes: GroupSizes) -> DataFrame:
     contenders = top_rows(undecided, [tight.cell()], _strongest_first(), 1, "rank").drop("rank")
     beaten = f"bool_or(mag >= {CENTRE}mag AND {_rank()} < {_rank(CENTRE)})"
     return (
-        near_join(undecided, contenders, CLOSE, sizes=sizes)
+        close.join(undecided, contenders)
         .groupBy(*[F.col(CENTRE + name).alias(name) for name in undecided.columns])
         .agg(F.expr(f"{beaten} AS beaten"), F.expr("count(*) = 1 AS alone"))
         .where("NOT beaten")

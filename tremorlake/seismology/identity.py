@@ -10,7 +10,7 @@ from tremorlake.functions.text import list_items, list_pieces
 from tremorlake.functions.times import SECOND_MS
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.joins import lookup
-from tremorlake.operators.proximity import CENTRE, Reach, as_centres, cell_join
+from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
 from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import located
 
@@ -18,21 +18,9 @@ SAME_QUAKE = Reach(km=100, earliest_ms=-16 * SECOND_MS, latest_ms=16 * SECOND_MS
 
 
 def duplicate_reports(events: DataFrame, reach: Reach = SAME_QUAKE) -> DataFrame:
-    """The pairs of events from different networks that are close enough to be one quake.
-
-    An event first finds which other networks report in the cells it reaches, and then meets only
-    their events. Events of one network are never compared, however many share a cell.
-    """
+    """The pairs of events from different networks that are close enough to be one quake."""
     reports = materialize(located(events.where("net IS NOT NULL").withColumn("net", F.lower("net")), "net", "ids"))
-    placed = reach.grid.place(reports)
-    visits = (
-        as_centres(reach.grid.cover(reports, reach))
-        .join(placed.select("cell", "net").distinct(), "cell")
-        .where("centre_net < net")
-    )
-    own_cell = F.xxhash64("cell", "net")
-    visitors = visits.withColumn("cell", own_cell).drop("net")
-    pairs = cell_join(placed.withColumn("cell", own_cell), visitors, reach.holds())
+    pairs = NearJoin.over(reports, reach).pairs_across(reports, "net")
     named = F.array_contains(list_pieces("ids"), F.col("centre_id"))
     named_back = F.array_contains(list_pieces("centre_ids"), F.col("id"))
     return pairs.select(

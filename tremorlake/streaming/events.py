@@ -25,6 +25,8 @@ REVISION = ("id", "time", "updated")
 WINDOW_MS, SLIDE_MS = DAY_MS, 6 * HOUR_MS
 SERIOUS_ALERTS = ("orange", "red")
 
+_BLOCK_WINDOWS = 8
+
 
 def drop_replays(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Store each revision of an event once, however often and however late it is sent again."""
@@ -96,27 +98,39 @@ def alert_escalations(raw: DataFrame, folder: str, every: str | None = None) ->
 
 
 def band_windows(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep exact counts of distinct events per magnitude band, in 24-hour windows every six hours."""
-    last_start = floor_div("time", SLIDE_MS) * SLIDE_MS
-    memberships = raw.where("id IS NOT NULL AND time IS NOT NULL").select(
-        "id",
-        "mag",
-        attributes.magnitude_band().alias("magnitude_band"),
-        F.explode(F.sequence(last_start - WINDOW_MS + SLIDE_MS, last_start, F.lit(SLIDE_MS))).alias("start"),
+    """Keep exact counts of distinct events per magnitude band, in 24-hour windows every six hours.
+
+    State tells in which batch an event first entered each window. It is kept for blocks of consecutive
+    windows, so that a row mostly touches one entry rather than one for each of its four windows.
+    """
+    overlap, slide = WINDOW_MS // SLIDE_MS - 1, floor_div("time", SLIDE_MS)
+    blocks = F.sequence(floor_div(slide - overlap, _BLOCK_WINDOWS), floor_div(slide, _BLOCK_WINDOWS))
+
+    def window(offset: int) -> str:
+        number = f"block * {_BLOCK_WINDOWS} + {offset}"
+        within = f"slide - ({number}) BETWEEN 0 AND {overlap}"
+        entered_now = f"min(if({within}, batch_time, NULL)) = max(batch_time)"
+        return f"struct({number} AS number, {entered_now} AS entered_now, max(if({within}, mag, NULL)) AS max_mag)"
+
+    rows = raw.where("id IS NOT NULL AND time IS NOT NULL").withColumns(
+        {"magnitude_band": attributes.magnitude_band(), "slide": slide, "batch_time": F.current_timestamp()}
     )
-    changes = jobs.track_keys(memberships, ["start", "magnitude_band", "id"], F.max("mag").alias("max_mag")).select(
-        timestamp_of("start").alias("window_start"),
-        timestamp_of(F.col("start") + WINDOW_MS).alias("window_end"),
-        "magnitude_band",
-        F.col("is_new").cast("bigint").alias("events"),
-        "max_mag",
+    changes = (
+        rows.withColumn("block", F.explode(blocks))
+        .groupBy("block", "magnitude_band", "id")
+        .agg(F.expr(f"array({', '.join(map(window, range(_BLOCK_WINDOWS)))}) AS windows"))
+        .select("magnitude_band", F.inline("windows"))
+        .where("entered_now IS NOT NULL")
+        .select("number", "magnitude_band", F.col("entered_now").cast("bigint").alias("events"), "max_mag")
     )
 
     def total(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy("window_start", "window_end", "magnitude_band")
+        windows = rows.groupBy("number", "magnitude_band")
         return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
-    return jobs.fold_into(changes, total, folder, every)
+    job, start_ms = jobs.fold_into(changes, total, folder, every), F.col("number") * SLIDE_MS
+    limits = [timestamp_of(start_ms).alias("window_start"), timestamp_of(start_ms + WINDOW_MS).alias("window_end")]
+    return replace(job, result=lambda: job.result().select(*limits, "magnitude_band", "events", "max_mag"))
 
 
 def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, floor_div, timestamp_of
 from tremorlake.operators.joins import narrow_to, union_all
-from tremorlake.operators.proximity import CENTRE, Reach, near_join
+from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
 from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, located
 from tremorlake.sources.tables import Table
@@ -69,7 +69,8 @@ def _matches(rows: DataFrame, batch: int) -> DataFrame:
     shock = [*ORIGIN, "batch"]
     majors = rows.where("major").selectExpr(*shock, "id AS major_id")
     followers = (
-        near_join(rows, majors.select(*shock).distinct(), FOLLOWER_REACH, F.expr(f"{batch} IN (batch, centre_batch)"))
+        NearJoin.over(rows, FOLLOWER_REACH)
+        .join(rows, majors.select(*shock).distinct(), f"{batch} IN (batch, centre_batch)")
         .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock], F.col("id").alias("follower_id"))
         .agg(F.expr("min(time - centre_time) AS delay_ms"))
     )
