@@ -9,7 +9,7 @@ from itertools import product
 from math import asin, cos, floor, radians, sin, sqrt
 
 from tests.support import current_events, is_on_globe
-from tremorlake.functions.times import HOUR_MS
+from tremorlake.functions.times import DAY_MS, HOUR_MS
 
 
 def kilometres(a: dict, b: dict) -> float:
@@ -57,14 +57,15 @@ def aftershock_families(rows: list[dict]) -> list[tuple]:
 
 
 def decluster_catalog(rows: list[dict]) -> list[tuple]:
-    mainshocks, roles = [], []
+    mainshocks_around, roles = defaultdict(list), []
     for event in sorted(_measured(rows), key=lambda event: (-event["mag"], event["time"], event["id"])):
-        main = next((main for main in mainshocks if _close(main, event)), None)
-        if main is None:
-            mainshocks.append(event)
-            roles.append((event["id"], event["id"], "mainshock"))
-        else:
+        day = event["time"] // DAY_MS
+        if main := next((main for main in mainshocks_around[day] if _close(main, event)), None):
             roles.append((event["id"], main["id"], "foreshock" if event["time"] < main["time"] else "aftershock"))
+        else:
+            roles.append((event["id"], event["id"], "mainshock"))
+            for near in (day - 1, day, day + 1):
+                mainshocks_around[near].append(event)
     return roles
 
 

@@ -55,6 +55,7 @@ def test_a_watcher_goes_on_where_it_stopped(run, tmp_path, documents, countries)
 def test_backfill_from_a_table_of_responses(run, tmp_path):
     write_table(tmp_path / "archive.parquet", "feed_responses", [response(1, feature("a")), response(2, day=2)])
     assert run("backfill", "--root", tmp_path, "--feed-table", tmp_path / "archive.parquet").count("SUCCESS") == 2
+    assert run("compact", "admin", "audit", "--root", tmp_path) == "2 rows rewritten.\n"
 
 
 def test_ready_made_queries_are_listed_and_written(spark, run, tmp_path, odd_dir):

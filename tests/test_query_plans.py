@@ -47,6 +47,10 @@ def test_a_small_batch_filters_the_main_table_before_any_shuffle_of_it(spark, od
     assert re.search(r"BroadcastHashJoin LeftSemi.*\n.*Scan parquet", plan_of(new_rows(batch, raw, "id")))
 
 
+def test_the_copies_of_a_near_join_are_never_broadcast(spark, odd_dir):
+    assert "BroadcastExchange" not in operators(QUERIES["duplicate_report_pairs"](spark, odd_dir))
+
+
 def test_a_hot_key_of_a_shuffled_lookup_is_split(spark, as_if_huge):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
     small_limits = {

@@ -104,6 +104,15 @@ def test_feed_ingest_logs_each_batch_and_leaves_no_scratch(spark, odd_dir, tmp_p
     assert set(shared_folder(spark).names()) - before == {Path(warehouse.root).name}
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    for name in "aab":
+        inbox.deliver([quake(name)])
+    job = events.drop_replays(stream_input(spark, str(tmp_path), "quake_raw", batch_bytes=1), str(tmp_path / "out"))
+    assert tuples(job.finish(), "id") == [("a",), ("b",)]
+    assert job.query.lastProgress.batchId == 2
+
+
 def test_a_late_row_unites_two_bursts_while_the_job_runs(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     stream = inbox.deliver([quake(f"e{hour}", time=T0 + hour * HOUR_MS) for hour in (0, 1, 2, 14, 15, 16)])

@@ -61,6 +61,14 @@ def test_a_named_part_is_added_once(spark, table):
     assert ids(table.read()) == [0, 0, 1]
 
 
+def test_compaction_keeps_the_rows_and_columns_of_every_part(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1), "a")
+    table.append(spark.range(1, 2).withColumn("note", F.lit("added later")), "b")
+    assert tuples(table.compact().rows) == [(0, None), (1, "added later")]
+    assert table.location.names() == ["part=base"]
+
+
 def test_origin_rows_count_until_the_table_is_replaced(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint", origin=spark.range(2))
     table.append(spark.range(5, 6))

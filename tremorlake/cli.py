@@ -25,7 +25,7 @@ from tremorlake.session import build_session
 from tremorlake.sources.feed import read_feed_files, read_feed_table
 from tremorlake.sources.seeds import read_countries, read_seed, standard_magnitude_types
 from tremorlake.sources.service import EventService
-from tremorlake.sources.warehouse import ENVIRONMENTS, Warehouse
+from tremorlake.sources.warehouse import ENVIRONMENTS, LAYERS, Warehouse
 from tremorlake.streaming import events, neighbours
 from tremorlake.streaming.feed import ingest_feed
 
@@ -47,6 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tremorlake").setLevel(logging.INFO)
     with temporary_scratch():
         return args.command(args) or 0
 
@@ -81,6 +82,11 @@ def _freshness(args: Namespace) -> None:
     _show(freshness({"landing": warehouse.landing.read(), "main": warehouse.main.read()}, datetime.now(UTC)))
 
 
+def _compact(args: Namespace) -> None:
+    """Gather the many small parts of a table into one. No job may write the table meanwhile."""
+    print(f"{_warehouse(args).table(args.layer, args.table).compact().count} rows rewritten.")
+
+
 def _stream(args: Namespace) -> None:
     """Load feed responses as they arrive."""
     ingest_feed(_warehouse(args), _responses(args, streaming=True), args.every).finish()
@@ -115,7 +121,7 @@ def _list(args: Namespace) -> None:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
+    return SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -158,6 +164,9 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tremorlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Namespace], int | None], *options: ArgumentParser) -> ArgumentParser:
@@ -182,6 +191,9 @@ def _parser() -> ArgumentParser:
     add(_build, warehouse, _feed_options(live=True), lookups, model)
     add(_release, warehouse, lookups, model).add_argument("--fail-fast", action="store_true")
     add(_freshness, warehouse)
+    compact = add(_compact, warehouse)
+    compact.add_argument("layer", choices=LAYERS)
+    compact.add_argument("table")
     add(_stream, warehouse, _feed_options(live=False), trigger)
     add(_watch, warehouse, lookups, trigger).add_argument("job", choices=[*WATCHERS, "alerts"])
     add(_sql, warehouse, output).add_argument("statement")
@@ -192,6 +204,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _feed_options(*, live: bool) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)

@@ -33,7 +33,9 @@ class DateFolders:
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Rebalancing gives a quiet date one file and splits a busy one."""
         dated = rows.select(*RAW, date_of("time").alias("event_date")).hint("rebalance", "event_date")
-        dated.write.mode("append").partitionBy("event_date").parquet(self.folder)
+        # Opening files is most of the work for a small batch, so even that is shared out among tasks.
+        with default_settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+            dated.write.mode("append").partitionBy("event_date").parquet(self.folder)
 
     def load(self, batch: DataFrame) -> DataFrame:
         """Add the rows of ids that no folder holds, and describe each date as read back afterwards."""

@@ -6,6 +6,7 @@ load that stops anywhere can therefore simply be run again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tremorlake.sources.service import EventService
 from tremorlake.sources.tables import Table, Written
 from tremorlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Responses that were fetched already, or the service to ask for them.
 Feed = DataFrame | EventService
 
@@ -44,9 +47,11 @@ def in_scope(start_ms: Column | int = FIRST_START_MS, min_magnitude: float = MIN
     return (F.col("mag") >= min_magnitude) & (F.col("time") >= start_ms)
 
 
-def insert_new(main: Table, batch: DataFrame, *, strict: bool = False, part: str | None = None) -> Written:
+def insert_new(main: Table, batch: DataFrame, *, strict: bool = False) -> Written:
     """Append the rows of `batch` whose id the table lacks. The first version of an event wins."""
-    return main.append(new_rows(batch, main.read(), "id", strict=strict), part)
+    added = main.append(new_rows(batch, main.read(), "id", strict=strict))
+    logger.info("Added %d rows to %s", added.count, main.folder.path)
+    return added
 
 
 def set_aside_unusable(warehouse: Warehouse, responses: DataFrame) -> Written:

@@ -23,6 +23,7 @@ from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, timestamp_of
 from tremorlake.operators.joins import union_all
 from tremorlake.scratch import materialize_observed
+from tremorlake.session import shuffle_partitions
 from tremorlake.sources.schemas import LOAD_TIME
 
 REGION_DEGREES = 2
@@ -122,7 +123,7 @@ def _panel(hours: DataFrame, weeks: int) -> DataFrame:
     # A region has at most one row per hour of the year, so it is moved once, before its rows multiply.
     panel = (
         union_all([remembered, calendar])
-        .repartition(*_REGION)
+        .repartition(shuffle_partitions(hours.sparkSession), *_REGION)
         .withColumn("week", F.expr("explode(sequence(first_week, own_week))"))
         .where(F.col("week") <= weeks)
         .withColumn("since", F.expr(f"if(week < own_week, {days_since}, NULL)"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import blank_to_null
-from tremorlake.operators.joins import lookup
+from tremorlake.operators.joins import lookup, never_broadcast
 from tremorlake.operators.latest import top_rows
 from tremorlake.places.parsing import ending
 from tremorlake.places.replies import clean_replies
@@ -59,7 +59,7 @@ def predict(model: DataFrame, places: DataFrame) -> DataFrame:
     similar = (
         unseen.selectExpr("ending", f"explode(concat({_SPELLINGS}, {_PHRASES})) AS variant")
         .where(F.length("variant") >= MIN_VARIANT_LENGTH)
-        .join(known_variants, "variant")
+        .join(never_broadcast(known_variants), "variant")
     )
     labels = model.unionByName(_best(similar, "ending", F.length("variant").desc()).drop("variant"))
     return lookup(places.distinct(), labels, ["ending"]).selectExpr("place", "label AS predicted_country")

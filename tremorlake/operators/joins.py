@@ -30,6 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For the side of a join that `explode` has multiplied, which Spark's estimate of its size ignores."""
+    return rows.hint("merge")
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `stored` rows whose key occurs in `batch`. For a small batch, no others leave the scan."""
     return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, chord_of, squared_chord
+from tremorlake.operators.joins import never_broadcast
 from tremorlake.operators.skew import SHARES_PER_PARTITION, GroupSizes, estimate_groups, key_hash, max_group_rows
 from tremorlake.session import shuffle_partitions, small_frame
 
 CENTRE = "centre_"
 
-# The cell sizes to choose from, in lengths of the reach's period, coarsest first.
-_SCALES = (4, 1, 0.25)
+# The cell sizes to choose from, coarsest first: a cell lasts this many of the reach's periods, and is
+# four times as many of its distances wide.
+_SCALES = (4, 1)
+_SCALES_FOR_FEW_CENTRES = (*_SCALES, 0.25)
 # Shuffling and sorting one more copy of a centre takes about as long as this many comparisons.
 _COPY_COST = 150
 # A row of a cell is compared with many others, so cells are split at a fraction of a group's limit.
@@ -97,9 +100,10 @@ class NearJoin:
     sizes: GroupSizes
 
     @classmethod
-    def over(cls, catalog: DataFrame, reach: Reach) -> NearJoin:
+    def over(cls, catalog: DataFrame, reach: Reach, *, few_centres: bool = False) -> NearJoin:
+        """The cheapest plan. Cells smaller than the reach mean many copies, which only `few_centres` afford."""
         plans = []
-        for scale in _SCALES:
+        for scale in _SCALES_FOR_FEW_CENTRES if few_centres else _SCALES:
             grid = Grid(4 * scale * reach.chord, math.ceil(scale * reach.span_ms))
             if all(plan.cost > grid.copies(reach) * _COPY_COST for plan in plans):
                 plans.append(cls(reach, grid, _cell_sizes(grid.place(catalog))))
@@ -125,7 +129,8 @@ class NearJoin:
         if self.sizes.crowding <= _COPY_COST:
             return self.join(events, events, in_order)
         placed = self.grid.place(events)
-        visits = self._covered(events).join(placed.select("cell", side).distinct(), "cell").where(in_order)
+        present = placed.select("cell", side).distinct()
+        visits = never_broadcast(self._covered(events)).join(present, "cell").where(in_order)
         placed, visits = (rows.withColumn("cell", F.xxhash64("cell", side)) for rows in (placed, visits))
         return _cell_join(placed, visits.drop(side), _cell_sizes(placed), self.reach.holds(), "inner")
 
@@ -151,7 +156,7 @@ def _cell_join(placed: DataFrame, covered: DataFrame, sizes: GroupSizes, conditi
         salts = F.broadcast(small_frame(spark, splits, "_hot bigint, _salts int"))
         placed = _salted(placed, salts, F.pmod(F.hash(*placed.columns), F.col("_salts")))
         covered = _salted(covered, salts, F.expr("explode(sequence(0, _salts - 1))"))
-    covered = covered.withColumnRenamed("cell", "_covered")
+    covered = never_broadcast(covered.withColumnRenamed("cell", "_covered"))
     return placed.join(covered, F.expr("cell = _covered") & condition, how).drop("cell", "_covered")
 
 

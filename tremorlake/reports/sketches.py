@@ -64,6 +64,7 @@ def frequent_places(raw: DataFrame) -> DataFrame:
         .select("place", _merge_group())
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(place, {TRACKED_ITEMS}) AS sketch"))
+        # One group, or none without rows: Spark can't estimate from a sketch that combines nothing.
         .groupBy(F.expr("merge_group IS NULL"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (place, estimated_rows)", "total_rows")

@@ -26,7 +26,7 @@ def aftershock_counts(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> Dat
     majors, shock = catalog.where(F.col("mag") >= MAJOR_MAGNITUDE), [*ORIGIN, "mag"]
     # Major events that differ in nothing but their id share one search.
     tallies = (
-        NearJoin.over(catalog, reach)
+        NearJoin.over(catalog, reach, few_centres=True)
         .join(catalog, majors.select(*shock).distinct(), "mag < centre_mag")
         .withColumn("delay", F.expr("time - centre_time"))
         .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock])

@@ -24,6 +24,8 @@ from tremorlake.session import small_frame
 
 # The part that a version starts with.
 BASE = "base"
+# A stream works off a backlog in batches of this size, so that a stop loses only one of them.
+BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The written rows of the current version as a stream, which goes on with each append."""
         self.create_if_absent()
-        reader = self.spark.readStream.schema(self.read().schema)
+        reader = self.spark.readStream.schema(self.read().schema).option("maxBytesPerTrigger", BATCH_BYTES)
         return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, *, observe: Sequence[Column] = (), unless_empty: bool = False) -> Written:
@@ -110,6 +112,12 @@ class Table:
         stored = self._scan(target, rows.schema)
         return Written(stored, stored.count() if repeated else count)
 
+    def compact(self) -> Written:
+        """Gather the parts that many appends have left into one, with the columns of them all."""
+        if self._schema is not None:
+            return self.replace(self.read())
+        return self.replace(self.spark.read.parquet(self.location.path, recursiveFileLookup=True, mergeSchema=True))
+
     @contextmanager
     def _draft(self) -> Iterator[OwnFolder]:
         draft = OwnFolder(self.folder, "_draft")

@@ -20,7 +20,9 @@ def _over_raw_rows(job: Callable[[DataFrame, str], StreamJob], spark: SparkSessi
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten feed responses as they arrive, add each event id once, and return the main table."""
-    main = feed.ingest_feed(Warehouse.scratch(spark), stream_input(spark, data_dir, "feed_responses")).finish()
+    # An archive's files need not be in fetch order, so they make one batch, which the job puts in order.
+    responses = stream_input(spark, data_dir, "feed_responses", batch_bytes=None)
+    main = feed.ingest_feed(Warehouse.scratch(spark), responses).finish()
     return main.select("response_id", "feature_index", "id", "time", "updated", "mag", "place", "alert", *COORDINATES)
 
 
