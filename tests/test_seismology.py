@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import T0, assert_same_rows, quake, read_rows, write_data_folder
+from tests.support import T0, assert_same_result, assert_same_rows, duckdb_over, quake, read_rows, write_data_folder
+from tremorlake.definitions import sql_definitions
 from tremorlake.functions.times import DAY_MS, HOUR_MS
-from tremorlake.seismology import aftershocks, queries
+from tremorlake.seismology import aftershocks, families, queries
 
 ANALYSES = ["aftershock_families", "decluster_catalog", "event_alias_groups", "seismic_zones"]
 
@@ -61,5 +62,12 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 def test_widening_searches_find_the_same_parents(spark, tangled_dir, monkeypatch):
-    monkeypatch.setattr(aftershocks, "MAX_SEARCH_COST", 0)
+    monkeypatch.setattr(families, "MAX_SEARCH_COST", 0)
     check(spark, tangled_dir, "aftershock_families")
+
+
+def test_counting_by_boxes_gives_the_same_aftershocks(spark, tangled_dir, as_if_huge, monkeypatch):
+    monkeypatch.setattr(aftershocks, "CUT_COST", 0)
+    monkeypatch.setattr(aftershocks, "CUT_COST_PER_VISIT", 3)
+    result = queries.aftershock_counts(spark, tangled_dir)
+    assert_same_result(result, duckdb_over(tangled_dir), sql_definitions()["aftershock_counts"])

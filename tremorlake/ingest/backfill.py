@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import epoch_ms_of, timestamp_of, utc_date
 from tremorlake.ingest.audit import FAILURE, FIRST_START_MS, JOB_ID, SOURCE_NAME, SUCCESS, resume_after
-from tremorlake.ingest.load import in_scope
-from tremorlake.operators.joins import lookup
+from tremorlake.ingest.load import in_scope, set_aside
+from tremorlake.operators.joins import lookup, union_all
 from tremorlake.scratch import materialize
 from tremorlake.session import run_together
-from tremorlake.sources.feed import accepted, flatten_feed
+from tremorlake.sources.feed import SiftedFeed, flatten_feed, sift_feed
 from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
 
@@ -27,13 +27,26 @@ def _days(until: int = Window.currentRow) -> WindowSpec:
     return Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, until)
 
 
-def _daily_runs(offers: DataFrame) -> DataFrame:
+def _by_day(fetched: DataFrame) -> DataFrame:
+    return fetched.withColumn("run_date", F.col("fetched_at").cast("date"))
+
+
+def _daily_runs(responses: DataFrame, sifted: SiftedFeed) -> DataFrame:
     """Per day: whether its load succeeds, where it starts, and the resume point that it leaves."""
-    days = offers.groupBy("run_date").agg(
-        F.max("fetched_at").alias("run_time"),
-        F.count_if(~accepted()).alias("unusable"),
-        F.min(F.when(~accepted(), F.col("response_id"))).alias("first_unusable"),
-        F.max(F.when(in_scope(), F.col("time"))).alias("max_time"),
+    happenings = [
+        responses.select("fetched_at"),
+        sifted.unusable.selectExpr("fetched_at", "response_id AS unusable_id"),
+        sifted.events.select("fetched_at", "time"),
+    ]
+    days = (
+        _by_day(union_all(happenings))
+        .groupBy("run_date")
+        .agg(
+            F.max("fetched_at").alias("run_time"),
+            F.count("unusable_id").alias("unusable"),
+            F.min("unusable_id").alias("first_unusable"),
+            F.max("time").alias("max_time"),
+        )
     )
     own_point = F.when(F.col("unusable") == 0, resume_after("max_time"))
     landed_on = F.expr("if(unusable = 0 AND max_time >= start_ms, run_date, NULL)")
@@ -54,12 +67,11 @@ def replay_daily(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """
     if not warehouse.audit.read().isEmpty():
         raise ValueError("A backfill starts from empty tables, but this warehouse has logged loads.")
-    offers = materialize(
-        flatten_feed(responses, outer=True).withColumn("run_date", F.col("fetched_at").cast("date"))
-    )
-    runs = materialize(_daily_runs(offers))
+    sifted = sift_feed(responses, in_scope())
+    runs = materialize(_daily_runs(responses, sifted))
     batches = (
-        offers.join(F.broadcast(runs.where("unusable = 0")), "run_date")
+        _by_day(sifted.events)
+        .join(F.broadcast(runs.where("unusable = 0")), "run_date")
         .where(in_scope(F.col("start_ms")))
         .withColumn(LOAD_TIME, F.timestamp_millis(epoch_ms_of("run_time")))
     )
@@ -70,12 +82,17 @@ def replay_daily(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         {
             "main": lambda: warehouse.main.replace(lookup(identified, first_loads, ["id", "load_id"], "left_semi")),
             "landing": lambda: warehouse.landing.replace(batches.where("run_date = last_landed")),
+            "rejected": lambda: set_aside(warehouse, sifted.unusable),
         },
     )
-    added = written["main"].rows.groupBy(utc_date(LOAD_TIME).alias("run_date")).count()
+    return warehouse.audit.replace(_audit_entries(runs, written["main"].rows)).rows
+
+
+def _audit_entries(runs: DataFrame, main: DataFrame) -> DataFrame:
+    added = main.groupBy(utc_date(LOAD_TIME).alias("run_date")).count()
     failed = F.col("unusable") > 0
     complaint = F.format_string("Unusable responses: %d, starting with response %d.", "unusable", "first_unusable")
-    entries = runs.join(added, "run_date", "left").select(
+    return runs.join(added, "run_date", "left").select(
         "load_id",
         F.lit(JOB_ID).alias("job_id"),
         F.lit(SOURCE_NAME).alias("source_name"),
@@ -85,7 +102,6 @@ def replay_daily(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         F.when(failed, FAILURE).otherwise(SUCCESS).alias("status"),
         F.when(failed, complaint).alias("error_message"),
     )
-    return warehouse.audit.replace(entries).rows
 
 
 def missed_late_events(responses: DataFrame) -> DataFrame:
@@ -93,11 +109,7 @@ def missed_late_events(responses: DataFrame) -> DataFrame:
 
     `min_lateness_ms` is the look-back that would have caught the event.
     """
-    offers = materialize(
-        flatten_feed(responses, ("id", "mag", "time"))
-        .where(in_scope())
-        .selectExpr("id", "mag", "time", "fetched_at", "CAST(fetched_at AS date) AS run_date")
-    )
+    offers = materialize(_by_day(flatten_feed(responses, ("id", "mag", "time")).where(in_scope())))
     cutoffs = (
         offers.groupBy("run_date")
         .agg(F.max("time").alias("max_time"))

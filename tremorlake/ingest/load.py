@@ -17,7 +17,7 @@ from tremorlake.functions.attributes import MIN_MAGNITUDE
 from tremorlake.functions.times import SECOND_MS, from_epoch_ms
 from tremorlake.ingest.audit import FIRST_START_MS, Run, resume_after
 from tremorlake.operators.joins import new_rows
-from tremorlake.sources.feed import flatten_feed, unusable_responses
+from tremorlake.sources.feed import sift_feed
 from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.service import EventService
 from tremorlake.sources.tables import Table, Written
@@ -54,10 +54,9 @@ def insert_new(main: Table, batch: DataFrame, *, strict: bool = False) -> Writte
     return added
 
 
-def set_aside_unusable(warehouse: Warehouse, responses: DataFrame) -> Written:
-    """Store, once each, the responses that can't be loaded."""
+def set_aside(warehouse: Warehouse, unusable: DataFrame) -> Written:
+    """Store, once each, responses that can't be loaded."""
     table = warehouse.rejected_responses
-    unusable = unusable_responses(responses)
     return table.append(unusable.join(table.read().select("response_id"), "response_id", "left_anti"))
 
 
@@ -73,11 +72,11 @@ def ingest(
     def fetch(start_ms: int) -> DataFrame:
         live = isinstance(feed, EventService)
         responses = feed.fetch(warehouse.spark, start_ms, min_magnitude) if live else feed
-        rejected = set_aside_unusable(warehouse, responses)
+        sifted = sift_feed(responses, in_scope(start_ms, min_magnitude))
+        rejected = set_aside(warehouse, sifted.unusable)
         if live and rejected.count:
             raise FetchFailed(f"Unusable responses: {rejected.count}. They are in the table rejected_responses.")
-        events = flatten_feed(responses).where(in_scope(start_ms, min_magnitude))
-        return events.withColumn(LOAD_TIME, F.current_timestamp())
+        return sifted.events.withColumn(LOAD_TIME, F.current_timestamp())
 
     return _load(warehouse, fetch, step_ms, None)
 

@@ -21,6 +21,8 @@ BOOKKEEPING_COLUMNS = (*VALIDITY_COLUMNS, LOAD_TIME)
 
 @dataclass(frozen=True)
 class Mart:
+    """A mart's key column, and the staging tables that it is built from."""
+
     key: str
     parents: tuple[str, ...]
 

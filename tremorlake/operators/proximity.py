@@ -24,7 +24,6 @@ CENTRE = "centre_"
 # The cell sizes to choose from, coarsest first: a cell lasts this many of the reach's periods, and is
 # four times as many of its distances wide.
 _SCALES = (4, 1)
-_SCALES_FOR_FEW_CENTRES = (*_SCALES, 0.25)
 # Shuffling and sorting one more copy of a centre takes about as long as this many comparisons.
 _COPY_COST = 150
 # A row of a cell is compared with many others, so cells are split at a fraction of a group's limit.
@@ -87,6 +86,9 @@ class Grid:
         """How many rows `cover` makes of the average centre."""
         return (1 + 2 * reach.chord / self.edge) ** len(AXES) * (1 + reach.span_ms / self.span_ms)
 
+    def finer(self) -> Grid:
+        return Grid(self.edge / 4, math.ceil(self.span_ms / 4))
+
     def _index(self, value: str, size: float) -> str:
         return f"floor(({value}) / {float(size)!r}D + {self.shift!r}D)"
 
@@ -100,13 +102,13 @@ class NearJoin:
     sizes: GroupSizes
 
     @classmethod
-    def over(cls, catalog: DataFrame, reach: Reach, *, few_centres: bool = False) -> NearJoin:
-        """The cheapest plan. Cells smaller than the reach mean many copies, which only `few_centres` afford."""
+    def over(cls, catalog: DataFrame, reach: Reach) -> NearJoin:
+        """The cheapest plan. Smaller cells are only tried if their copies alone don't cost more."""
         plans = []
-        for scale in _SCALES_FOR_FEW_CENTRES if few_centres else _SCALES:
+        for scale in _SCALES:
             grid = Grid(4 * scale * reach.chord, math.ceil(scale * reach.span_ms))
             if all(plan.cost > grid.copies(reach) * _COPY_COST for plan in plans):
-                plans.append(cls(reach, grid, _cell_sizes(grid.place(catalog))))
+                plans.append(cls(reach, grid, cell_sizes(grid.place(catalog))))
         return min(plans, key=lambda plan: plan.cost)
 
     @property
@@ -117,7 +119,7 @@ class NearJoin:
     def join(self, events: DataFrame, centres: DataFrame, where: str = "true", how: str = "inner") -> DataFrame:
         """Join each event to the centres that reach it, whose columns get the prefix `centre_`."""
         condition = F.expr(where) & self.reach.holds()
-        return _cell_join(self.grid.place(events), self._covered(centres), self.sizes, condition, how)
+        return cell_join(self.grid.place(events), self.cover(centres), self.sizes, condition, how)
 
     def pairs_across(self, events: DataFrame, side: str) -> DataFrame:
         """Each close pair of events that differ in the column `side`, once. The reach must be symmetric.
@@ -130,24 +132,23 @@ class NearJoin:
             return self.join(events, events, in_order)
         placed = self.grid.place(events)
         present = placed.select("cell", side).distinct()
-        visits = never_broadcast(self._covered(events)).join(present, "cell").where(in_order)
+        visits = never_broadcast(self.cover(events)).join(present, "cell").where(in_order)
         placed, visits = (rows.withColumn("cell", F.xxhash64("cell", side)) for rows in (placed, visits))
-        return _cell_join(placed, visits.drop(side), _cell_sizes(placed), self.reach.holds(), "inner")
+        return cell_join(placed, visits.drop(side), cell_sizes(placed), self.reach.holds())
 
-    def _covered(self, centres: DataFrame) -> DataFrame:
+    def cover(self, centres: DataFrame) -> DataFrame:
+        """The copies of the centres, with prefixed columns, each with a `cell` that it visits."""
         return self.grid.cover(centres, self.reach).toDF(*[CENTRE + name for name in centres.columns], "cell")
 
 
-def _cell_sizes(placed: DataFrame) -> GroupSizes:
+def cell_sizes(placed: DataFrame) -> GroupSizes:
     return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed))
 
 
-def _rows_per_salt(placed: DataFrame) -> int:
-    return max(1, max_group_rows(placed.sparkSession) // _PAIRING_COST)
-
-
-def _cell_join(placed: DataFrame, covered: DataFrame, sizes: GroupSizes, condition: Column, how: str) -> DataFrame:
-    """Join on `cell`. The events of a hot cell are salted over tasks that each get all its centres."""
+def cell_join(
+    placed: DataFrame, covered: DataFrame, sizes: GroupSizes, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on `cell`. A hot cell's `placed` rows are salted over tasks that each get all its `covered` rows."""
     if sizes.hot:
         spark, share = placed.sparkSession, _rows_per_salt(placed)
         most = SHARES_PER_PARTITION * shuffle_partitions(spark)
@@ -160,6 +161,10 @@ def _cell_join(placed: DataFrame, covered: DataFrame, sizes: GroupSizes, conditi
     return placed.join(covered, F.expr("cell = _covered") & condition, how).drop("cell", "_covered")
 
 
+def _rows_per_salt(placed: DataFrame) -> int:
+    return max(1, max_group_rows(placed.sparkSession) // _PAIRING_COST)
+
+
 def _salted(rows: DataFrame, salts: DataFrame, salt: Column) -> DataFrame:
     return (
         rows.join(salts, key_hash(["cell"]) == F.col("_hot"), "left")

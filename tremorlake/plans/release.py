@@ -33,6 +33,8 @@ _TIERS = (
 
 @dataclass(frozen=True)
 class Outcome:
+    """What became of a table or view. One that was skipped has no counts."""
+
     status: str
     failed_checks: int | None = None
     row_count: int | None = None
@@ -40,6 +42,8 @@ class Outcome:
 
 @dataclass(frozen=True)
 class ReleaseReport:
+    """The outcome of each table and view, by name."""
+
     outcomes: dict[str, Outcome]
 
     @property

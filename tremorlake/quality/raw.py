@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.attributes import magnitude_code
+from tremorlake.functions.attributes import decode, magnitude_code
 from tremorlake.functions.text import folded
 from tremorlake.functions.times import floor_div, to_epoch_micros, utc_date, utc_timestamp
 from tremorlake.models.dimensions import magnitude_methods
 from tremorlake.operators.joins import union_all
-from tremorlake.quality.suites import RAW_RULES
+from tremorlake.quality.suites import ACCEPTED_VALUES, RAW_RULES
 from tremorlake.session import run_together, small_frame
-from tremorlake.sources.schemas import EVENT, LOAD_TIME
+from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
 
 WARN_AFTER = timedelta(hours=24)
@@ -56,23 +56,20 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
 def unaccepted_values(raw: DataFrame) -> DataFrame:
     """Each value outside its column's accepted ones; `fixable` if folding it would make it pass."""
-    checks = RAW_RULES["value"]
-    offenders = [f"'{check.column}', if({check.suspect}, CAST({check.column} AS string), NULL)" for check in checks]
-    found = (
-        raw.where(" OR ".join(check.suspect for check in checks))
-        .selectExpr(LOAD_TIME, f"stack({len(checks)}, {', '.join(offenders)}) AS (column_name, bad_value)")
-        .where("bad_value IS NOT NULL")
+    accepted = decode("column_name", {column: list(map(str, values)) for column, values in ACCEPTED_VALUES.items()})
+    return (
+        raw.where(" OR ".join(check.suspect for check in RAW_RULES["value"]))
+        .select(LOAD_TIME, *[F.col(column).cast("string") for column in ACCEPTED_VALUES])
+        .unpivot(LOAD_TIME, list(ACCEPTED_VALUES), "column_name", "bad_value")
+        .where(~F.array_contains(accepted, F.col("bad_value")))
         .groupBy("column_name", "bad_value")
         .agg(
             F.count("*").alias("row_count"),
             utc_date(F.min(LOAD_TIME)).alias("first_load_date"),
             utc_date(F.max(LOAD_TIME)).alias("last_load_date"),
         )
+        .withColumn("fixable", F.array_contains(accepted, folded("bad_value")))
     )
-    on_text = [check for check in checks if EVENT[check.column] == "string"]
-    passes = " OR ".join(f"(column_name = '{check.column}' AND NOT {check.suspect})" for check in on_text)
-    retried = found.withColumns({check.column: folded("bad_value") for check in on_text})
-    return retried.selectExpr(*found.columns, f"{passes} AS fixable")
 
 
 def magnitude_code_coverage(raw: DataFrame, magnitude_types: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ from tremorlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ALERT = accepted_values("alert", ALERT_LEVELS)
-_STATUS = accepted_values("status", REVIEW_FLAGS)
-_TSUNAMI = accepted_values("tsunami", (0, 1))
+ACCEPTED_VALUES = {"alert": ALERT_LEVELS, "status": tuple(REVIEW_FLAGS), "tsunami": (0, 1)}
+
+_ALERT, _STATUS, _TSUNAMI = (accepted_values(column, values) for column, values in ACCEPTED_VALUES.items())
 _POSITION = [accepted_range("latitude", *LATITUDES), accepted_range("longitude", *LONGITUDES)]
 
 

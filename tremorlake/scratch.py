@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.folders import Folder, OwnFolder
+from tremorlake.session import is_single_machine
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="tremorlake-"))
         path = context.getCheckpointDir()

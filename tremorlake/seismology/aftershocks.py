@@ -1,84 +1,98 @@
-"""Which events follow which."""
+"""Counting the aftershocks of major events.
+
+In a swarm, a major event reaches far too many events to meet them one by one. There the cells are cut
+into ever smaller boxes, each summed up by its bounds and its number of events. A box that lies wholly
+within reach is counted at once, one beyond it is dropped, and only those on the border are opened.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.geo import AXES
 from tremorlake.functions.times import DAY_MS, HOUR_MS
-from tremorlake.operators.graph import tree_roots
 from tremorlake.operators.joins import lookup, union_all
-from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
-from tremorlake.scratch import materialize
+from tremorlake.operators.proximity import CENTRE, NearJoin, Reach, cell_join, cell_sizes
+from tremorlake.scratch import materialize_counted, materialize_observed
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, measured
 
 AFTERSHOCK_REACH = Reach(km=50, earliest_ms=1, latest_ms=72 * HOUR_MS)
-PARENT_KM, PARENT_MS = 30, 12 * HOUR_MS
 
-# A search for parents is preceded by a shorter one while it would cost more comparisons per event.
-MAX_SEARCH_COST = 2000
-_LOOK_BACK_FACTOR = 32
+# What one more cut takes, in comparisons of two events: for its passes, and for each visit to a box.
+CUT_COST, CUT_COST_PER_VISIT = 100_000_000, 2000
+
+_SHOCK = [*ORIGIN, "mag"]
+_CENTRE = [CENTRE + name for name in _SHOCK]
 
 
 def aftershock_counts(events: DataFrame, reach: Reach = AFTERSHOCK_REACH) -> DataFrame:
     """For each major event, the smaller events within reach after it."""
-    catalog = materialize(measured(events))
-    majors, shock = catalog.where(F.col("mag") >= MAJOR_MAGNITUDE), [*ORIGIN, "mag"]
+    is_major = F.col("mag") >= MAJOR_MAGNITUDE
+    catalog, major_count = materialize_counted(measured(events), is_major)
+    majors = catalog.where(is_major)
     # Major events that differ in nothing but their id share one search.
     tallies = (
-        NearJoin.over(catalog, reach, few_centres=True)
-        .join(catalog, majors.select(*shock).distinct(), "mag < centre_mag")
-        .withColumn("delay", F.expr("time - centre_time"))
-        .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock])
+        _followers(catalog, majors.select(*_SHOCK).distinct(), major_count, reach)
+        .withColumn("delay", F.expr("low_time - centre_time"))
+        .groupBy(*[F.col(CENTRE + name).alias(name) for name in _SHOCK])
         .agg(
-            F.count("*").alias("aftershocks"),
-            F.count_if(F.col("delay") <= DAY_MS).alias("first_day_aftershocks"),
-            F.max("mag").alias("max_aftershock_mag"),
+            F.sum("events").alias("aftershocks"),
+            F.sum(F.when(F.col("delay") <= DAY_MS, F.col("events"))).alias("first_day_aftershocks"),
+            F.max("high_mag").alias("max_aftershock_mag"),
             F.min("delay").alias("first_delay_ms"),
         )
     )
-    return lookup(majors, tallies, shock).drop(*ORIGIN).fillna(0, ["aftershocks", "first_day_aftershocks"])
+    return lookup(majors, tallies, _SHOCK).drop(*ORIGIN).fillna(0, ["aftershocks", "first_day_aftershocks"])
+
+
+def _followers(catalog: DataFrame, shocks: DataFrame, shock_count: int, reach: Reach) -> DataFrame:
+    """Each shock's aftershocks, in boxes or singly: its columns as centre, `events`, `low_time` and `high_mag`."""
+    near = NearJoin.over(catalog, reach)
+    grid, sizes = near.grid, near.sizes
+    placed, visits, counted = grid.place(catalog), near.cover(shocks), []
+    avoidable = shock_count * (sizes.crowding - CUT_COST_PER_VISIT)
+    while avoidable > CUT_COST and grid.span_ms > 1:
+        grid = grid.finer()
+        placed = placed.withColumn("box", F.xxhash64("cell", grid.cell(), _magnitude_class(cuts=len(counted))))
+        # A cell has few boxes but may have many visitors, so it is they who are salted.
+        met, (avoidable,) = materialize_observed(
+            cell_join(visits, _boxes(placed), sizes, _may_follow(reach)).withColumn("whole", _all_follow(reach)),
+            F.expr(f"coalesce(sum(if(whole, 0D, events - {CUT_COST_PER_VISIT})), 0)"),
+        )
+        counted.append(met.where("whole").select(*_CENTRE, "events", "low_time", "high_mag"))
+        visits = met.where("NOT whole").selectExpr(*_CENTRE, "box AS cell")
+        placed = placed.drop("cell").withColumnRenamed("box", "cell")
+        sizes = cell_sizes(placed)
+    singly = cell_join(placed, visits, sizes, F.expr("mag < centre_mag") & reach.holds())
+    return union_all([*counted, singly.selectExpr(*_CENTRE, "1L AS events", "time AS low_time", "mag AS high_mag")])
 
 
-def families(events: DataFrame) -> DataFrame:
-    """Each event with the one that likely triggered it, and with the first event of its family."""
-    catalog = materialize(measured(events))
-    descendants = tree_roots(materialize(parent_links(catalog))).toDF("id", "parent_id", "root_id", "generation")
-    members = catalog.join(descendants, "id", "left").selectExpr(
-        "id", "parent_id", "coalesce(root_id, id) AS root_id", "int(coalesce(generation, 0)) AS generation"
-    )
-    sizes = descendants.groupBy("root_id").agg(F.expr("count(*) + 1 AS family_size"))
-    return lookup(members, sizes, ["root_id"]).fillna({"family_size": 1})
-
-
-def parent_links(catalog: DataFrame) -> DataFrame:
-    """(node, parent) for each event with a parent: the latest one before it, near and no smaller.
-
-    In a swarm the parent is nearly always a moment away, while the full look-back holds a crowd.
-    So the search there starts with a look-back short enough to hold few events, and widens only for
-    the events that have found none. Whatever it finds first is the latest.
-    """
-    candidates, searches = catalog, [_search(catalog, PARENT_MS)]
-    if searches[0].cost > MAX_SEARCH_COST:
-        # Of events that differ in nothing but their id, only the first can be a parent.
-        candidates = materialize(catalog.groupBy(*ORIGIN, "mag").agg(F.min("id").alias("id")))
-        searches = [_search(candidates, PARENT_MS)]
-    while searches[0].cost > MAX_SEARCH_COST and (shorter := searches[0].reach.span_ms // _LOOK_BACK_FACTOR):
-        searches.insert(0, _search(candidates, shorter))
-    orphans, found = catalog, []
-    for search in searches[:-1]:
-        found.append(materialize(_latest_parents(search, orphans, candidates)))
-        orphans = materialize(orphans.join(found[-1], F.expr("id = node"), "left_anti"))
-    return union_all([*found, _latest_parents(searches[-1], orphans, candidates)])
-
-
-def _search(candidates: DataFrame, look_back_ms: int) -> NearJoin:
-    return NearJoin.over(candidates, Reach(PARENT_KM, -look_back_ms, -1))
-
-
-def _latest_parents(search: NearJoin, children: DataFrame, candidates: DataFrame) -> DataFrame:
-    return (
-        search.join(candidates, children, "mag >= centre_mag")
-        .groupBy(F.col("centre_id").alias("node"))
-        .agg(F.expr("min(struct(-time, id)).id AS parent"))
-    )
+def _magnitude_class(cuts: int) -> Column:
+    """One class for the events that are smaller than any major one. Each cut halves the others."""
+    return F.greatest(F.floor((F.col("mag") - MAJOR_MAGNITUDE) * 2**cuts), F.lit(-1))
+
+
+def _boxes(placed: DataFrame) -> DataFrame:
+    lows = [F.min(name).alias(f"low_{name}") for name in _SHOCK]
+    highs = [F.max(name).alias(f"high_{name}") for name in _SHOCK]
+    return placed.groupBy("cell", "box").agg(F.count("*").alias("events"), *lows, *highs)
+
+
+def _may_follow(reach: Reach) -> Column:
+    """Whether a box's bounds leave room for an aftershock of the centre."""
+    gaps = [f"greatest(low_{axis} - centre_{axis}, centre_{axis} - high_{axis}, 0)" for axis in AXES]
+    in_time = f"high_time - centre_time >= {reach.earliest_ms} AND low_time - centre_time <= {reach.latest_ms}"
+    return F.expr(f"low_mag < centre_mag AND {in_time}") & _within(gaps, reach)
+
+
+def _all_follow(reach: Reach) -> Column:
+    """Whether all of a box's events are aftershocks of the centre, and either all or none on its first day."""
+    spans = [f"greatest(centre_{axis} - low_{axis}, high_{axis} - centre_{axis})" for axis in AXES]
+    in_time = f"low_time - centre_time >= {reach.earliest_ms} AND high_time - centre_time <= {reach.latest_ms}"
+    undivided = f"high_time - centre_time <= {DAY_MS} OR low_time - centre_time > {DAY_MS}"
+    return F.expr(f"high_mag < centre_mag AND {in_time} AND ({undivided})") & _within(spans, reach)
+
+
+def _within(offsets: list[str], reach: Reach) -> Column:
+    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets)) <= reach.chord * reach.chord

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.models.events import identified_events
-from tremorlake.seismology import activity, aftershocks, decluster, identity, zones
+from tremorlake.seismology import activity, aftershocks, decluster, families, identity, zones
 from tremorlake.sources.inputs import read_input, read_inputs
 
 
@@ -40,7 +40,7 @@ def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's likely trigger, and the first event of the family that these links form."""
-    return aftershocks.families(_events(spark, data_dir))
+    return families.families(_events(spark, data_dir))
 
 
 def decluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,20 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings these jobs are tuned for. Any other session works too."""
     builder = SparkSession.builder.appName("tremorlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in single_machine_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, in place of Spark's 200. A cluster's number depends on its data."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import parse_object
 from tremorlake.functions.times import utc_timestamp
+from tremorlake.scratch import materialize
 from tremorlake.sources.schemas import COORDINATES, EVENT, FEED_PROPERTIES, RESPONSES, ddl
 
 FIRST_HTTP_ERROR = 400
@@ -31,7 +33,7 @@ def read_feed_table(spark: SparkSession, path: str, *, streaming: bool = False)
     return (spark.readStream if streaming else spark.read).schema(ddl(RESPONSES)).parquet(path)
 
 
-def feature_fields(columns: Sequence[str]) -> str:
+def feature_fields(columns: Collection[str]) -> str:
     """The declared schema of a feature, cut down to what the given raw columns need."""
     fields = {"id": "string"}
     if properties := {name: kind for name, kind in FEED_PROPERTIES.items() if name.lower() in columns}:
@@ -68,25 +70,43 @@ def accepted() -> Column:
     return F.col("verdict").isin(*ACCEPTED_VERDICTS)
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that can't be loaded, unchanged, with their verdict."""
-    return parse_responses(responses, feature_fields(())).where(~accepted()).select(*RESPONSES, "verdict")
+def flatten_feed(responses: DataFrame, columns: Collection[str] = tuple(EVENT)) -> DataFrame:
+    """One typed row per feature of the usable responses: response_id, fetched_at, feature_index and `columns`.
 
+    Nothing is filtered, and what is missing is null.
+    """
+    return (
+        parse_responses(responses, feature_fields(columns))
+        .selectExpr("response_id", "fetched_at", "posexplode(features) AS (feature_index, feature)")
+        .selectExpr("response_id", "fetched_at", "feature_index", *_from_feature(columns))
+    )
 
-def flatten_feed(responses: DataFrame, columns: Sequence[str] = tuple(EVENT), *, outer: bool = False) -> DataFrame:
-    """One typed row per feature: response_id, fetched_at, verdict, feature_index and `columns`.
 
-    Nothing is filtered, and what is missing is null. With `outer`, a response without features,
-    usable or not, gives one row of nulls.
-    """
+@dataclass(frozen=True)
+class SiftedFeed:
+    """`events` are rows of `flatten_feed`. `unusable` are responses, unchanged, with their verdict."""
+
+    events: DataFrame
+    unusable: DataFrame
+
+
+def sift_feed(responses: DataFrame, wanted: Column) -> SiftedFeed:
+    """The `wanted` events and the responses that can't be loaded, from one stored pass over the feed."""
+    rows = materialize(
+        parse_responses(responses, feature_fields(EVENT))
+        .withColumn("body", F.when(~accepted(), F.col("body")))
+        .selectExpr(*RESPONSES, "verdict", "posexplode_outer(features) AS (feature_index, feature)")
+        .selectExpr(*RESPONSES, "verdict", "feature_index", *_from_feature(EVENT))
+        .where((F.col("feature_index").isNotNull() & wanted) | ~accepted())
+    )
+    events = rows.where(accepted()).drop("http_status", "body", "verdict")
+    return SiftedFeed(events, rows.where(~accepted()).select(*RESPONSES, "verdict"))
+
+
+def _from_feature(columns: Collection[str]) -> list[str]:
     paths = {
         "id": "feature.id",
         **{name.lower(): f"feature.properties.{name}" for name in FEED_PROPERTIES},
         **{name: f"get(feature.geometry.coordinates, {index})" for index, name in enumerate(COORDINATES)},
     }
-    response = ("response_id", "fetched_at", "verdict")
-    return (
-        parse_responses(responses, feature_fields(columns))
-        .selectExpr(*response, f"{'posexplode_outer' if outer else 'posexplode'}(features) AS (feature_index, feature)")
-        .selectExpr(*response, "feature_index", *[f"{paths[name]} AS {name}" for name in columns])
-    )
+    return [f"{paths[name]} AS {name}" for name in columns]

@@ -12,7 +12,7 @@ from tremorlake.sources.warehouse import Warehouse
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per feature of the usable feed responses."""
-    return feed.flatten_feed(read_input(spark, data_dir, "feed_responses")).drop("fetched_at", "verdict")
+    return feed.flatten_feed(read_input(spark, data_dir, "feed_responses")).drop("fetched_at")
 
 
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import attributes
@@ -70,68 +68,85 @@ def serious_alerts(
 def alert_escalations(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the revisions that raise an event's alert above every level it had before.
 
-    They follow from the first moment at which the event had each level, so state is four numbers per
-    event. A late revision moves one of them, and the event's escalations are stored anew.
+    They follow from the moments at which the event first reached each level, so state is a few numbers
+    per event. A late revision moves one of them, and the event's escalations are stored anew.
     """
     ranks = range(1, len(attributes.ALERT_LEVELS) + 1)
-    first_had = ", ".join(f"struct(min(if(rank = {rank}, updated, NULL)) AS updated, {rank} AS rank)" for rank in ranks)
-    levels = (
+    reached = F.array(*[F.min(F.when(F.col("rank") >= rank, F.col("updated"))) for rank in ranks])
+    changes = (
         raw.select("id", "updated", attributes.alert_rank().alias("rank"))
         .dropna()
         .groupBy("id")
-        .agg(F.expr(f"filter(array({first_had}), level -> level.updated IS NOT NULL) AS levels"))
+        .agg(F.array_compact(reached).alias("reached"), F.expr("min(rank) < max(rank) AS varies"))
+        # An event that has only ever had one level has no escalation, and none to take back.
+        .where("varies")
+        .select("id", _escalations(F.col("reached")).alias("escalations"))
     )
-    peaks = """
-        filter(levels, level -> NOT exists(levels, other -> other.rank > level.rank AND other.updated <= level.updated))
-    """
-    escalations = f"""
-        transform(slice(peaks, 2, {len(ranks)}), (peak, before) -> struct(
-            peak.updated AS updated,
-            peaks[before].rank AS from_rank,
-            peak.rank AS to_rank,
-            peak.updated - peaks[0].updated AS since_first_ms))
-    """
-    # An event that has only ever had one level has no escalation, and none to take back.
-    changed = levels.where("size(levels) > 1").withColumn("peaks", F.expr(peaks))
-    job = jobs.upsert_into(changed.select("id", F.expr(escalations).alias("escalations")), ["id"], folder, every)
-    return replace(job, result=lambda: job.result().select("id", F.inline("escalations")))
+    return jobs.upsert_into(changes, ["id"], folder, every).showing("id", F.inline("escalations"))
+
+
+def _escalations(reached: Column) -> Column:
+    """An event's rank at a moment is the number of levels that it has reached by then."""
+
+    def escalation(moment: Column) -> Column:
+        return F.struct(
+            moment.alias("updated"),
+            F.size(F.filter(reached, lambda level: level < moment)).alias("from_rank"),
+            F.size(F.filter(reached, lambda level: level <= moment)).alias("to_rank"),
+            (moment - reached[0]).alias("since_first_ms"),
+        )
+
+    return F.transform(F.array_remove(F.array_distinct(reached), reached[0]), escalation)
 
 
 def band_windows(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep exact counts of distinct events per magnitude band, in 24-hour windows every six hours.
+    """Keep exact counts of distinct events per magnitude band, in 24-hour windows every six hours."""
 
-    State tells in which batch an event first entered each window. It is kept for blocks of consecutive
-    windows, so that a row mostly touches one entry rather than one for each of its four windows.
-    """
-    overlap, slide = WINDOW_MS // SLIDE_MS - 1, floor_div("time", SLIDE_MS)
-    blocks = F.sequence(floor_div(slide - overlap, _BLOCK_WINDOWS), floor_div(slide, _BLOCK_WINDOWS))
+    def total(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy("window", "magnitude_band")
+        return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
-    def window(offset: int) -> str:
-        number = f"block * {_BLOCK_WINDOWS} + {offset}"
-        within = f"slide - ({number}) BETWEEN 0 AND {overlap}"
-        entered_now = f"min(if({within}, batch_time, NULL)) = max(batch_time)"
-        return f"struct({number} AS number, {entered_now} AS entered_now, max(if({within}, mag, NULL)) AS max_mag)"
+    start_ms = F.col("window") * SLIDE_MS
+    return jobs.fold_into(_window_changes(raw), total, folder, every).showing(
+        timestamp_of(start_ms).alias("window_start"),
+        timestamp_of(start_ms + WINDOW_MS).alias("window_end"),
+        "magnitude_band",
+        "events",
+        "max_mag",
+    )
+
+
+def _window_changes(raw: DataFrame) -> DataFrame:
+    """For each event of a batch, a row per `window` that holds it. `events` is 1 if it has just entered, else 0.
 
-    rows = raw.where("id IS NOT NULL AND time IS NOT NULL").withColumns(
-        {"magnitude_band": attributes.magnitude_band(), "slide": slide, "batch_time": F.current_timestamp()}
+    Windows are numbered from 1970. State holds the time of the batch in which an event entered each one.
+    It is kept for blocks of consecutive windows, so that a row mostly touches one entry instead of four.
+    """
+    last = floor_div("time", SLIDE_MS)
+    rows = raw.where("id IS NOT NULL AND time IS NOT NULL").select(
+        "id",
+        "mag",
+        attributes.magnitude_band().alias("magnitude_band"),
+        (last - WINDOW_MS // SLIDE_MS + 1).alias("first_window"),
+        last.alias("last_window"),
+        F.current_timestamp().alias("batch_time"),
     )
-    changes = (
+
+    def change(offset: int) -> str:
+        window = f"block * {_BLOCK_WINDOWS} + {offset}"
+        holds = f"{window} BETWEEN first_window AND last_window"
+        just_entered = f"min(if({holds}, batch_time, NULL)) = max(batch_time)"
+        return f"struct({window} AS window, bigint({just_entered}) AS events, max(if({holds}, mag, NULL)) AS max_mag)"
+
+    blocks = F.sequence(floor_div("first_window", _BLOCK_WINDOWS), floor_div("last_window", _BLOCK_WINDOWS))
+    return (
         rows.withColumn("block", F.explode(blocks))
         .groupBy("block", "magnitude_band", "id")
-        .agg(F.expr(f"array({', '.join(map(window, range(_BLOCK_WINDOWS)))}) AS windows"))
-        .select("magnitude_band", F.inline("windows"))
-        .where("entered_now IS NOT NULL")
-        .select("number", "magnitude_band", F.col("entered_now").cast("bigint").alias("events"), "max_mag")
+        .agg(F.expr(f"array({', '.join(map(change, range(_BLOCK_WINDOWS)))}) AS changes"))
+        .select("magnitude_band", F.inline("changes"))
+        .where("events IS NOT NULL")
     )
 
-    def total(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy("number", "magnitude_band")
-        return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
-
-    job, start_ms = jobs.fold_into(changes, total, folder, every), F.col("number") * SLIDE_MS
-    limits = [timestamp_of(start_ms).alias("window_start"), timestamp_of(start_ms + WINDOW_MS).alias("window_end")]
-    return replace(job, result=lambda: job.result().select(*limits, "magnitude_band", "events", "max_mag"))
-
 
 def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep, per load day, the number of rows that break each kind of rule."""

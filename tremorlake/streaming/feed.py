@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import timestamp_of
 from tremorlake.ingest.audit import Run, resume_after
-from tremorlake.ingest.load import in_scope, set_aside_unusable
+from tremorlake.ingest.load import in_scope, set_aside
 from tremorlake.operators.joins import lookup, new_rows
-from tremorlake.scratch import materialize
-from tremorlake.session import run_together
-from tremorlake.sources.feed import flatten_feed
+from tremorlake.sources.feed import sift_feed
 from tremorlake.sources.schemas import LOAD_TIME, RAW
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.jobs import Batch, StreamJob, start
@@ -31,17 +29,11 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame, every: str | None =
     def load(batch: Batch) -> None:
         run = Run.begin(warehouse.audit)
         try:
-            offers = run_together(
-                warehouse.spark,
-                {
-                    "rejected": lambda: set_aside_unusable(warehouse, batch.rows),
-                    "offers": lambda: materialize(flatten_feed(batch.rows).where(in_scope())),
-                },
-            )["offers"]
-            gained = new_rows(offers, main.read(), "id")
-            first_offers = lookup(gained, _first_responses(offers), ["id", "response_id"], "left_semi")
-            added = main.append(first_offers.withColumn(LOAD_TIME, F.current_timestamp()), batch.name)
-            reached = offers.agg(timestamp_of(resume_after(F.max("time")))).first()[0]
+            sifted = sift_feed(batch.rows, in_scope())
+            set_aside(warehouse, sifted.unusable)
+            gained = _first_offers(new_rows(sifted.events, main.read(), "id"), among=sifted.events)
+            added = main.append(gained.withColumn(LOAD_TIME, F.current_timestamp()), batch.name)
+            (reached,) = sifted.events.agg(timestamp_of(resume_after(F.max("time")))).first()
         except Exception as error:
             run.fail(error)
             raise
@@ -50,5 +42,7 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame, every: str | None =
     return StreamJob(start(responses, warehouse.folder("admin", "feed_stream"), load, every), main.read)
 
 
-def _first_responses(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("id").agg(F.expr("min(struct(fetched_at, response_id)).response_id AS response_id"))
+def _first_offers(events: DataFrame, among: DataFrame) -> DataFrame:
+    """The events that come from the first response that offers their id."""
+    firsts = among.groupBy("id").agg(F.expr("min(struct(fetched_at, response_id)).response_id AS response_id"))
+    return lookup(events, firsts, ["id", "response_id"], "left_semi")

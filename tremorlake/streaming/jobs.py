@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.latest import latest_rows
 from tremorlake.scratch import temporary_scratch
-from tremorlake.session import default_settings
+from tremorlake.session import default_settings, single_machine_settings
 from tremorlake.sources.tables import BASE, Table, Written
 
 # State has no expiry here, so it belongs on disk rather than on the executors' heap.
@@ -66,6 +66,10 @@ class StreamJob:
     query: StreamingQuery
     result: Callable[[], DataFrame]
 
+    def showing(self, *columns: Column | str) -> StreamJob:
+        """The same job, with these columns of its stored rows as its result."""
+        return StreamJob(self.query, lambda: self.result().select(*columns))
+
     def finish(self) -> DataFrame:
         """Wait until the job has ended, and return its result."""
         self.query.awaitTermination()
@@ -91,7 +95,7 @@ def start(rows: DataFrame, folder: str, write: Callable[[Batch], object], every:
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with default_settings(rows.sparkSession, STATE_SETTINGS | single_machine_settings(rows.sparkSession)):
         return writer.foreachBatch(write_batch).start()
 
 
