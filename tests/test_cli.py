@@ -33,12 +33,14 @@ def countries(tmp_path):
     return "--countries", path
 
 
-def test_build_query_check_and_release(run, tmp_path, documents, countries):
+def test_build_refresh_query_check_and_release(run, tmp_path, documents, countries):
     where = ("--root", tmp_path / "lake", "--env", "test")
     assert "SUCCESS: 1 rows ingested." in run("build", *where, "--feed-files", documents, *countries)
-    assert "No new records" in run("ingest", *where, "--feed-files", documents)
+    (documents / "2.json").write_text(response(2, feature("b", T0 + 1000, place="Ura, Dorn"))["body"])
+    assert "SUCCESS: 1 rows ingested." in run("ingest", *where, "--feed-files", documents)
+    run("refresh", *where, *countries)
     star = "SELECT event_id || '@' || country FROM fact_seismic_event_view JOIN dim_location_view USING (location_key)"
-    assert "a@Bel" in run("sql", *where, star)
+    assert {"a@Bel", "b@Dorn"} <= set(run("sql", *where, star).replace("|", " ").split())
     assert run("freshness", *where).count("pass") == 2
     assert "failed" in run("release", *where, *countries, "--fail-fast", status=1)
 
@@ -49,6 +51,7 @@ def test_a_watcher_goes_on_where_it_stopped(run, tmp_path, documents, countries)
     assert run("watch", "alerts", *where, *countries).count("Avo, Bel") == 1
     (documents / "2.json").write_text(response(2, feature("b", T0 - 1, tsunami=1, place="Avo, Bel"))["body"])
     run("stream", *where, "--feed-files", documents)
+    assert run("watch", "alerts", *where, *countries, "--peek").count("Avo, Bel") == 1
     assert run("watch", "alerts", *where, *countries).count("Avo, Bel") == 2
 
 

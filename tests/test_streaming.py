@@ -5,20 +5,29 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_same_result, duckdb_over, quake, read_rows, tuples, write_table
+from tests.support import T0, assert_same_result, duckdb_over, frame, quake, read_rows, tuples, write_table
 from tremorlake.definitions import sql_definitions
 from tremorlake.functions.times import HOUR_MS
+from tremorlake.ingest.load import insert_new
+from tremorlake.models.marts import derive_marts
+from tremorlake.models.presentation import store_marts
+from tremorlake.models.staging import stage_all
+from tremorlake.places.gazetteer import gazetteer
 from tremorlake.scratch import shared_folder
 from tremorlake.sources.inputs import read_inputs, stream_input
+from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.tables import Table
+from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming import events, neighbours
 from tremorlake.streaming.feed import ingest_feed
 from tremorlake.streaming.jobs import Batch, Ledger
+from tremorlake.streaming.marts import follow_main
 
 BATCHES = 3
 JOBS = {
@@ -43,7 +52,7 @@ class Inbox:
         return stream_input(self.spark, str(self.folder), self.table)
 
 
-def run_with_stops(start, inbox: Inbox, rows: list[dict]):
+def run_with_stops(job, inbox: Inbox, rows: list[dict]):
     """Start the job anew for each batch. The second is also stopped right after its first write."""
     append = Table.append
 
@@ -56,8 +65,8 @@ def run_with_stops(start, inbox: Inbox, rows: list[dict]):
         if number == 1:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
                 patch.setattr(Table, "append", append_and_stop)
-                start(stream).finish()
-        result = start(stream).finish()
+                job(stream).run()
+        result = job(stream).run()
     return result
 
 
@@ -104,35 +113,52 @@ def test_feed_ingest_logs_each_batch_and_leaves_no_scratch(spark, odd_dir, tmp_p
     assert set(shared_folder(spark).names()) - before == {Path(warehouse.root).name}
 
 
+def test_marts_that_follow_the_loads_equal_rebuilt_ones(spark, odd_dir):
+    raw, methods, countries = read_inputs(spark, odd_dir, "quake_raw", "magnitude_types", "countries")
+    warehouse, describe = Warehouse.scratch(spark, main=raw), gazetteer(countries)
+
+    def rebuilt() -> dict:
+        return derive_marts(spark, {**stage_all(warehouse.main.read()), "magnitude_types": methods}, describe)
+
+    store_marts(warehouse, rebuilt())
+    loads = SimpleNamespace(deliver=lambda rows: insert_new(warehouse.main, frame(spark, rows)))
+    run_with_stops(lambda _: follow_main(warehouse, methods, describe), loads, read_rows(odd_dir, "quake_landing"))
+    for name, rows in rebuilt().items():
+        assert tuples(warehouse.table("marts", name).read().drop(LOAD_TIME)) == tuples(rows.drop(LOAD_TIME)), name
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for name in "aab":
         inbox.deliver([quake(name)])
     job = events.drop_replays(stream_input(spark, str(tmp_path), "quake_raw", batch_bytes=1), str(tmp_path / "out"))
-    assert tuples(job.finish(), "id") == [("a",), ("b",)]
-    assert job.query.lastProgress.batchId == 2
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert tuples(job.result(), "id") == [("a",), ("b",)]
 
 
 def test_a_late_row_unites_two_bursts_while_the_job_runs(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     stream = inbox.deliver([quake(f"e{hour}", time=T0 + hour * HOUR_MS) for hour in (0, 1, 2, 14, 15, 16)])
-    job = neighbours.swarms(stream, str(tmp_path / "out"), every="0 seconds")
+    job = neighbours.swarms(stream, str(tmp_path / "out"))
+    query = job.start(every="0 seconds")
     try:
-        job.query.processAllAvailable()
+        query.processAllAvailable()
         assert tuples(job.result(), "events") == [(3,), (3,)]
         inbox.deliver([quake("e0", time=T0 + 8 * HOUR_MS)])
-        job.query.processAllAvailable()
+        query.processAllAvailable()
         assert tuples(job.result(), "events") == [(6,)]
     finally:
-        job.query.stop()
+        query.stop()
 
 
 def test_a_late_revision_takes_an_escalation_back(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path), str(tmp_path / "out")
     stream = inbox.deliver([quake("a", updated=10, alert="green"), quake("a", updated=30, alert="orange")])
-    assert tuples(events.alert_escalations(stream, folder).finish()) == [("a", 30, 1, 3, 20)]
+    assert tuples(events.alert_escalations(stream, folder).run()) == [("a", 30, 1, 3, 20)]
     stream = inbox.deliver([quake("a", updated=5, alert="red")])
-    assert tuples(events.alert_escalations(stream, folder).finish()) == []
+    assert tuples(events.alert_escalations(stream, folder).run()) == []
 
 
 def test_compaction_changes_no_result_even_if_every_batch_is_repeated(spark, tmp_path):

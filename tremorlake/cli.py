@@ -28,6 +28,7 @@ from tremorlake.sources.service import EventService
 from tremorlake.sources.warehouse import ENVIRONMENTS, LAYERS, Warehouse
 from tremorlake.streaming import events, neighbours
 from tremorlake.streaming.feed import ingest_feed
+from tremorlake.streaming.marts import follow_main
 
 SHOWN_ROWS = 50
 
@@ -69,6 +70,11 @@ def _build(args: Namespace) -> None:
     _show(report.inventory().orderBy("layer", "object_name"))
 
 
+def _refresh(args: Namespace) -> None:
+    """Bring the marts of an earlier build up to date with the loads since, without rebuilding them."""
+    _show(follow_main(_warehouse(args), _magnitude_types(args), _describer(args)).run(args.every))
+
+
 def _release(args: Namespace) -> int:
     """Rebuild from the main table, skipping what depends on a failed check. Exits with 1 on a failure."""
     report = release(_warehouse(args), _magnitude_types(args), _describer(args), fail_fast=args.fail_fast)
@@ -89,7 +95,7 @@ def _compact(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Load feed responses as they arrive."""
-    ingest_feed(_warehouse(args), _responses(args, streaming=True), args.every).finish()
+    ingest_feed(_warehouse(args), _responses(args, streaming=True)).run(args.every)
 
 
 def _watch(args: Namespace) -> None:
@@ -97,10 +103,10 @@ def _watch(args: Namespace) -> None:
     warehouse = _warehouse(args)
     rows, folder = warehouse.main.read_stream(), warehouse.folder("marts", f"live_{args.job}")
     if args.job in WATCHERS:
-        job = WATCHERS[args.job](rows, folder, args.every)
+        job = WATCHERS[args.job](rows, folder)
     else:
-        job = events.serious_alerts(rows, _magnitude_types(args), _countries(args), folder, args.every)
-    _show(job.finish())
+        job = events.serious_alerts(rows, _magnitude_types(args), _countries(args), folder)
+    _show(job.result() if args.peek else job.run(args.every), args.output)
 
 
 def _sql(args: Namespace) -> None:
@@ -189,13 +195,16 @@ def _parser() -> ArgumentParser:
     )
     add(_backfill, warehouse, _feed_options(live=False))
     add(_build, warehouse, _feed_options(live=True), lookups, model)
+    add(_refresh, warehouse, lookups, model, trigger)
     add(_release, warehouse, lookups, model).add_argument("--fail-fast", action="store_true")
     add(_freshness, warehouse)
     compact = add(_compact, warehouse)
     compact.add_argument("layer", choices=LAYERS)
     compact.add_argument("table")
     add(_stream, warehouse, _feed_options(live=False), trigger)
-    add(_watch, warehouse, lookups, trigger).add_argument("job", choices=[*WATCHERS, "alerts"])
+    watch = add(_watch, warehouse, lookups, trigger, output)
+    watch.add_argument("job", choices=[*WATCHERS, "alerts"])
+    watch.add_argument("--peek", action="store_true", help="only read the result so far")
     add(_sql, warehouse, output).add_argument("statement")
     query = add(_query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,45 +12,70 @@ from tremorlake.functions.times import epoch_ms_of
 from tremorlake.models.dimensions import location_rows
 from tremorlake.models.events import current_places
 from tremorlake.models.fact import fact_seismic_event
-from tremorlake.models.marts import FACT
+from tremorlake.models.marts import FACT, derive_mart
 from tremorlake.models.presentation import extend_mart, store_mart
-from tremorlake.models.staging import stage
+from tremorlake.models.staging import stage, stage_all
 from tremorlake.operators.joins import lookup, mark_known, narrow_to, new_rows, union_all
 from tremorlake.places.gazetteer import PlaceDescriber
 from tremorlake.scratch import materialize, materialize_counted
+from tremorlake.session import run_together
 from tremorlake.sources.warehouse import Warehouse
 
 
+def refresh_marts(
+    warehouse: Warehouse, added: DataFrame, main: DataFrame, magnitude_types: DataFrame, describe: PlaceDescriber
+) -> None:
+    """Apply the rows that a load has `added` to `main`. Doing so again changes nothing.
+
+    The dimensions come first, so that a reader never meets a fact row without them.
+    """
+
+    def refresh_combinations(name: str) -> None:
+        # Whichever row is current for a combination is an added one, or has one of the few stored times.
+        stored = warehouse.table("marts", name).read().select(epoch_ms_of("row_effective_date").alias("time"))
+        staged = stage_all(narrow_to(main, stored, ["time"]).unionByName(added))
+        store_mart(warehouse, name, derive_mart(spark, name, {**staged, "magnitude_types": magnitude_types}, describe))
+
+    spark = warehouse.spark
+    updates = {name: partial(refresh_combinations, name) for name in ("dim_event_classification", "dim_alert_status")}
+    run_together(spark, {**updates, "dim_location": partial(_upsert_places, warehouse, added, main, describe)})
+    extend_mart(warehouse, FACT, _unseen_facts(warehouse, added))
+
+
 def refresh_fact(warehouse: Warehouse, batch: DataFrame, main: DataFrame) -> DataFrame:
     """Append the batch's events that the stored fact lacks, and return their fact rows.
 
     `new_location` tells whether `main`, the main table before the batch, lacks the event's place.
     """
-    stored = warehouse.table("marts", FACT).read()
-    unseen = new_rows(stage(batch, "seismic_event"), stored, "event_id")
-    gained = materialize(fact_seismic_event(unseen, keep=["location"]))
+    gained = materialize(_unseen_facts(warehouse, batch, keep=["location"]))
     extend_mart(warehouse, FACT, gained.drop("location"))
     marked = mark_known(gained, main.selectExpr("place AS location"), ["location"], "known")
     return marked.withColumn("new_location", ~F.col("known")).drop("location", "known")
 
 
-def refresh_locations(
-    warehouse: Warehouse, batch: DataFrame, main: DataFrame, describe: PlaceDescriber
-) -> DataFrame:
+def refresh_locations(warehouse: Warehouse, batch: DataFrame, main: DataFrame, describe: PlaceDescriber) -> DataFrame:
     """Upsert the places of the batch's new events; `main` is the main table before the batch.
 
     Only unknown places are passed to `describe`. Returns the dimension's row for each of the batch's
     places, with the `action` taken: 'inserted', 'updated' or 'unchanged'.
     """
+    return _upsert_places(warehouse, new_rows(batch, main, "id"), main, describe)
+
+
+def _unseen_facts(warehouse: Warehouse, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    stored = warehouse.table("marts", FACT).read()
+    return fact_seismic_event(new_rows(stage(batch, "seismic_event"), stored, "event_id"), keep)
+
+
+def _upsert_places(warehouse: Warehouse, added: DataFrame, main: DataFrame, describe: PlaceDescriber) -> DataFrame:
     dimension = warehouse.table("marts", "dim_location").read()
-    loaded = stage(main, "location")
-    arrivals = current_places(new_rows(stage(batch, "location"), loaded, "id"))
     known = dimension.select(
         F.col("location").alias("place"),
         F.struct("*").alias("stored"),
         epoch_ms_of("row_effective_date").alias("stored_time"),
     )
-    compared = _decide(lookup(arrivals, narrow_to(known, batch, ["place"]), ["place"]), loaded)
+    arrivals = lookup(current_places(stage(added, "location")), narrow_to(known, added, ["place"]), ["place"])
+    compared = _decide(arrivals, stage(main, "location"))
     outcomes = {
         "inserted": lambda rows: location_rows(describe(rows)),
         "updated": lambda rows: location_rows(rows.select("*", "stored.region", "stored.country")),
@@ -73,6 +101,6 @@ def _decide(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
         rivals = narrow_to(loaded, arrivals.where(tied), ["place", "time"])
         best = rivals.groupBy("place", "time").agg(F.max(F.struct("updated", "id")).alias("rival"))
         arrivals = materialize(lookup(arrivals, best, ["place", "time"]))
-        newer = newer | (tied & F.expr("struct(updated, id) > rival"))
+        newer = newer | (tied & F.expr("struct(updated, id) >= rival"))
     action = F.when(F.col("stored").isNull(), "inserted").when(newer, "updated").otherwise("unchanged")
     return arrivals.withColumn("action", action)

@@ -12,6 +12,7 @@ from tremorlake.functions.text import parse_object
 from tremorlake.functions.times import utc_timestamp
 from tremorlake.scratch import materialize
 from tremorlake.sources.schemas import COORDINATES, EVENT, FEED_PROPERTIES, RESPONSES, ddl
+from tremorlake.sources.tables import stream_parquet
 
 FIRST_HTTP_ERROR = 400
 ACCEPTED_VERDICTS = ("ok", "empty")
@@ -29,8 +30,13 @@ def read_feed_files(spark: SparkSession, folder: str, *, streaming: bool = False
 
 
 def read_feed_table(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """A Parquet table of archived responses."""
-    return (spark.readStream if streaming else spark.read).schema(ddl(RESPONSES)).parquet(path)
+    """A Parquet table of archived responses.
+
+    Its files need not be in the order they were fetched, so a stream takes all that are waiting at once.
+    """
+    if streaming:
+        return stream_parquet(spark, path, ddl(RESPONSES), batch_bytes=None)
+    return spark.read.schema(ddl(RESPONSES)).parquet(path)
 
 
 def feature_fields(columns: Collection[str]) -> str:

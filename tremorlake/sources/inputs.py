@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.sources.schemas import INPUT_TABLES, ddl
-from tremorlake.sources.tables import BATCH_BYTES
+from tremorlake.sources.tables import BATCH_BYTES, stream_parquet
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,9 +17,4 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The table's files as a stream, oldest first. Without `batch_bytes`, a batch takes all that are waiting."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", ddl(INPUT_TABLES[name]), batch_bytes)

@@ -28,6 +28,16 @@ BASE = "base"
 BATCH_BYTES = 256 * 2**30
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None) -> DataFrame:
+    """A file, or a folder's files oldest first, as a stream. Without `batch_bytes`, a batch takes all that wait."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # The file source refuses the path of a single file, but takes a pattern that matches it.
+    parent, _, name = Folder(spark, path).absolute().rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Written:
     """The rows of one write, read back from storage, their number, and what else was observed of them."""
@@ -82,11 +92,12 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
         return small_frame(self.spark, [], self._schema.toDDL())
 
-    def read_stream(self) -> DataFrame:
-        """The written rows of the current version as a stream, which goes on with each append."""
-        self.create_if_absent()
-        reader = self.spark.readStream.schema(self.read().schema).option("maxBytesPerTrigger", BATCH_BYTES)
-        return reader.parquet(self.location.path, recursiveFileLookup=True)
+    def read_stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The rows written to the current version, without `origin`, as a stream that goes on with each append."""
+        rows = self.read()
+        if not self.location.exists():
+            self.append(rows.limit(0), BASE)
+        return stream_parquet(self.spark, self.location.path, rows.schema, batch_bytes)
 
     def replace(self, rows: DataFrame, *, observe: Sequence[Column] = (), unless_empty: bool = False) -> Written:
         """Make `rows` the table's contents. The aggregates in `observe` are computed in the same pass."""

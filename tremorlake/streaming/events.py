@@ -26,32 +26,29 @@ SERIOUS_ALERTS = ("orange", "red")
 _BLOCK_WINDOWS = 8
 
 
-def drop_replays(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def drop_replays(raw: DataFrame, folder: str) -> StreamJob:
     """Store each revision of an event once, however often and however late it is sent again."""
     rows = raw.where("id IS NOT NULL").select(
         *REVISION, timestamp_of("time").alias("event_timestamp"), "mag", "place", "alert", "status"
     )
-    return jobs.append_to(jobs.first_sightings(rows, REVISION), folder, every)
+    return jobs.append_to(jobs.first_sightings(rows, REVISION), folder)
 
 
-def upsert_fact(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def upsert_fact(raw: DataFrame, folder: str) -> StreamJob:
     """Keep the event fact current. Each row keeps its revision's `updated`, so an older one changes nothing."""
-
-    def newest_facts(rows: DataFrame) -> DataFrame:
-        return fact_seismic_event(rows, keep=["updated"])
-
     staged = stage(raw, "seismic_event")
     fact = jobs.Ledger(
         jobs.table_for(fact_rows(staged, keep=["updated"]), folder),
         lambda rows: latest_rows(rows, ["event_id"], ["event_timestamp", "updated"]),
     )
-    query = jobs.start(staged, folder, lambda batch: fact.add(newest_facts(batch.rows), batch), every)
-    return StreamJob(query, lambda: fact.read().drop("updated"))
+
+    def upsert(batch: jobs.Batch) -> None:
+        fact.add(fact_seismic_event(batch.rows, keep=["updated"]), batch)
+
+    return StreamJob(staged, folder, upsert, lambda: fact.read().drop("updated"))
 
 
-def serious_alerts(
-    raw: DataFrame, magnitude_types: DataFrame, countries: DataFrame, folder: str, every: str | None = None
-) -> StreamJob:
+def serious_alerts(raw: DataFrame, magnitude_types: DataFrame, countries: DataFrame, folder: str) -> StreamJob:
     """Store one notification, with country and magnitude method, for each serious revision."""
     reason = (
         F.when(F.lower("alert").isin(*SERIOUS_ALERTS), "alert")
@@ -62,10 +59,10 @@ def serious_alerts(
     serious = raw.select(*REVISION, reason.alias("reason"), "mag", "place", code)
     unseen = jobs.first_sightings(serious.where("id IS NOT NULL AND reason IS NOT NULL"), REVISION)
     enriched = lookup(with_country(unseen, countries), magnitude_methods(magnitude_types), ["magnitude_type_code"])
-    return jobs.append_to(enriched.drop("magnitude_type_code"), folder, every)
+    return jobs.append_to(enriched.drop("magnitude_type_code"), folder)
 
 
-def alert_escalations(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def alert_escalations(raw: DataFrame, folder: str) -> StreamJob:
     """Keep the revisions that raise an event's alert above every level it had before.
 
     They follow from the moments at which the event first reached each level, so state is a few numbers
@@ -82,7 +79,7 @@ def alert_escalations(raw: DataFrame, folder: str, every: str | None = None) ->
         .where("varies")
         .select("id", _escalations(F.col("reached")).alias("escalations"))
     )
-    return jobs.upsert_into(changes, ["id"], folder, every).showing("id", F.inline("escalations"))
+    return jobs.upsert_into(changes, ["id"], folder).showing("id", F.inline("escalations"))
 
 
 def _escalations(reached: Column) -> Column:
@@ -99,7 +96,7 @@ def _escalations(reached: Column) -> Column:
     return F.transform(F.array_remove(F.array_distinct(reached), reached[0]), escalation)
 
 
-def band_windows(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def band_windows(raw: DataFrame, folder: str) -> StreamJob:
     """Keep exact counts of distinct events per magnitude band, in 24-hour windows every six hours."""
 
     def total(rows: DataFrame) -> DataFrame:
@@ -107,7 +104,7 @@ def band_windows(raw: DataFrame, folder: str, every: str | None = None) -> Strea
         return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
     start_ms = F.col("window") * SLIDE_MS
-    return jobs.fold_into(_window_changes(raw), total, folder, every).showing(
+    return jobs.fold_into(_window_changes(raw), total, folder).showing(
         timestamp_of(start_ms).alias("window_start"),
         timestamp_of(start_ms + WINDOW_MS).alias("window_end"),
         "magnitude_band",
@@ -148,7 +145,7 @@ def _window_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def quality_monitor(raw: DataFrame, folder: str) -> StreamJob:
     """Keep, per load day, the number of rows that break each kind of rule."""
     faults = {kind: " OR ".join(check.suspect for check in checks) for kind, checks in RAW_RULES.items()}
     faults["small"] = f"mag < {attributes.MIN_MAGNITUDE}"
@@ -157,4 +154,4 @@ def quality_monitor(raw: DataFrame, folder: str, every: str | None = None) -> St
         F.count("*").alias("row_count"),
         *[F.expr(f"count_if({fault}) AS {kind}_rows") for kind, fault in faults.items()],
     )
-    return jobs.upsert_into(counts, ["load_date"], folder, every)
+    return jobs.upsert_into(counts, ["load_date"], folder)

@@ -12,12 +12,12 @@ from tremorlake.operators.joins import lookup, new_rows
 from tremorlake.sources.feed import sift_feed
 from tremorlake.sources.schemas import LOAD_TIME, RAW
 from tremorlake.sources.warehouse import Warehouse
-from tremorlake.streaming.jobs import Batch, StreamJob, start
+from tremorlake.streaming.jobs import Batch, StreamJob
 
 _TRACED_RAW = {"response_id": "bigint", "feature_index": "int", **RAW}
 
 
-def ingest_feed(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamJob:
+def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Add each event id to the main table once, from the first response that offers it.
 
     Responses must arrive in the order they were fetched; within a batch they are put in that order.
@@ -39,7 +39,7 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame, every: str | None =
             raise
         run.succeed(added.count, max(filter(None, (reached, run.resume_point)), default=None), batch.name)
 
-    return StreamJob(start(responses, warehouse.folder("admin", "feed_stream"), load, every), main.read)
+    return StreamJob(responses, warehouse.folder("admin", "feed_stream"), load, main.read)
 
 
 def _first_offers(events: DataFrame, among: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,19 +61,37 @@ class Ledger:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job, and how to read its result so far."""
+    """A job that passes each batch of new or changed `rows` to `write`, with its progress and state in `folder`.
 
-    query: StreamingQuery
+    `result` reads what it has stored so far, whether or not it is running, and from any process.
+    """
+
+    rows: DataFrame
+    folder: str
+    write: Callable[[Batch], object]
     result: Callable[[], DataFrame]
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """With `every`, such as '1 minute', run until stopped. Without, work off what has arrived and end."""
+        spark = self.rows.sparkSession
+        writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/_checkpoint")
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with default_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
+            return writer.foreachBatch(self._write_batch).start()
+
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it has ended, and return its result."""
+        self.start(every).awaitTermination()
+        return self.result()
+
     def showing(self, *columns: Column | str) -> StreamJob:
         """The same job, with these columns of its stored rows as its result."""
-        return StreamJob(self.query, lambda: self.result().select(*columns))
+        return replace(self, result=lambda: self.result().select(*columns))
 
-    def finish(self) -> DataFrame:
-        """Wait until the job has ended, and return its result."""
-        self.query.awaitTermination()
-        return self.result()
+    def _write_batch(self, rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_scratch():
+            self.write(Batch(rows, number, f"batch-{number:08d}-{query_id}"))
 
 
 def table_for(rows: DataFrame, folder: str) -> Table:
@@ -81,45 +99,27 @@ def table_for(rows: DataFrame, folder: str) -> Table:
     return Table(rows.sparkSession, folder, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
 
-def start(rows: DataFrame, folder: str, write: Callable[[Batch], object], every: str | None) -> StreamingQuery:
-    """Pass each batch of new or changed `rows` to `write`, keeping progress and state in `folder`.
-
-    With `every`, such as '1 minute', the job runs until it is stopped. Without, it works off what has
-    arrived and ends.
-    """
-
-    def write_batch(batch_rows: DataFrame, number: int) -> None:
-        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_scratch():
-            write(Batch(batch_rows, number, f"batch-{number:08d}-{query_id}"))
-
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(rows.sparkSession, STATE_SETTINGS | single_machine_settings(rows.sparkSession)):
-        return writer.foreachBatch(write_batch).start()
-
-
-def append_to(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
+def append_to(rows: DataFrame, folder: str) -> StreamJob:
     """Store each of the stream's rows once."""
     table = table_for(rows, folder)
-    return StreamJob(start(rows, folder, lambda batch: table.append(batch.rows, batch.name), every), table.read)
+    return StreamJob(rows, folder, lambda batch: table.append(batch.rows, batch.name), table.read)
 
 
-def fold_into(rows: DataFrame, fold: Callable[[DataFrame], DataFrame], folder: str, every: str | None) -> StreamJob:
+def fold_into(rows: DataFrame, fold: Callable[[DataFrame], DataFrame], folder: str) -> StreamJob:
     """Keep `fold` of all the stream's rows, for a `fold` that may be applied to parts first."""
     ledger = Ledger(table_for(rows, folder), fold)
-    return StreamJob(start(rows, folder, lambda batch: ledger.add(fold(batch.rows), batch), every), ledger.read)
+    return StreamJob(rows, folder, lambda batch: ledger.add(fold(batch.rows), batch), ledger.read)
 
 
-def upsert_into(rows: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamJob:
+def upsert_into(rows: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep the result of a streaming aggregation by `keys`: a batch's row replaces the stored one."""
+    ledger = Ledger(table_for(numbered(rows, 0), folder), lambda changes: latest_rows(changes, keys, ["batch"]))
+    job = StreamJob(rows, folder, lambda batch: ledger.add(numbered(batch.rows, batch.number), batch), ledger.read)
+    return job.showing(*rows.columns)
 
-    def numbered(changes: DataFrame, number: int) -> DataFrame:
-        return changes.withColumn("batch", F.lit(number).cast("bigint"))
 
-    ledger = Ledger(table_for(numbered(rows, 0), folder), lambda changes: latest_rows(changes, keys, ["batch"]))
-    query = start(rows, folder, lambda batch: ledger.add(numbered(batch.rows, batch.number), batch), every)
-    return StreamJob(query, lambda: ledger.read().drop("batch"))
+def numbered(rows: DataFrame, batch_number: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch_number).cast("bigint"))
 
 
 def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

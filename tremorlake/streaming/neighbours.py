@@ -17,7 +17,7 @@ from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
 from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, located
 from tremorlake.sources.tables import Table
-from tremorlake.streaming.jobs import Batch, Ledger, StreamJob, start, table_for
+from tremorlake.streaming.jobs import Batch, Ledger, StreamJob, numbered, table_for
 
 FOLLOWER_REACH = Reach(km=50, earliest_ms=1, latest_ms=HOUR_MS)
 SWARM_PAUSE_MS = 6 * HOUR_MS
@@ -35,7 +35,7 @@ class _History:
 
     @staticmethod
     def _marked(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumns({"day": floor_div("time", DAY_MS), "batch": F.lit(number).cast("bigint")})
+        return numbered(rows, number).withColumn("day", floor_div("time", DAY_MS))
 
     def add(self, batch: Batch) -> DataFrame:
         rows = self._marked(batch.rows.distinct(), batch.number)
@@ -48,7 +48,7 @@ class _History:
         return self._ledger.table.read().where(f"day IN ({days or 'NULL'})")
 
 
-def aftershock_pairs(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def aftershock_pairs(raw: DataFrame, folder: str) -> StreamJob:
     """Match each major event with the events that follow it nearby within the hour."""
     is_major = F.coalesce(F.col("mag") >= MAJOR_MAGNITUDE, F.lit(False))
     sightings = located(raw.where("id IS NOT NULL").withColumn("major", is_major), "major")
@@ -61,7 +61,7 @@ def aftershock_pairs(raw: DataFrame, folder: str, every: str | None = None) -> S
         nearby = history.around(history.add(batch), F.col("time") - reach, F.col("time") + reach)
         pairs.add(_least_delay(_matches(nearby, batch.number)), batch)
 
-    return StreamJob(start(sightings, folder, match, every), pairs.read)
+    return StreamJob(sightings, folder, match, pairs.read)
 
 
 def _matches(rows: DataFrame, batch: int) -> DataFrame:
@@ -81,7 +81,7 @@ def _least_delay(matches: DataFrame) -> DataFrame:
     return matches.groupBy("major_id", "follower_id").agg(F.min("delay_ms").alias("delay_ms"))
 
 
-def swarms(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def swarms(raw: DataFrame, folder: str) -> StreamJob:
     """Keep the bursts of events in a one-degree cell that have no pause of over six hours.
 
     A batch merges its rows into the stored bursts and recounts those that it changed. Bursts only
@@ -120,7 +120,7 @@ def swarms(raw: DataFrame, folder: str, every: str | None = None) -> StreamJob:
         times = [timestamp_of("first_ms").alias("first_event"), timestamp_of("last_ms").alias("last_event")]
         return bursts.read().where(F.col("events") >= SWARM_MIN_EVENTS).select(*_CELL, *times, "events", "max_mag")
 
-    return StreamJob(start(sightings, folder, extend, every), result)
+    return StreamJob(sightings, folder, extend, result)
 
 
 def _slot(time: str) -> Column:

@@ -6,23 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.ingest.load import insert_new
+from tremorlake.models.marts import derive_marts
+from tremorlake.models.presentation import store_marts
+from tremorlake.models.staging import stage_all
+from tremorlake.places.gazetteer import gazetteer
 from tremorlake.scratch import scratch_folder
+from tremorlake.sources.feed import read_feed_table
 from tremorlake.sources.inputs import read_inputs, stream_input
 from tremorlake.sources.schemas import COORDINATES
 from tremorlake.sources.warehouse import Warehouse
-from tremorlake.streaming import events, feed, neighbours
+from tremorlake.streaming import events, feed, marts, neighbours
 from tremorlake.streaming.jobs import StreamJob
 
 
 def _over_raw_rows(job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(stream_input(spark, data_dir, "quake_raw"), scratch_folder(spark, "stream")).finish()
+    return job(stream_input(spark, data_dir, "quake_raw"), scratch_folder(spark, "stream")).run()
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten feed responses as they arrive, add each event id once, and return the main table."""
-    # An archive's files need not be in fetch order, so they make one batch, which the job puts in order.
-    responses = stream_input(spark, data_dir, "feed_responses", batch_bytes=None)
-    main = feed.ingest_feed(Warehouse.scratch(spark), responses).finish()
+    responses = read_feed_table(spark, f"{data_dir}/feed_responses.parquet", streaming=True)
+    main = feed.ingest_feed(Warehouse.scratch(spark), responses).run()
     return main.select("response_id", "feature_index", "id", "time", "updated", "mag", "place", "alert", *COORDINATES)
 
 
@@ -39,6 +44,16 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts, load the landed batch, refresh all marts from it alone, and return their sizes."""
+    raw, batch = read_inputs(spark, data_dir, "quake_raw", "quake_landing")
+    methods, countries = read_inputs(spark, data_dir, "magnitude_types", "countries")
+    warehouse, describe = Warehouse.scratch(spark, main=raw), gazetteer(countries)
+    store_marts(warehouse, derive_marts(spark, {**stage_all(raw), "magnitude_types": methods}, describe))
+    insert_new(warehouse.main, batch)
+    return marts.follow_main(warehouse, methods, describe).run()
+
+
 def stream_band_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 24-hour event counts per magnitude band."""
     return _over_raw_rows(events.band_windows, spark, data_dir)
@@ -62,11 +77,11 @@ def stream_aftershock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions, loaded or landed, that raise an event's alert above every earlier level."""
     rows = stream_input(spark, data_dir, "quake_raw").unionByName(stream_input(spark, data_dir, "quake_landing"))
-    return events.alert_escalations(rows, scratch_folder(spark, "stream")).finish()
+    return events.alert_escalations(rows, scratch_folder(spark, "stream")).run()
 
 
 def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serious events in the stream, with country and magnitude method, for notification."""
     lookups = read_inputs(spark, data_dir, "magnitude_types", "countries")
     rows = stream_input(spark, data_dir, "quake_raw")
-    return events.serious_alerts(rows, *lookups, scratch_folder(spark, "stream")).finish()
+    return events.serious_alerts(rows, *lookups, scratch_folder(spark, "stream")).run()
