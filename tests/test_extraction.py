@@ -56,11 +56,12 @@ def test_a_failed_call_is_tried_again(spark, warehouse, questions):
     assert tuples(described, "country") == [("Bel",)]
 
 
-def test_an_outage_stops_the_calls_and_the_next_build_makes_up_for_it(spark, warehouse, questions):
+def test_an_outage_stops_the_calls_and_the_next_build_makes_up_for_it(spark, warehouse, questions, caplog):
     store, texts = reply_store(warehouse), places(spark, *"abcdefghij")
     down = model(questions, failures=99, attempts=2, prompts_per_call=1, max_failures_in_a_row=3)
     assert tuples(PlaceExtractor(store, down)(texts), "country") == [(None,)] * 10
     assert len(questions.read_text().split()) == 6
+    assert "stand-in answered 0 of 10 places" in caplog.text
     assert store.read().where("reply LIKE '%ConnectionError%'").count() == 10
     assert tuples(PlaceExtractor(store, model(questions))(texts), "country") == [("Bel",)] * 10
 

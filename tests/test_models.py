@@ -11,7 +11,7 @@ from tremorlake.ingest.load import insert_new
 from tremorlake.models import dimensions, refresh
 from tremorlake.models.fact import fact_seismic_event
 from tremorlake.models.marts import DIMENSIONS, FACT, derive_marts
-from tremorlake.models.presentation import extend_mart, publish_views, store_mart
+from tremorlake.models.presentation import extend_mart, open_views, publish_views, store_mart
 from tremorlake.models.staging import stage, stage_all
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.sources.inputs import read_inputs
@@ -48,6 +48,7 @@ def test_calendar_agrees_with_python(spark):
 
 
 def test_keys_keep_the_values_that_stored_marts_have(spark):
+    # The event is made up for the test.
     row = quake("us7000abcd", place="Banda Sea", time=1700000100000, mag=5.6, magtype="mww", felt=0)
     (fact,) = fact_of(frame(spark, [row])).collect()
     assert (fact.event_timestamp, fact.date_key) == (datetime(2023, 11, 14, 22, 15), date(2023, 11, 14))
@@ -123,3 +124,10 @@ def test_a_view_follows_its_mart_without_being_created_again(spark, warehouse):
     assert shown() == [("b",)]
     extend_mart(warehouse, FACT, c)
     assert shown() == [("b",), ("c",)]
+
+
+def test_a_catalog_without_the_views_gets_them_from_the_stored_marts(spark):
+    warehouse = Warehouse.scratch(spark.newSession())
+    store_mart(warehouse, FACT, fact_of(frame(spark, [quake("a")])))
+    open_views(warehouse)
+    assert tuples(warehouse.spark.sql("SELECT event_id FROM fact_seismic_event_view")) == [("a",)]

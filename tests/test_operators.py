@@ -77,6 +77,11 @@ def test_hot_groups_are_found_from_a_sample(spark):
     assert sizes.crowding == pytest.approx(100_000 / 3, rel=0.15)
 
 
+def test_a_group_with_few_of_the_rows_can_have_most_of_the_pairs(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 100 = 0, -1, id) AS key")
+    assert [len(estimate_groups(rows, ["key"], 1000, work).hot) for work in ("rows", "pairs")] == [0, 1]
+
+
 def test_scans_equal_plain_windows(skewed, any_size):
     scanned = ordered.ordered_groups(skewed, ["key"], [F.desc("at")]).scan(
         number=ordered.row_number(),
@@ -165,7 +170,7 @@ def test_cells_are_small_only_where_events_are_dense(spark):
 def test_pairs_across_sides_leave_out_a_crowd_from_one_side(spark, crowd):
     columns = ("id", "id % 5 AS time", "1D AS latitude", "1D AS longitude", "if(id < 2, id * 2, 1) AS net")
     events = located(spark.range(crowd).selectExpr(*columns), "net")
-    pairs = NearJoin.over(events, Reach(50, -9, 9)).pairs_across(events, "net")
+    pairs = NearJoin.over(events, Reach(50, -9, 9)).join_sides(events, events, ["net"], "centre_net < net")
     expected = [(one, other) for one in (0, 1) for other in range(one + 1, crowd)]
     assert tuples(pairs.selectExpr("least(id, centre_id)", "greatest(id, centre_id)")) == expected
 

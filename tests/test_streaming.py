@@ -138,6 +138,17 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     assert tuples(job.result(), "id") == [("a",), ("b",)]
 
 
+def test_the_revisions_of_a_hot_major_event_match_others_but_not_each_other(spark, tmp_path):
+    revisions = [quake("hot", time=T0 + 10 * step, mag=7.0) for step in range(60_000)]
+    stream = Inbox(spark, tmp_path).deliver([*revisions, quake("a", time=T0 + 13, mag=8.0), quake("b", time=T0 + 24)])
+    assert tuples(neighbours.aftershock_pairs(stream, str(tmp_path / "out")).run()) == [
+        ("a", "b", 11),
+        ("a", "hot", 7),
+        ("hot", "a", 3),
+        ("hot", "b", 4),
+    ]
+
+
 def test_a_late_row_unites_two_bursts_while_the_job_runs(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     stream = inbox.deliver([quake(f"e{hour}", time=T0 + hour * HOUR_MS) for hour in (0, 1, 2, 14, 15, 16)])

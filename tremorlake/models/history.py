@@ -10,25 +10,14 @@ from tremorlake.functions.keys import KEY_ATTRIBUTES
 from tremorlake.functions.times import timestamp_of
 from tremorlake.models.events import RECENCY
 from tremorlake.operators.ordered import group_sum, lag, lead, ordered_groups, row_number
-from tremorlake.operators.validity import expiry, validity
+from tremorlake.operators.validity import VALIDITY_COLUMNS, expiry, validity, with_validity
 
 
 def location_history(raw: DataFrame) -> DataFrame:
     """Every raw row as a version of its place, valid until just before the place's next row."""
-    rows = raw.select("place", "id", "time", "updated", "latitude", "longitude")
-    return (
-        ordered_groups(rows, ["place"], [F.asc_nulls_last("time"), "updated", "id"])
-        .scan(version_no=row_number(), next_time=lead("time"))
-        .rows()
-        .select(
-            F.col("place").alias("location"),
-            "version_no",
-            F.col("id").alias("event_id"),
-            "latitude",
-            "longitude",
-            *validity("time", "next_time"),
-        )
-    )
+    rows = raw.selectExpr("place AS location", "id AS event_id", "time", "updated", "latitude", "longitude")
+    versions = with_validity(rows, ["location"], "time", tie_break=["updated", "event_id"])
+    return versions.select("location", "version_no", "event_id", "latitude", "longitude", *VALIDITY_COLUMNS)
 
 
 def alert_status_history(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ comparisons, so their size is chosen from how densely the events lie.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,25 +117,29 @@ class NearJoin:
         """The estimated work for each centre, in comparisons."""
         return self.grid.copies(self.reach) * (_COPY_COST + self.sizes.crowding)
 
+    @property
+    def is_crowded(self) -> bool:
+        """Whether comparing takes longer than copying."""
+        return self.sizes.crowding > _COPY_COST
+
     def join(self, events: DataFrame, centres: DataFrame, where: str = "true", how: str = "inner") -> DataFrame:
         """Join each event to the centres that reach it, whose columns get the prefix `centre_`."""
         condition = F.expr(where) & self.reach.holds()
         return cell_join(self.grid.place(events), self.cover(centres), self.sizes, condition, how)
 
-    def pairs_across(self, events: DataFrame, side: str) -> DataFrame:
-        """Each close pair of events that differ in the column `side`, once. The reach must be symmetric.
+    def join_sides(self, events: DataFrame, centres: DataFrame, side: Sequence[str], where: str) -> DataFrame:
+        """Like `join`, for a condition that looks only at the `side` columns, which have few values.
 
-        Where cells are crowded, an event first finds which other sides are present in the cells it
-        reaches, and then meets only their events. So the events of one side are never compared.
+        Where cells are crowded, a centre first finds which sides are present in the cells it reaches,
+        and then meets only the events of those that pass. The others are never compared with it.
         """
-        in_order = f"{CENTRE}{side} < {side}"
-        if self.sizes.crowding <= _COPY_COST:
-            return self.join(events, events, in_order)
+        if not self.is_crowded:
+            return self.join(events, centres, where)
         placed = self.grid.place(events)
-        present = placed.select("cell", side).distinct()
-        visits = never_broadcast(self.cover(events)).join(present, "cell").where(in_order)
-        placed, visits = (rows.withColumn("cell", F.xxhash64("cell", side)) for rows in (placed, visits))
-        return cell_join(placed, visits.drop(side), cell_sizes(placed), self.reach.holds())
+        present = placed.select("cell", *side).distinct()
+        visits = never_broadcast(self.cover(centres)).join(present, "cell").where(where)
+        placed, visits = (rows.withColumn("cell", F.xxhash64("cell", *side)) for rows in (placed, visits))
+        return cell_join(placed, visits.drop(*side), cell_sizes(placed), self.reach.holds())
 
     def cover(self, centres: DataFrame) -> DataFrame:
         """The copies of the centres, with prefixed columns, each with a `cell` that it visits."""
@@ -142,7 +147,7 @@ class NearJoin:
 
 
 def cell_sizes(placed: DataFrame) -> GroupSizes:
-    return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed))
+    return estimate_groups(placed, ["cell"], 2 * _rows_per_salt(placed), work="pairs")
 
 
 def cell_join(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from tremorlake.session import shuffle_partitions
 TASK_ROWS_SETTING = "spark.tremorlake.maxRowsPerGroup"
 DEFAULT_TASK_ROWS = 100_000
 
-# A hot group holds at least this part of an average shuffle partition, which bounds their number.
+# A hot group makes at least a quarter of an average shuffle partition's work, which bounds their number.
 SHARES_PER_PARTITION = 4
+# What the work on a group grows with.
+Work = Literal["rows", "pairs"]
 
 _HITS_TO_DETECT = 200
 
@@ -40,7 +43,7 @@ class GroupSizes:
     crowding: float
 
 
-def estimate_groups(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> GroupSizes:
+def estimate_groups(rows: DataFrame, keys: Sequence[str], min_hot_rows: int, work: Work = "rows") -> GroupSizes:
     """Size up the groups from a sample of the key columns. None below `min_hot_rows` counts as hot."""
     most = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _HITS_TO_DETECT / min_hot_rows)
@@ -53,12 +56,12 @@ def estimate_groups(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) ->
         .agg(F.count("*").alias("hits"))
         .selectExpr("hits", listed_under)
         .groupBy("key")
-        .agg(F.sum("hits").alias("hits"), F.expr("sum(hits * (hits - 1D)) AS pairs"))
-        .orderBy(F.desc("hits"), F.asc_nulls_first("key"))
+        .agg(F.sum("hits").alias("rows"), F.expr("sum(hits * (hits - 1D)) AS pairs"))
+        .orderBy(F.desc("rows"), F.asc_nulls_first("key"))
         .take(1 + most)
     )
     if not largest:
         return GroupSizes({}, 0.0)
     total, *groups = largest
-    hot = {group.key: int(group.hits / fraction) for group in groups if group.hits * most >= total.hits}
-    return GroupSizes(hot, total.pairs / total.hits / fraction)
+    hot = {group.key: int(group.rows / fraction) for group in groups if group[work] * most >= total[work]}
+    return GroupSizes(hot, total.pairs / total.rows / fraction)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import ColumnOrName, as_column
 from tremorlake.functions.times import timestamp_of
+from tremorlake.operators.ordered import lead, ordered_groups, row_number
 
 VALIDITY_COLUMNS = ("row_effective_date", "row_expiry_date")
 
@@ -25,3 +28,13 @@ def validity(start_ms: ColumnOrName, next_start_ms: ColumnOrName | None = None)
     """The two validity columns. Without a successor's start, the row is a current one."""
     end = open_end() if next_start_ms is None else expiry(next_start_ms)
     return [timestamp_of(start_ms).alias("row_effective_date"), end.alias("row_expiry_date")]
+
+
+def with_validity(rows: DataFrame, keys: Sequence[str], start_ms: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Make each row a version of its key: add `version_no` and the validity columns. Null starts come last."""
+    return (
+        ordered_groups(rows, keys, [F.asc_nulls_last(start_ms), *tie_break])
+        .scan(version_no=row_number(), _next_start=lead(start_ms))
+        .rows()
+        .select(*rows.columns, "version_no", *validity(start_ms, "_next_start"))
+    )

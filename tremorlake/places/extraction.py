@@ -7,6 +7,7 @@ replies are stored before anything reads them, and later builds ask only about t
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,10 +20,12 @@ from tremorlake.operators.joins import lookup
 from tremorlake.operators.latest import latest_rows
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.places.replies import clean_replies
-from tremorlake.scratch import materialize
+from tremorlake.scratch import materialize, materialize_counted
 from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 PROMPT = """\
 Below is the description of where an earthquake happened. Answer with JSON only, in the form
 {"response": {"region": ..., "country": ...}}.
@@ -115,7 +118,10 @@ class PlaceExtractor:
         places, known = materialize(places), materialize(_best_answers(self.store.read()))
         unasked = places.select("place").where("place IS NOT NULL").join(known, "place", "left_anti")
         asked = self.store.append(self.model.ask(unasked).withColumn("answered_by", F.lit(self.model.name)))
-        return lookup(places, known.unionByName(_answers(asked.rows)), ["place"])
+        answers, answered = materialize_counted(_answers(asked.rows))
+        if answered < asked.count:
+            logger.warning("%s answered %d of %d places. Its replies say why.", self.model.name, answered, asked.count)
+        return lookup(places, known.unionByName(answers), ["place"])
 
 
 def archive_extractor(warehouse: Warehouse, archive: DataFrame, model: Model | None = None) -> PlaceExtractor:

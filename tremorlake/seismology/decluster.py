@@ -88,7 +88,8 @@ def _swept(undecided: DataFrame, count: int, turn: int) -> DataFrame:
     """The mainshocks that can be told within map tiles, each gone through in rank order by a task.
 
     An event depends only on those ranked above it, so a crowded tile decides its top ranks and
-    leaves the rest to later passes. The tiles move each turn, lest a chain stay on a border.
+    leaves the rest to later passes. Tiles are as large as a task's limit of rows allows for the `count`
+    of undecided events, and they move each turn, lest a chain stay on a border.
     """
     limit = max_group_rows(undecided.sparkSession)
     edge = _WHOLE_GLOBE if count <= limit else max(16 * CLOSE.chord, math.sqrt(limit / count))

@@ -20,7 +20,7 @@ SAME_QUAKE = Reach(km=100, earliest_ms=-16 * SECOND_MS, latest_ms=16 * SECOND_MS
 def duplicate_reports(events: DataFrame, reach: Reach = SAME_QUAKE) -> DataFrame:
     """The pairs of events from different networks that are close enough to be one quake."""
     reports = materialize(located(events.where("net IS NOT NULL").withColumn("net", F.lower("net")), "net", "ids"))
-    pairs = NearJoin.over(reports, reach).pairs_across(reports, "net")
+    pairs = NearJoin.over(reports, reach).join_sides(reports, reports, ["net"], "centre_net < net")
     named = F.array_contains(list_pieces("ids"), F.col("centre_id"))
     named_back = F.array_contains(list_pieces("centre_ids"), F.col("id"))
     return pairs.select(
@@ -36,9 +36,8 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     """Each id with the group of names that the alias lists connect it to, directly or through others."""
     rows = raw.where("id IS NOT NULL")
     links = rows.select(F.col("id").alias("a"), F.explode(list_items("ids")).alias("b")).where("a != b")
-    names = materialize(
-        rows.select("id").distinct().join(connected_components(links), F.expr("id = node"), "full").drop("node")
-    )
+    components = connected_components(materialize(links.distinct()))
+    names = materialize(rows.select("id").distinct().join(components, F.expr("id = node"), "full").drop("node"))
     linked = names.where("component IS NOT NULL")
     groups = linked.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("id").alias("group_events"), F.count("*").alias("group_names")

@@ -14,12 +14,14 @@ from tremorlake.functions.geo import on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, floor_div, timestamp_of
 from tremorlake.operators.joins import narrow_to, union_all
 from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
+from tremorlake.operators.skew import estimate_groups, key_hash
 from tremorlake.scratch import materialize
 from tremorlake.seismology.catalog import MAJOR_MAGNITUDE, ORIGIN, located
 from tremorlake.sources.tables import Table
 from tremorlake.streaming.jobs import Batch, Ledger, StreamJob, numbered, table_for
 
 FOLLOWER_REACH = Reach(km=50, earliest_ms=1, latest_ms=HOUR_MS)
+HOT_ID_ROWS = 1000
 SWARM_PAUSE_MS = 6 * HOUR_MS
 SWARM_MIN_EVENTS = 3
 
@@ -44,6 +46,7 @@ class _History:
     def around(self, rows: DataFrame, first_ms: Column, last_ms: Column) -> DataFrame:
         """The stored rows of the days that the given period of any of `rows` touches."""
         day = F.explode(F.sequence(floor_div(first_ms, DAY_MS), floor_div(last_ms, DAY_MS)))
+        # The calendar bounds this list, and as constants the days reach the Parquet reader.
         days = ", ".join(str(row[0]) for row in rows.select(day).distinct().collect())
         return self._ledger.table.read().where(f"day IN ({days or 'NULL'})")
 
@@ -66,15 +69,22 @@ def aftershock_pairs(raw: DataFrame, folder: str) -> StreamJob:
 
 def _matches(rows: DataFrame, batch: int) -> DataFrame:
     """The matches in which a row of the batch takes part. Major rows with one origin share a search."""
-    shock = [*ORIGIN, "batch"]
-    majors = rows.where("major").selectExpr(*shock, "id AS major_id")
+    near = NearJoin.over(rows, FOLLOWER_REACH)
+    # The many revisions of a hot id would be compared with each other in vain, so they form a side.
+    hot_ids = estimate_groups(rows, ["id"], HOT_ID_ROWS, work="pairs").hot if near.is_crowded else {}
+    sides = {
+        "is_new": F.col("batch") == batch,
+        "hot_id": F.when(key_hash(["id"]).isin(list(hot_ids)), F.col("id")),
+    }
+    can_match = "(is_new OR centre_is_new) AND (hot_id = centre_hot_id) IS NOT TRUE"
+    rows, shock = rows.withColumns(sides), [*ORIGIN, "is_new"]
+    majors = rows.where("major")
     followers = (
-        NearJoin.over(rows, FOLLOWER_REACH)
-        .join(rows, majors.select(*shock).distinct(), f"{batch} IN (batch, centre_batch)")
+        near.join_sides(rows, majors.select(*ORIGIN, *sides).distinct(), list(sides), can_match)
         .groupBy(*[F.col(CENTRE + name).alias(name) for name in shock], F.col("id").alias("follower_id"))
         .agg(F.expr("min(time - centre_time) AS delay_ms"))
     )
-    return followers.join(majors, shock).where("major_id != follower_id")
+    return followers.join(majors.selectExpr(*shock, "id AS major_id"), shock).where("major_id != follower_id")
 
 
 def _least_delay(matches: DataFrame) -> DataFrame:
