@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support import T0, current_events, frame, is_on_globe, quake, read_rows, tuples
+from tremorlake.functions.attributes import ALERT_LEVELS
 from tremorlake.functions.times import DAY_MS, to_epoch_ms
 from tremorlake.learning import alert_level, epicentres, forecast, intensity, place_country, queries
 from tremorlake.models.events import identified_events
@@ -35,6 +36,18 @@ def test_alert_levels_beat_the_majority_by_whole_intensity(spark, sample_dir):
     assert accuracy >= majority_accuracy(train, test, "green")
 
 
+def test_alert_levels_may_follow_whole_intensities_in_any_order(spark):
+    random, later = Random(7), to_epoch_ms(alert_level.TEST_FROM)
+    intensities = [None if n % 7 == 0 else round(random.uniform(1, 10), 2) for n in range(3000)]
+    levels = ["red" if mmi is None else ALERT_LEVELS[int(mmi) % 3] for mmi in intensities]
+    rows = [
+        quake(str(n), mmi=mmi, alert=level, mag=random.uniform(5, 8), depth=n % 300.0, time=later - n % 4)
+        for n, (mmi, level) in enumerate(zip(intensities, levels, strict=True))
+    ]
+    held_out = alert_level.predict_alerts(frame(spark, rows)).where("split = 'test'").collect()
+    assert np.mean([row.predicted == row.label for row in held_out]) >= 0.98
+
+
 def test_only_training_events_shape_the_alert_model(spark, odd_dir):
     events = identified_events(read_input(spark, odd_dir, "quake_raw"))
     later = to_epoch_ms(alert_level.TEST_FROM)

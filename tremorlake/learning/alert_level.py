@@ -21,17 +21,19 @@ from tremorlake.learning import intensity
 from tremorlake.scratch import materialize, materialize_observed
 
 TEST_FROM = datetime(2026, 10, 1)
-TREE_DEPTH = 5
-MIN_LEAF_EVENTS = 25
+TREE_DEPTH = 10
+# A leaf must hold this many training events, and this share of them.
+MIN_LEAF_EVENTS, MIN_LEAF_SHARE = 30, 0.004
 
-# Each measure with the range it is clipped to, and the size of its steps.
+# Each measure, scaled so that its steps are whole numbers, with the range it is clipped to.
 _MEASURES = (
-    ("shaking", 0, 12, 0.1),
-    ("cdi", 0, 12, 2),
-    ("mag", 4, 10, 1),
-    ("depth", 0, 300, 75),
-    ("log10(felt + 1D)", 0, 5, 1),
-    ("tsunami", 0, 1, 1),
+    ("shaking * 10", 0, 120),
+    ("int(mmi IS NULL)", 0, 1),
+    ("cdi / 2", 0, 6),
+    ("mag", 4, 10),
+    ("depth / 70", 0, 4),
+    ("log10(felt + 1D)", 0, 5),
+    ("tsunami", 0, 1),
 )
 # Enough for the tree to try a split at every step of every measure.
 _SPLITS = 256
@@ -67,8 +69,8 @@ def predict_alerts(events: DataFrame, test_from: datetime = TEST_FROM) -> DataFr
 def _steps() -> list[Column]:
     """The number of each measure's step, or -1 where it is unknown."""
     return [
-        F.expr(f"nvl2({value}, rint(least(greatest({value}, {low}), {high}) / {step}D), -1) AS step_{number}")
-        for number, (value, low, high, step) in enumerate(_MEASURES)
+        F.expr(f"nvl2({value}, floor(least(greatest({value}, {low}), {high})), -1D) AS step_{number}")
+        for number, (value, low, high) in enumerate(_MEASURES)
     ]
 
 
@@ -79,7 +81,7 @@ def _fit(training: DataFrame, events: int) -> DecisionTreeClassificationModel:
         weightCol="count",
         maxDepth=TREE_DEPTH,
         maxBins=_SPLITS,
-        minWeightFractionPerNode=min(MIN_LEAF_EVENTS / events, 0.1),
+        minWeightFractionPerNode=min(max(MIN_LEAF_EVENTS / events, MIN_LEAF_SHARE), 0.1),
         seed=0,
     )
     levels = {"ml_attr": {"type": "nominal", "vals": list(ALERT_LEVELS)}}

@@ -65,7 +65,7 @@ def _starting_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) ->
             nearest = (cells @ centres.T).argmax(axis=1)
             sums = np.column_stack([np.bincount(nearest, weights * along, clusters) for along in cells.T])
             before, centres = centres, _normalized(np.where(sums.any(axis=1, keepdims=True), sums, centres))
-            if np.abs(centres - before).max() < TOLERANCE / 10:
+            if np.array_equal(centres, before):
                 break
         runs.append((weights @ ((cells - centres[nearest]) ** 2).sum(axis=1), centres))
     return min(runs, key=lambda run: run[0])[1]

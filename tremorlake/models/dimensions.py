@@ -35,6 +35,7 @@ def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def dim_date(spark: SparkSession) -> DataFrame:
+    """One row per day of the calendar. Weeks are ISO weeks and start on Monday."""
     days = date_spine(spark, FIRST_DAY, LAST_DAY).selectExpr(
         "date_key",
         "day(date_key) AS day_of_month",

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import sql_literal
@@ -77,29 +77,35 @@ def run_checks(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Ch
         probes[model].append(_Probe(number, check, own=True))
         if check.parent:
             probes[check.parent].append(_Probe(number, check, own=False))
-    counting = " ".join(
-        f"WHEN {number} THEN {check.counts.value}"
-        for number, (_, check) in enumerate(checks)
-        if check.counts is not Failure.ROW
-    )
-    failures = f"CASE number {counting} ELSE {Failure.ROW.value} END" if counting else Failure.ROW.value
     found = (
         union_all(_evidence(tables[model], its_probes) for model, its_probes in probes.items())
         .groupBy("number", "value")
         .agg(F.expr("count_if(own) AS own_rows"), F.expr("bool_or(NOT own) AS in_parent"))
-        .selectExpr("number", f"{failures} AS failures")
+        .select("number", _failures([check for _, check in checks]).alias("failures"))
     )
-    declared = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
-    labels = ", ".join(f"({', '.join(map(sql_literal, (model, check.column, check.name)))})" for model, check in checks)
+    return _totals(found, [(model, check.column, check.name) for model, check in checks])
+
+
+def _failures(checks: Sequence[Check]) -> Column:
+    """What the evidence for one value adds to the failures of the check with that `number`."""
+    numbers = defaultdict(list)
+    for number, check in enumerate(checks):
+        numbers[check.counts].append(str(number))
+    cases = [f"WHEN number IN ({', '.join(listed)}) THEN {failure.value}" for failure, listed in numbers.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _totals(found: DataFrame, labels: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Sum the failures by `number`, also for checks without any, and put the labels in its place."""
+    zeros = found.sparkSession.range(len(labels), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
+    listed = ", ".join(f"struct({', '.join(map(sql_literal, label))})" for label in labels)
     return (
-        found.unionByName(declared)
+        found.unionByName(zeros)
         .groupBy("number")
         .agg(F.sum("failures").alias("failures"))
-        .selectExpr(
-            f"inline(slice(array({labels}), number + 1, 1)) AS (model, column_name, check_name)",
-            "failures",
-            "failures = 0 AS passed",
-        )
+        .withColumn("label", F.expr(f"array({listed})[number]"))
+        .selectExpr("label.*", "failures", "failures = 0")
+        .toDF("model", "column_name", "check_name", "failures", "passed")
     )
 
 

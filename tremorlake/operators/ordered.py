@@ -53,6 +53,7 @@ def row_number() -> Scan:
 
 
 def group_sum(amount: ColumnOrName) -> Scan:
+    """The sum over all rows of the group."""
     return Scan(
         F.sum(amount),
         lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_ALL)),
@@ -111,16 +112,10 @@ class OrderedGroups:
         return self._whole.unionByName(self._sliced.drop(_GROUP, _SLICE, _POSITION))
 
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sized_by: DataFrame | None = None
-) -> OrderedGroups:
-    """Group `rows` by `keys` (null is a key) and order each group.
-
-    Where `rows` is costly to compute, `sized_by` may name a cheaper frame with the same key columns
-    and groups at least as large; it is then read in place of `rows` to find the hot groups.
-    """
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
+    """Group `rows` by `keys` (null is a key) and order each group. They are read more than once."""
     window, limit = Window.partitionBy(*keys).orderBy(*order), max_group_rows(rows.sparkSession)
-    hot = estimate_groups(rows if sized_by is None else sized_by, keys, limit).hot
+    hot = estimate_groups(rows, keys, limit).hot
     if not hot:
         return OrderedGroups(window, rows, None)
     # Several slices for each task that they would fill, so that hashing spreads them evenly.

@@ -15,6 +15,7 @@ from tremorlake.models.events import identified_events
 from tremorlake.operators.joins import narrow_to, union_all
 from tremorlake.operators.ordered import last_before, ordered_groups
 from tremorlake.places.gazetteer import with_country
+from tremorlake.scratch import materialize
 
 DEEP_KM = 300
 SPIKE_MIN_EVENTS, SPIKE_FACTOR, SPIKE_BASELINE_DAYS = 5, 2, 30
@@ -83,9 +84,8 @@ def previous_at_place(batch: DataFrame, main: DataFrame) -> DataFrame:
     landed = identified_events(batch).selectExpr("id", "place", "time", "true AS landed")
     stored = narrow_to(main, batch, ["place"]).where("id IS NOT NULL AND place IS NOT NULL AND time IS NOT NULL")
     stored = stored.selectExpr("id", "place", "time", "false AS landed", "updated", "mag")
-    places = main.select("place").unionByName(batch.select("place"))
     return (
-        ordered_groups(union_all([stored, landed]), ["place"], ["time", "landed", "updated", "id"], sized_by=places)
+        ordered_groups(materialize(union_all([stored, landed])), ["place"], ["time", "landed", "updated", "id"])
         .scan(last=last_before(F.expr("if(landed, NULL, struct(id, mag, time))")))
         .scan(last_other=last_before(F.expr("if(NOT landed AND id != last.id, last, NULL)")))
         .rows()

@@ -24,6 +24,8 @@ HttpGet = Callable[[str], tuple[int | None, str]]
 
 
 def http_client(timeout_s: float = TIMEOUT_S) -> HttpGet:
+    """Plain requests that report a failure instead of raising it."""
+
     def get(url: str) -> tuple[int | None, str]:
         try:
             with urlopen(url, timeout=timeout_s) as reply:

@@ -108,23 +108,8 @@ def swarms(raw: DataFrame, folder: str) -> StreamJob:
     bursts = Ledger(table, lambda rows: _merge_periods(rows, "events", "max_mag"))
 
     def extend(batch: Batch) -> None:
-        arrived = history.add(batch)
-        periods = arrived.groupBy(*_CELL, _slot("time").alias("slot")).agg(
-            F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.lit(True).alias("changed")
-        )
-        merged = _merge_periods(union_all([periods, narrow_to(table.read(), arrived, _CELL)]), "changed")
-        slots = materialize(
-            merged.where("changed").withColumn("slot", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))))
-        )
-        slot_start = F.col("slot") * SWARM_PAUSE_MS
-        recounted = (
-            history.around(slots, slot_start, slot_start + SWARM_PAUSE_MS - 1)
-            .withColumn("slot", _slot("time"))
-            .join(slots, [*_CELL, "slot"])
-            .groupBy(*_CELL, "first_ms", "last_ms")
-            .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
-        )
-        bursts.add(recounted, batch)
+        changed = _changed_bursts(history.add(batch), table.read())
+        bursts.add(_recounted(changed, history), batch)
 
     def result() -> DataFrame:
         times = [timestamp_of("first_ms").alias("first_event"), timestamp_of("last_ms").alias("last_event")]
@@ -133,6 +118,26 @@ def swarms(raw: DataFrame, folder: str) -> StreamJob:
     return StreamJob(sightings, folder, extend, result)
 
 
+def _changed_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The periods of the bursts that the `arrived` rows start, extend or unite."""
+    periods = arrived.groupBy(*_CELL, _slot("time").alias("slot")).agg(
+        F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.lit(True).alias("changed")
+    )
+    return _merge_periods(union_all([periods, narrow_to(stored, arrived, _CELL)]), "changed").where("changed")
+
+
+def _recounted(bursts: DataFrame, history: _History) -> DataFrame:
+    slots = materialize(bursts.withColumn("slot", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms")))))
+    slot_start = F.col("slot") * SWARM_PAUSE_MS
+    return (
+        history.around(slots, slot_start, slot_start + SWARM_PAUSE_MS - 1)
+        .withColumn("slot", _slot("time"))
+        .join(slots, [*_CELL, "slot"])
+        .groupBy(*_CELL, "first_ms", "last_ms")
+        .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
+    )
+
+
 def _slot(time: str) -> Column:
     """Slots are as long as the longest pause, so all rows of a cell's slot are in one burst."""
     return floor_div(time, SWARM_PAUSE_MS)
