@@ -24,7 +24,7 @@ from tremorlake.sources.inputs import read_inputs, stream_input
 from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
-from tremorlake.streaming import events, neighbours
+from tremorlake.streaming import events, neighbours, queries
 from tremorlake.streaming.feed import ingest_feed
 from tremorlake.streaming.jobs import Batch, Ledger
 from tremorlake.streaming.marts import follow_main
@@ -127,6 +127,15 @@ def test_marts_that_follow_the_loads_equal_rebuilt_ones(spark, odd_dir):
         assert tuples(warehouse.table("marts", name).read().drop(LOAD_TIME)) == tuples(rows.drop(LOAD_TIME)), name
 
 
+def test_a_query_resumes_in_the_folder_that_it_is_given(spark, tmp_path):
+    inbox, out = Inbox(spark, tmp_path), tmp_path / "out"
+    for names in ("a", "ab"):
+        inbox.deliver([quake(name) for name in names])
+        result = queries.stream_replay_dedup(spark, str(tmp_path), str(out))
+    assert tuples(result, "id") == [("a",), ("b",)]
+    assert len(Table(spark, str(out)).location.names()) == 2
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for name in "aab":

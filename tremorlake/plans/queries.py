@@ -15,18 +15,19 @@ from tremorlake.sources.inputs import read_inputs
 from tremorlake.sources.warehouse import Warehouse
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
     """Ingest, rebuild and check every layer, and return the size of each stored object."""
     landing, raw, log = read_inputs(spark, data_dir, "quake_landing", "quake_raw", "ingest_audit")
     responses, methods, countries = read_inputs(spark, data_dir, "feed_responses", "magnitude_types", "countries")
-    warehouse = Warehouse.scratch(spark, landing=landing, main=raw, audit=log)
+    warehouse = Warehouse.scratch(spark, env, landing=landing, main=raw, audit=log)
     return build(warehouse, responses, methods, gazetteer(countries)).inventory()
 
 
-def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build_gated(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Build for release, skipping whatever depends on a failed table, and return each node's outcome."""
     raw, methods, countries = read_inputs(spark, data_dir, "quake_raw", "magnitude_types", "countries")
-    return release(Warehouse.scratch(spark, main=raw), methods, gazetteer(countries)).to_frame(spark)
+    report = release(Warehouse.scratch(spark, main=raw), methods, gazetteer(countries), fail_fast=fail_fast)
+    return report.to_frame(spark)
 
 
 def _published(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[str, DataFrame]]:

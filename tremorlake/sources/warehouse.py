@@ -41,9 +41,10 @@ class Warehouse:
         self._origins = dict(origins or {})
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **origins: DataFrame) -> Warehouse:
+    def scratch(cls, spark: SparkSession, env: str = "dev", **origins: DataFrame) -> Warehouse:
         """A new warehouse in the shared scratch folder, for a run that must leave its inputs alone."""
-        return cls(spark, scratch_folder(spark, "warehouse"), name=f"scratch_{uuid.uuid4().hex[:12]}", origins=origins)
+        name = f"scratch_{uuid.uuid4().hex[:12]}"
+        return cls(spark, scratch_folder(spark, "warehouse"), env, name=name, origins=origins)
 
     def folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.env}/{_checked(layer)}/{name}"

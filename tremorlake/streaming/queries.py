@@ -1,4 +1,8 @@
-"""The streaming jobs as queries: each works off a data folder's files and returns its result."""
+"""The streaming jobs as queries: each works off a data folder's files and returns its result.
+
+A job keeps its progress and its tables in `folder`, by default a new scratch folder. Called again with
+the same one, it resumes where it stopped and reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -20,26 +24,28 @@ from tremorlake.streaming import events, feed, marts, neighbours
 from tremorlake.streaming.jobs import StreamJob
 
 
-def _over_raw_rows(job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(stream_input(spark, data_dir, "quake_raw"), scratch_folder(spark, "stream")).run()
+def _over_raw_rows(
+    job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str, folder: str | None
+) -> DataFrame:
+    return job(stream_input(spark, data_dir, "quake_raw"), folder or scratch_folder(spark, "stream")).run()
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flatten feed responses as they arrive, add each event id once, and return the main table."""
     responses = read_feed_table(spark, f"{data_dir}/feed_responses.parquet", streaming=True)
-    main = feed.ingest_feed(Warehouse.scratch(spark), responses).run()
+    main = feed.ingest_feed(Warehouse(spark, folder or scratch_folder(spark, "stream")), responses).run()
     return main.select("response_id", "feature_index", "id", "time", "updated", "mag", "place", "alert", *COORDINATES)
 
 
-def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Drop replays from the stream of raw rows, and let every real revision through."""
-    return _over_raw_rows(events.drop_replays, spark, data_dir)
+    return _over_raw_rows(events.drop_replays, spark, data_dir, folder)
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the event fact current from the stream of raw rows."""
     keys = ("event_id", "event_key", "date_key", "location_key")
-    return _over_raw_rows(events.upsert_fact, spark, data_dir).select(
+    return _over_raw_rows(events.upsert_fact, spark, data_dir, folder).select(
         *keys, "event_timestamp", "magnitude", "depth_in_km", "felt_count", "latitude", "longitude"
     )
 
@@ -54,34 +60,34 @@ def stream_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.follow_main(warehouse, methods, describe).run()
 
 
-def stream_band_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rolling 24-hour event counts per magnitude band."""
-    return _over_raw_rows(events.band_windows, spark, data_dir)
+    return _over_raw_rows(events.band_windows, spark, data_dir, folder)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running counts, per load day, of the rows that break the checks."""
-    return _over_raw_rows(events.quality_monitor, spark, data_dir)
+    return _over_raw_rows(events.quality_monitor, spark, data_dir, folder)
 
 
-def stream_swarm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_swarm_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Swarms as they unfold: bursts of events in one grid cell without a long pause."""
-    return _over_raw_rows(neighbours.swarms, spark, data_dir)
+    return _over_raw_rows(neighbours.swarms, spark, data_dir, folder)
 
 
-def stream_aftershock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aftershock_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each major event in the stream with the events that follow it nearby within the hour."""
-    return _over_raw_rows(neighbours.aftershock_pairs, spark, data_dir)
+    return _over_raw_rows(neighbours.aftershock_pairs, spark, data_dir, folder)
 
 
-def stream_alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_escalations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The revisions, loaded or landed, that raise an event's alert above every earlier level."""
     rows = stream_input(spark, data_dir, "quake_raw").unionByName(stream_input(spark, data_dir, "quake_landing"))
-    return events.alert_escalations(rows, scratch_folder(spark, "stream")).run()
+    return events.alert_escalations(rows, folder or scratch_folder(spark, "stream")).run()
 
 
-def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The serious events in the stream, with country and magnitude method, for notification."""
     lookups = read_inputs(spark, data_dir, "magnitude_types", "countries")
     rows = stream_input(spark, data_dir, "quake_raw")
-    return events.serious_alerts(rows, *lookups, scratch_folder(spark, "stream")).run()
+    return events.serious_alerts(rows, *lookups, folder or scratch_folder(spark, "stream")).run()
