@@ -1,8 +1,7 @@
 """Connected components and tree roots in a logarithmic number of passes.
 
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
-The joins settle most nodes at once and leave a tail of long chains. When that tail has been counted
-and fits one task, a task finishes it, in place of many more passes over next to nothing.
+The passes are the same at every size.
 """
 
 from __future__ import annotations
@@ -10,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators import kernels
 from tremorlake.operators.joins import lookup
-from tremorlake.operators.skew import max_group_rows
 from tremorlake.scratch import materialize, materialize_counted
 
+JUMPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of the undirected, non-null (a, b) edges.
@@ -40,35 +39,28 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
     )
     if remaining == 0:
         return leaders
-    if remaining <= max_group_rows(edges.sparkSession):
-        merged = between_leaders.groupBy().applyInPandas(kernels.label_components, leaders.schema)
-    else:
-        merged = materialize(_contract(between_leaders, depth + 1))
-    return lookup(leaders, merged.toDF("component", "merged"), ["component"]).selectExpr(
-        "node", "coalesce(merged, component) AS component"
-    )
+    merged = _contract(between_leaders, depth + 1).toDF("component", "merged")
+    return lookup(leaders, merged, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
     """(node, parent, root, steps) for each row of stored (node, parent) links, which must form a forest.
 
-    Pointer jumping: each pass doubles the distance that a node can see up its chain.
+    Pointer jumping: each pass multiplies the distance that a node can see up its chain by `JUMPS_PER_PASS + 1`.
     """
     unsettled = ~F.col("settled")
     paths = links.selectExpr("node", "parent", "parent AS ancestor", "1L AS steps", "false AS settled")
-    climbing = paths
     while True:
         above = paths.selectExpr("node AS ancestor", "struct(ancestor, steps, settled) AS next")
-        jumped = lookup(climbing, above, ["ancestor"]).selectExpr(
-            "node",
-            "parent",
-            "coalesce(next.ancestor, ancestor) AS ancestor",
-            "steps + coalesce(next.steps, 0) AS steps",
-            "coalesce(next.settled, true) AS settled",
-        )
-        paths, remaining = materialize_counted(jumped.unionByName(paths.where("settled")), unsettled)
+        climbing = paths.where(unsettled)
+        for _ in range(JUMPS_PER_PASS):
+            climbing = lookup(climbing, above, ["ancestor"]).selectExpr(
+                "node",
+                "parent",
+                "coalesce(next.ancestor, ancestor) AS ancestor",
+                "steps + coalesce(next.steps, 0) AS steps",
+                "coalesce(next.settled, true) AS settled",
+            )
+        paths, remaining = materialize_counted(climbing.unionByName(paths.where("settled")), unsettled)
         if remaining == 0:
             return paths.selectExpr("node", "parent", "ancestor AS root", "steps")
-        climbing = paths.where(unsettled)
-        if remaining <= max_group_rows(links.sparkSession):
-            climbing = climbing.groupBy().applyInPandas(kernels.shorten_paths, paths.schema)

@@ -1,4 +1,4 @@
-"""The few steps that are sequential by nature. Each runs in a task, on a bounded number of rows.
+"""The one step that is sequential by nature. It runs in a task, on a bounded number of rows.
 
 The module travels with the tasks, so executors don't need the package installed. It must import
 nothing from it.
@@ -15,28 +15,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """(a, b) edges to (node, component), by hooking each tree onto its smallest neighbour."""
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(codes, 2)
-    label = np.arange(len(nodes))
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-        while (label[label] != label).any():
-            label = label[label]
-    return pd.DataFrame({"node": nodes, "component": nodes[label]})
-
-
-def shorten_paths(paths: pd.DataFrame) -> pd.DataFrame:
-    """Extend each (node, ancestor, steps) until its ancestor is no node of this frame."""
-    above = pd.Index(paths["node"]).get_indexer(paths["ancestor"])
-    ancestor, steps = paths["ancestor"].to_numpy(copy=True), paths["steps"].to_numpy(copy=True)
-    while (inside := above >= 0).any():
-        via = above[inside]
-        ancestor[inside], steps[inside], above[inside] = ancestor[via], steps[inside] + steps[via], above[via]
-    return paths.assign(ancestor=ancestor, steps=steps)
-
-
 def sweep_tile(tile: pd.DataFrame, chord: float, span_ms: int) -> pd.DataFrame:
     """The events of one tile that are sure to be picked by a greedy pass in order of `rank`.
 
