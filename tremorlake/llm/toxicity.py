@@ -30,11 +30,11 @@ MAX_TRAINING_BYTES = 96 << 20
 MAX_CUES = 2_000
 
 STEM_LENGTHS = range(3, 9)
-# A cue occurs in this many toxic documents at least, with this G statistic (p < 0.001).
+# A cue occurs in this many toxic documents at least, with this G statistic (p < 0.01).
 MIN_TOXIC_DOCUMENTS = 2
-MIN_ASSOCIATION = 10.8
+MIN_ASSOCIATION = 6.6
 
-_PLAIN_LOGIT = -4.0
+_PLAIN_LOGIT = -2.0
 _PENALTY = 1.0
 _STEPS, _STEP_SIZE = 400, 0.2
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: int, end: int, score: double, text: string>>>"
