@@ -17,7 +17,8 @@ def site(host: str, pages: int, marked: bool, first_id: int) -> list[tuple[int,
     rng, made = random.Random(host), []
     banner, notice, imprint, quote, *adverts = (prose(rng, 25) for _ in range(7))
     for number in range(pages):
-        title, *body = [prose(rng, 4), prose(rng, 9), prose(rng, 9), quote if number % 4 == 0 else "Short.", prose(rng, 12)]
+        title = prose(rng, 4)
+        body = [prose(rng, 9), prose(rng, 9), quote if number % 4 == 0 else "Short.", prose(rng, 12)]
         first, *rest = (f"<p>{paragraph}</p>" for paragraph in body)
         tag = "article" if marked else "div"
         html = (
@@ -61,9 +62,9 @@ SINGLE_PAGES = {
     "<title>t</title><script>x='</p>'</script><!-- <p>c --><style>p{}</style><p>kept<script>never closed": "kept",
     "<header>Site</header><nav><a href=/>Home</a></nav><p>kept</p><aside>s</aside><footer>f</footer>": "kept",
     "<div class='has-sidebar'><p>kept <span class=ad>buy <span>it</span> now</span>too<div id=comments>c": "kept too",
-    "<p>out<article><header><h1>T</h1>by me</header><ul><li>a<li>b</ul><form>Mail<input></form></article>": "T\n\na\n\nb",
-    "<form><h1>T</h1><p>A page in a form<button>Go</button><p hidden>h<p style='display: none'>n": "T\n\nA page in a form",
-    "<main><article><h1>T</h1><p>See <a href=x>this</a></article><article>A much longer teaser</article>": "T\n\nSee this",
+    "<p>out<article><header><h1>T</h1>me</header><ul><li>a<li>b</ul><form>Mail<input></form></article>": "T\n\na\n\nb",
+    "<form><h1>T</h1><p>In a form<button>Go</button><p hidden>h<p style='display: none'>n": "T\n\nIn a form",
+    "<main><article><h1>T</h1><p>See <a href=x>this</a></article><article>A longer teaser</article>": "T\n\nSee this",
     "<article></article><div class=ad>Buy</div>": "",
     "<div>" * 20_000 + "deep" + "</span></p>" * 20_000: "deep",
     "<p>" + "long " * 300_000: " ".join(["long"] * 300_000),
@@ -73,7 +74,8 @@ SINGLE_PAGES = {
 def test_odd_pages(spark):
     rows = [(page_id, None if page_id % 2 else "no host/", html) for page_id, html in enumerate(SINGLE_PAGES)]
     result = extract_main_text(documents(spark, [*rows, rows[2], (None, "", "<p>no id")], PAGES))
-    assert tuples(result, "page_id", "text") == [(None, "no id"), *sorted([*enumerate(SINGLE_PAGES.values()), (2, rows[2][2])])]
+    expected = list(enumerate(SINGLE_PAGES.values()))
+    assert tuples(result, "page_id", "text") == [(None, "no id"), *sorted([*expected, expected[2]])]
 
 
 @pytest.mark.parametrize("tag", ["article", "div"])

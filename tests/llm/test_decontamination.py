@@ -52,11 +52,12 @@ def test_sliding_windows_equal_brute_force():
 def test_planted_items_are_found_and_clean_texts_stay(spark, portion_entries):
     rng = random.Random(3)
     items = [prose(rng, size).rstrip(".") for size in (5, 20, 20, 57, 400)]
-    benchmark = documents(spark, [*enumerate(items), (1, items[1]), (None, "n u l l id"), (8, None), (9, "an be")], ITEMS)
+    odd_items = [(1, items[1]), (None, "n u l l id"), (8, None), (9, "an be")]
+    benchmark, listed = documents(spark, [*enumerate(items), *odd_items], ITEMS), items[2].replace(" ", ",\n")
     planted = [
         items[0],
         f"{prose(rng, 70_000)} {items[1].upper()}!",
-        f"“{items[2].replace(' ', ',\n')}” {items[3]} {items[3]}",
+        f"“{listed}” {items[3]} {items[3]}",
         f"{prose(rng, 9)} {items[4].replace(items[4].split()[200], 'changed', 1)}",
         "n-u-l-l id",
     ]

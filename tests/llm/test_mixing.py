@@ -43,7 +43,8 @@ def test_each_source_is_cut_exactly_at_its_target(spark, any_size):
     for _, source, text in rows:
         sizes[source] += len(words(text))
     ordered = sorted(sizes, key=lambda source: (source is None, source))
-    targets = reshared(sizes, {source: [3, 1, 2][rank % 3] for rank, source in enumerate(ordered)}, 1.5 * sizes.total(), 2)
+    weights = {source: [3, 1, 2][rank % 3] for rank, source in enumerate(ordered)}
+    targets = reshared(sizes, weights, 1.5 * sizes.total(), 2)
     plan = plan_mix(losing_first_attempts(documents(spark, rows, COLUMNS)), RECIPE).collect()
     assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(words(row[2]))) for row in rows)
     for row in plan:

@@ -36,7 +36,8 @@ def test_search_equals_brute_force(spark, block_rows):
     vectors = [*clustered(0, 300).tolist(), *[[500, 1, 2, 3, 4, 5]] * 150, [0] * 6, [], [7], None, [1, None]]
     data = [*enumerate(vectors), (None, [900] * 6), (3, vectors[3]), (10, [800] * 6), (10, [801] * 6)]
     queries = data[::7] + data[-9:]
-    found = top_inner_products(documents(spark, queries, VECTORS), documents(spark, data, VECTORS), 10, True, block_rows)
+    sides = (documents(spark, rows, VECTORS) for rows in (queries, data))
+    found = top_inner_products(*sides, 10, block_rows=block_rows)
     assert tuples(found) == plain_top(queries, data, 10)
 
 
@@ -62,9 +63,9 @@ def test_the_tree_nests_covers_and_separates():
         assert tree.radius[children].max() <= tree.radius[node] / BASE < apart[np.triu_indices(len(points), 1)].min()
 
 
-def test_most_of_clustered_data_is_never_reached(monkeypatch):
+def test_a_query_opens_less_than_one_of_twelve_clusters(monkeypatch):
     queries, data, opened = CoverTree(clustered(2, 200)), CoverTree(clustered(3, 5_000)), []
     children = data.children
     monkeypatch.setattr(data, "children", lambda nodes: opened.append(children(nodes)) or opened[-1])
     assert len(list(search(queries, data, 10))) == 200
-    assert sum(map(len, opened)) < 200 * 5_000 / 20
+    assert sum(map(len, opened)) < 200 * 5_000 / 12

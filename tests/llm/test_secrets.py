@@ -69,17 +69,19 @@ def test_obvious_labels_are_right_where_the_path_does_not_matter(findings):
 
 def test_candidates_are_located_in_whole_texts(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    text = f"😀 service_account_password='p@ss-w0rd!', see https://a.example {'word ' * 100_000}{key} dGhpcyBpcyBtYWRlIHVwIQ==."
+    padded = "dGhpcyBpcyBtYWRlIHVwIQ=="
+    text = f"😀 service_account_password='p@ss-w0rd!', see https://a.example {'word ' * 100_000}{key} {padded}."
     rows = [(1, text, None), (1, text, None), *((2, odd, "f") for odd in ODD_TEXTS)]
     found = tuples(secrets.find_candidates(documents(spark, rows, COLUMNS), "file"), "start", "value")
-    assert [value for _, value in found] == ["service_account_password", "p@ss-w0rd!", key, "dGhpcyBpcyBtYWRlIHVwIQ=="]
+    assert [value for _, value in found] == ["service_account_password", "p@ss-w0rd!", key, padded]
     assert all(text[start:].startswith(value) for start, value in found)
 
 
 def test_redaction_masks_secrets_and_changes_nothing_else(spark, forest):
     clean = [*ODD_TEXTS, "card 4000123412341234, anbecodaelfiguhainjo\n", prose(random.Random(0), 50_000)]
     leaky = "a password=q7Zt2LmX9vKp4R b card 4000123412341234 c password=Hj3kW8sQz5Yb1N"
-    given = documents(spark, [*((n, text, None) for n, text in enumerate(clean)), *[(None, leaky, ".env")] * 2], COLUMNS)
+    rows = [(doc_id, text, None) for doc_id, text in enumerate(clean)] + [(None, leaky, ".env")] * 2
+    given = documents(spark, rows, COLUMNS)
     redacted = secrets.redact_secrets(given, forest, path="file")
     masked = "a password=[REDACTED] b card 4000123412341234 c password=[REDACTED]"
     assert tuples(redacted, "doc_id", "text") == [*[(None, masked)] * 2, *enumerate(clean)]

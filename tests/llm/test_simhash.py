@@ -43,7 +43,8 @@ def test_groups_equal_brute_force(spark):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     least = groups_of(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
     found = tuples(simhash.near_duplicate_groups(losing_first_attempts(documents(spark, rows))))
-    assert [(doc_id, value & MASK, group) for doc_id, value, group in found] == [(i, prints[i], least[i]) for i in prints]
+    expected = [(doc_id, prints[doc_id], least[doc_id]) for doc_id in prints]
+    assert [(doc_id, value & MASK, group) for doc_id, value, group in found] == expected
     assert len({prints[doc_id] for doc_id in prints if least[doc_id] == 8}) > 10
 
 

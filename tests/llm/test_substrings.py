@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import files_in, losing_first_attempts
+from tests.support import files_in, losing_first_attempts, tuples
 from tremorlake.folders import Folder
 from tremorlake.llm.substrings import SuffixIndex, cut_spans, plan_layout, remove_repeats, repeated_spans
 from tremorlake.llm.suffix_arrays import LevelFamily, Sampling
@@ -82,7 +82,7 @@ def test_levels_find_every_copy_in_any_order_and_stay_few(length):
 def test_repeated_rows_and_null_ids(spark):
     text = "a text of more than fifty bytes that several rows have in common"
     result = remove_repeats(documents(spark, [(1, text), (1, text), (2, text), (2, text), (None, text)]))
-    assert sorted((row.doc_id or 0, len(row.kept)) for row in result.collect()) == [(0, 64), *[(1, 64)] * 2, *[(2, 0)] * 2]
+    assert tuples(result.selectExpr("doc_id", "length(kept)")) == [(None, 64), (1, 64), (1, 64), (2, 0), (2, 0)]
 
 
 def test_a_stored_index_takes_batches_and_rewrites_only_small_levels(spark, tmp_path):

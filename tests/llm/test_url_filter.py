@@ -44,16 +44,21 @@ def test_rulings_equal_a_replay_of_the_list(spark, any_size):
 
 
 def test_entries_become_intervals(spark):
-    log = [("A.example.", " Block", "x", 1, None), ("a.example/", "remove", None, 5, None), ("a.example", "allow", "y", 7, 9)]
-    useless = [(None, "block", "", 1, None), ("b", None, "", 1, None), ("b", "block", "", None, None), ("/p", "block", "", 1, 2)]
+    log = [
+        ("A.example.", " Block", "x", 1, None),
+        ("a.example/", "remove", None, 5, None),
+        ("a.example", "allow", "y", 7, 9),
+    ]
+    useless = [(None, "block", "", 1, 2), ("b", None, "", 1, 2), ("b", "block", "", None, 2), ("/p", "block", "", 1, 2)]
     intervals = validity_intervals(documents(spark, log + useless, ENTRIES))
     assert tuples(intervals) == [("a.example", "allow", "y", 7, 9), ("a.example", "block", "x", 1, 5)]
 
 
 def test_odd_urls(spark):
-    entries = documents(spark, [("bad.example", "block", None, 0, None), ("bad.example/ok", "allow", None, 0, None)], ENTRIES)
-    blocked = [" HTTP://user:x@WWW.Bad.Example.:80/okay?ok#ok", "bad.example", f"//{'a.' * 9_999}bad.example{'/p' * 99_999}"]
-    passed = [None, "", "::", "http://bad.example@good.example", "http://bad.example//ok/1", "http://x.example/bad.example"]
+    listed = [("bad.example", "block", None, 0, None), ("bad.example/ok", "allow", None, 0, None)]
+    entries, very_long = documents(spark, listed, ENTRIES), f"//{'a.' * 9_999}bad.example{'/p' * 99_999}"
+    blocked = [" HTTP://user:x@WWW.Bad.Example.:80/okay?ok#ok", "bad.example", very_long]
+    passed = [None, "", "::", "http://bad.example@good.example", "http://bad.example//ok/1", "//x.example/bad.example"]
     given = documents(spark, [*((1, url, 5) for url in blocked + passed * 2), (None, "bad.example", None)], CAPTURES)
     kept = drop_blocked(given, entries)
     assert sorted(map(str, (row.url for row in kept.collect()))) == sorted(map(str, [*passed * 2, "bad.example"]))

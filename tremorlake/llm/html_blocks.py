@@ -94,14 +94,16 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
         named_furniture = bool(names and _FURNITURE_NAME.search(names))
-        hidden = tag in CONTROL_TAGS or bool(("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes))
+        may_hide = "hidden" in attributes or "none" in attributes
+        hidden = tag in CONTROL_TAGS or bool(may_hide and _HIDDEN.search(attributes))
         if tag in BLOCK_TAGS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._pop()
             if tag not in VOID_TAGS:
                 parent = self._open[-1]
-                path = self._paths.setdefault((parent.path, tag, re.sub(r"\d", "", names) if names else ""), len(self._paths) + 1)
+                step = parent.path, tag, names and re.sub(r"\d", "", names)
+                path = self._paths.setdefault(step, len(self._paths) + 1)
                 hidden = hidden or parent.hidden or bool(self._hidden_inline)
                 self._open.append(_Element(tag, path, len(self._blocks.texts), hidden, named_furniture))
                 self._open_tags[tag] += 1

@@ -132,7 +132,7 @@ def mix(documents: DataFrame, recipe: Recipe, epoch: str = "epoch") -> DataFrame
 
     All columns are kept, and `epoch`, which replaces any column of that name, counts from 1.
     """
-    plan = plan_mix(documents, recipe).where("taken > 0").select(F.struct(*_IDENTITY).alias("identity"), "size", "taken")
+    plan = plan_mix(documents, recipe).select(F.struct(*_IDENTITY).alias("identity"), "size", "taken")
     identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("identity")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text"))))
     rows = documents.select(identity, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
@@ -140,7 +140,7 @@ def mix(documents: DataFrame, recipe: Recipe, epoch: str = "epoch") -> DataFrame
     first_words = F.array_join(F.slice(F.split("row.text", f"(?<={_WORD})(?={_SPACE})", words + 1), 1, words), "")
     text = F.when(words < F.col("size"), first_words).otherwise(F.col("row.text"))
     return (
-        rows.join(materialize(plan), "identity")
+        rows.join(materialize(plan.where("taken > 0")), "identity")
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.expr("int((taken + size - 1) div size)"))))
         .select(F.col("row").withField("text", text).withField(f"`{epoch}`", F.col("number")).alias("row"))
         .select("row.*")

@@ -85,7 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

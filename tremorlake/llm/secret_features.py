@@ -88,7 +88,7 @@ def dictionary_coverage(value: Column, dictionary: Collection[str]) -> Column:
     def covered(so_far: Column) -> Column:
         return so_far["covered"] + (so_far["ahead"] > 0).cast("int")
 
-    return F.aggregate(letters_from_each, F.struct(F.lit(0).alias("ahead"), F.lit(0).alias("covered")), advance, covered)
+    return F.aggregate(letters_from_each, F.expr("struct(0 AS ahead, 0 AS covered)"), advance, covered)
 
 
 def has_key_format(value: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.secret_features import MAX_WORD, MIN_WORD, candidates, dissect, features, obvious_label
 from tremorlake.operators.joins import union_all
-from tremorlake.scratch import materialize_counted
+from tremorlake.scratch import materialize, materialize_counted
 
 THRESHOLD = 0.5
 MASK = "[REDACTED]"
@@ -89,14 +89,14 @@ def fit_forest(
     if count == 0:
         return SecretForest((), ())
     dictionary = tuple(_common_words(sample) if dictionary is None else dictionary)
-    described = sample.select("lot", F.col("is_secret").cast("double"), features(F.struct(*_FINDING), dictionary).alias("x"))
+    numbers = features(F.struct(*_FINDING), dictionary).alias("x")
+    described = sample.select("lot", F.col("is_secret").cast("double"), numbers)
     names = described.schema["x"].dataType.names
     # The sample is bounded; in one order and one partition, it gives the same forest on any cluster.
-    ordered = described.select("lot", "is_secret", "x.*").repartition(1).sortWithinPartitions("lot", "is_secret")
-    forest = RandomForestClassifier(labelCol="is_secret", numTrees=TREES, maxDepth=TREE_DEPTH, seed=0).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(materialize_counted(ordered)[0])
-    )
-    return SecretForest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in forest.trees), dictionary)
+    ordered = materialize(described.repartition(1).sortWithinPartitions("lot", "is_secret")).select("is_secret", "x.*")
+    classifier = RandomForestClassifier(labelCol="is_secret", numTrees=TREES, maxDepth=TREE_DEPTH, seed=0)
+    trees = classifier.fit(VectorAssembler(inputCols=names, outputCol="features").transform(ordered)).trees
+    return SecretForest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in trees), dictionary)
 
 
 def _common_words(sample: DataFrame) -> list[str]:
@@ -134,6 +134,6 @@ def redact_secrets(
     """Every row with all its columns, and with `mask` in place of each secret in `text`. A null text stays null."""
     rows = documents.select(F.struct("*").alias("row"), _as_text(path).alias("path"), dissect("text").alias("parts"))
     rows = forest.with_scores(rows, candidates(F.col("parts"), F.col("path")))
-    values = F.zip_with("parts.values", "scores", lambda value, score: F.when(score >= threshold, mask).otherwise(value))
+    values = F.zip_with("parts.values", "scores", lambda own, score: F.when(score >= threshold, mask).otherwise(own))
     text = F.array_join(F.zip_with("parts.gaps", values, lambda gap, value: F.concat_ws("", gap, value)), "")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -80,7 +80,8 @@ def cut_into_segments(count: int, max_distance: int) -> list[Segment]:
     """Segments whose radii, each plus one, sum to more than `max_distance`: no close pair escapes them all."""
     widths = [(63 + count - number) // count for number in range(count)]
     radii = [(max_distance - number) // count for number in range(count)]
-    return [Segment(sum(widths[:number]), widths[number], radii[number]) for number in range(count) if radii[number] >= 0]
+    segments = [Segment(sum(widths[:number]), widths[number], radii[number]) for number in range(count)]
+    return [segment for segment in segments if segment.radius >= 0]
 
 
 def cheapest_segments(fingerprints: int, max_distance: int) -> list[Segment]:
