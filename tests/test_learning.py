@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 from random import Random
@@ -9,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import T0, current_events, frame, is_on_globe, quake, read_rows, tuples
+from tests.support import T0, current_events, frame, is_on_globe, quake, read_rows, tuples, write_data_folder
 from tremorlake.functions.attributes import ALERT_LEVELS
 from tremorlake.functions.times import DAY_MS, to_epoch_ms
 from tremorlake.learning import alert_level, epicentres, forecast, intensity, place_country, queries
@@ -88,6 +89,15 @@ def test_countries_are_named_as_well_as_by_the_majority_per_ending(spark, sample
     assert accuracy >= majority_accuracy(train, test, None) - 0.03
 
 
+def test_held_out_replies_shape_no_prediction(spark, tmp_path):
+    def reply(reply_id: int, country: str) -> dict:
+        return {"reply_id": reply_id, "place": "Avo, Bel", "reply": json.dumps({"response": {"country": country}})}
+
+    replies = [reply(1, "Bel"), *(reply(number * place_country.HOLD_OUT_EVERY, "Dorn") for number in range(9))]
+    data_dir = write_data_folder(tmp_path, place_replies=replies)
+    assert tuples(queries.learn_place_country(spark, data_dir)) == [("Avo, Bel", "Bel")]
+
+
 def test_unseen_endings_take_the_label_of_a_similar_one(spark):
     training = [("Avo, Belmar", "Belmar"), ("Ura, Belmar", "Belmar"), ("Oke, Belmar", "Dorn"), ("Avo Sea", None)]
     model = place_country.fit(small_frame(spark, training, "place string, label string"))
@@ -127,7 +137,7 @@ def test_few_epicentres_fill_as_many_clusters_as_they_can(spark, distinct):
 
 
 def poisson_score(rows, column: str) -> float:
-    return sum(row.observed_events * math.log(row[column]) - row[column] for row in rows if row.mean_weekly_events)
+    return sum(row.observed_events * math.log(row[column]) - row[column] for row in rows)
 
 
 def test_the_forecast_beats_each_regions_mean_on_a_held_out_week(spark):
@@ -144,10 +154,48 @@ def test_the_forecast_beats_each_regions_mean_on_a_held_out_week(spark):
     assert poisson_score(week, "expected_events") > poisson_score(week, "mean_weekly_events")
 
 
+def plausible_events(data_dir: str) -> list[tuple[tuple[int, int], int]]:
+    """The region and time of each event that the forecast is meant to count."""
+    return [
+        ((min(row["latitude"] // 2 * 2, 88), (row["longitude"] // 2 * 2 + 180) % 360 - 180), row["time"])
+        for row in filter(is_on_globe, current_events(read_rows(data_dir)))
+        if 5 <= (row["mag"] or 0) <= 10
+        and row["time"] is not None
+        and row["time"] <= row["dwh_create_timestamp"].timestamp() * 1000
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_each_active_region_gets_one_positive_forecast(spark, request, folder):
-    regions = queries.aftershock_forecast(spark, request.getfixturevalue(folder)).collect()
-    assert len({(row.region_lat, row.region_lon) for row in regions}) == len(regions) > 0
-    for row in regions:
-        assert row.expected_events == pytest.approx(row.background_events + row.triggered_events)
-        assert 0 < row.chance_of_any <= min(1, row.expected_events)
+def test_every_region_that_ever_had_an_event_gets_one_positive_forecast(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    regions = queries.aftershock_forecast(spark, data_dir).collect()
+    assert sorted(row[:2] for row in regions) == sorted({region for region, _ in plausible_events(data_dir)})
+    assert all(0 < row.chance_of_any <= min(1, row.expected_events) for row in regions)
+
+
+def test_the_backtest_shows_every_event_of_the_last_week(spark, sample_dir):
+    events = plausible_events(sample_dir)
+    start = max(time for _, time in events) - forecast.WEEK_MS
+    happened = Counter(region for region, time in events if time > start)
+    assert happened.keys() - {region for region, time in events if time <= start}
+    week = queries.aftershock_forecast_backtest(spark, sample_dir).collect()
+    assert Counter({row[:2]: row.observed_events for row in week}) == happened
+    assert poisson_score(week, "expected_events") > poisson_score(week, "mean_weekly_events")
+
+
+@pytest.mark.parametrize(("swarm", "foreshocks"), [(3_000, 0), (5_000, 0), (5_000, 3)])
+def test_a_swarm_leaves_the_forecast_of_a_distant_region_alone(spark, swarm, foreshocks):
+    end = T0 + 19 * forecast.WEEK_MS
+    steady = [quake(f"s{week}", time=end - 3 * DAY_MS - week * forecast.WEEK_MS) for week in range(20)]
+    ages = [*range(swarm), *[forecast.WEEK_MS] * foreshocks]
+    distant = [quake(f"d{number}", longitude=120.0, time=end - age) for number, age in enumerate(ages)]
+    region = forecast.forecast_next_week(frame(spark, steady + distant)).where("region_lon = 20").first()
+    assert (region.mean_weekly_events, region.expected_events) == pytest.approx((1, 1), abs=0.1)
+
+
+def test_old_events_count_and_an_unfitted_model_says_so(spark):
+    rows = [quake("recent"), quake("old", longitude=50.0, time=T0 - 100 * forecast.WEEK_MS)]
+    lone = forecast.forecast_next_week(frame(spark, rows))
+    assert tuples(lone, "region_lon", "is_fitted", "omori_p") == [(20, False, None), (50, False, None)]
+    more = forecast.forecast_next_week(frame(spark, [*rows, {**rows[1], "id": "also old"}]))
+    assert more.where("region_lon = 50").first().expected_events > lone.where("region_lon = 50").first().expected_events

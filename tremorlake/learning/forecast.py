@@ -2,68 +2,98 @@
 
 The model is a weekly form of the epidemic-type aftershock sequence (Ogata, 1988):
 
-    expected events = b * (the region's usual rate) + K * (pressure from its recent events)
+    expected events = the region's own background rate + K * (pressure from all its earlier events)
 
-An event's pressure grows with its magnitude as 10^(alpha * (mag - 5)), and fades with its age by
-Omori's law with exponent p. Events are summed per region and hour at once, so they are never paired,
-and the fit works on a panel whose size is bounded by the map and the calendar. All four parameters are
-chosen by Poisson likelihood over the past weeks.
+An event's pressure grows with its magnitude as 10^(alpha * (mag - 5)), and fades by Omori's law with exponent
+p, without ever ending. K, alpha and p are chosen by Poisson likelihood. A region's background rate is what is left
+of its own events once the triggered ones are taken out, so no region's events are forecast for another.
+
+All history takes part, the older the less: its weight halves every `half_life_weeks`. Events are summed per
+region and hour, so they are never paired. Beyond the last year, these bins and the periods of the fit double in
+length, so the panel is bounded by the map times some sixty periods.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.attributes import MIN_MAGNITUDE, PLAUSIBLE_MAGNITUDES
 from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, timestamp_of
-from tremorlake.operators.joins import union_all
-from tremorlake.scratch import materialize_observed
+from tremorlake.scratch import materialize_counted, materialize_observed
 from tremorlake.session import shuffle_partitions
 from tremorlake.sources.schemas import LOAD_TIME
 
 REGION_DEGREES = 2
 WEEK_MS = 7 * DAY_MS
-HISTORY_WEEKS = 52
-# How many weeks an event's pressure lasts, and Omori's c.
-MEMORY_WEEKS = 4
+HALF_LIFE_WEEKS = 52
+# A catalogue that has had no event anywhere for longer than this was not recording.
+MAX_SILENT_WEEKS = 26
+# Every region is credited with this much of an event, so that none is forecast to have no chance of one.
+PRIOR_EVENTS = 0.25
+# Omori's c, the values tried for alpha, p and K, and the most of a region's past that may count as triggered.
 OMORI_DELAY_DAYS = 0.05
-# The values tried for alpha, for p, and, in hundredths, for the share of triggered events.
 PRODUCTIVITIES = (0.0, 0.3, 0.6, 0.9, 1.2)
 DECAYS = (1.05, 1.3, 1.6, 2.0)
-MAX_TRIGGERED_PERCENT = 99
+STRENGTHS = (0.0, *(2 ** (-step / 2) for step in range(14)))
+MAX_TRIGGERED_SHARE = 0.95
 
 _REGION = ["region_lat", "region_lon"]
 _SHAPES = list(product(PRODUCTIVITIES, DECAYS))
-# Keeps the usual rate of a region above zero when its only active week is left out.
-_PRIOR_ACTIVITY = 0.25
+_SINGLE_WEEKS = 52
 
 
 @dataclass(frozen=True)
-class Triggering:
-    """A fitted model: its place in the grid of alpha and p, and the weights b and K."""
-
-    shape: int = 0
-    usual_weight: float = 1.0
-    pressure_weight: float = 0.0
+class Periods:
+    """Period i runs from `limits[i + 1]` to `limits[i]` weeks before the start of period 0, the week to forecast.
 
+    `recorded` is the share of each past period in which the catalogue was recording.
+    """
 
-def forecast_next_week(events: DataFrame) -> DataFrame:
-    """Per region with events in the past year, the events to expect in the week after the newest one."""
+    limits: list[int]
+    weights: list[float]
+    recorded: list[float]
+
+    @classmethod
+    def of(cls, active_weeks: Iterable[int], half_life_weeks: float) -> Periods:
+        """From the weeks that have an event, where week 0 is the last of the past."""
+        recording = {week - later for week in active_weeks for later in range(min(week, MAX_SILENT_WEEKS) + 1)}
+        limits = list(range(-1, _SINGLE_WEEKS + 1))
+        while limits[-1] <= max(recording, default=0):
+            limits.append(2 * limits[-1])
+        spans = list(map(range, limits, limits[1:]))
+        recorded = [len(recording.intersection(weeks)) / len(weeks) for weeks in spans]
+        return cls(limits, [0.5 ** (weeks.start / half_life_weeks) for weeks in spans], recorded)
+
+    @property
+    def exposure(self) -> float:
+        """The weighted number of recorded weeks, and one at least."""
+        weeks = map(len, map(range, self.limits, self.limits[1:]))
+        return max(1.0, sum(w * share * n for w, share, n in zip(self.weights, self.recorded, weeks, strict=True)))
+
+
+def forecast_next_week(events: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """For each region that has ever had an event, the events to expect in the week after the newest one.
+
+    If no event follows one of an earlier week in its region, there is nothing to learn triggering from. Then
+    `is_fitted` is false, alpha and p are null, and the forecast is the background rate alone.
+    """
     catalog, end_ms = _catalog(events)
-    return _forecast(catalog, end_ms)
+    return _forecast(catalog, end_ms, half_life_weeks).drop("observed_events")
+
 
+def backtest(events: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """Forecast the catalogue's last week from what came before it, and add what was `observed_events`.
 
-def backtest(events: DataFrame) -> DataFrame:
-    """Forecast the catalogue's last week from what came before it, and add what was `observed_events`."""
+    A region whose first event falls in that week is listed too, with the rate of a region without a past.
+    """
     catalog, end_ms = _catalog(events)
-    start_ms = end_ms - WEEK_MS
-    observed = catalog.where(F.col("time") >= start_ms).groupBy(*_REGION).agg(F.count("*").alias("observed_events"))
-    return _forecast(catalog, start_ms).join(observed, _REGION, "left").fillna({"observed_events": 0})
+    return _forecast(catalog, end_ms - WEEK_MS, half_life_weeks)
 
 
 def _catalog(events: DataFrame) -> tuple[DataFrame, int]:
@@ -79,102 +109,98 @@ def _catalog(events: DataFrame) -> tuple[DataFrame, int]:
     return catalog, (newest_ms or 0) + 1
 
 
-def _forecast(catalog: DataFrame, start_ms: int) -> DataFrame:
-    summed = ["observed", "usual", *[f"pressures[{shape}]" for shape in range(len(_SHAPES))]]
-    sums = [F.expr(f"sum(if(fitted, {value}, 0))") for value in summed]
-    panel, (observed, usual, *pressures) = materialize_observed(_panel(*_hours(catalog, start_ms)), *sums)
-    model = _fit(panel.where("fitted"), observed, usual, pressures)
-    alpha, decay = _SHAPES[model.shape]
-    background = model.usual_weight * F.col("usual")
-    triggered = model.pressure_weight * F.col("pressures")[model.shape]
-    return panel.where("week = 0").select(
+def _forecast(catalog: DataFrame, start_ms: int, half_life_weeks: float) -> DataFrame:
+    bins, (active_weeks,) = materialize_observed(_bins(catalog, start_ms), F.collect_set("week"))
+    periods = Periods.of(active_weeks, half_life_weeks)
+    follows_another = F.expr("period > 0 AND pressures[0] > 0")
+    panel, evidence = materialize_counted(_panel(bins, periods), follows_another)
+    shape, strength = _fit(panel.where("period > 0"), periods) if evidence else (0, 0.0)
+    alpha, decay = _SHAPES[shape] if evidence else (None, None)
+    background, triggered = _rates(F.lit(shape), F.lit(strength), periods)
+    return panel.where("period = 0").select(
         *_REGION,
         timestamp_of(F.lit(start_ms)).alias("week_start"),
-        "mean_weekly_events",
+        ((F.col("past_events") + PRIOR_EVENTS) / periods.exposure).alias("mean_weekly_events"),
         background.alias("background_events"),
         triggered.alias("triggered_events"),
         (background + triggered).alias("expected_events"),
         (-F.expm1(-background - triggered)).alias("chance_of_any"),
-        F.lit(alpha).alias("productivity_alpha"),
-        F.lit(decay).alias("omori_p"),
+        F.lit(evidence > 0).alias("is_fitted"),
+        F.lit(alpha).cast("double").alias("productivity_alpha"),
+        F.lit(decay).cast("double").alias("omori_p"),
+        "observed_events",
     )
 
 
-def _hours(catalog: DataFrame, start_ms: int) -> tuple[DataFrame, int]:
-    """Events and their productivities per region and hour before `start_ms`, and how many weeks they fill."""
+def _bins(catalog: DataFrame, start_ms: int) -> DataFrame:
+    """Events and their productivities per region and age. Those from `start_ms` on are in week -1 and period 0."""
     productivities = ", ".join(f"sum(pow(10, {alpha} * (mag - {MIN_MAGNITUDE})))" for alpha in PRODUCTIVITIES)
-    hours = (
-        catalog.where(F.col("time").between(start_ms - HISTORY_WEEKS * WEEK_MS, start_ms - 1))
-        .groupBy(*_REGION, F.expr(f"({start_ms - 1} - time) div {HOUR_MS} AS hours_ago"))
-        .agg(F.count("*").alias("events"), F.expr(f"array({productivities}) AS productivities"))
-        .withColumn("own_week", F.expr(f"int(hours_ago div {WEEK_MS // HOUR_MS}) + 1"))
-    )
-    # The catalogue starts where its events do, a few misdated ones aside.
-    stored, (weeks,) = materialize_observed(hours, F.expr("int(ceil(percentile(own_week, 0.995, events)))"))
-    return stored, weeks or 1
-
-
-def _panel(hours: DataFrame, weeks: int) -> DataFrame:
-    """One row per active region and `week`, counted back from week 0, the one to forecast."""
-    calendar = hours.select(*_REGION).distinct().withColumns({"first_week": F.lit(0), "own_week": F.lit(weeks)})
-    remembered = hours.withColumn("first_week", F.expr(f"greatest(own_week - {MEMORY_WEEKS}, 0)"))
-    days_since = f"(hours_ago + 0.5D) / 24 - 7 * week + {OMORI_DELAY_DAYS}"
-    pressures = ", ".join(f"coalesce(sum({_pressure(*shape)}), 0)" for shape in _SHAPES)
-    # A region has at most one row per hour of the year, so it is moved once, before its rows multiply.
-    panel = (
-        union_all([remembered, calendar])
-        .repartition(shuffle_partitions(hours.sparkSession), *_REGION)
-        .withColumn("week", F.expr("explode(sequence(first_week, own_week))"))
-        .where(F.col("week") <= weeks)
-        .withColumn("since", F.expr(f"if(week < own_week, {days_since}, NULL)"))
-        .withColumn("fading", F.expr(f"array({', '.join(map(_fading, DECAYS))})"))
-        .groupBy(*_REGION, "week")
+    return (
+        catalog.withColumn("age_ms", start_ms - 1 - F.col("time"))
+        .withColumn("week", F.floor(F.col("age_ms") / WEEK_MS))
+        .withColumn("doublings", F.expr(f"if(week < {_SINGLE_WEEKS}, 0, length(bin(week div {_SINGLE_WEEKS})))"))
+        .withColumn("own_period", F.expr(f"int(least(week + 1, {_SINGLE_WEEKS}) + doublings)"))
+        .groupBy(*_REGION, "week", "own_period", F.expr(f"shiftright(age_ms div {HOUR_MS}, doublings) AS bin"))
         .agg(
-            F.expr("coalesce(sum(if(week = own_week, events, 0)), 0) AS observed"),
-            F.expr(f"array({pressures}) AS pressures"),
+            F.count("*").alias("events"),
+            (F.avg("age_ms") / DAY_MS).alias("age_days"),
+            F.expr(f"array({productivities}) AS productivities"),
         )
     )
-    # The usual rate is a mean of logarithms, which bursts hardly move, over the region's other weeks.
-    region = Window.partitionBy(*_REGION)
-    activity = F.sum(F.log1p("observed")).over(region) - F.log1p("observed") + _PRIOR_ACTIVITY
-    return panel.withColumns(
-        {
-            "usual": F.expm1(activity / F.when(F.col("week") == 0, weeks).otherwise(max(weeks - 1, 1))),
-            "mean_weekly_events": F.sum("observed").over(region) / weeks,
-            "fitted": F.col("week").between(1, weeks - MEMORY_WEEKS),
-        }
-    )
 
 
-def _fading(decay: float) -> str:
-    """The integral of Omori's law, up to a factor, over the week that starts `since` days after an event."""
-    return f"pow(since, 1 - {decay}) - pow(since + 7, 1 - {decay})"
+def _of_period(values: Iterable[float], shift: int = 0) -> Column:
+    return F.expr(f"array({', '.join(f'{value}D' for value in values)})[period + {shift}]")
+
+
+def _panel(bins: DataFrame, periods: Periods) -> DataFrame:
+    """A row for each region's period 0 and its periods with events, beside the weighted sums of its whole past."""
+    since, until = ((F.col("age_days") - 7 * _of_period(periods.limits, shift)) / OMORI_DELAY_DAYS for shift in (1, 0))
+    omori_shares = F.array(*[F.pow(1 + since, 1 - decay) - F.pow(1 + until, 1 - decay) for decay in DECAYS])
+    pressures = ", ".join(
+        f"coalesce(sum(productivities[{PRODUCTIVITIES.index(alpha)}] * shares[{DECAYS.index(decay)}]), 0)"
+        for alpha, decay in _SHAPES
+    )
+    observed = F.expr("sum(if(period = own_period, events, 0)) AS observed_events")
+    region = f"OVER (PARTITION BY {', '.join(_REGION)})"
+    past_pressures = ", ".join(f"sum(weight * recorded * pressures[{shape}]) {region}" for shape in range(len(_SHAPES)))
+    # A region's bins are bounded by the calendar, so it is moved once, before its rows multiply.
+    return (
+        bins.repartition(shuffle_partitions(bins.sparkSession), *_REGION)
+        .withColumn("period", F.expr("explode(sequence(0, own_period))"))
+        .withColumn("shares", F.when(F.col("period") < F.col("own_period"), omori_shares))
+        .groupBy(*_REGION, "period")
+        .agg(observed, F.expr(f"array({pressures}) AS pressures"))
+        .withColumns({"weight": _of_period(periods.weights), "recorded": _of_period(periods.recorded)})
+        .withColumn("past_events", F.expr(f"sum(if(period > 0, weight * observed_events, 0)) {region}"))
+        .withColumn("past_pressures", F.expr(f"array({past_pressures})"))
+        .where("period = 0 OR observed_events > 0")
+    )
 
 
-def _pressure(alpha: float, decay: float) -> str:
-    return f"productivities[{PRODUCTIVITIES.index(alpha)}] * fading[{DECAYS.index(decay)}]"
+def _rates(shape: Column, strength: Column, periods: Periods) -> tuple[Column, Column]:
+    """A panel row's background events per week, and its triggered events."""
+    events, past_pressure = F.col("past_events"), F.col("past_pressures")[shape]
+    strength = F.least(strength, F.try_divide(MAX_TRIGGERED_SHARE * events, past_pressure))
+    return (events - strength * past_pressure + PRIOR_EVENTS) / periods.exposure, strength * F.col("pressures")[shape]
 
 
-def _fit(panel: DataFrame, observed: int, usual: float, pressures: list[float]) -> Triggering:
-    """The most likely model, given the sums of the panel's columns.
+def _fit(past: DataFrame, periods: Periods) -> tuple[int, float]:
+    """The most likely pair of alpha and p, by its number, and K.
 
-    At the maximum, the expected events add up to the observed ones. That leaves one unknown for b and
-    K together, the share of events that are triggered. What a share gains in likelihood depends only on
-    each week's ratio of pressure to usual rate, so a histogram of that ratio scores every choice.
+    Every choice expects as many events in a region as it had, so only the periods with events tell choices
+    apart. A region's say grows with the logarithm of its events, lest one swarm decide for all.
     """
-    if not observed or not all(pressures):
-        return Triggering()
-    ratio = F.col("pressure") / F.get(F.lit(pressures), "shape") * usual / F.col("usual")
+    background, triggered = _rates(F.col("shape"), F.col("strength"), periods)
+    say = F.log(2 + F.col("past_events")) / (1 + F.col("past_events"))
     best = (
-        panel.where("observed > 0")
-        .selectExpr("observed", "usual", "posexplode(pressures) AS (shape, pressure)")
-        .groupBy("shape", (F.rint(20 * F.log(ratio)) / 20).alias("log_ratio"))
-        .agg(F.sum("observed").alias("observed"))
-        .withColumn("percent", F.expr(f"explode(sequence(0, {MAX_TRIGGERED_PERCENT}))"))
-        .groupBy("shape", "percent")
-        .agg(F.expr("sum(observed * log1p(percent / 100 * (coalesce(exp(log_ratio), 0) - 1))) AS gain"))
-        .orderBy(F.desc("gain"), "shape", "percent")
+        past.withColumn("votes", say * F.col("weight") * F.col("observed_events"))
+        .withColumn("weeks", _of_period(periods.limits, 1) - _of_period(periods.limits))
+        .withColumn("shape", F.explode(F.sequence(F.lit(0), F.lit(len(_SHAPES) - 1))))
+        .withColumn("strength", F.explode(F.lit(list(STRENGTHS))))
+        .groupBy("shape", "strength")
+        .agg(F.round(F.sum(F.col("votes") * F.log(background * F.col("weeks") + triggered)), 6).alias("likelihood"))
+        .orderBy(F.desc("likelihood"), "strength", "shape")
         .first()
     )
-    triggered = observed * best["percent"] / 100
-    return Triggering(best["shape"], (observed - triggered) / usual, triggered / pressures[best["shape"]])
+    return best["shape"], best["strength"]
