@@ -26,7 +26,7 @@ from tremorlake.seismology.catalog import measured
 CLOSE = Reach(km=30, earliest_ms=-12 * HOUR_MS, latest_ms=12 * HOUR_MS)
 
 _ALL_TIME_MS = 2**60
-_WHOLE_GLOBE = 8.0
+_TILE_EDGE = 32 * CLOSE.chord
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
@@ -64,7 +64,7 @@ def _mainshocks(catalog: DataFrame, first_picks: DataFrame, close: NearJoin) ->
         if remaining == 0:
             return union_all(picked.select(catalog.columns) for picked in picks)
         turn = len(picks)
-        picks.append(materialize(_swept(undecided, remaining, turn) if turn % 2 else _unbeaten(undecided, close)))
+        picks.append(materialize(_swept(undecided, turn) if turn % 2 else _unbeaten(undecided, close)))
 
 
 def _unbeaten(undecided: DataFrame, close: NearJoin) -> DataFrame:
@@ -84,16 +84,15 @@ def _unbeaten(undecided: DataFrame, close: NearJoin) -> DataFrame:
     )
 
 
-def _swept(undecided: DataFrame, count: int, turn: int) -> DataFrame:
+def _swept(undecided: DataFrame, turn: int) -> DataFrame:
     """The mainshocks that can be told within map tiles, each gone through in rank order by a task.
 
     An event depends only on those ranked above it, so a crowded tile decides its top ranks and
-    leaves the rest to later passes. Tiles are as large as a task's limit of rows allows for the `count`
-    of undecided events, and they move each turn, lest a chain stay on a border.
+    leaves the rest to later passes. Tiles are about 1,000 km wide for any number of events, and they move
+    each turn, lest a chain stay on a border.
     """
     limit = max_group_rows(undecided.sparkSession)
-    edge = _WHOLE_GLOBE if count <= limit else max(16 * CLOSE.chord, math.sqrt(limit / count))
-    tiles = Grid(edge, _ALL_TIME_MS, shift=0.25 + turn * _GOLDEN_RATIO % 0.5)
+    tiles = Grid(_TILE_EDGE, _ALL_TIME_MS, shift=0.25 + turn * _GOLDEN_RATIO % 0.5)
     copies = tiles.cover(undecided, CLOSE).withColumn("inner", F.col("cell") == F.xxhash64(tiles.cell()))
     top_ranks = ordered_groups(copies, ["cell"], _strongest_first()).scan(rank=row_number()).rows()
     sweep, chord, span_ms, columns = kernels.sweep_tile, CLOSE.chord, CLOSE.latest_ms, undecided.columns
