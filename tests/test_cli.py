@@ -55,6 +55,16 @@ def test_a_watcher_goes_on_where_it_stopped(run, tmp_path, documents, countries)
     assert run("watch", "alerts", *where, *countries).count("Avo, Bel") == 2
 
 
+def test_compacting_the_main_table_makes_no_watcher_count_twice(spark, run, tmp_path, documents):
+    where = ("--root", tmp_path / "lake")
+    (documents / "2.json").write_text(response(2, feature("b"), feature("c"))["body"])
+    run("ingest", *where, "--feed-files", documents)
+    run("watch", "quality", *where)
+    run("compact", "raw", "main", *where)
+    run("watch", "quality", *where, "--output", tmp_path / "counts")
+    assert [row.row_count for row in spark.read.parquet(str(tmp_path / "counts")).collect()] == [3]
+
+
 def test_backfill_from_a_table_of_responses(run, tmp_path):
     write_table(tmp_path / "archive.parquet", "feed_responses", [response(1, feature("a")), response(2, day=2)])
     assert run("backfill", "--root", tmp_path, "--feed-table", tmp_path / "archive.parquet").count("SUCCESS") == 2

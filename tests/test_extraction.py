@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import frame, read_rows, tuples
+from tests.support import frame, quake, read_rows, tuples, write_data_folder
 from tremorlake.models.queries import dim_location, dim_location_extracted
-from tremorlake.places.extraction import PlaceExtractor, hosted_model, reply_store
+from tremorlake.places.extraction import ModelOutage, PlaceExtractor, hosted_model, reply_store
 from tremorlake.places.queries import place_extract_hosted_model
 from tremorlake.session import small_frame
 
@@ -20,12 +20,14 @@ def questions(tmp_path) -> Path:
     return tmp_path / "questions.txt"
 
 
-def model(questions: Path, failures: int = 0, **options):
+def model(questions: Path, failures: int = 0, answers: int = 1000, **options):
+    """A model that fails for the first `failures` questions, and for all after the first `answers`."""
+
     def complete(prompts):
         places = [prompt.splitlines()[-1] for prompt in prompts]
         with questions.open("a") as log:
             log.writelines(f"{place}\n" for place in places)
-        if len(questions.read_text().splitlines()) <= failures:
+        if not failures < len(questions.read_text().splitlines()) <= answers:
             raise ConnectionError("busy")
         return [json.dumps({"response": {"region": f"{place}, Bel", "country": "Bel"}}) for place in places]
 
@@ -56,16 +58,35 @@ def test_a_failed_call_is_tried_again(spark, warehouse, questions):
     assert tuples(described, "country") == [("Bel",)]
 
 
-def test_an_outage_stops_the_calls_and_the_next_build_makes_up_for_it(spark, warehouse, questions, caplog):
+def test_an_outage_stops_the_calls_and_fails_the_build(spark, warehouse, questions):
     store, texts = reply_store(warehouse), places(spark, *"abcdefghij")
     down = model(questions, failures=99, attempts=2, prompts_per_call=1, max_failures_in_a_row=3)
-    assert tuples(PlaceExtractor(store, down)(texts), "country") == [(None,)] * 10
+    with pytest.raises(ModelOutage, match="stand-in failed for 10 places: ConnectionError"):
+        PlaceExtractor(store, down)(texts)
     assert len(questions.read_text().split()) == 6
-    assert "stand-in answered 0 of 10 places" in caplog.text
-    assert store.read().where("reply LIKE '%ConnectionError%'").count() == 10
     assert tuples(PlaceExtractor(store, model(questions))(texts), "country") == [("Bel",)] * 10
 
 
+def test_the_replies_before_an_outage_are_kept_chunk_by_chunk(spark, warehouse, questions):
+    store, texts = reply_store(warehouse), places(spark, *"abcdefghijklmnopqrst")
+    failing = model(questions, answers=13, attempts=1, prompts_per_call=1, max_failures_in_a_row=1)
+    with pytest.raises(ModelOutage):
+        PlaceExtractor(store, failing, places_per_chunk=4)(texts)
+    assert store.read().where("reply IS NOT NULL").count() == 13
+    assert len(store.location.names()) > 1
+    assert tuples(PlaceExtractor(store, model(questions))(texts), "country") == [("Bel",)] * 20
+    assert len(questions.read_text().split()) == 21
+
+
+@pytest.mark.parametrize("query", [place_extract_hosted_model, dim_location_extracted])
+def test_a_query_keeps_a_models_replies_in_its_folder_but_no_guesses(spark, tmp_path, questions, query):
+    data_dir = write_data_folder(tmp_path / "data", quake_raw=[quake("a", place="Avo"), quake("b", place="Ura")])
+    for asked in (None, model(questions), model(questions), None):
+        result = query(spark, data_dir, asked, str(tmp_path / "replies"))
+    assert sorted(questions.read_text().split()) == ["Avo", "Ura"]
+    assert tuples(result, "country") == [("Bel",)] * 2
+
+
 def test_every_place_gets_one_answer_from_the_archive_or_the_offline_rules(spark, odd_dir):
     answers = place_extract_hosted_model(spark, odd_dir).collect()
     assert sorted(row.place for row in answers) == sorted({row["place"] for row in read_rows(odd_dir)} - {None})

@@ -13,7 +13,7 @@ from tremorlake.ingest.backfill import replay_daily
 from tremorlake.ingest.date_folders import DateFolders
 from tremorlake.ingest.load import FetchFailed, ingest, insert_new, load_batch
 from tremorlake.ingest.recovery import restart_drill
-from tremorlake.ingest.revisions import merge_revisions
+from tremorlake.ingest.revisions import merge_revisions, merged_rows
 from tremorlake.ingest.screening import KnownIds
 from tremorlake.sources.inputs import read_inputs
 from tremorlake.sources.schemas import EVENT, LOAD_TIME, RAW
@@ -127,10 +127,47 @@ def test_a_day_with_an_unusable_response_fails_as_a_whole(spark, warehouse):
 
 def test_merging_a_batch_again_leaves_the_table_as_it_is(spark, odd_dir):
     raw, batch = read_inputs(spark, odd_dir, "quake_raw", "quake_landing")
-    main = Warehouse.scratch(spark, main=raw).main
-    once = tuples(merge_revisions(main, batch), *RAW)
-    assert tuples(merge_revisions(main, batch).select("action").distinct()) == [("kept",)]
-    assert tuples(main.read()) == once
+    warehouse = Warehouse.scratch(spark, main=raw)
+    once, files = tuples(merge_revisions(warehouse, batch), *RAW), files_in(warehouse.root)
+    assert tuples(merge_revisions(warehouse, batch).select("action").distinct()) == [("kept",)]
+    assert (tuples(merged_rows(warehouse)), files_in(warehouse.root)) == (once, files)
+
+
+def test_a_merge_writes_only_its_winners_until_they_have_doubled_the_table(spark):
+    warehouse = Warehouse.scratch(spark, main=frame(spark, [quake(f"e{number}") for number in range(3_000)]))
+    table = warehouse.merged_main
+    merge_revisions(warehouse, frame(spark, []))
+    files = files_in(table.location.path)
+    merge_revisions(warehouse, frame(spark, [quake("e1", updated=T0 + 2000, mag=6.0)]))
+    assert files.items() < files_in(table.location.path).items()
+    assert table.read().count() == 3_001
+    merge_revisions(warehouse, frame(spark, [quake(f"e{number}", updated=T0 + 1500) for number in range(9_000)]))
+    assert table.read().count() == merged_rows(warehouse).count() == 9_000
+    assert tuples(merged_rows(warehouse).where("mag = 6"), "id") == [("e1",)]
+
+
+def test_a_load_that_stopped_between_two_dates_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    folders, append = DateFolders(spark, str(tmp_path / "main")), DateFolders.append
+    batch = frame(spark, [quake("a"), quake("a"), quake("a", time=T0 + DAY_MS)])
+
+    def append_first_date(self, rows):
+        append(self, rows.where(F.col("time") == T0))
+        raise OSError("Stopped on purpose.")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(DateFolders, "append", append_first_date)
+        folders.load(batch)
+    for _ in range(2):
+        folders.load(batch)
+        assert tuples(folders.read(), *RAW) == tuples(batch)
+
+
+def test_a_load_can_be_told_to_refuse_long_texts(spark, warehouse):
+    responses = feed(spark, response(1, feature("a", alert="far too long an alert")))
+    with pytest.raises(ValueError, match="too long for these columns: alert"):
+        ingest(warehouse, responses, enforce_widths=True)
+    assert (ids(warehouse.main), tuples(warehouse.audit.read(), "status")) == ([], [("FAILURE",)])
+    assert ingest(warehouse, responses).added.count == 1
 
 
 def test_a_load_adds_files_only_to_the_dates_it_has_new_events_for(spark, tmp_path):

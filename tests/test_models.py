@@ -6,16 +6,17 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tests.support import T0, frame, lookups, quake, tuples
+from tests.support import T0, files_in, frame, lookups, quake, tuples
 from tremorlake.ingest.load import insert_new
 from tremorlake.models import dimensions, refresh
 from tremorlake.models.fact import fact_seismic_event
 from tremorlake.models.marts import DIMENSIONS, FACT, derive_marts
-from tremorlake.models.presentation import extend_mart, open_views, publish_views, store_mart
+from tremorlake.models.presentation import extend_mart, open_views, publish_views, read_mart, store_mart, store_marts
 from tremorlake.models.staging import stage, stage_all
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.sources.inputs import read_inputs
 from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.upserts import IS_UPDATE
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,7 @@ def loaded(raw, batch):
 
 
 def contents(rows) -> list[tuple]:
-    return tuples(rows.drop(LOAD_TIME))
+    return tuples(rows.drop(LOAD_TIME, IS_UPDATE))
 
 
 def test_calendar_agrees_with_python(spark):
@@ -98,7 +99,7 @@ def test_a_refreshed_location_dimension_equals_a_rebuilt_one(spark, warehouse, o
     rebuilt = contents(locations_of(loaded(raw, batch), describe))
     for _ in range(2):
         refresh.refresh_locations(warehouse, batch, raw, describe)
-        assert contents(warehouse.table("marts", "dim_location").read()) == rebuilt
+        assert contents(read_mart(warehouse, "dim_location")) == rebuilt
 
 
 def test_known_places_are_not_described_again(spark, warehouse):
@@ -113,6 +114,22 @@ def test_known_places_are_not_described_again(spark, warehouse):
     ]
 
 
+def test_a_one_row_refresh_needs_no_main_table_and_leaves_the_stored_files(spark, warehouse):
+    raw = frame(spark, [quake(f"e{number}", place=f"Town {number}, Bel") for number in range(500)])
+    methods, describe = lookups(spark)
+    marts = derive_marts(spark, {**stage_all(raw), "magnitude_types": methods}, describe)
+    publish_views(warehouse, store_marts(warehouse, marts))
+    tables = [warehouse.table("marts", name) for name in ("dim_location", FACT)]
+    before = [files_in(table.location.path) for table in tables]
+    added = frame(spark, [quake("tie", place="Town 7, Bel", latitude=-1.0)])
+    refresh.refresh_marts(warehouse, added, methods, describe)
+    for table, files in zip(tables, before, strict=True):
+        assert files.items() < files_in(table.location.path).items()
+        assert table.read().count() == 501
+    places = spark.table(f"{warehouse.database('presentation')}.dim_location_view")
+    assert (places.count(), tuples(places.where("lat_hemisphere = 'S'"), "location")) == (500, [("Town 7, Bel",)])
+
+
 def test_a_view_follows_its_mart_without_being_created_again(spark, warehouse):
     def shown() -> list[tuple]:
         return tuples(spark.table(f"{warehouse.database('presentation')}.fact_seismic_event_view"), "event_id")

@@ -6,8 +6,13 @@ import re
 
 import pytest
 
-from tests.support import configured, plan_of
-from tremorlake.operators.joins import lookup, new_rows
+from tests.support import T0, configured, frame, plan_of, quake, rows_moved, tuples
+from tremorlake.functions.times import DAY_MS
+from tremorlake.models.fact import fact_seismic_event
+from tremorlake.models.marts import FACT
+from tremorlake.models.presentation import publish_views, store_mart
+from tremorlake.models.staging import stage
+from tremorlake.operators.joins import lookup, new_rows, prune_to
 from tremorlake.queries import all_queries
 from tremorlake.sources.inputs import read_inputs
 
@@ -47,6 +52,28 @@ def test_a_small_batch_filters_the_main_table_before_any_shuffle_of_it(spark, od
     assert re.search(r"BroadcastHashJoin LeftSemi.*\n.*Scan parquet", plan_of(new_rows(batch, raw, "id")))
 
 
+def test_a_filter_on_the_day_skips_files_of_the_main_table_and_of_the_fact_view(spark, warehouse):
+    raw = frame(spark, [quake(f"e{number}", time=T0 + number % 8 * DAY_MS) for number in range(4_000)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        main = warehouse.main.append(raw).rows
+        fact = store_mart(warehouse, FACT, fact_seismic_event(stage(main, "seismic_event")))
+    (view,) = publish_views(warehouse, {FACT: fact}).values()
+    for one_day in (view.where("date_key = DATE '2026-06-01'"), main.where(f"time < {T0 + DAY_MS}")):
+        assert re.search(r"PushedFilters: .*(EqualTo\(date_key|LessThan\(time)", plan_of(one_day))
+        with rows_moved(spark) as moved:
+            assert one_day.count() == 500
+        assert moved.read <= 1_500
+
+
+def test_a_few_ids_are_looked_up_without_reading_the_others(spark, warehouse):
+    ids = spark.range(200_000).selectExpr("string(id) AS id")
+    main = warehouse.main.append(frame(spark, [quake("a")]).drop("id").join(ids)).rows
+    batch = frame(spark, [quake("77"), quake("new")])
+    with rows_moved(spark) as moved:
+        assert tuples(new_rows(batch, prune_to(main, batch, "id"), "id"), "id") == [("new",)]
+    assert moved.read <= 50_000
+
+
 def test_the_copies_of_a_near_join_are_never_broadcast(spark, odd_dir):
     assert "BroadcastExchange" not in operators(QUERIES["duplicate_report_pairs"](spark, odd_dir))
 

@@ -11,18 +11,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_same_result, duckdb_over, frame, quake, read_rows, tuples, write_table
+from tests.support import (
+    T0,
+    assert_same_result,
+    configured,
+    duckdb_over,
+    feature,
+    frame,
+    quake,
+    read_rows,
+    response,
+    rows_moved,
+    tuples,
+    write_table,
+)
 from tremorlake.definitions import sql_definitions
 from tremorlake.functions.times import HOUR_MS
+from tremorlake.ingest.audit import Run
 from tremorlake.ingest.load import insert_new
 from tremorlake.models.marts import derive_marts
-from tremorlake.models.presentation import store_marts
+from tremorlake.models.presentation import read_mart, store_marts
 from tremorlake.models.staging import stage_all
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.scratch import shared_folder
 from tremorlake.sources.inputs import read_inputs, stream_input
 from tremorlake.sources.schemas import LOAD_TIME
-from tremorlake.sources.tables import Table
+from tremorlake.sources.tables import BATCH_BYTES_SETTING, Table
+from tremorlake.sources.upserts import IS_UPDATE
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming import events, neighbours, queries
 from tremorlake.streaming.feed import ingest_feed
@@ -124,7 +139,8 @@ def test_marts_that_follow_the_loads_equal_rebuilt_ones(spark, odd_dir):
     loads = SimpleNamespace(deliver=lambda rows: insert_new(warehouse.main, frame(spark, rows)))
     run_with_stops(lambda _: follow_main(warehouse, methods, describe), loads, read_rows(odd_dir, "quake_landing"))
     for name, rows in rebuilt().items():
-        assert tuples(warehouse.table("marts", name).read().drop(LOAD_TIME)) == tuples(rows.drop(LOAD_TIME)), name
+        columns = rows.drop(LOAD_TIME, IS_UPDATE).columns
+        assert tuples(read_mart(warehouse, name), *columns) == tuples(rows, *columns), name
 
 
 def test_a_query_resumes_in_the_folder_that_it_is_given(spark, tmp_path):
@@ -140,13 +156,58 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for name in "aab":
         inbox.deliver([quake(name)])
-    job = events.drop_replays(stream_input(spark, str(tmp_path), "quake_raw", batch_bytes=1), str(tmp_path / "out"))
+    with configured(spark, {BATCH_BYTES_SETTING: 1}):
+        job = events.drop_replays(stream_input(spark, str(tmp_path), "quake_raw"), str(tmp_path / "out"))
     query = job.start()
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert tuples(job.result(), "id") == [("a",), ("b",)]
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_query_gives_the_same_in_small_batches(spark, odd_dir, tmp_path, name):
+    inbox, rows = Inbox(spark, tmp_path), shuffled(read_rows(odd_dir))
+    for half in (rows[0::2], rows[1::2]):
+        inbox.deliver(half)
+    with configured(spark, {BATCH_BYTES_SETTING: 1}):
+        assert_as_defined(getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "out")), odd_dir, name)
+    assert (tmp_path / "out/_checkpoint/commits/1").exists()
+
+
+def test_a_backlog_of_responses_is_loaded_range_by_range_in_fetch_order(spark, tmp_path, monkeypatch, caplog):
+    inbox, warehouse = Inbox(spark, tmp_path, "feed_responses"), Warehouse(spark, str(tmp_path / "out"))
+    responses = [response(day, feature("a"), feature(f"e{day}"), day=day) for day in (2, 3, 4)]
+    for one in reversed(responses):
+        inbox.deliver([one])
+    succeed = Run.succeed
+
+    def stop_in_second_range(run: Run, *arguments):
+        return 1 / 0 if run.load_id == 2 else succeed(run, *arguments)
+
+    with configured(spark, {BATCH_BYTES_SETTING: len(responses[0]["body"])}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Run, "succeed", stop_in_second_range)
+            queries.stream_feed_ingest(spark, str(tmp_path), warehouse.root)
+        main = queries.stream_feed_ingest(spark, str(tmp_path), warehouse.root)
+    assert tuples(main, "id", "response_id") == [("a", 2), ("e2", 2), ("e3", 3), ("e4", 4)]
+    assert tuples(warehouse.audit.read(), "load_id", "new_rows_ingested") == [(1, 2), (2, 1), (3, 1)]
+    assert "should have come before" not in caplog.text
+    inbox.deliver([response(1, feature("a"), day=1)])
+    assert queries.stream_feed_ingest(spark, str(tmp_path), warehouse.root).count() == 4
+    assert "should have come before" in caplog.text
+
+
+def test_an_endless_burst_costs_each_batch_the_same(spark, tmp_path):
+    inbox, shuffled_rows = Inbox(spark, tmp_path), []
+    for number in range(6):
+        rows = [quake(f"e{n}", time=T0 + n * HOUR_MS // 50) for n in range(200 * number, 200 * number + 210)]
+        with rows_moved(spark) as moved:
+            bursts = neighbours.swarms(inbox.deliver(rows), str(tmp_path / "out")).run()
+        shuffled_rows.append(moved.shuffled)
+    assert tuples(bursts, "events") == [(1210,)]
+    assert shuffled_rows[-1] < shuffled_rows[1] + 100
+
+
 def test_the_revisions_of_a_hot_major_event_match_others_but_not_each_other(spark, tmp_path):
     revisions = [quake("hot", time=T0 + 10 * step, mag=7.0) for step in range(60_000)]
     stream = Inbox(spark, tmp_path).deliver([*revisions, quake("a", time=T0 + 13, mag=8.0), quake("b", time=T0 + 24)])

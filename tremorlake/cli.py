@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(args: Namespace) -> None:
     """Load the feed's new events, from the last resume point on."""
-    print(ingest(_warehouse(args), _feed(args), step_ms=args.step_ms).message)
+    print(ingest(_warehouse(args), _feed(args), step_ms=args.step_ms, enforce_widths=args.enforce_widths).message)
 
 
 def _backfill(args: Namespace) -> None:
@@ -76,8 +76,9 @@ def _refresh(args: Namespace) -> None:
 
 
 def _release(args: Namespace) -> int:
-    """Rebuild from the main table, skipping what depends on a failed check. Exits with 1 on a failure."""
-    report = release(_warehouse(args), _magnitude_types(args), _describer(args), fail_fast=args.fail_fast)
+    """Ingest any feed given, then rebuild, skipping what depends on a failed check. Exits with 1 on a failure."""
+    feed = _feed(args) if args.service or args.feed_files or args.feed_table else None
+    report = release(_warehouse(args), _magnitude_types(args), _describer(args), feed=feed, fail_fast=args.fail_fast)
     _show(report.to_frame(_session(args)))
     return int(report.failed)
 
@@ -101,7 +102,8 @@ def _stream(args: Namespace) -> None:
 def _watch(args: Namespace) -> None:
     """Follow the main table with a streaming job, which goes on where it last stopped."""
     warehouse = _warehouse(args)
-    rows, folder = warehouse.main.read_stream(), warehouse.folder("marts", f"live_{args.job}")
+    rows = warehouse.main.read_stream()
+    folder = warehouse.main.follower_folder(warehouse.folder("marts", f"live_{args.job}"))
     if args.job in WATCHERS:
         job = WATCHERS[args.job](rows, folder)
     else:
@@ -190,13 +192,16 @@ def _parser() -> ArgumentParser:
     trigger.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
     output.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
 
-    add(_ingest, warehouse, _feed_options(live=True)).add_argument(
+    load = add(_ingest, warehouse, _feed_options(live=True))
+    load.add_argument(
         "--step-ms", type=int, default=SECOND_MS, help="resume this long after the newest event; negative to overlap"
     )
+    load.add_argument("--enforce-widths", action="store_true", help="fail on a text too long for its column")
     add(_backfill, warehouse, _feed_options(live=False))
     add(_build, warehouse, _feed_options(live=True), lookups, model)
     add(_refresh, warehouse, lookups, model, trigger)
-    add(_release, warehouse, lookups, model).add_argument("--fail-fast", action="store_true")
+    gated = add(_release, warehouse, _feed_options(live=True, required=False), lookups, model)
+    gated.add_argument("--fail-fast", action="store_true")
     add(_freshness, warehouse)
     compact = add(_compact, warehouse)
     compact.add_argument("layer", choices=LAYERS)
@@ -218,9 +223,9 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _feed_options(*, live: bool) -> ArgumentParser:
+def _feed_options(*, live: bool, required: bool = True) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    source = options.add_mutually_exclusive_group(required=True)
+    source = options.add_mutually_exclusive_group(required=required)
     source.add_argument("--feed-files", metavar="FOLDER", help="GeoJSON files, one document each")
     source.add_argument("--feed-table", metavar="PATH", help="a Parquet table of archived responses")
     if live:

@@ -48,9 +48,10 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def publish(self, target: Folder) -> None:
+    def publish(self, target: Folder, within: str | None = None) -> None:
+        """Make this folder, or the one named `within` it, the `target`."""
         self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
+        if target.exists() or not self._system.rename((self / within if within else self)._path, target._path):
             raise OSError(f"Could not publish {target.path}. Is another job writing this table?")
 
     def discard(self) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.folders import Folder
+from tremorlake.folders import Folder, OwnFolder
 from tremorlake.functions.times import date_of
-from tremorlake.operators.joins import new_rows, union_all
+from tremorlake.operators.joins import narrow_to, new_rows, union_all
 from tremorlake.scratch import materialize
 from tremorlake.session import default_settings, small_frame
 from tremorlake.sources.schemas import RAW, ddl
@@ -38,9 +38,17 @@ class DateFolders:
             dated.write.mode("append").partitionBy("event_date").parquet(self.folder)
 
     def load(self, batch: DataFrame) -> DataFrame:
-        """Add the rows of ids that no folder holds, and describe each date as read back afterwards."""
-        added = materialize(new_rows(batch, self.read(), "id"))
+        """Add the rows of ids that no folder holds, and describe each date as read back afterwards.
+
+        Spark commits an append folder by folder. So a copy of the added rows is kept until all are in place,
+        from which the next load finishes one that was stopped.
+        """
+        self._finish_stopped_loads()
+        added, pending = materialize(new_rows(batch, self.read(), "id")), OwnFolder(self._pending(), "load")
+        added.write.parquet((pending / "draft").path)
+        pending.publish(pending / "rows", within="draft")
         self.append(added)
+        pending.discard()
         tallied = [
             added.select(date_of("time").alias("event_date"), F.lit(True).alias("added")),
             self.read().selectExpr("event_date", "false AS added", "mag"),
@@ -56,3 +64,14 @@ class DateFolders:
             )
             .withColumn("touched", F.col("rows_added") > 0)
         )
+
+    def _pending(self) -> Folder:
+        """Readers skip a folder whose name starts with an underscore."""
+        return Folder(self.spark, self.folder) / "_pending"
+
+    def _finish_stopped_loads(self) -> None:
+        for load in (self._pending() / name for name in self._pending().names()):
+            if load.names() == ["rows"]:
+                rows = self.spark.read.schema(ddl(RAW)).parquet((load / "rows").path)
+                self.append(materialize(rows.exceptAll(narrow_to(self.read(), rows, ["id"]).select(*RAW))))
+                rows.limit(0).write.parquet((load / "finished").path)

@@ -18,7 +18,7 @@ from tremorlake.functions.times import SECOND_MS, from_epoch_ms
 from tremorlake.ingest.audit import FIRST_START_MS, Run, resume_after
 from tremorlake.operators.joins import new_rows
 from tremorlake.sources.feed import sift_feed
-from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.schemas import LOAD_TIME, RAW_WIDTHS
 from tremorlake.sources.service import EventService
 from tremorlake.sources.tables import Table, Written
 from tremorlake.sources.warehouse import Warehouse
@@ -61,12 +61,17 @@ def set_aside(warehouse: Warehouse, unusable: DataFrame) -> Written:
 
 
 def ingest(
-    warehouse: Warehouse, feed: Feed, *, min_magnitude: float = MIN_MAGNITUDE, step_ms: int = SECOND_MS
+    warehouse: Warehouse,
+    feed: Feed,
+    *,
+    min_magnitude: float = MIN_MAGNITUDE,
+    step_ms: int = SECOND_MS,
+    enforce_widths: bool = False,
 ) -> LoadResult:
     """Load the feed's events from the resume point on. A failure is logged and then raised.
 
     Unusable responses are set aside. From a service they also fail the load, so that the next one
-    asks for the same period again.
+    asks for the same period again. With `enforce_widths`, so does a text longer than its column is declared to be.
     """
 
     def fetch(start_ms: int) -> DataFrame:
@@ -76,11 +81,19 @@ def ingest(
         rejected = set_aside(warehouse, sifted.unusable)
         if live and rejected.count:
             raise FetchFailed(f"Unusable responses: {rejected.count}. They are in the table rejected_responses.")
+        if enforce_widths:
+            _refuse_long_texts(sifted.events)
         return sifted.events.withColumn(LOAD_TIME, F.current_timestamp())
 
     return _load(warehouse, fetch, step_ms, None)
 
 
+def _refuse_long_texts(events: DataFrame) -> None:
+    longest = events.agg(*[F.max(F.length(name)).alias(name) for name in RAW_WIDTHS]).first()
+    if too_long := [name for name, width in RAW_WIDTHS.items() if (longest[name] or 0) > width]:
+        raise ValueError(f"Texts are too long for these columns: {', '.join(too_long)}.")
+
+
 def load_batch(
     warehouse: Warehouse, batch: DataFrame, *, after_write: Callable[[str], None] | None = None
 ) -> LoadResult:

@@ -48,7 +48,7 @@ def landing_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed batch so that each event keeps its latest revision, and return the table."""
     batch, raw = read_inputs(spark, data_dir, "quake_landing", "quake_raw")
-    merged = revisions.merge_revisions(Warehouse.scratch(spark, main=raw).main, batch)
+    merged = revisions.merge_revisions(Warehouse.scratch(spark, main=raw), batch)
     shown = ("time", "updated", "mag", "place", "alert", "status", "felt", "mmi", "latitude", "longitude", "depth")
     return merged.select("id", "action", *shown)
 

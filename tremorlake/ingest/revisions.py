@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import lookup, narrow_to
+from tremorlake.operators.joins import lookup, narrow_to, prune_to
 from tremorlake.operators.latest import latest_rows
-from tremorlake.scratch import materialize
 from tremorlake.sources.schemas import RAW
-from tremorlake.sources.tables import Table
+from tremorlake.sources.upserts import IS_UPDATE, Upserts
+from tremorlake.sources.warehouse import Warehouse
 
 COMPARED_COLUMNS = (
     "alert",
@@ -26,10 +26,12 @@ COMPARED_COLUMNS = (
     "tsunami",
 )
 
+_BY_REVISION = Upserts("id", ("updated", "time"))
+
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
     """Per non-null id, the row that was published last."""
-    return latest_rows(raw.where("id IS NOT NULL"), ["id"], ["updated", "time"])
+    return latest_rows(raw.where("id IS NOT NULL"), ["id"], _BY_REVISION.recency)
 
 
 def newer_revisions(main: DataFrame, batch: DataFrame) -> DataFrame:
@@ -45,22 +47,25 @@ def newer_revisions(main: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_revisions(main: Table, batch: DataFrame) -> DataFrame:
-    """Leave one row per id in the table, the latest revision. The stored row wins a tie.
+def merge_revisions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Upsert `batch` into the merged main table, which keeps each id's latest revision. The stored row wins a tie.
 
-    Only the ids that are in the batch, or stored more than once, have their rows compared; while they
-    are few, all other rows are copied without a shuffle. The merged table replaces the old one in a
-    single step, so a stop loses nothing. Returns its rows with the `action` taken: 'inserted',
-    'updated' or 'kept'.
+    The first merge starts that table from the main table. From then on a merge reads three columns of the
+    batch's ids and appends the winning rows, in a single step, so a stop loses nothing. Returns the table's rows
+    with the `action` taken: 'inserted', 'updated' or 'kept'.
     """
-    before = main.read().where("id IS NOT NULL")
-    rows = before.selectExpr("*", "true AS stored").unionByName(batch.selectExpr(*RAW, "false AS stored"))
-    contested = materialize(
-        rows.groupBy("id")
-        .agg(F.count("*").alias("rows"), F.bool_or("stored").alias("known"))
-        .where("id IS NOT NULL AND (rows > 1 OR NOT known)")
-    )
-    winners = latest_rows(lookup(rows, contested, ["id"], "inner"), ["id"], ["updated", "time", "stored"])
-    winners = materialize(winners.selectExpr(*RAW, "if(stored, 'kept', if(known, 'updated', 'inserted')) AS action"))
-    merged = main.replace(lookup(before, contested, ["id"], "left_anti").unionByName(winners.drop("action"))).rows
-    return merged.join(winners.select("id", "action"), "id", "left").fillna({"action": "kept"})
+    table = warehouse.merged_main
+    if not table.exists():
+        table.replace(latest_revisions(warehouse.main.read()).withColumn(IS_UPDATE, F.lit(False)))
+    rivals = narrow_to(prune_to(table.read(), batch, "id"), batch, ["id"])
+    stored = rivals.groupBy("id").agg(F.expr(f"max({_BY_REVISION.version()}) AS stored"))
+    wins = f"stored IS NULL OR {_BY_REVISION.version()} > stored"
+    winners = lookup(latest_revisions(batch), stored, ["id"]).where(wins)
+    changes = _BY_REVISION.append(table, winners.select(*RAW, F.isnotnull("stored").alias(IS_UPDATE))).rows
+    actions = changes.select("id", F.when(F.col(IS_UPDATE), "updated").otherwise("inserted").alias("action"))
+    return merged_rows(warehouse).join(actions, "id", "left").fillna({"action": "kept"})
+
+
+def merged_rows(warehouse: Warehouse) -> DataFrame:
+    """The latest revision of every event merged so far, with all raw columns."""
+    return _BY_REVISION.current(warehouse.merged_main.read()).drop(IS_UPDATE)

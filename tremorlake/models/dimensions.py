@@ -16,14 +16,22 @@ from tremorlake.operators.latest import latest_rows
 from tremorlake.operators.validity import validity
 from tremorlake.places.gazetteer import PlaceDescriber
 from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.upserts import IS_UPDATE
 
 FIRST_DAY, LAST_DAY = date(2015, 1, 1), date(2035, 12, 31)
 
+# The time, revision time and id of the raw row behind a dimension row, by which a refresh tells which is newer.
+SOURCE_ROW = ("row_effective_date", "source_updated", "source_id")
+
 
 def build_time() -> Column:
     return utc_now().alias(LOAD_TIME)
 
 
+def _source_row() -> list[Column]:
+    return [F.col("updated").alias("source_updated"), F.col("id").alias("source_id")]
+
+
 def in_calendar(day: ColumnOrName) -> Column:
     return as_column(day).between(F.expr(f"DATE '{FIRST_DAY}'"), F.expr(f"DATE '{LAST_DAY}'"))
 
@@ -87,6 +95,8 @@ def location_rows(described: DataFrame) -> DataFrame:
         "lon_hemisphere",
         *validity("time"),
         build_time(),
+        *_source_row(),
+        F.lit(False).alias(IS_UPDATE),
     )
 
 
@@ -107,4 +117,5 @@ def dim_alert_status(staged: DataFrame) -> DataFrame:
         "felt_by_human_flag",
         *validity("time"),
         build_time(),
+        *_source_row(),
     )

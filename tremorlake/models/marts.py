@@ -14,23 +14,27 @@ from tremorlake.operators.joins import lookup
 from tremorlake.operators.validity import VALIDITY_COLUMNS
 from tremorlake.places.gazetteer import PlaceDescriber
 from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.upserts import IS_UPDATE, Upserts
 
 FACT = "fact_seismic_event"
 BOOKKEEPING_COLUMNS = (*VALIDITY_COLUMNS, LOAD_TIME)
+# What some marts store only so that they can be refreshed.
+REFRESH_COLUMNS = ("source_updated", "source_id", IS_UPDATE)
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's key column, and the staging tables that it is built from."""
+    """A mart's key column, the staging tables that it is built from, and how a refresh replaces its rows."""
 
     key: str
     parents: tuple[str, ...]
+    upserts: Upserts | None = None
 
 
 MARTS = {
     "dim_date": Mart("date_key", ()),
     "dim_event_classification": Mart("event_class_key", ("event_classification", "magnitude_types")),
-    "dim_location": Mart("location_key", ("location",)),
+    "dim_location": Mart("location_key", ("location",), Upserts("location", dimensions.SOURCE_ROW)),
     "dim_alert_status": Mart("alert_status_key", ("alert_status",)),
     FACT: Mart("event_key", ("seismic_event",)),
 }
@@ -67,5 +71,5 @@ def join_star(marts: Mapping[str, DataFrame]) -> DataFrame:
     wide = marts[FACT].drop(*BOOKKEEPING_COLUMNS)
     for name, mart in DIMENSIONS.items():
         carried = [column for column in KEY_ATTRIBUTES.get(mart.key, ()) if column in marts[FACT].columns]
-        wide = lookup(wide, marts[name].drop(*BOOKKEEPING_COLUMNS), [mart.key, *carried])
+        wide = lookup(wide, marts[name].drop(*BOOKKEEPING_COLUMNS, *REFRESH_COLUMNS), [mart.key, *carried])
     return wide

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from tremorlake.functions.attributes import decode
 from tremorlake.functions.text import sql_literal
-from tremorlake.models.marts import BOOKKEEPING_COLUMNS, MARTS
+from tremorlake.models.marts import BOOKKEEPING_COLUMNS, MARTS, REFRESH_COLUMNS
 from tremorlake.operators.joins import union_all
 from tremorlake.session import run_together, small_frame
+from tremorlake.sources.tables import Written
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -25,21 +26,33 @@ def view_name(mart: str) -> str:
     return f"{mart}_view"
 
 
+def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """The mart's current rows."""
+    stored, upserts = warehouse.table("marts", name).read(), MARTS[name].upserts
+    return upserts.current(stored) if upserts else stored
+
+
 def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace the mart's table and return its rows. If it has been published, readers now see them."""
-    return _show_if_published(warehouse, name, warehouse.table("marts", name).replace(rows).rows)
+    return _replace(warehouse, name, rows).rows
 
 
 def extend_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Like `store_mart`, but add the rows to those that the mart holds."""
-    return _show_if_published(warehouse, name, warehouse.table("marts", name).append(rows).rows)
+    """Like `store_mart`, but add the rows, or in a mart with upserts the changes, to those that it holds."""
+    table, upserts = warehouse.table("marts", name), MARTS[name].upserts
+    return _show_if_published(warehouse, name, upserts.append(table, rows) if upserts else table.append(rows)).rows
 
 
-def store_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    writes = {name: partial(store_mart, warehouse, name, rows) for name, rows in marts.items()}
+def write_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> dict[str, Written]:
+    """`store_mart` for each, side by side, with the number of its rows."""
+    writes = {name: partial(_replace, warehouse, name, rows) for name, rows in marts.items()}
     return run_together(warehouse.spark, writes)
 
 
+def store_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: written.rows for name, written in write_marts(warehouse, marts).items()}
+
+
 def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Create or replace the views of the given stored marts, and return them by view name."""
     for layer in ("marts", "presentation"):
@@ -49,14 +62,18 @@ def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -
     for name, rows in stored_marts.items():
         table = _point_catalog_at(warehouse, name, rows.schema)
         view = f"{warehouse.database('presentation')}.{view_name(name)}"
-        columns = ", ".join(column for column in rows.columns if column not in BOOKKEEPING_COLUMNS)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
+        columns = ", ".join(column for column in rows.columns if column not in BOOKKEEPING_COLUMNS + REFRESH_COLUMNS)
+        current = f"({MARTS[name].upserts.current_sql(table)})" if MARTS[name].upserts else table
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {current}")
         views[view_name(name)] = warehouse.spark.table(view)
     return views
 
 
 def open_views(warehouse: Warehouse) -> None:
-    """Make the views this session's default database. A catalog that has never held them gets them first."""
+    """Make the views this session's default database. A catalog that has never held them gets them first.
+
+    What they show is decided in storage: a mart that a release held back never became its table's version.
+    """
     catalog, database = warehouse.spark.catalog, warehouse.database("presentation")
     if not catalog.databaseExists(database):
         tables = {name: warehouse.table("marts", name) for name in MARTS}
@@ -89,9 +106,13 @@ def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _show_if_published(warehouse: Warehouse, name: str, stored: DataFrame) -> DataFrame:
+def _replace(warehouse: Warehouse, name: str, rows: DataFrame) -> Written:
+    return _show_if_published(warehouse, name, warehouse.table("marts", name).replace(rows))
+
+
+def _show_if_published(warehouse: Warehouse, name: str, stored: Written) -> Written:
     if warehouse.spark.catalog.tableExists(f"{warehouse.database('marts')}.{name}"):
-        _point_catalog_at(warehouse, name, stored.schema)
+        _point_catalog_at(warehouse, name, stored.rows.schema)
     return stored
 
 

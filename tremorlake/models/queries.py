@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.models import dimensions, fact, history, refresh
-from tremorlake.models.marts import FACT
+from tremorlake.models.marts import FACT, REFRESH_COLUMNS
 from tremorlake.models.presentation import store_mart
 from tremorlake.models.staging import stage, stage_all, store_staging
 from tremorlake.places.extraction import Model, archive_extractor
@@ -20,7 +20,7 @@ def _staged(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
-    return store_mart(Warehouse.scratch(rows.sparkSession), name, rows).drop(LOAD_TIME)
+    return store_mart(Warehouse.scratch(rows.sparkSession), name, rows).drop(LOAD_TIME, *REFRESH_COLUMNS)
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,17 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("dim_location", dimensions.dim_location(_staged(spark, data_dir, "location"), describe))
 
 
-def dim_location_extracted(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+def dim_location_extracted(
+    spark: SparkSession, data_dir: str, model: Model | None = None, folder: str | None = None
+) -> DataFrame:
     """Store and return the location dimension with the regions and countries that a language model gives.
 
-    Archived replies are used first. Without a model, the offline rules answer for the other places.
+    Archived replies are used first, then those that earlier calls have kept in `folder`. Without a model,
+    the offline rules answer for the other places.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, folder) if folder else Warehouse.scratch(spark)
     describe = archive_extractor(warehouse, read_input(spark, data_dir, "place_replies"), model)
-    rows = dimensions.dim_location(_staged(spark, data_dir, "location"), describe)
-    return store_mart(warehouse, "dim_location", rows).drop(LOAD_TIME)
+    return _stored("dim_location", dimensions.dim_location(_staged(spark, data_dir, "location"), describe))
 
 
 def dim_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,106 +1,95 @@
-"""Bringing stored marts up to date with a batch, with the same outcome as a full rebuild."""
+"""Bringing stored marts up to date with a batch, with the same outcome as a full rebuild.
+
+A refresh costs what its batch costs. The dimensions remember which raw row each of theirs came from, so the
+main table is not read; the fact is read on the batch's dates only; and only changed rows are written.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import epoch_ms_of
-from tremorlake.models.dimensions import location_rows
+from tremorlake.functions.keys import KEY_ATTRIBUTES
+from tremorlake.models.dimensions import SOURCE_ROW, location_rows
 from tremorlake.models.events import current_places
 from tremorlake.models.fact import fact_seismic_event
-from tremorlake.models.marts import FACT, derive_mart
+from tremorlake.models.marts import FACT, MARTS, derive_mart
 from tremorlake.models.presentation import extend_mart, store_mart
 from tremorlake.models.staging import stage, stage_all
-from tremorlake.operators.joins import lookup, mark_known, narrow_to, new_rows, union_all
+from tremorlake.operators.joins import lookup, mark_known, narrow_to, new_rows, prune_to
+from tremorlake.operators.latest import latest_rows
 from tremorlake.places.gazetteer import PlaceDescriber
-from tremorlake.scratch import materialize, materialize_counted
+from tremorlake.scratch import materialize
 from tremorlake.session import run_together
+from tremorlake.sources.upserts import IS_UPDATE
 from tremorlake.sources.warehouse import Warehouse
 
 
-def refresh_marts(
-    warehouse: Warehouse, added: DataFrame, main: DataFrame, magnitude_types: DataFrame, describe: PlaceDescriber
-) -> None:
-    """Apply the rows that a load has `added` to `main`. Doing so again changes nothing.
+def refresh_marts(warehouse: Warehouse, added: DataFrame, magnitude_types: DataFrame, describe: PlaceDescriber) -> None:
+    """Apply the rows that whole loads have `added` to the main table. Doing so again changes nothing.
 
     The dimensions come first, so that a reader never meets a fact row without them.
     """
+    spark, staged = warehouse.spark, {**stage_all(added), "magnitude_types": magnitude_types}
 
     def refresh_combinations(name: str) -> None:
-        # Whichever row is current for a combination is an added one, or has one of the few stored times.
-        stored = warehouse.table("marts", name).read().select(epoch_ms_of("row_effective_date").alias("time"))
-        staged = stage_all(narrow_to(main, stored, ["time"]).unionByName(added))
-        store_mart(warehouse, name, derive_mart(spark, name, {**staged, "magnitude_types": magnitude_types}, describe))
+        rows = warehouse.table("marts", name).read().unionByName(derive_mart(spark, name, staged, describe))
+        recency = [column for column in SOURCE_ROW if column in rows.columns]
+        store_mart(warehouse, name, latest_rows(rows, KEY_ATTRIBUTES[MARTS[name].key], recency))
+
+    def unseen_facts() -> DataFrame:
+        # All rows of an event come with one load. So if the fact has the event already, it has it on this date.
+        facts = materialize(derive_mart(spark, FACT, staged, describe))
+        stored = prune_to(warehouse.table("marts", FACT).read(), facts, "date_key")
+        return new_rows(facts, stored, "event_id")
 
-    spark = warehouse.spark
     updates = {name: partial(refresh_combinations, name) for name in ("dim_event_classification", "dim_alert_status")}
-    run_together(spark, {**updates, "dim_location": partial(_upsert_places, warehouse, added, main, describe)})
-    extend_mart(warehouse, FACT, _unseen_facts(warehouse, added))
+    updates |= {"dim_location": partial(_upsert_places, warehouse, added, describe), FACT: unseen_facts}
+    extend_mart(warehouse, FACT, run_together(spark, updates)[FACT])
 
 
 def refresh_fact(warehouse: Warehouse, batch: DataFrame, main: DataFrame) -> DataFrame:
-    """Append the batch's events that the stored fact lacks, and return their fact rows.
+    """Append the landed batch's events that the stored fact lacks, and return their fact rows.
 
     `new_location` tells whether `main`, the main table before the batch, lacks the event's place.
     """
-    gained = materialize(_unseen_facts(warehouse, batch, keep=["location"]))
+    unseen = new_rows(stage(batch, "seismic_event"), warehouse.table("marts", FACT).read(), "event_id")
+    gained = materialize(fact_seismic_event(unseen, keep=["location"]))
     extend_mart(warehouse, FACT, gained.drop("location"))
     marked = mark_known(gained, main.selectExpr("place AS location"), ["location"], "known")
     return marked.withColumn("new_location", ~F.col("known")).drop("location", "known")
 
 
 def refresh_locations(warehouse: Warehouse, batch: DataFrame, main: DataFrame, describe: PlaceDescriber) -> DataFrame:
-    """Upsert the places of the batch's new events; `main` is the main table before the batch.
+    """Upsert the places of the landed batch's new events, which are those whose id `main` lacks.
 
     Only unknown places are passed to `describe`. Returns the dimension's row for each of the batch's
     places, with the `action` taken: 'inserted', 'updated' or 'unchanged'.
     """
-    return _upsert_places(warehouse, new_rows(batch, main, "id"), main, describe)
-
-
-def _unseen_facts(warehouse: Warehouse, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    stored = warehouse.table("marts", FACT).read()
-    return fact_seismic_event(new_rows(stage(batch, "seismic_event"), stored, "event_id"), keep)
-
-
-def _upsert_places(warehouse: Warehouse, added: DataFrame, main: DataFrame, describe: PlaceDescriber) -> DataFrame:
-    dimension = warehouse.table("marts", "dim_location").read()
-    known = dimension.select(
-        F.col("location").alias("place"),
-        F.struct("*").alias("stored"),
-        epoch_ms_of("row_effective_date").alias("stored_time"),
+    return _upsert_places(warehouse, new_rows(batch, main, "id"), describe)
+
+
+def _upsert_places(warehouse: Warehouse, added: DataFrame, describe: PlaceDescriber) -> DataFrame:
+    upserts, blank = MARTS["dim_location"].upserts, dict.fromkeys(("region", "country"), F.lit(None).cast("string"))
+    arrived = materialize(location_rows(current_places(stage(added, "location")).withColumns(blank)))
+    stored = prune_to(warehouse.table("marts", "dim_location").read(), arrived, "location")
+    known = latest_rows(narrow_to(stored, arrived, ["location"]), ["location"], upserts.recency)
+    action = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.expr(f"{upserts.version()} > {upserts.version('stored.')}"), "updated")
+        .otherwise("unchanged")
+    )
+    compared = lookup(arrived, known.select("location", F.struct("*").alias("stored")), ["location"])
+    compared = materialize(compared.withColumn("action", action))
+    unknown = compared.where("action = 'inserted'").drop("stored", *blank).withColumn("place", F.col("location"))
+    kept = {"region": F.col("stored.region"), "country": F.col("stored.country"), IS_UPDATE: F.lit(True)}
+    changes = describe(unknown).select(arrived.columns).unionByName(
+        compared.where("action = 'updated'").withColumns(kept).select(arrived.columns)
     )
-    arrivals = lookup(current_places(stage(added, "location")), narrow_to(known, added, ["place"]), ["place"])
-    compared = _decide(arrivals, stage(main, "location"))
-    outcomes = {
-        "inserted": lambda rows: location_rows(describe(rows)),
-        "updated": lambda rows: location_rows(rows.select("*", "stored.region", "stored.country")),
-        "unchanged": lambda rows: rows.select("stored.*"),
-    }
-    touched = materialize(
-        union_all(
-            outcome(compared.where(F.col("action") == action)).withColumn("action", F.lit(action))
-            for action, outcome in outcomes.items()
-        )
+    return (
+        extend_mart(warehouse, "dim_location", changes)
+        .withColumn("action", F.when(F.col(IS_UPDATE), "updated").otherwise("inserted"))
+        .unionByName(compared.where("action = 'unchanged'").select("stored.*", "action"))
     )
-    others = lookup(dimension, touched.select("location"), ["location"], "left_anti")
-    store_mart(warehouse, "dim_location", others.unionByName(touched.drop("action")))
-    return touched
-
-
-def _decide(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Add `action`. The dimension knows only its row's time; a tie is settled from the main table."""
-    tied = F.expr("stored IS NOT NULL AND time <=> stored_time")
-    arrivals, ties = materialize_counted(arrivals, tied)
-    newer = F.expr("struct(time) > struct(stored_time AS time)")
-    if ties:
-        rivals = narrow_to(loaded, arrivals.where(tied), ["place", "time"])
-        best = rivals.groupBy("place", "time").agg(F.max(F.struct("updated", "id")).alias("rival"))
-        arrivals = materialize(lookup(arrivals, best, ["place", "time"]))
-        newer = newer | (tied & F.expr("struct(updated, id) >= rival"))
-    action = F.when(F.col("stored").isNull(), "inserted").when(newer, "updated").otherwise("unchanged")
-    return arrivals.withColumn("action", action)

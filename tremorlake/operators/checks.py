@@ -65,13 +65,20 @@ def relationship(column: str, parent: str) -> Check:
     return Check(column, "relationships", f"`{column}` IS NOT NULL", Failure.ORPHAN_ROW, parent)
 
 
-def run_checks(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]) -> DataFrame:
+def run_checks(
+    tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]], same_rows: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per check: model, column_name, check_name, failures, passed.
 
     Every table turns its suspect rows into (check, value) evidence, and a parent table adds its
     keys. One aggregation then counts the evidence of all tables, combining it before the shuffle.
+    `same_rows` maps a model to another that has the same rows; a check that both have is run once.
     """
-    checks = [(model, check) for model, suite in suites.items() for check in suite]
+    same_rows, labels = same_rows or {}, defaultdict(list)
+    for model, suite in suites.items():
+        for check in suite:
+            labels[same_rows.get(model, model), check].append((model, check.column, check.name))
+    checks = list(labels)
     probes = defaultdict(list)
     for number, (model, check) in enumerate(checks):
         probes[model].append(_Probe(number, check, own=True))
@@ -83,7 +90,7 @@ def run_checks(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Ch
         .agg(F.expr("count_if(own) AS own_rows"), F.expr("bool_or(NOT own) AS in_parent"))
         .select("number", _failures([check for _, check in checks]).alias("failures"))
     )
-    return _totals(found, [(model, check.column, check.name) for model, check in checks])
+    return _totals(found, list(labels.values()))
 
 
 def _failures(checks: Sequence[Check]) -> Column:
@@ -95,15 +102,16 @@ def _failures(checks: Sequence[Check]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _totals(found: DataFrame, labels: Sequence[tuple[str, str, str]]) -> DataFrame:
+def _totals(found: DataFrame, labels: Sequence[Sequence[tuple[str, str, str]]]) -> DataFrame:
     """Sum the failures by `number`, also for checks without any, and put the labels in its place."""
     zeros = found.sparkSession.range(len(labels), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
-    listed = ", ".join(f"struct({', '.join(map(sql_literal, label))})" for label in labels)
+    structs = [[f"struct({', '.join(map(sql_literal, label))})" for label in of_check] for of_check in labels]
+    listed = ", ".join(f"array({', '.join(of_check)})" for of_check in structs)
     return (
         found.unionByName(zeros)
         .groupBy("number")
         .agg(F.sum("failures").alias("failures"))
-        .withColumn("label", F.expr(f"array({listed})[number]"))
+        .withColumn("label", F.expr(f"explode(array({listed})[number])"))
         .selectExpr("label.*", "failures", "failures = 0")
         .toDF("model", "column_name", "check_name", "failures", "passed")
     )

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_PUSHED_KEYS = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -40,6 +42,19 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def prune_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`stored`, without rows that no join with `batch` on `key` can match, if that is cheap to say.
+
+    The few keys of a small batch become constants. These reach the Parquet reader, which then skips
+    the files and pages that can't hold them. For a larger batch, reading the column is in proportion.
+    """
+    keys = [value for (value,) in batch.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) > MAX_PUSHED_KEYS:
+        return stored
+    listed = F.col(key).isin([value for value in keys if value is not None])
+    return stored.where(listed | F.isnull(key) if None in keys else listed)
+
+
 def _known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Spark moves the join below the `distinct` if it can broadcast the batch's keys. So a small batch
     # never shuffles the large table, and a large batch shuffles a hot key only once per task.

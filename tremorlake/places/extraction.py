@@ -1,13 +1,13 @@
 """Asking a language model for the region and country of place texts, and asking only once.
 
 A call costs far more than anything else in a build. So the model sees each distinct text once, its
-replies are stored before anything reads them, and later builds ask only about texts without one.
+replies are stored chunk by chunk, and later builds ask only about texts without one.
 """
 
 from __future__ import annotations
 
-import json
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import lookup
+from tremorlake.operators.joins import lookup, narrow_to
 from tremorlake.operators.latest import latest_rows
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.places.replies import clean_replies
-from tremorlake.scratch import materialize, materialize_counted
+from tremorlake.scratch import materialize, materialize_counted, materialize_parts
 from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
 
@@ -38,12 +38,20 @@ Below is the description of where an earthquake happened. Answer with JSON only,
 Complete = Callable[[Sequence[str]], Sequence[str]]
 
 
+class ModelOutage(RuntimeError):
+    """The model gave no reply for some places. All replies that it did give are stored."""
+
+
 @dataclass(frozen=True)
 class Model:
-    """`ask` turns a frame of distinct `place` texts into (place, reply) rows."""
+    """`ask` turns a frame of distinct `place` texts into (place, reply, error) rows, with no reply after an error.
+
+    The replies of a model that `is_guess` are never stored, so they keep no better one from being asked.
+    """
 
     name: str
     ask: Callable[[DataFrame], DataFrame]
+    is_guess: bool = False
 
 
 def hosted_model(
@@ -59,8 +67,8 @@ def hosted_model(
     """A model behind any client. `connect` runs once in each of `connections` tasks.
 
     A call that raises is retried after pauses that double. If it keeps failing, its places get the
-    error as their reply, and a task whose calls all fail stops calling. The replies already paid for
-    are kept either way, and the next build asks about the rest again.
+    error, and a task whose calls all fail stops calling. The task itself goes on, so that the replies already
+    paid for are stored before the outage is raised.
     """
     prompt = PROMPT
 
@@ -82,11 +90,13 @@ def hosted_model(
                     try:
                         replies, errors = call(complete, places), []
                     except Exception as error:
-                        errors.append(json.dumps({"error": repr(error)}))
-                yield pd.DataFrame({"place": places, "reply": errors[-1] if errors else replies})
+                        errors.append(repr(error))
+                outcome = {"reply": None, "error": errors[-1]} if errors else {"reply": replies, "error": None}
+                yield pd.DataFrame({"place": places, **outcome})
 
     def ask(places: DataFrame) -> DataFrame:
-        return places.repartition(connections, "place").mapInPandas(ask_partition, "place string, reply string")
+        shared_out = places.repartition(connections, "place")
+        return shared_out.mapInPandas(ask_partition, "place string, reply string, error string")
 
     return Model(name, ask)
 
@@ -94,13 +104,14 @@ def hosted_model(
 def offline_model(countries: DataFrame) -> Model:
     """Answers in the service's format by the gazetteer's rules, where no model can be reached."""
     reply = F.to_json(F.struct(F.struct("region", "country").alias("response")))
-    return Model("offline", lambda places: gazetteer(countries)(places).select("place", reply.alias("reply")))
+    columns = ["place", reply.alias("reply"), F.lit(None).cast("string").alias("error")]
+    return Model("offline", lambda places: gazetteer(countries)(places).select(columns), is_guess=True)
 
 
 def reply_store(warehouse: Warehouse, archive: DataFrame | None = None) -> Table:
     """The warehouse's table of replies, which starts with the (place, reply) rows of `archive`."""
-    origin = None if archive is None else archive.withColumn("answered_by", F.lit("archive"))
-    schema = "place string, reply string, answered_by string"
+    origin = archive and archive.selectExpr("place", "reply", "string(NULL) AS error", "'archive' AS answered_by")
+    schema = "place string, reply string, error string, answered_by string"
     return Table(warehouse.spark, warehouse.folder("staging", "place_replies"), schema, origin)
 
 
@@ -108,20 +119,44 @@ def reply_store(warehouse: Warehouse, archive: DataFrame | None = None) -> Table
 class PlaceExtractor:
     """A `PlaceDescriber` that answers from `store`, after asking `model` about what is missing there.
 
-    Where a place has several replies, the answer given most often counts.
+    Where a place has several replies, the answer given most often counts. A lost task or a stopped job repeats
+    no more than its part of one chunk. If calls keep failing, `ModelOutage` is raised, so no build ends with
+    places that were never asked about; the next one goes on from there.
     """
 
     store: Table
     model: Model
+    places_per_chunk: int = 20_000
 
     def __call__(self, places: DataFrame) -> DataFrame:
-        places, known = materialize(places), materialize(_best_answers(self.store.read()))
+        places = materialize(places)
+        known = self._stored_answers(places)
         unasked = places.select("place").where("place IS NOT NULL").join(known, "place", "left_anti")
-        asked = self.store.append(self.model.ask(unasked).withColumn("answered_by", F.lit(self.model.name)))
-        answers, answered = materialize_counted(_answers(asked.rows))
-        if answered < asked.count:
-            logger.warning("%s answered %d of %d places. Its replies say why.", self.model.name, answered, asked.count)
-        return lookup(places, known.unionByName(answers), ["place"])
+        if self.model.is_guess:
+            known = known.unionByName(_answers(self._replies(unasked)))
+        elif self._ask_and_store(unasked):
+            known = self._stored_answers(places)
+        return lookup(places, known, ["place"])
+
+    def _stored_answers(self, places: DataFrame) -> DataFrame:
+        return materialize(_best_answers(narrow_to(self.store.read(), places, ["place"])))
+
+    def _replies(self, places: DataFrame) -> DataFrame:
+        return self.model.ask(places).withColumn("answered_by", F.lit(self.model.name))
+
+    def _ask_and_store(self, places: DataFrame) -> int:
+        """Returns how many places were asked about."""
+        places, count = materialize_counted(places)
+        chunks = max(1, math.ceil(count / self.places_per_chunk))
+        for chunk in materialize_parts(places, F.pmod(F.xxhash64("place"), F.lit(chunks))).values():
+            asked = self.store.append(self._replies(chunk))
+            outcome = clean_replies(asked.rows).agg(F.count("error"), F.max("error"), F.count_if("answered"))
+            failed, error, readable = outcome.first()
+            if failed:
+                raise ModelOutage(f"{self.model.name} failed for {failed} places: {error}")
+            if readable < asked.count:
+                logger.warning("%s gave %d unreadable replies.", self.model.name, asked.count - readable)
+        return count
 
 
 def archive_extractor(warehouse: Warehouse, archive: DataFrame, model: Model | None = None) -> PlaceExtractor:

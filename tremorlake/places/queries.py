@@ -30,11 +30,15 @@ def country_spelling_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.spelling_suggestions(*read_inputs(spark, data_dir, "quake_raw", "countries"))
 
 
-def place_extract_hosted_model(spark: SparkSession, data_dir: str, model: extraction.Model | None = None) -> DataFrame:
+def place_extract_hosted_model(
+    spark: SparkSession, data_dir: str, model: extraction.Model | None = None, folder: str | None = None
+) -> DataFrame:
     """Region and country of each distinct place, from archived replies or else by asking `model`.
 
-    Without a model, the offline rules answer; `answered_by` tells which source a row has.
+    Its replies are kept in `folder`, by default a new scratch folder. Called again with the same one, it asks
+    only about new places. Without a model, the offline rules answer; `answered_by` tells which source a row has.
     """
     raw, archive = read_inputs(spark, data_dir, "quake_raw", "place_replies")
-    extract = extraction.archive_extractor(Warehouse.scratch(spark), archive, model)
+    warehouse = Warehouse(spark, folder) if folder else Warehouse.scratch(spark)
+    extract = extraction.archive_extractor(warehouse, archive, model)
     return extract(raw.select("place").where("place IS NOT NULL").distinct())

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tremorlake.ingest.load import Feed, ingest
 from tremorlake.models.marts import derive_marts
-from tremorlake.models.presentation import publish_views, store_marts
+from tremorlake.models.presentation import publish_views, view_name, write_marts
 from tremorlake.models.staging import stage_all, store_staging
-from tremorlake.operators.joins import union_all
 from tremorlake.places.gazetteer import PlaceDescriber
 from tremorlake.quality.suites import ALL_CHECKS, record_checks
-from tremorlake.session import small_frame
+from tremorlake.session import run_together, small_frame
+from tremorlake.sources.tables import Written
 from tremorlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,37 +23,40 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The ingest's status text, each layer's stored objects by name, and the result of every check."""
+    """The ingest's status text, the number of rows in each layer's objects, and the result of every check."""
 
     message: str
-    layers: dict[str, dict[str, DataFrame]]
+    row_counts: dict[str, dict[str, int]]
     checks: DataFrame
 
     def inventory(self) -> DataFrame:
-        """(layer, object_name, row_count), counted from what is stored."""
-        objects = {(layer, name): rows for layer, tables in self.layers.items() for name, rows in tables.items()}
-        tagged = [
-            rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "true AS is_row")
-            for (layer, name), rows in objects.items()
-        ]
-        listed = small_frame(self.checks.sparkSession, objects, "layer string, object_name string")
-        return union_all([*tagged, listed]).groupBy("layer", "object_name").agg(F.count("is_row").alias("row_count"))
+        """(layer, object_name, row_count) of every stored object."""
+        rows = [(layer, *counted) for layer, objects in self.row_counts.items() for counted in objects.items()]
+        return small_frame(self.checks.sparkSession, rows, "layer string, object_name string, row_count bigint")
 
 
 def build(warehouse: Warehouse, feed: Feed, magnitude_types: DataFrame, describe: PlaceDescriber) -> BuildReport:
     """Load new events from the feed, then replace the lookup, staging tables, marts and views."""
     message = ingest(warehouse, feed).message
     logger.info("Ingest into %s: %s", warehouse.env, message)
-    main = warehouse.main.read()
-    written = store_staging(warehouse, {"magnitude_types": magnitude_types, **stage_all(main)})
-    staged = {name: table.rows for name, table in written.items()}
-    marts = store_marts(warehouse, derive_marts(warehouse.spark, staged, describe))
-    views = publish_views(warehouse, marts)
-    layers = {
-        "raw": {"landing": warehouse.landing.read(), "main": main},
-        "admin": {"audit": warehouse.audit.read()},
-        "staging": staged,
-        "marts": marts,
-        "presentation": views,
+    staging = store_staging(warehouse, {"magnitude_types": magnitude_types, **stage_all(warehouse.main.read())})
+    marts = write_marts(warehouse, derive_marts(warehouse.spark, _rows(staging), describe))
+    last_steps = {
+        "checks": partial(record_checks, warehouse, _rows(staging | marts), ALL_CHECKS),
+        "views": partial(publish_views, warehouse, _rows(marts)),
+        "landing": warehouse.landing.read().count,
+        "audit": warehouse.audit.read().count,
     }
-    return BuildReport(message, layers, record_checks(warehouse, {**staged, **marts, **views}, ALL_CHECKS))
+    results = run_together(warehouse.spark, last_steps)
+    row_counts = {
+        "raw": {"landing": results["landing"], "main": staging["seismic_event"].count},
+        "admin": {"audit": results["audit"]},
+        "staging": {name: table.count for name, table in staging.items()},
+        "marts": {name: table.count for name, table in marts.items()},
+        "presentation": {view_name(name): table.count for name, table in marts.items()},
+    }
+    return BuildReport(message, row_counts, results["checks"])
+
+
+def _rows(tables: dict[str, Written]) -> dict[str, DataFrame]:
+    return {name: table.rows for name, table in tables.items()}

@@ -1,17 +1,21 @@
 """The release build: each table is checked before anything reads it.
 
-A table whose parent did not pass is skipped and keeps its earlier contents. A mart is published only
-after it has passed, so analysts go on seeing the last good rows of one that failed.
+A table whose parent did not pass is skipped and keeps its earlier contents. A mart is written as a
+candidate, and becomes its table's contents only after it has passed. So in every session, analysts go on seeing
+the last good rows of one that failed, and the candidate stays in the table's folder for inspection.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.ingest.load import Feed, ingest
 from tremorlake.models.marts import MARTS, derive_mart
 from tremorlake.models.presentation import publish_views, view_name
 from tremorlake.models.staging import STAGING_MODELS, stage_all
@@ -22,6 +26,8 @@ from tremorlake.session import run_together, small_frame
 from tremorlake.sources.tables import Written
 from tremorlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
 # The tables of one tier don't read each other, so they are built side by side.
@@ -56,21 +62,30 @@ class ReleaseReport:
 
 
 def release(
-    warehouse: Warehouse, magnitude_types: DataFrame, describe: PlaceDescriber, *, fail_fast: bool = False
+    warehouse: Warehouse,
+    magnitude_types: DataFrame,
+    describe: PlaceDescriber,
+    *,
+    feed: Feed | None = None,
+    fail_fast: bool = False,
 ) -> ReleaseReport:
-    """Rebuild from the main table, without an ingest. `fail_fast` skips all after the first failure."""
+    """Ingest any `feed`, then rebuild from the main table. `fail_fast` skips all after the first failure."""
     spark = warehouse.spark
     if broken := broken_examples(spark):
         raise RuntimeError("The business rules fail their examples:\n" + "\n".join(broken))
+    if feed is not None:
+        logger.info("Ingest into %s: %s", warehouse.env, ingest(warehouse, feed).message)
     staging = {"magnitude_types": magnitude_types, **stage_all(warehouse.main.read())}
     nodes = [node for tier in _TIERS for node in tier]
     outcomes = dict.fromkeys([*nodes, *map(view_name, MARTS)], Outcome(SKIPPED))
     stored: dict[str, DataFrame] = {}
+    accept: dict[str, Callable[[], DataFrame]] = {}
 
     def write(node: str) -> Written:
         if node in staging:
             return warehouse.table("staging", node).replace(staging[node])
-        return warehouse.table("marts", node).replace(derive_mart(spark, node, stored, describe))
+        candidate, accept[node] = warehouse.table("marts", node).propose(derive_mart(spark, node, stored, describe))
+        return candidate
 
     def ready(node: str) -> bool:
         return node in staging or all(outcomes[parent].status == PASSED for parent in MARTS[node].parents)
@@ -82,7 +97,8 @@ def release(
         for node, table in written.items():
             outcomes[node] = Outcome(FAILED if failures[node] else PASSED, failures[node], table.count)
             if node in MARTS and not failures[node]:
-                publish_views(warehouse, {node: table.rows})
+                stored[node] = accept[node]()
+                publish_views(warehouse, {node: stored[node]})
                 outcomes[view_name(node)] = outcomes[node]
         if fail_fast and failures:
             break

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.joins import union_all
 from tremorlake.scratch import materialize
-from tremorlake.session import run_together, small_frame
+from tremorlake.session import small_frame
 from tremorlake.sources.feed import accepted, feature_fields, flatten_feed, parse_responses
 from tremorlake.sources.schemas import FEED_PROPERTIES, RAW_WIDTHS, RESPONSES
+from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -28,12 +27,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def quarantine_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store accepted and quarantined responses apart, and return both as stored."""
-    judged = judge_responses(responses)
-    writes = {
-        name: partial(warehouse.table("raw", f"{name}_responses").replace, judged.where(belongs))
-        for name, belongs in {"accepted": accepted(), "quarantined": ~accepted()}.items()
-    }
-    return union_all(written.rows for written in run_together(warehouse.spark, writes).values())
+    tables = {side: warehouse.table("raw", f"{side}_responses") for side in ("accepted", "quarantined")}
+    side = F.when(accepted(), "accepted").otherwise("quarantined")
+    return union_all(Table.replace_each(tables, judge_responses(responses), side).values())
 
 
 def overlong_values(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from tremorlake.functions.times import floor_div, to_epoch_micros, utc_date, utc
 from tremorlake.models.dimensions import magnitude_methods
 from tremorlake.operators.joins import union_all
 from tremorlake.quality.suites import ACCEPTED_VALUES, RAW_RULES
-from tremorlake.session import run_together, small_frame
+from tremorlake.session import small_frame
 from tremorlake.sources.schemas import LOAD_TIME
+from tremorlake.sources.tables import Table
 from tremorlake.sources.warehouse import Warehouse
 
 WARN_AFTER = timedelta(hours=24)
@@ -31,10 +31,9 @@ def broken_rules() -> Column:
 
 def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store clean rows and rule-breaking rows apart, and return the latter with their `reasons`."""
-    judged = raw.withColumn("reasons", broken_rules())
-    shares = {"clean": judged.where("reasons = ''").drop("reasons"), "quarantined": judged.where("reasons != ''")}
-    writes = {name: partial(warehouse.table("raw", f"{name}_rows").replace, rows) for name, rows in shares.items()}
-    return run_together(warehouse.spark, writes)["quarantined"].rows
+    tables = {side: warehouse.table("raw", f"{side}_rows") for side in ("clean", "quarantined")}
+    side = F.when(F.col("reasons") == "", "clean").otherwise("quarantined")
+    return Table.replace_each(tables, raw.withColumn("reasons", broken_rules()), side)["quarantined"]
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:

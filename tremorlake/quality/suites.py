@@ -121,8 +121,12 @@ ALL_CHECKS = {**SEED_CHECKS, **STAGING_CHECKS, **MART_CHECKS, **VIEW_CHECKS}
 def record_checks(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
-    """Run the suites, add their results to the warehouse's `check_results`, and log each failure."""
-    results = run_checks(tables, suites).withColumn("checked_at", utc_now())
+    """Run the suites, add their results to the warehouse's `check_results`, and log each failure.
+
+    A view shows all rows of its mart. Where both are to be checked, the mart's results count for the view.
+    """
+    mirrored = {view_name(mart): mart for mart in suites if view_name(mart) in suites}
+    results = run_checks(tables, suites, mirrored).withColumn("checked_at", utc_now())
     stored = warehouse.table("admin", "check_results").append(results).rows
     for failed in stored.where(~F.col("passed")).collect():
         logger.warning("%s.%s fails %s: %d", failed.model, failed.column_name, failed.check_name, failed.failures)

@@ -77,3 +77,11 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     """`materialize`, counting all rows or those that meet `where`."""
     stored, (count,) = materialize_observed(rows, F.count("*") if where is None else F.count(F.when(where, 1)))
     return stored, count
+
+
+def materialize_parts(rows: DataFrame, part: Column) -> dict[int, DataFrame]:
+    """Store `rows` in one folder for each value of `part`, a whole number, and return these in rising order."""
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "parts"))
+    rows.withColumn("part_number", part).write.partitionBy("part_number").parquet(folder.path)
+    names = {int(name.partition("=")[2]): name for name in folder.names() if "=" in name}
+    return {number: spark.read.schema(rows.schema).parquet((folder / names[number]).path) for number in sorted(names)}

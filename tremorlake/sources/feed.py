@@ -32,10 +32,11 @@ def read_feed_files(spark: SparkSession, folder: str, *, streaming: bool = False
 def read_feed_table(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """A Parquet table of archived responses.
 
-    Its files need not be in the order they were fetched, so a stream takes all that are waiting at once.
+    Its files need not be in the order they were fetched, so a stream takes all that are waiting,
+    and the job cuts them into ranges of `fetched_at`.
     """
     if streaming:
-        return stream_parquet(spark, path, ddl(RESPONSES), batch_bytes=None)
+        return stream_parquet(spark, path, ddl(RESPONSES), bounded=False)
     return spark.read.schema(ddl(RESPONSES)).parquet(path)
 
 

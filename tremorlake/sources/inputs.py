@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.sources.schemas import INPUT_TABLES, ddl
-from tremorlake.sources.tables import BATCH_BYTES, stream_parquet
+from tremorlake.sources.tables import stream_parquet
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,5 +16,5 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", ddl(INPUT_TABLES[name]), batch_bytes)
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", ddl(INPUT_TABLES[name]))

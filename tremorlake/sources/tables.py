@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,27 @@ from pyspark.sql.types import StructType
 
 from tremorlake.folders import Folder, OwnFolder
 from tremorlake.scratch import write_observed
-from tremorlake.session import small_frame
+from tremorlake.session import default_settings, small_frame
 
 # The part that a version starts with.
 BASE = "base"
-# A stream works off a backlog in batches of this size, so that a stop loses only one of them.
-BATCH_BYTES = 256 * 2**30
+_CANDIDATE = "candidate"
 
+BATCH_BYTES_SETTING = "spark.tremorlake.streamBatchBytes"
+BATCH_BYTES_PER_CORE = 1 << 30
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None) -> DataFrame:
-    """A file, or a folder's files oldest first, as a stream. Without `batch_bytes`, a batch takes all that wait."""
+
+def batch_bytes(spark: SparkSession) -> int:
+    """A stream works off a backlog in batches of this size, so that a stop loses only one of them."""
+    for_all_cores = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(for_all_cores)))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, *, bounded: bool = True) -> DataFrame:
+    """A file, or a folder's files oldest first, as a stream. Unless `bounded`, a batch takes all that wait."""
     reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     parent, _, name = Folder(spark, path).absolute().rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
@@ -52,13 +61,24 @@ class Table:
 
     `origin` holds rows that the table starts with. They are read where they lie and never copied or
     changed, so adopting a large history costs nothing. They count until the table is first replaced.
+
+    `layout` holds SQL expressions. Each write gathers its rows by the first and sorts them by all, so that
+    a filter on them skips files and pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, origin: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        origin: DataFrame | None = None,
+        layout: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._schema = StructType.fromDDL(schema) if schema else None
         self._origin = None if origin is None else self._conform(origin)
+        self._layout = layout
 
     @property
     def location(self) -> Folder:
@@ -69,8 +89,9 @@ class Table:
         return self.location / f"part={name}"
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions. They are kept for readers; expiring them is up to you."""
-        return [self._version(number).path for number in self._numbers()[:-1]]
+        """The folders of earlier versions and of candidates that were not accepted. Expiring them is up to you."""
+        candidates = [self.folder / name for name in self.folder.names() if name.startswith(_CANDIDATE)]
+        return [folder.path for folder in [*map(self._version, self._numbers()[:-1]), *candidates]]
 
     def exists(self) -> bool:
         return self._origin is not None or self.location.exists()
@@ -92,16 +113,23 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
         return small_frame(self.spark, [], self._schema.toDDL())
 
-    def read_stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    def read_stream(self, *, bounded: bool = True) -> DataFrame:
         """The rows written to the current version, without `origin`, as a stream that goes on with each append."""
         rows = self.read()
         if not self.location.exists():
             self.append(rows.limit(0), BASE)
-        return stream_parquet(self.spark, self.location.path, rows.schema, batch_bytes)
+        return stream_parquet(self.spark, self.location.path, rows.schema, bounded=bounded)
+
+    def follower_folder(self, folder: str) -> str:
+        """The place within `folder` for a job over `read_stream`.
+
+        A replaced table offers all its rows again. The job then starts afresh, and so counts none twice.
+        """
+        return f"{folder}/from_v{self._current():06d}"
 
     def replace(self, rows: DataFrame, *, observe: Sequence[Column] = (), unless_empty: bool = False) -> Written:
         """Make `rows` the table's contents. The aggregates in `observe` are computed in the same pass."""
-        rows, target = self._conform(rows), self._version(self._current() + 1)
+        rows, target = self._arrange(rows), self._version(self._current() + 1)
         with self._draft() as draft:
             count, *observed = write_observed(rows, (draft / f"part={BASE}").path, F.count("*"), *observe)
             if unless_empty and count == 0:
@@ -109,9 +137,28 @@ class Table:
             draft.publish(target)
         return Written(self._scan(target, rows.schema), count, observed)
 
+    def propose(self, rows: DataFrame) -> tuple[Written, Callable[[], DataFrame]]:
+        """Store `rows` where no reader of the table sees them, and return the step that makes them its contents."""
+        rows, candidate = self._arrange(rows), OwnFolder(self.folder, _CANDIDATE)
+        (count,) = write_observed(rows, (candidate / f"part={BASE}").path, F.count("*"))
+        return Written(self._scan(candidate, rows.schema), count), partial(self._adopt, candidate, rows.schema)
+
+    @staticmethod
+    def replace_each(tables: Mapping[str, Table], rows: DataFrame, side: Column) -> dict[str, DataFrame]:
+        """Replace each of `tables` with the rows whose `side` is its name, all in one pass over `rows`."""
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}
+        with next(iter(tables.values()))._draft() as draft, default_settings(rows.sparkSession, open_files):
+            rows.withColumns({"side": side, "part": F.lit(BASE)}).write.partitionBy("side", "part").parquet(draft.path)
+            return {
+                name: table._adopt(draft, rows.schema, f"side={name}")
+                if (draft / f"side={name}").exists()
+                else table.replace(rows.limit(0)).rows
+                for name, table in tables.items()
+            }
+
     def append(self, rows: DataFrame, part: str | None = None) -> Written:
         """Add `rows`. A named part is added only once: a repeat returns what the first call stored."""
-        rows, target = self._conform(rows), self.part(part or f"load-{uuid.uuid4().hex}")
+        rows, target = self._arrange(rows), self.part(part or f"load-{uuid.uuid4().hex}")
         with self._draft() as draft:
             # Even a repeat computes its rows, since a stream saves its state only as they are read.
             (count,) = write_observed(rows, draft.path, F.count("*"))
@@ -137,6 +184,10 @@ class Table:
         finally:
             draft.discard()
 
+    def _adopt(self, written: OwnFolder, schema: StructType, within: str | None = None) -> DataFrame:
+        written.publish(self._version(self._current() + 1), within)
+        return self._scan(self.location, schema)
+
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
 
@@ -149,6 +200,15 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self._schema is None else rows.to(self._schema)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small groups and splits hot ones, without the extra pass of a range shuffle."""
+        rows = self._conform(rows)
+        if not self._layout:
+            return rows
+        group, *within = map(F.expr, self._layout)
+        gathered = rows.withColumn("_group", group).hint("rebalance", "_group")
+        return gathered.sortWithinPartitions("_group", *within).drop("_group")
+
     def _scan(self, folder: Folder, schema: StructType | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(folder.path, recursiveFileLookup=True)

@@ -9,13 +9,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.folders import Folder
+from tremorlake.functions.times import DAY_MS
 from tremorlake.scratch import scratch_folder
 from tremorlake.sources import schemas
 from tremorlake.sources.tables import Table
+from tremorlake.sources.upserts import IS_UPDATE
 
 ENVIRONMENTS = ("dev", "test", "prod")
 LAYERS = ("raw", "staging", "marts", "presentation", "admin")
 
+# The large tables are laid out by the event's day, and by id within a day.
+_LAYOUTS = {
+    ("raw", "main"): (f"floor(time / {DAY_MS})", "id"),
+    ("marts", "fact_seismic_event"): ("date_key", "event_id"),
+}
+
 
 class Warehouse:
     """One environment of a warehouse: tables in `<root>/<env>/<layer>/<table>`.
@@ -54,7 +62,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str, columns: Mapping[str, str] | None = None) -> Table:
         schema = schemas.ddl(columns) if columns else None
-        return Table(self.spark, self.folder(layer, name), schema, self._origins.get(name))
+        origin, layout = self._origins.get(name), _LAYOUTS.get((layer, name), ())
+        return Table(self.spark, self.folder(layer, name), schema, origin, layout)
 
     @property
     def landing(self) -> Table:
@@ -66,6 +75,11 @@ class Warehouse:
         """Every row loaded so far."""
         return self.table("raw", "main", schemas.RAW)
 
+    @property
+    def merged_main(self) -> Table:
+        """The main table with each event's latest revision instead of its first; see `ingest.revisions`."""
+        return self.table("raw", "merged_main", {**schemas.RAW, IS_UPDATE: "boolean"})
+
     @property
     def audit(self) -> Table:
         """One row per load."""

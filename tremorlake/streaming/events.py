@@ -116,7 +116,7 @@ def band_windows(raw: DataFrame, folder: str) -> StreamJob:
 def _window_changes(raw: DataFrame) -> DataFrame:
     """For each event of a batch, a row per `window` that holds it. `events` is 1 if it has just entered, else 0.
 
-    Windows are numbered from 1970. State holds the time of the batch in which an event entered each one.
+    Windows are numbered from 1970. State holds the number of the batch in which an event entered each one.
     It is kept for blocks of consecutive windows, so that a row mostly touches one entry instead of four.
     """
     last = floor_div("time", SLIDE_MS)
@@ -126,13 +126,13 @@ def _window_changes(raw: DataFrame) -> DataFrame:
         attributes.magnitude_band().alias("magnitude_band"),
         (last - WINDOW_MS // SLIDE_MS + 1).alias("first_window"),
         last.alias("last_window"),
-        F.current_timestamp().alias("batch_time"),
+        jobs.current_batch().alias("batch"),
     )
 
     def change(offset: int) -> str:
         window = f"block * {_BLOCK_WINDOWS} + {offset}"
         holds = f"{window} BETWEEN first_window AND last_window"
-        just_entered = f"min(if({holds}, batch_time, NULL)) = max(batch_time)"
+        just_entered = f"min(if({holds}, batch, NULL)) = max(batch)"
         return f"struct({window} AS window, bigint({just_entered}) AS events, max(if({holds}, mag, NULL)) AS max_mag)"
 
     blocks = F.sequence(floor_div("first_window", _BLOCK_WINDOWS), floor_div("last_window", _BLOCK_WINDOWS))

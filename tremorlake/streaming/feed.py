@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import timestamp_of
+from tremorlake.functions.times import epoch_ms_of, timestamp_of
 from tremorlake.ingest.audit import Run, resume_after
 from tremorlake.ingest.load import in_scope, set_aside
-from tremorlake.operators.joins import lookup, new_rows
+from tremorlake.operators.joins import lookup, new_rows, prune_to
 from tremorlake.sources.feed import sift_feed
 from tremorlake.sources.schemas import LOAD_TIME, RAW
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.jobs import Batch, StreamJob
+from tremorlake.streaming.ranges import in_ranges
 
 _TRACED_RAW = {"response_id": "bigint", "feature_index": "int", **RAW}
 
@@ -20,7 +21,8 @@ _TRACED_RAW = {"response_id": "bigint", "feature_index": "int", **RAW}
 def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Add each event id to the main table once, from the first response that offers it.
 
-    Responses must arrive in the order they were fetched; within a batch they are put in that order.
+    All responses that are waiting are taken in the order they were fetched, a bounded range at a time. One that
+    arrives after a later one was loaded is logged, and adds only the ids that are still missing.
     The stream's own progress takes the place of the resume point, so late events are not lost. Each
     row also records the response and position that it came from.
     """
@@ -31,7 +33,8 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
         try:
             sifted = sift_feed(batch.rows, in_scope())
             set_aside(warehouse, sifted.unusable)
-            gained = _first_offers(new_rows(sifted.events, main.read(), "id"), among=sifted.events)
+            stored = prune_to(main.read(), sifted.events, "id")
+            gained = _first_offers(new_rows(sifted.events, stored, "id"), among=sifted.events)
             added = main.append(gained.withColumn(LOAD_TIME, F.current_timestamp()), batch.name)
             (reached,) = sifted.events.agg(timestamp_of(resume_after(F.max("time")))).first()
         except Exception as error:
@@ -39,7 +42,9 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
             raise
         run.succeed(added.count, max(filter(None, (reached, run.resume_point)), default=None), batch.name)
 
-    return StreamJob(responses, warehouse.folder("admin", "feed_stream"), load, main.read)
+    folder = warehouse.folder("admin", "feed_stream")
+    in_fetch_order = in_ranges(load, epoch_ms_of("fetched_at"), F.octet_length("body"), folder)
+    return StreamJob(responses, folder, in_fetch_order, main.read)
 
 
 def _first_offers(events: DataFrame, among: DataFrame) -> DataFrame:

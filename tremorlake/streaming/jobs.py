@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -122,14 +124,26 @@ def numbered(rows: DataFrame, batch_number: int) -> DataFrame:
     return rows.withColumn("batch", F.lit(batch_number).cast("bigint"))
 
 
+def current_batch() -> Column:
+    """The number of the running micro-batch, which unlike the clock never stands still or steps back.
+
+    Spark tells it to tasks but has no SQL function for it.
+    """
+
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(number, "bigint")(F.lit(True))
+
+
 def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by `keys`, and add `is_new`: whether this is the first batch with the key.
 
     Streaming `dropDuplicates` would send every copy of a hot key to one task. An aggregation combines
-    them before the shuffle. `current_timestamp` is the batch's, and the same when it is repeated.
+    them before the shuffle.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*aggregates, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    stamped = stream.withColumn("batch", current_batch())
+    return stamped.groupBy(*keys).agg(*aggregates, F.expr("min(batch) = max(batch) AS is_new"))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

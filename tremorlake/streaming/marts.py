@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.models.marts import MARTS
+from tremorlake.models.presentation import read_mart
 from tremorlake.models.refresh import refresh_marts
 from tremorlake.operators.joins import union_all
 from tremorlake.places.gazetteer import PlaceDescriber
+from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.jobs import Batch, StreamJob
+from tremorlake.streaming.ranges import in_ranges
+
+# About what a raw row takes in storage.
+_ROW_BYTES = 128
 
 
 def follow_main(warehouse: Warehouse, magnitude_types: DataFrame, describe: PlaceDescriber) -> StreamJob:
@@ -21,14 +27,15 @@ def follow_main(warehouse: Warehouse, magnitude_types: DataFrame, describe: Plac
     """
 
     def refresh(batch: Batch) -> None:
-        refresh_marts(warehouse, batch.rows, warehouse.main.read(), magnitude_types, describe)
+        refresh_marts(warehouse, batch.rows, magnitude_types, describe)
 
     def sizes() -> DataFrame:
         return union_all(
-            warehouse.table("marts", name).read().select(F.lit(name).alias("mart"), F.count("*").alias("row_count"))
+            read_mart(warehouse, name).select(F.lit(name).alias("mart"), F.count("*").alias("row_count"))
             for name in MARTS
         )
 
-    # All rows of an event come with one load, which a limit on the batch's size could split.
-    loads = warehouse.main.read_stream(batch_bytes=None)
-    return StreamJob(loads, warehouse.folder("admin", "marts_stream"), refresh, sizes)
+    # All rows of an event come with one load. A limit on a batch's files could split it; one on load times can't.
+    loads = warehouse.main.read_stream(bounded=False)
+    folder = warehouse.main.follower_folder(warehouse.folder("admin", "marts_stream"))
+    return StreamJob(loads, folder, in_ranges(refresh, F.unix_millis(LOAD_TIME), F.lit(_ROW_BYTES), folder), sizes)

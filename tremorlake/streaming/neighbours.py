@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import on_globe
 from tremorlake.functions.times import DAY_MS, HOUR_MS, floor_div, timestamp_of
-from tremorlake.operators.joins import narrow_to, union_all
+from tremorlake.operators.joins import narrow_to, prune_to, union_all
 from tremorlake.operators.proximity import CENTRE, NearJoin, Reach
 from tremorlake.operators.skew import estimate_groups, key_hash
 from tremorlake.scratch import materialize
@@ -26,14 +26,15 @@ SWARM_PAUSE_MS = 6 * HOUR_MS
 SWARM_MIN_EVENTS = 3
 
 _CELL = ["cell_lat", "cell_lon"]
+_BY_DAY = ["day", "id", "time"]
 
 
 class _History:
-    """All rows so far, sorted by day within each file, so that a filter on days skips the rest."""
+    """All rows so far, sorted by day and id within each file, so that a filter on either skips the rest."""
 
     def __init__(self, stream: DataFrame, folder: str):
         table = table_for(self._marked(stream, 0), f"{folder}/history")
-        self._ledger = Ledger(table, lambda rows: rows.repartitionByRange("time", "id").sortWithinPartitions("day"))
+        self._ledger = Ledger(table, lambda rows: rows.repartitionByRange(*_BY_DAY).sortWithinPartitions(*_BY_DAY))
 
     @staticmethod
     def _marked(rows: DataFrame, number: int) -> DataFrame:
@@ -41,7 +42,7 @@ class _History:
 
     def add(self, batch: Batch) -> DataFrame:
         rows = self._marked(batch.rows.distinct(), batch.number)
-        return self._ledger.add(rows.sortWithinPartitions("day"), batch).rows
+        return self._ledger.add(rows.sortWithinPartitions(*_BY_DAY), batch).rows
 
     def around(self, rows: DataFrame, first_ms: Column, last_ms: Column) -> DataFrame:
         """The stored rows of the days that the given period of any of `rows` touches."""
@@ -94,7 +95,8 @@ def _least_delay(matches: DataFrame) -> DataFrame:
 def swarms(raw: DataFrame, folder: str) -> StreamJob:
     """Keep the bursts of events in a one-degree cell that have no pause of over six hours.
 
-    A batch merges its rows into the stored bursts and recounts those that it changed. Bursts only
+    A batch merges its rows into the stored bursts. A changed burst keeps the count of the largest one that it
+    takes in, its core, and adds only the ids that the core lacks; so a burst may go on for ever. Bursts only
     grow, so a stored burst that lies within a later one is out of date, and folding drops it.
     """
     sightings = (
@@ -108,8 +110,9 @@ def swarms(raw: DataFrame, folder: str) -> StreamJob:
     bursts = Ledger(table, lambda rows: _merge_periods(rows, "events", "max_mag"))
 
     def extend(batch: Batch) -> None:
-        changed = _changed_bursts(history.add(batch), table.read())
-        bursts.add(_recounted(changed, history), batch)
+        arrived = history.add(batch)
+        changed = materialize(_changed_bursts(arrived, table.read()))
+        bursts.add(_counted(changed, arrived, history, batch.number), batch)
 
     def result() -> DataFrame:
         times = [timestamp_of("first_ms").alias("first_event"), timestamp_of("last_ms").alias("last_event")]
@@ -119,23 +122,36 @@ def swarms(raw: DataFrame, folder: str) -> StreamJob:
 
 
 def _changed_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The periods of the bursts that the `arrived` rows start, extend or unite."""
+    """The periods of the bursts that the `arrived` rows start, extend or unite, with `max_mag` and `core`."""
     periods = arrived.groupBy(*_CELL, _slot("time").alias("slot")).agg(
-        F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.lit(True).alias("changed")
-    )
-    return _merge_periods(union_all([periods, narrow_to(stored, arrived, _CELL)]), "changed").where("changed")
-
-
-def _recounted(bursts: DataFrame, history: _History) -> DataFrame:
-    slots = materialize(bursts.withColumn("slot", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms")))))
-    slot_start = F.col("slot") * SWARM_PAUSE_MS
-    return (
-        history.around(slots, slot_start, slot_start + SWARM_PAUSE_MS - 1)
-        .withColumn("slot", _slot("time"))
-        .join(slots, [*_CELL, "slot"])
-        .groupBy(*_CELL, "first_ms", "last_ms")
-        .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
+        F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.max("mag").alias("max_mag")
     )
+    core = F.expr("struct(events, last_ms - first_ms AS length, first_ms, last_ms)")
+    known = narrow_to(stored, arrived, _CELL).withColumn("core", core)
+    both = union_all([periods.withColumn("changed", F.lit(True)), known])
+    return _merge_periods(both, "changed", "max_mag", "core").where("changed").drop("changed")
+
+
+def _counted(bursts: DataFrame, arrived: DataFrame, history: _History, batch: int) -> DataFrame:
+    """Add `events`. Earlier rows are moved only if they are of a smaller burst or have a candidate's id."""
+    burst, in_core = [*_CELL, "first_ms"], F.col("time").between(F.col("core.first_ms"), F.col("core.last_ms"))
+    slots = bursts.select(*burst, "core", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))).alias("slot"))
+
+    def placed(rows: DataFrame, among: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", _slot("time")).join(among, [*_CELL, "slot"])
+
+    candidates = placed(arrived, slots).select(*burst, "id")
+    if not (cored := bursts.where("core IS NOT NULL")).isEmpty():
+        beside_core = slots.where(~F.col("slot").between(_slot("core.first_ms"), _slot("core.last_ms")))
+        start = F.col("slot") * SWARM_PAUSE_MS
+        smaller = placed(history.around(beside_core, start, start).where(F.col("batch") < batch), beside_core)
+        candidates = materialize(candidates.unionByName(smaller.select(*burst, "id")).distinct())
+        earlier = history.around(cored, F.col("core.first_ms"), F.col("core.last_ms")).where(F.col("batch") < batch)
+        namesakes = narrow_to(prune_to(earlier, candidates, "id"), candidates, [*_CELL, "id"])
+        members = placed(namesakes, slots).where(in_core).select(*burst, "id").distinct()
+        candidates = candidates.join(members, [*burst, "id"], "left_anti")
+    gained = candidates.groupBy(*burst).agg(F.count_distinct("id").alias("gained"))
+    return bursts.join(gained, burst, "left").withColumn("events", F.zeroifnull("core.events") + F.zeroifnull("gained"))
 
 
 def _slot(time: str) -> Column:
