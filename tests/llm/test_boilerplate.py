@@ -20,11 +20,12 @@ def site(host: str, pages: int, marked: bool, first_id: int) -> list[tuple[int,
         title = prose(rng, 4)
         body = [prose(rng, 9), prose(rng, 9), quote if number % 4 == 0 else "Short.", prose(rng, 12)]
         first, *rest = (f"<p>{paragraph}</p>" for paragraph in body)
+        comments = "".join(f"<div><b>Reader {n}</b><p>{prose(rng, 30)}</div>" for n in range(number % 3))
         tag = "article" if marked else "div"
         html = (
             f"<body><div class=a><p>{banner}<p>{adverts[number % 3]}</div>"
-            f"<{tag} class=b><h1>{title}</h1>{first}<p>{notice}</p>{''.join(rest)}</{tag}>"
-            f"<div class=c><div>{prose(rng, 6)}</div></div><div class=d>Page {number}: {imprint}</div>"
+            f"<{tag} class=b><h1>{title}</h1>{first}<p>{notice}</p><div>{adverts[number % 2]}</div>"
+            f"{''.join(rest)}</{tag}><div class=c>{comments}</div><div class=d>Page {number}: {imprint}</div>"
         )
         made.append((first_id + number, f"https://{host}/{number}", html, "\n\n".join([title, *body])))
     return made
@@ -35,7 +36,7 @@ def test_what_a_host_repeats_goes_however_it_is_cut(spark, part_bytes):
     pages = site("a.example", 40, False, 0) + site("b.example", 12, True, 100)
     result = extract_main_text(documents(spark, [page[:3] for page in pages], PAGES), part_bytes=part_bytes)
     assert tuples(result, "page_id", "text") == [(page[0], page[3]) for page in pages]
-    assert tuples(result, "page_id", "repeated_blocks") == [(page[0], 4 + (page[0] % 4 == 0)) for page in pages]
+    assert tuples(result, "page_id", "repeated_blocks") == [(page[0], 5 + (page[0] % 4 == 0)) for page in pages]
 
 
 def test_a_page_is_parsed_once(spark, tmp_path):

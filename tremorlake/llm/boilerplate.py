@@ -6,7 +6,7 @@ common in the whole host, and a second pass counts these over all its pages (as
 the result is the same however the host was cut.
 
 Repetition alone would keep an advert that a small host shows once, and would empty an article that two pages
-share. So the markup has a say: see `_main_blocks`.
+share. So the markup has a say: see `_Page.main_blocks`.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import find, hash_rows, hash_windows, offsets, runs, slices
-from tremorlake.llm.html_blocks import ARTICLE, FURNITURE, LINKS, TITLE, split_blocks
+from tremorlake.llm.html_blocks import ARTICLE, BOX, FURNITURE, LINKS, TITLE, split_blocks
 from tremorlake.llm.text import SLICE_BYTES, Words, text_function
 from tremorlake.llm.url_filter import host_labels
 from tremorlake.operators.joins import lookup
@@ -31,7 +31,7 @@ from tremorlake.session import shuffle_partitions
 PART_BYTES = 6 << 20
 
 _ROW_BYTES = 256
-_PARSED = "struct<blocks: binary, flags: array<tinyint>, families: array<int>>"
+_PARSED = "struct<blocks: binary, flags: array<tinyint>, paths: array<int>, containers: array<int>>"
 _COUNTS = "host string, run long, pages long"
 _PART = ["host", "part"]
 
@@ -135,33 +135,58 @@ def _counts(part: pa.Table, hashes: np.ndarray, pages: np.ndarray) -> pa.Table:
     return pa.table({"host": part["host"].take(np.zeros(len(hashes), np.intp)), "run": hashes, "pages": pages})
 
 
-def _main_blocks(
-    flags: np.ndarray, families: np.ndarray, lengths: np.ndarray, repeated: np.ndarray, templated: np.ndarray
-) -> np.ndarray:
-    """Which blocks of one page to keep.
-
-    Where the article lies is said by the markup, or else by the family of containers that holds most of the
-    unique text. Of the article, only what the host's template repeats is removed. If there is no such place,
-    all unique blocks are kept. Links and self-declared furniture never are.
-    """
-    is_marked = (flags & ARTICLE).any()
-    possible = flags & (ARTICLE | FURNITURE | LINKS) == (ARTICLE if is_marked else 0)
-    # A text that is all there is on most pages is a reprint, not a template.
-    if (possible & ~templated).any():
-        possible &= ~templated
-    if is_marked:
-        return possible
-    unique = possible & ~repeated
-    # A reprint has next to no unique text, so there all text has a vote.
-    voters = unique if 10 * lengths[unique].sum() >= lengths[possible].sum() else possible
-    votes = np.bincount(families[voters], lengths[voters], minlength=1)
-    if 2 * votes.max() <= votes.sum():
-        return unique
-    body, article = np.flatnonzero(voters & (families == votes.argmax())), np.zeros(len(flags), bool)
-    article[body[0] : body[-1] + 1] = True
-    for title in np.flatnonzero(voters[: body[0]] & (flags[: body[0]] & TITLE != 0))[-1:]:
-        article[title : body[0]] = voters[title : body[0]]
-    return possible & article
+@dataclass(frozen=True)
+class _Page:
+    """Per block: what the markup says, its length, and whether repeated runs, or template runs, cover it."""
+
+    flags: np.ndarray
+    paths: np.ndarray
+    containers: np.ndarray
+    lengths: np.ndarray
+    repeated: np.ndarray
+    templated: np.ndarray
+
+    def main_blocks(self) -> np.ndarray:
+        """The unique blocks of the article, and the repeated ones that are set like them: its quotations.
+
+        The host's template, links and self-declared furniture are never kept.
+        """
+        is_marked = self._has(ARTICLE).any()
+        possible = ~self._has(FURNITURE | LINKS) & (self._has(ARTICLE) | ~is_marked)
+        # A text that is all there is on most pages is a reprint, not a template.
+        if (possible & ~self.templated).any():
+            possible &= ~self.templated
+        unique = possible & ~self.repeated
+        # A reprint has next to no unique text, so there all text stands in for it.
+        if 10 * self.lengths[unique].sum() < self.lengths[possible].sum():
+            unique = possible
+        if not unique.any():
+            return unique
+        own = unique if is_marked else unique & self._article(unique)
+        set_alike = self._like(own, self.containers) & (~self._has(BOX) | self._like(own, self.paths))
+        return own | possible & (set_alike | is_marked & self._has(TITLE))
+
+    def _article(self, unique: np.ndarray) -> np.ndarray:
+        """Where the markup doesn't say: from the title through the first container with much of the unique text.
+
+        Reader comments and teasers are unique too, but come later, and in many small containers.
+        """
+        amounts = np.bincount(self.containers, self.lengths * unique)[self.containers]
+        main = self.containers == self.containers[np.argmax(3 * amounts >= amounts.max())]
+        body = np.flatnonzero(unique & self._like(unique & main, self.paths))
+        if 4 * self.lengths[body].sum() < self.lengths[unique].sum():
+            return unique
+        titles = np.flatnonzero((unique & self._has(TITLE))[: body[0]])
+        position = np.arange(len(unique))
+        return (position >= (titles[-1] if len(titles) else body[0])) & (position <= body[-1])
+
+    def _has(self, bits: int) -> np.ndarray:
+        return self.flags & bits != 0
+
+    @staticmethod
+    def _like(chosen: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The blocks that share their number with a chosen one."""
+        return np.bincount(numbers, chosen)[numbers] > 0
 
 
 def _extract(part: pa.Table, shared: pa.Table, rule: Repetition) -> pa.Table:
@@ -172,10 +197,10 @@ def _extract(part: pa.Table, shared: pa.Table, rule: Repetition) -> pa.Table:
     repeated = stream.covered_share(starts, rule.run_tokens) >= rule.coverage
     templated = stream.covered_share(starts[is_template[which]], rule.run_tokens) >= rule.coverage
     texts, repeats = [], []
-    for page, flags, families in zip(stream.page_of_row, part["flags"], part["families"], strict=True):
-        own = slice(*stream.first_block[page : page + 2])
-        marks = (flags.values.to_numpy(), families.values.to_numpy())
-        kept = np.flatnonzero(_main_blocks(*marks, stream.lengths[own], repeated[own], templated[own]))
+    for number, *markup in zip(stream.page_of_row, part["flags"], part["paths"], part["containers"], strict=True):
+        own = slice(*stream.first_block[number : number + 2])
+        page = _Page(*[marks.values.to_numpy() for marks in markup], stream.lengths[own], repeated[own], templated[own])
+        kept = np.flatnonzero(page.main_blocks())
         texts.append("\n\n".join(stream.texts[block] for block in (own.start + kept).tolist()))
         repeats.append(repeated[own].sum())
     found = {"text": pa.array(texts, pa.string()), "repeated_blocks": pa.array(repeats, pa.int64())}
@@ -183,9 +208,11 @@ def _extract(part: pa.Table, shared: pa.Table, rule: Repetition) -> pa.Table:
 
 
 def _parse(htmls: list[str]) -> list[tuple]:
-    """Each page's blocks, a line each and compressed for the shuffle, with their flags and families."""
-    pages = map(split_blocks, htmls)
-    return [(zlib.compress("\n".join([*page.texts, ""]).encode(), 1), page.flags, page.families) for page in pages]
+    """Each page's blocks, a line each and compressed for the shuffle, and what the markup says of them."""
+    return [
+        (zlib.compress("\n".join([*page.texts, ""]).encode(), 1), page.flags, page.paths, page.containers)
+        for page in map(split_blocks, htmls)
+    ]
 
 
 def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), part_bytes: int = PART_BYTES) -> DataFrame:

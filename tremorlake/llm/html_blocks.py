@@ -6,11 +6,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, count
 
 # What is known of a block, as bits: it lies in the page's marked article, in an element that declares itself
-# to be something else, or in a top heading; or it is mostly links.
-ARTICLE, FURNITURE, TITLE, LINKS = 1, 2, 4, 8
+# to be something else, or in a top heading; it is mostly links; it is a box rather than plain prose.
+ARTICLE, FURNITURE, TITLE, LINKS, BOX = 1, 2, 4, 8, 16
 
 # HTML's elements by the part they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -19,6 +19,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+CONTAINER_TAGS = frozenset("article body div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTROL_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -49,20 +50,23 @@ class _Element:
     """`path` numbers the chain of tags and classes down to the element, which holds blocks `start` up to `end`."""
 
     tag: str
+    number: int
     path: int
     start: int
     hidden: bool = False
+    named: bool = False
     named_furniture: bool = False
     end: int = 0
 
 
 @dataclass
 class Blocks:
-    """Per block: its text, its bits, and `family`, a number shared by the children of like containers."""
+    """Per block: its text, its bits, the path of its element, and the number of the container around that."""
 
     texts: list[str] = field(default_factory=list)
     flags: list[int] = field(default_factory=list)
-    families: list[int] = field(default_factory=list)
+    paths: list[int] = field(default_factory=list)
+    containers: list[int] = field(default_factory=list)
 
 
 def split_blocks(html: str) -> Blocks:
@@ -82,7 +86,7 @@ def split_blocks(html: str) -> Blocks:
 class _Reader:
     def __init__(self):
         self._blocks, self._closed, self._paths = Blocks(), [], {}
-        self._open, self._open_tags = [_Element("", 0, 0)], Counter()
+        self._open, self._open_tags, self._numbers = [_Element("", 0, 0, 0)], Counter(), count(1)
         self._pieces, self._link_length, self._in_link = [], 0, False
         self._hidden_inline: list[str] = []
 
@@ -105,7 +109,8 @@ class _Reader:
                 step = parent.path, tag, names and re.sub(r"\d", "", names)
                 path = self._paths.setdefault(step, len(self._paths) + 1)
                 hidden = hidden or parent.hidden or bool(self._hidden_inline)
-                self._open.append(_Element(tag, path, len(self._blocks.texts), hidden, named_furniture))
+                start = len(self._blocks.texts)
+                self._open.append(_Element(tag, next(self._numbers), path, start, hidden, bool(names), named_furniture))
                 self._open_tags[tag] += 1
         elif tag == "br":
             self._pieces.append(" ")
@@ -139,20 +144,22 @@ class _Reader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             tag, tags = self._open[-1].tag, self._open_tags
             is_prose = tag == "p" or tag in HEADINGS
-            flags = TITLE if tags["h1"] else 0
+            is_box = self._open[-1].named or tag in ("div", "section")
+            flags = TITLE if tags["h1"] else BOX if is_box else 0
             if 3 * self._link_length > 2 * len(text) and not (is_prose and (tags["article"] or tags["main"])):
                 flags |= LINKS
             if tags["header"] and not (tag in HEADINGS and (tags["article"] or tags["main"])):
                 flags |= FURNITURE
             self._blocks.texts.append(text)
             self._blocks.flags.append(flags)
-            self._blocks.families.append(self._container().path)
+            self._blocks.paths.append(self._open[-1].path)
+            self._blocks.containers.append(self._container().number)
         self._pieces, self._link_length = [], 0
 
     def _container(self) -> _Element:
-        """The nearest element around the current block that only groups, unlike a list, table or quotation."""
+        """The nearest element around the current block that only groups, unlike a list or a quotation."""
         nearby = self._open[:-8:-1]
-        return next((one for one in nearby[1:] if one.tag in ("div", "section", "article", "main", "body")), nearby[0])
+        return next((one for one in nearby[1:] if one.tag in CONTAINER_TAGS), nearby[0])
 
     def finish(self) -> Blocks:
         self._end_block()
@@ -168,19 +175,30 @@ class _Reader:
             return is_most or one.tag in ("html", "body", "main")
 
         suspects = [one for one in self._closed if (one.named_furniture or one.tag == "form") and not wraps_page(one)]
-        self._mark([*suspects, *(one for one in self._closed if one.tag in FURNITURE_TAGS)], FURNITURE)
+        suspects += [one for one in self._closed if one.tag in FURNITURE_TAGS]
+        self._mark([(one.start, one.end) for one in suspects], FURNITURE)
         prose = [0, *accumulate(0 if bits & FURNITURE else len(text) for text, bits in zip(texts, flags, strict=True))]
 
-        def merit(one: _Element) -> tuple[bool, bool, int]:
-            return titles[one.end] > titles[one.start], one.tag == "article", prose[one.end] - prose[one.start]
-
-        marked = [one for one in self._closed if one.tag in ("article", "main") and merit(one)[-1]]
-        self._mark(sorted(marked, key=merit)[-1:], ARTICLE)
+        def best(tag: str) -> list[_Element]:
+            """The element of this kind with the page's title, or else with the most text, if there is any."""
+            found = [one for one in self._closed if one.tag == tag and prose[one.end] > prose[one.start]]
+            found.sort(key=lambda one: (titles[one.end] > titles[one.start], prose[one.end] - prose[one.start]))
+            return found[-1:]
+
+        for main in best("main"):
+            self._mark([(0, main.start), (main.end, len(texts))], FURNITURE)
+        # An article without the title that holds little of the page is a teaser; one within another is a comment.
+        for article in best("article"):
+            start, end = article.start, article.end
+            if titles[end] > titles[start] or 4 * (prose[end] - prose[start]) >= prose[-1]:
+                self._mark([(start, end)], ARTICLE)
+                inner = (one for one in self._closed if one.tag == "article" and start < one.start < end)
+                self._mark([(one.start, one.end) for one in inner], FURNITURE)
         return self._blocks
 
-    def _mark(self, elements: list[_Element], bit: int) -> None:
+    def _mark(self, spans: list[tuple[int, int]], bit: int) -> None:
         reached = 0
-        for start, end in sorted((element.start, element.end) for element in elements):
+        for start, end in sorted(spans):
             for block in range(max(start, reached), end):
                 self._blocks.flags[block] |= bit
             reached = max(reached, end)
