@@ -40,7 +40,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:
