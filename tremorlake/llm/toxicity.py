@@ -30,12 +30,14 @@ MAX_TRAINING_BYTES = 96 << 20
 MAX_CUES = 2_000
 
 STEM_LENGTHS = range(3, 9)
-# A cue occurs in this many toxic documents at least, with this G statistic (p < 0.01).
+# A cue occurs in this many toxic documents at least, and the distinct sentences that hold it lean towards toxic
+# documents with this G statistic. No document counts for more sentences than the last number.
 MIN_TOXIC_DOCUMENTS = 2
-MIN_ASSOCIATION = 6.6
+MIN_ASSOCIATION = 10.0
+SENTENCES_PER_DOCUMENT = 5
 
 _PLAIN_LOGIT = -2.0
-_PENALTY = 1.0
+_ASSOCIATION_AT_UNIT_PENALTY = 20.0
 _STEPS, _STEP_SIZE = 400, 0.2
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: int, end: int, score: double, text: string>>>"
 
@@ -120,8 +122,8 @@ def fit_toxicity(
     Null ids and labels are left out, an id with both labels is toxic, and repeated rows count once. Without
     toxic examples, every text gets the same low score.
     """
-    sample, toxic, clean = _training_sample(documents, labels, max_documents, max_bytes)
-    cues = _telling_features(sample, toxic, clean, max_cues)
+    sample, toxic_share = _training_sample(documents, labels, max_documents, max_bytes)
+    cues, associations = _telling_features(sample, toxic_share, max_cues)
 
     def instances(texts: list[str]) -> list[tuple]:
         sentences = Sentences(texts)
@@ -138,15 +140,15 @@ def fit_toxicity(
         document=opens.value_parent_indices().to_numpy()[is_first],
         sentence=np.cumsum(is_first) - 1,
         cue=cue.flatten().to_numpy(),
-        cues=len(cues),
+        penalties=(_ASSOCIATION_AT_UNIT_PENALTY / associations) ** 2,
     )
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
 def _training_sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
-) -> tuple[DataFrame, int, int]:
-    """Stored (lot, toxic, text) rows, and how many of them are toxic and clean."""
+) -> tuple[DataFrame, float]:
+    """Stored (lot, toxic, text) rows, and the share of them that is toxic, kept off 0 and 1."""
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
@@ -165,48 +167,64 @@ def _training_sample(
     )
     rows = sorted(sample.select("lot", "toxic", F.octet_length("text").alias("size")).collect())
     fitting = [row for row, total in zip(rows, accumulate(row.size for row in rows), strict=True) if total <= max_bytes]
-    toxic = sum(row.toxic for row in fitting)
-    return sample.where(F.col("lot") <= fitting[-1].lot if fitting else F.lit(False)), toxic, len(fitting) - toxic
+    toxic_share = (sum(row.toxic for row in fitting) + 0.5) / (len(fitting) + 1)
+    return sample.where(F.col("lot") <= fitting[-1].lot if fitting else F.lit(False)), toxic_share
+
+
+def _feature_counts(texts: list[str], toxic: np.ndarray) -> pa.RecordBatch:
+    """Per feature: the toxic documents that have it, and the sentences that it counts for in toxic and clean ones."""
+    sentences = Sentences(texts)
+    features, sentence = sentences.features()
+    wording = sentences.words.hash_spans(sentences.starts, sentences.ends)
+    is_first = np.zeros(len(wording), bool)
+    is_first[np.unique(hash_rows([wording, sentences.text]), return_index=True)[1]] = True
+    features, text = features[is_first[sentence]], sentences.text[sentence[is_first[sentence]]]
+    distinct, number = np.unique(features, return_inverse=True)
+    pairs, counts = np.unique(number * len(texts) + text, return_counts=True)
+    (number, text), counts = np.divmod(pairs, len(texts)), np.minimum(counts, SENTENCES_PER_DOCUMENT)
+    amounts = {"documents": toxic[text], "toxic": counts * toxic[text], "clean": counts * ~toxic[text]}
+    sums = {name: np.bincount(number, amount, len(distinct)).astype(np.int64) for name, amount in amounts.items()}
+    return pa.record_batch({"feature": distinct, **sums})
+
+
+def _telling_features(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that speak most clearly for a toxic label, and the G statistic of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"], 1 << 20):
+                yield _feature_counts(texts, batch["toxic"][rows].to_numpy(zero_copy_only=False))
 
+    toxic, clean = F.col("toxic"), F.col("clean")
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> np.ndarray:
-    """The features whose presence in a document speaks most clearly for a toxic label."""
+    def surprise(seen: Column, share: float) -> Column:
+        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / (share * (toxic + clean)))
 
-    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"], 1 << 20):
-                sentences = Sentences(texts)
-                features, sentence = sentences.features()
-                _, once = np.unique(hash_rows([features, sentences.text[sentence]]), return_index=True)
-                is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[sentences.text[sentence[once]]]
-                distinct, number, both = np.unique(features[once], return_inverse=True, return_counts=True)
-                in_toxic = np.bincount(number[is_toxic], minlength=len(distinct))
-                yield pa.record_batch({"feature": distinct, "toxic": in_toxic, "clean": both - in_toxic})
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
-
-    a, b = F.col("toxic"), F.col("clean")
-    association = 2 * (log_likelihood(a, toxic) + log_likelihood(b, clean) - log_likelihood(a + b, toxic + clean))
     telling = (
         sample.select("toxic", "text")
-        .mapInArrow(presence, "feature long, toxic long, clean long")
+        .mapInArrow(count, "feature long, documents long, toxic long, clean long")
         .groupBy("feature")
-        .agg(F.sum(a).alias("toxic"), F.sum(b).alias("clean"))
-        .where((a >= MIN_TOXIC_DOCUMENTS) & (a * clean > b * toxic) & (association >= MIN_ASSOCIATION))
-        .orderBy(association.desc(), "feature")
+        .agg(*[F.sum(name).alias(name) for name in ("documents", "toxic", "clean")])
+        .where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & (toxic > toxic_share * (toxic + clean)))
+        .select("feature", (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("association"))
+        .where(F.col("association") >= MIN_ASSOCIATION)
+        .orderBy(F.desc("association"), "feature")
         .limit(max_cues)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(telling.toArrow()["feature"].to_numpy())
+    return telling["feature"].to_numpy(), telling["association"].to_numpy()
 
 
 def _maximise_likelihood(
-    toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, cue: np.ndarray, cues: int
+    toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, cue: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weights and leak by Adam. Weights stay non-negative, and an L1 penalty brings needless ones to zero.
+    """Weights and leak by Adam. Weights stay non-negative, and L1 `penalties` bring needless ones to zero.
 
+    A well-attested cue has a small penalty (Zou, 2006), so a chance companion of it can't take its place.
     `toxic` has a value per document and `document` one per sentence; `sentence` and `cue` are pairs.
     """
+    cues = len(penalties)
     values = np.append(np.full(cues, 0.5), np.log(0.01))
     mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
     for step in range(1, _STEPS + 1):
@@ -216,7 +234,7 @@ def _maximise_likelihood(
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_evidence = by_hazard[document] / (1 + np.exp(-_PLAIN_LOGIT - evidence))
         # One imagined clean document keeps the leak small where there are no labels at all.
-        gradient = np.append(np.bincount(cue, by_evidence[sentence], cues) + _PENALTY, leak * (by_hazard.sum() + 1))
+        gradient = np.append(np.bincount(cue, by_evidence[sentence], cues) + penalties, leak * (by_hazard.sum() + 1))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         values = values - _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-3)
         values[:-1] = np.maximum(values[:-1], 0)
