@@ -8,9 +8,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
-from itertools import takewhile
 from pathlib import Path
-from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -150,23 +148,11 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Counts the rows that the block's jobs have `read` from files and `shuffled`, once it has ended."""
-    context, moved = spark.sparkContext, SimpleNamespace()
-
-    def stages() -> Iterator:
-        """Newest first."""
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        every, no_quantiles = spark._jvm.java.util.ArrayList(), context._gateway.new_array(spark._jvm.double, 0)
-        listed = context._jsc.sc().statusStore().stageList(every, False, False, no_quantiles, every)
-        return (listed.apply(number) for number in range(listed.size()))
-
-    before = next((stage.stageId() for stage in stages()), -1)
-    yield moved
-    ran = list(takewhile(lambda stage: stage.stageId() > before, stages()))
-    moved.read = sum(stage.inputRecords() for stage in ran)
-    moved.shuffled = sum(stage.shuffleWriteRecords() for stage in ran)
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scan decodes before any filter."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

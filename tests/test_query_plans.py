@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import T0, configured, frame, plan_of, quake, rows_moved, tuples
+from tests.support import T0, configured, frame, plan_of, quake, rows_scanned, tuples
 from tremorlake.functions.times import DAY_MS
 from tremorlake.models.fact import fact_seismic_event
 from tremorlake.models.marts import FACT
@@ -60,18 +60,16 @@ def test_a_filter_on_the_day_skips_files_of_the_main_table_and_of_the_fact_view(
     (view,) = publish_views(warehouse, {FACT: fact}).values()
     for one_day in (view.where("date_key = DATE '2026-06-01'"), main.where(f"time < {T0 + DAY_MS}")):
         assert re.search(r"PushedFilters: .*(EqualTo\(date_key|LessThan\(time)", plan_of(one_day))
-        with rows_moved(spark) as moved:
-            assert one_day.count() == 500
-        assert moved.read <= 1_500
+        assert one_day.count() == 500 <= rows_scanned(one_day) <= 1_500
 
 
 def test_a_few_ids_are_looked_up_without_reading_the_others(spark, warehouse):
     ids = spark.range(200_000).selectExpr("string(id) AS id")
     main = warehouse.main.append(frame(spark, [quake("a")]).drop("id").join(ids)).rows
     batch = frame(spark, [quake("77"), quake("new")])
-    with rows_moved(spark) as moved:
-        assert tuples(new_rows(batch, prune_to(main, batch, "id"), "id"), "id") == [("new",)]
-    assert moved.read <= 50_000
+    pruned = prune_to(main, batch, "id")
+    assert tuples(new_rows(batch, pruned, "id"), "id") == [("new",)]
+    assert 0 < rows_scanned(pruned) <= 50_000
 
 
 def test_the_copies_of_a_near_join_are_never_broadcast(spark, odd_dir):

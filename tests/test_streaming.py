@@ -21,7 +21,6 @@ from tests.support import (
     quake,
     read_rows,
     response,
-    rows_moved,
     tuples,
     write_table,
 )
@@ -197,15 +196,20 @@ def test_a_backlog_of_responses_is_loaded_range_by_range_in_fetch_order(spark, t
     assert "should have come before" in caplog.text
 
 
-def test_an_endless_burst_costs_each_batch_the_same(spark, tmp_path):
-    inbox, shuffled_rows = Inbox(spark, tmp_path), []
-    for number in range(6):
+def test_an_endless_burst_joins_as_few_earlier_rows_in_every_batch(spark, tmp_path, monkeypatch):
+    inbox, placed, joined = Inbox(spark, tmp_path), neighbours._placed, []
+
+    def counting(rows, slots):
+        joined[-1] += rows.count()
+        return placed(rows, slots)
+
+    monkeypatch.setattr(neighbours, "_placed", counting)
+    for number in range(5):
+        joined.append(0)
         rows = [quake(f"e{n}", time=T0 + n * HOUR_MS // 50) for n in range(200 * number, 200 * number + 210)]
-        with rows_moved(spark) as moved:
-            bursts = neighbours.swarms(inbox.deliver(rows), str(tmp_path / "out")).run()
-        shuffled_rows.append(moved.shuffled)
-    assert tuples(bursts, "events") == [(1210,)]
-    assert shuffled_rows[-1] < shuffled_rows[1] + 100
+        bursts = neighbours.swarms(inbox.deliver(rows), str(tmp_path / "out")).run()
+    assert tuples(bursts, "events") == [(1010,)]
+    assert joined == [210, 220, 220, 220, 220]
 
 
 def test_the_revisions_of_a_hot_major_event_match_others_but_not_each_other(spark, tmp_path):

@@ -136,24 +136,24 @@ def _counted(bursts: DataFrame, arrived: DataFrame, history: _History, batch: in
     """Add `events`. Earlier rows are moved only if they are of a smaller burst or have a candidate's id."""
     burst, in_core = [*_CELL, "first_ms"], F.col("time").between(F.col("core.first_ms"), F.col("core.last_ms"))
     slots = bursts.select(*burst, "core", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))).alias("slot"))
-
-    def placed(rows: DataFrame, among: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", _slot("time")).join(among, [*_CELL, "slot"])
-
-    candidates = placed(arrived, slots).select(*burst, "id")
+    candidates = _placed(arrived, slots).select(*burst, "id")
     if not (cored := bursts.where("core IS NOT NULL")).isEmpty():
         beside_core = slots.where(~F.col("slot").between(_slot("core.first_ms"), _slot("core.last_ms")))
         start = F.col("slot") * SWARM_PAUSE_MS
-        smaller = placed(history.around(beside_core, start, start).where(F.col("batch") < batch), beside_core)
+        smaller = _placed(history.around(beside_core, start, start).where(F.col("batch") < batch), beside_core)
         candidates = materialize(candidates.unionByName(smaller.select(*burst, "id")).distinct())
         earlier = history.around(cored, F.col("core.first_ms"), F.col("core.last_ms")).where(F.col("batch") < batch)
         namesakes = narrow_to(prune_to(earlier, candidates, "id"), candidates, [*_CELL, "id"])
-        members = placed(namesakes, slots).where(in_core).select(*burst, "id").distinct()
+        members = _placed(namesakes, slots).where(in_core).select(*burst, "id").distinct()
         candidates = candidates.join(members, [*burst, "id"], "left_anti")
     gained = candidates.groupBy(*burst).agg(F.count_distinct("id").alias("gained"))
     return bursts.join(gained, burst, "left").withColumn("events", F.zeroifnull("core.events") + F.zeroifnull("gained"))
 
 
+def _placed(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", _slot("time")).join(slots, [*_CELL, "slot"])
+
+
 def _slot(time: str) -> Column:
     """Slots are as long as the longest pause, so all rows of a cell's slot are in one burst."""
     return floor_div(time, SWARM_PAUSE_MS)
