@@ -66,6 +66,7 @@ SINGLE_PAGES = {
     "<p>out<article><header><h1>T</h1>me</header><ul><li>a<li>b</ul><form>Mail<input></form></article>": "T\n\na\n\nb",
     "<form><h1>T</h1><p>In a form<button>Go</button><p hidden>h<p style='display: none'>n": "T\n\nIn a form",
     "<main><article><h1>T</h1><p>See <a href=x>this</a></article><article>A longer teaser</article>": "T\n\nSee this",
+    f"a&#{'9' * 5_000};": "a\ufffd",
     "<article></article><div class=ad>Buy</div>": "",
     "<div>" * 20_000 + "deep" + "</span></p>" * 20_000: "deep",
     "<p>" + "long " * 300_000: " ".join(["long"] * 300_000),

@@ -221,7 +221,7 @@ def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), part_by
     `text` is the kept blocks in page order, parted by two line breaks; `repeated_blocks` counts those that other
     pages of the host share. A null or empty html gives an empty text. A page whose URL is null or names no host
     is compared with no other. Repeated rows each get a result, and pages with equal html count as one page.
-    Other columns are ignored.
+    A page of any length is read whole, an empty table gives no rows, and other columns are ignored.
     """
     page = F.xxhash64("html")
     host = F.coalesce(F.nullif(F.array_join(host_labels("url"), "."), F.lit("")), F.concat(F.lit("/"), F.hex(page)))

@@ -36,6 +36,8 @@ _FURNITURE_NAME = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display:\s*none|visibility:\s*hidden""")
+# A character number too long for Python to read, and far beyond any character.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 # A comment, a declaration, an element whose content is never shown as text, or a tag.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -71,7 +73,7 @@ class Blocks:
 
 def split_blocks(html: str) -> Blocks:
     """Character references are decoded, and white space within a block, `<br>` included, becomes one space."""
-    reader, parts = _Reader(), _MARKUP.split(html)
+    reader, parts = _Reader(), _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if slash:

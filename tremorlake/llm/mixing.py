@@ -110,7 +110,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     `taken` counts the words that the mix takes, repeats included. A source's add up to its target, rounded,
     so one document per source may be cut short in its last epoch. Null is a source like any other, and null or
-    empty texts have size 0. Repeated rows are separate documents. Other columns are ignored, and reruns agree.
+    empty texts have size 0. Long ones are counted whole, and repeated rows are separate documents. An empty
+    table gives no rows, other columns are ignored, and reruns agree.
     """
     sized = materialize(
         documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"))

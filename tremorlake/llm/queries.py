@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.llm.boilerplate import extract_main_text
 from tremorlake.llm.decontamination import find_contamination
@@ -45,7 +46,9 @@ QUALIFY rank <= 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its listed columns in their listed types, and any others as they are."""
+    declared = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TABLES[name])}
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").withColumns(declared)
 
 
 def _fold(folds: int) -> Column:

@@ -38,7 +38,8 @@ def top_inner_products(
     Both inputs have (vec_id, vector), a vector being an array of whole numbers; other columns are ignored.
     Ties go to the smaller vec_id, and with `skip_own_id` a query never finds its own id. A shorter vector
     is filled up with zeros. Rows with a null id, vector or component take no part. Repeated rows count once,
-    and of the vectors that share an id, the best pair counts. A score beyond 64 bits is an error.
+    and of the vectors that share an id, the best pair counts. If either side is empty there are no rows.
+    A score beyond 64 bits is an error.
     """
     (queries, query_blocks), (data, data_blocks) = (_blocked(rows, block_rows) for rows in (queries, data))
 

@@ -53,7 +53,8 @@ def find_candidates(documents: DataFrame, path: Column | str | None = None) -> D
     """(doc_id, start, value, before, after, path) for every candidate in the whole texts of (doc_id, text).
 
     `start` counts code points from 0, and `path` is the column that says where a text came from, if any does.
-    Null and empty texts have no candidates, null ids are passed on, and repeated rows count once.
+    Null and empty texts have no candidates, null ids are passed on, and repeated rows count once. An empty
+    table gives no rows, and other columns are ignored.
     """
     parts = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _as_text(path).alias("path"), dissect("text").alias("parts")
@@ -131,7 +132,10 @@ def redact_secrets(
     threshold: float = THRESHOLD,
     mask: str = MASK,
 ) -> DataFrame:
-    """Every row with all its columns, and with `mask` in place of each secret in `text`. A null text stays null."""
+    """Every row, repeated or not, with all its columns and with `mask` in place of each secret in its whole `text`.
+
+    A score equal to `threshold` makes a secret. Null and empty texts stay as they are, and a null path is no path.
+    """
     rows = documents.select(F.struct("*").alias("row"), _as_text(path).alias("path"), dissect("text").alias("parts"))
     rows = forest.with_scores(rows, candidates(F.col("parts"), F.col("path")))
     values = F.zip_with("parts.values", "scores", lambda own, score: F.when(score >= threshold, mask).otherwise(own))

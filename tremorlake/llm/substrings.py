@@ -184,7 +184,8 @@ def remove_repeats(documents: DataFrame, match_bytes: int = MATCH_BYTES, shard_b
     Texts are taken as UTF-8 bytes, so a cut may split a character; `make_valid_utf8(string(kept))` gives text.
     Strings are judged on the input, never cross documents, and may repeat freely within one. A null text is
     empty. Rows that share an id count as one document: each loses the ranges found in any of them. A row
-    with a null id is neither earlier nor later than another, and stays whole. Other columns are ignored.
+    with a null id is neither earlier nor later than another, and stays whole. A text of any length is
+    searched whole, an empty table gives no rows, and other columns are ignored.
     """
     return cut_spans(documents, repeated_spans(documents, plan_layout(documents, match_bytes, shard_bytes)))
 

@@ -244,7 +244,8 @@ def _maximise_likelihood(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, score, offending) for each row of (doc_id, text), repeated or not, from its text alone.
 
-    A null or empty text gets the score of the leak. Other columns are ignored.
+    A null or empty text gets the score of the leak, and a long one is scored whole. Sentences that tie as the
+    worst are all named. An empty table gives no rows, and other columns are ignored.
     """
     return documents.select("doc_id", model.assess("text", threshold).alias("found")).select("doc_id", "found.*")
 

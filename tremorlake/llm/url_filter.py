@@ -121,6 +121,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, ruling: str = "rulin
     The pattern with the longest host decides, then that with the longest path; so "allow" makes exceptions.
     The host's case, scheme, user, port, query and fragment don't matter. No entry covers a null or malformed
     URL, or a null time. Repeated rows stay. All columns are kept, but for one that is named like `ruling`.
+    An empty list covers nothing, no captures give no rows, and a URL may be of any length.
     """
     judged = _with_rulings(captures, entries)
     return judged.select(F.col("row").withField(f"`{ruling}`", F.col("ruling")).alias("row")).select("row.*")
