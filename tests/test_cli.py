@@ -43,6 +43,7 @@ def test_build_refresh_query_check_and_release(run, tmp_path, documents, countri
     assert {"a@Bel", "b@Dorn"} <= set(run("sql", *where, star).replace("|", " ").split())
     assert run("freshness", *where).count("pass") == 2
     assert "failed" in run("release", *where, *countries, "--fail-fast", status=1)
+    assert "added" not in run("diff", *where, "--against", "test")
 
 
 def test_a_watcher_goes_on_where_it_stopped(run, tmp_path, documents, countries):
@@ -68,7 +69,7 @@ def test_compacting_the_main_table_makes_no_watcher_count_twice(spark, run, tmp_
 def test_backfill_from_a_table_of_responses(run, tmp_path):
     write_table(tmp_path / "archive.parquet", "feed_responses", [response(1, feature("a")), response(2, day=2)])
     assert run("backfill", "--root", tmp_path, "--feed-table", tmp_path / "archive.parquet").count("SUCCESS") == 2
-    assert run("compact", "admin", "audit", "--root", tmp_path) == "2 rows rewritten.\n"
+    assert run("compact", "admin", "audit", "--root", tmp_path) == "2 rows rewritten, from 1 files into 1.\n"
 
 
 def test_ready_made_queries_are_listed_and_written(spark, run, tmp_path, odd_dir):

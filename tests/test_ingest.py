@@ -15,6 +15,7 @@ from tremorlake.ingest.load import FetchFailed, ingest, insert_new, load_batch
 from tremorlake.ingest.recovery import restart_drill
 from tremorlake.ingest.revisions import merge_revisions, merged_rows
 from tremorlake.ingest.screening import KnownIds
+from tremorlake.ingest.widths import BatchRefused
 from tremorlake.sources.inputs import read_inputs
 from tremorlake.sources.schemas import EVENT, LOAD_TIME, RAW
 from tremorlake.sources.service import EventService
@@ -162,11 +163,15 @@ def test_a_load_that_stopped_between_two_dates_is_finished_by_the_next(spark, tm
         assert tuples(folders.read(), *RAW) == tuples(batch)
 
 
-def test_a_load_can_be_told_to_refuse_long_texts(spark, warehouse):
-    responses = feed(spark, response(1, feature("a", alert="far too long an alert")))
-    with pytest.raises(ValueError, match="too long for these columns: alert"):
-        ingest(warehouse, responses, enforce_widths=True)
-    assert (ids(warehouse.main), tuples(warehouse.audit.read(), "status")) == ([], [("FAILURE",)])
+def test_a_load_can_refuse_long_texts_or_set_their_rows_aside(spark, warehouse):
+    responses = feed(spark, response(1, feature("a", T0 + 5000, alert="far too long an alert"), feature("b")))
+    with pytest.raises(BatchRefused, match="1 of 2 rows") as refusal:
+        ingest(warehouse, responses, long_texts="refuse")
+    assert (ids(warehouse.main), tuples(warehouse.audit.read(), "error_message")) == ([], [(str(refusal.value),)])
+    for _ in range(2):
+        ingest(warehouse, responses, long_texts="set_aside")
+    assert ids(warehouse.main) == ids(warehouse.landing) == ["b"]
+    assert tuples(warehouse.overlong_rows.read(), "id", "alert") == [("a", "far too long an alert")]
     assert ingest(warehouse, responses).added.count == 1
 
 

@@ -196,6 +196,25 @@ def test_a_backlog_of_responses_is_loaded_range_by_range_in_fetch_order(spark, t
     assert "should have come before" in caplog.text
 
 
+def test_followers_miss_and_repeat_nothing_whenever_their_table_is_compacted(spark, warehouse):
+    main = warehouse.main
+
+    def counted(name: str) -> list[tuple]:
+        return tuples(events.quality_monitor(*main.follow(warehouse.folder("marts", name))).run(), "row_count")
+
+    main.append(frame(spark, [quake("a")]))
+    assert counted("early") == [(1,)]
+    main.append(frame(spark, [quake("b")]))
+    compacted = main.compact()
+    main.append(frame(spark, [quake("c")]))
+    assert (compacted.files_before, compacted.files_after, counted("late")) == (2, 1, [(3,)])
+    main.compact()
+    main.append(frame(spark, [quake("d")]))
+    assert counted("early") == counted("late") == [(4,)]
+    main.replace(frame(spark, [quake("e")]))
+    assert counted("early") == [(1,)]
+
+
 def test_an_endless_burst_joins_as_few_earlier_rows_in_every_batch(spark, tmp_path, monkeypatch):
     inbox, placed, joined = Inbox(spark, tmp_path), neighbours._placed, []
 

@@ -6,18 +6,22 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pkgutil import resolve_name
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import SECOND_MS
 from tremorlake.ingest.backfill import replay_daily
 from tremorlake.ingest.load import Feed, ingest
+from tremorlake.ingest.widths import LongTexts
+from tremorlake.models.diff import diff_warehouses
 from tremorlake.models.presentation import open_views
 from tremorlake.places.extraction import PlaceExtractor, hosted_model, reply_store
 from tremorlake.places.gazetteer import PlaceDescriber, gazetteer
 from tremorlake.plans.build import build
-from tremorlake.plans.release import release
+from tremorlake.plans.release import outcomes_frame, promote
 from tremorlake.quality.raw import freshness
 from tremorlake.queries import all_queries, summary
 from tremorlake.scratch import temporary_scratch
@@ -55,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(args: Namespace) -> None:
     """Load the feed's new events, from the last resume point on."""
-    print(ingest(_warehouse(args), _feed(args), step_ms=args.step_ms, enforce_widths=args.enforce_widths).message)
+    print(ingest(_warehouse(args), _feed(args), step_ms=args.step_ms, long_texts=args.long_texts).message)
 
 
 def _backfill(args: Namespace) -> None:
@@ -78,9 +82,16 @@ def _refresh(args: Namespace) -> None:
 def _release(args: Namespace) -> int:
     """Ingest any feed given, then rebuild, skipping what depends on a failed check. Exits with 1 on a failure."""
     feed = _feed(args) if args.service or args.feed_files or args.feed_table else None
-    report = release(_warehouse(args), _magnitude_types(args), _describer(args), feed=feed, fail_fast=args.fail_fast)
-    _show(report.to_frame(_session(args)))
-    return int(report.failed)
+    stages = [(_warehouse(args).environment(env), feed) for env in (ENVIRONMENTS if args.all_envs else [args.env])]
+    reports = promote(stages, _magnitude_types(args), partial(_describer, args), fail_fast=args.fail_fast)
+    _show(outcomes_frame(_session(args), reports))
+    return int(any(report.failed for report in reports.values()))
+
+
+def _diff(args: Namespace) -> None:
+    """Show the mart rows that this environment has gained, lost or changed against another."""
+    warehouse = _warehouse(args)
+    _show(diff_warehouses(warehouse.environment(args.against), warehouse), args.output)
 
 
 def _freshness(args: Namespace) -> None:
@@ -91,7 +102,8 @@ def _freshness(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Gather the many small parts of a table into one. No job may write the table meanwhile."""
-    print(f"{_warehouse(args).table(args.layer, args.table).compact().count} rows rewritten.")
+    done = _warehouse(args).table(args.layer, args.table).compact()
+    print(f"{done.count} rows rewritten, from {done.files_before} files into {done.files_after}.")
 
 
 def _stream(args: Namespace) -> None:
@@ -102,8 +114,7 @@ def _stream(args: Namespace) -> None:
 def _watch(args: Namespace) -> None:
     """Follow the main table with a streaming job, which goes on where it last stopped."""
     warehouse = _warehouse(args)
-    rows = warehouse.main.read_stream()
-    folder = warehouse.main.follower_folder(warehouse.folder("marts", f"live_{args.job}"))
+    rows, folder = warehouse.main.follow(warehouse.folder("marts", f"live_{args.job}"))
     if args.job in WATCHERS:
         job = WATCHERS[args.job](rows, folder)
     else:
@@ -156,10 +167,11 @@ def _countries(args: Namespace) -> DataFrame:
     return read_countries(_session(args), args.countries)
 
 
-def _describer(args: Namespace) -> PlaceDescriber:
+def _describer(args: Namespace, warehouse: Warehouse | None = None) -> PlaceDescriber:
     if not args.place_model:
         return gazetteer(_countries(args))
-    return PlaceExtractor(reply_store(_warehouse(args)), hosted_model(args.place_model, resolve_name(args.place_model)))
+    model = hosted_model(args.place_model, resolve_name(args.place_model))
+    return PlaceExtractor(reply_store(warehouse or _warehouse(args)), model)
 
 
 def _show(rows: DataFrame, output: str | None = None) -> None:
@@ -196,12 +208,14 @@ def _parser() -> ArgumentParser:
     load.add_argument(
         "--step-ms", type=int, default=SECOND_MS, help="resume this long after the newest event; negative to overlap"
     )
-    load.add_argument("--enforce-widths", action="store_true", help="fail on a text too long for its column")
+    load.add_argument("--long-texts", choices=get_args(LongTexts), default="keep", help="for texts beyond their width")
     add(_backfill, warehouse, _feed_options(live=False))
     add(_build, warehouse, _feed_options(live=True), lookups, model)
     add(_refresh, warehouse, lookups, model, trigger)
     gated = add(_release, warehouse, _feed_options(live=True, required=False), lookups, model)
     gated.add_argument("--fail-fast", action="store_true")
+    gated.add_argument("--all-envs", action="store_true", help="release dev, test and prod in turn, until one fails")
+    add(_diff, warehouse, output).add_argument("--against", choices=ENVIRONMENTS, required=True)
     add(_freshness, warehouse)
     compact = add(_compact, warehouse)
     compact.add_argument("layer", choices=LAYERS)

@@ -9,7 +9,7 @@ from tremorlake.folders import Folder, OwnFolder
 from tremorlake.functions.times import date_of
 from tremorlake.operators.joins import narrow_to, new_rows, union_all
 from tremorlake.scratch import materialize
-from tremorlake.session import default_settings, small_frame
+from tremorlake.session import default_settings, listing_settings, small_frame
 from tremorlake.sources.schemas import RAW, ddl
 
 _SCHEMA = ddl({**RAW, "event_date": "date"})
@@ -25,9 +25,7 @@ class DateFolders:
         """The rows as of now. A filter on `event_date` skips the other folders."""
         if not Folder(self.spark, self.folder).exists():
             return small_frame(self.spark, [], _SCHEMA)
-        # Spark would otherwise start one task per folder to list them.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with default_settings(self.spark, listing_settings(self.spark)):
             return self.spark.read.schema(_SCHEMA).parquet(self.folder)
 
     def append(self, rows: DataFrame) -> None:

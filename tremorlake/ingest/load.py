@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tremorlake.functions.attributes import MIN_MAGNITUDE
 from tremorlake.functions.times import SECOND_MS, from_epoch_ms
 from tremorlake.ingest.audit import FIRST_START_MS, Run, resume_after
+from tremorlake.ingest.widths import LongTexts, WidthCount, fitting_rows
 from tremorlake.operators.joins import new_rows
 from tremorlake.sources.feed import sift_feed
-from tremorlake.sources.schemas import LOAD_TIME, RAW_WIDTHS
+from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.service import EventService
 from tremorlake.sources.tables import Table, Written
 from tremorlake.sources.warehouse import Warehouse
@@ -35,11 +36,12 @@ class FetchFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load added to the main table, its stored audit row, and its status text."""
+    """What a load added to the main table, its stored audit row, its status text, and any count of long texts."""
 
     added: Written
     entry: DataFrame
     message: str
+    widths: WidthCount | None = None
 
 
 def in_scope(start_ms: Column | int = FIRST_START_MS, min_magnitude: float = MIN_MAGNITUDE) -> Column:
@@ -66,32 +68,28 @@ def ingest(
     *,
     min_magnitude: float = MIN_MAGNITUDE,
     step_ms: int = SECOND_MS,
-    enforce_widths: bool = False,
+    long_texts: LongTexts = "keep",
 ) -> LoadResult:
     """Load the feed's events from the resume point on. A failure is logged and then raised.
 
     Unusable responses are set aside. From a service they also fail the load, so that the next one
-    asks for the same period again. With `enforce_widths`, so does a text longer than its column is declared to be.
+    asks for the same period again. `long_texts` says what becomes of rows beyond the declared widths.
     """
+    widths = None
 
     def fetch(start_ms: int) -> DataFrame:
+        nonlocal widths
         live = isinstance(feed, EventService)
         responses = feed.fetch(warehouse.spark, start_ms, min_magnitude) if live else feed
         sifted = sift_feed(responses, in_scope(start_ms, min_magnitude))
         rejected = set_aside(warehouse, sifted.unusable)
         if live and rejected.count:
             raise FetchFailed(f"Unusable responses: {rejected.count}. They are in the table rejected_responses.")
-        if enforce_widths:
-            _refuse_long_texts(sifted.events)
-        return sifted.events.withColumn(LOAD_TIME, F.current_timestamp())
+        batch, widths = fitting_rows(warehouse, sifted.events.withColumn(LOAD_TIME, F.current_timestamp()), long_texts)
+        return batch
 
-    return _load(warehouse, fetch, step_ms, None)
-
-
-def _refuse_long_texts(events: DataFrame) -> None:
-    longest = events.agg(*[F.max(F.length(name)).alias(name) for name in RAW_WIDTHS]).first()
-    if too_long := [name for name, width in RAW_WIDTHS.items() if (longest[name] or 0) > width]:
-        raise ValueError(f"Texts are too long for these columns: {', '.join(too_long)}.")
+    result = _load(warehouse, fetch, step_ms, None)
+    return replace(result, widths=widths)
 
 
 def load_batch(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.ingest import audit, backfill, load, recovery, revisions, screening
 from tremorlake.ingest.date_folders import DateFolders
+from tremorlake.ingest.widths import BatchRefused, LongTexts
 from tremorlake.sources.inputs import read_input, read_inputs
 from tremorlake.sources.schemas import LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
@@ -25,6 +26,35 @@ def ingest_audit_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.entry.drop("last_query_time").withColumn("message", F.lit(result.message))
 
 
+def ingest_strict_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with text widths enforced: first refusing a batch with long texts, then setting those rows aside."""
+    responses, log, raw = read_inputs(spark, data_dir, "feed_responses", "ingest_audit", "quake_raw")
+    warehouse = Warehouse.scratch(spark, main=raw, audit=log)
+
+    def attempt(number: int, long_texts: LongTexts) -> DataFrame:
+        try:
+            widths = load.ingest(warehouse, responses, long_texts=long_texts).widths
+        except BatchRefused as refusal:
+            widths = refusal.widths
+        return (
+            warehouse.audit.read()
+            .orderBy(F.desc("load_id"))
+            .limit(1)
+            .selectExpr(
+                f"{number} AS attempt",
+                "load_id",
+                "status",
+                f"{widths.batch_rows}L AS batch_rows",
+                f"{widths.too_long_rows}L AS too_long_rows",
+                "bigint(new_rows_ingested) AS new_rows_ingested",
+                "last_updated_time",
+                f"{warehouse.main.read().count()}L AS main_rows",
+            )
+        )
+
+    return attempt(1, "refuse").unionByName(attempt(2, "set_aside"))
+
+
 def ingest_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the archived feed as one load per day, and return the audit trail."""
     trail = backfill.replay_daily(Warehouse.scratch(spark), read_input(spark, data_dir, "feed_responses"))

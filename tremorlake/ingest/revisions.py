@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.joins import lookup, narrow_to, prune_to
+from tremorlake.operators.joins import lookup, narrow_to, prune_to, union_all
 from tremorlake.operators.latest import latest_rows
 from tremorlake.sources.schemas import RAW
 from tremorlake.sources.upserts import IS_UPDATE, Upserts
@@ -29,9 +29,12 @@ COMPARED_COLUMNS = (
 _BY_REVISION = Upserts("id", ("updated", "time"))
 
 
-def latest_revisions(raw: DataFrame) -> DataFrame:
-    """Per non-null id, the row that was published last."""
-    return latest_rows(raw.where("id IS NOT NULL"), ["id"], _BY_REVISION.recency)
+def latest_revisions(raw: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    """Per non-null id, the row that was published last. A row of `batch` counts only if it is newer."""
+    if batch is None:
+        return latest_rows(raw.where("id IS NOT NULL"), ["id"], _BY_REVISION.recency)
+    rows = union_all([raw.withColumn("stored", F.lit(True)), batch]).where("id IS NOT NULL")
+    return latest_rows(rows, ["id"], [*_BY_REVISION.recency, "stored"]).drop("stored")
 
 
 def newer_revisions(main: DataFrame, batch: DataFrame) -> DataFrame:

@@ -69,16 +69,18 @@ def publish_views(warehouse: Warehouse, stored_marts: Mapping[str, DataFrame]) -
     return views
 
 
-def open_views(warehouse: Warehouse) -> None:
+def open_views(warehouse: Warehouse) -> dict[str, str]:
     """Make the views this session's default database. A catalog that has never held them gets them first.
 
     What they show is decided in storage: a mart that a release held back never became its table's version.
+    Returns the folder of that version for each mart that has one.
     """
     catalog, database = warehouse.spark.catalog, warehouse.database("presentation")
+    tables = {name: table for name in MARTS if (table := warehouse.table("marts", name)).exists()}
     if not catalog.databaseExists(database):
-        tables = {name: warehouse.table("marts", name) for name in MARTS}
-        publish_views(warehouse, {name: table.read() for name, table in tables.items() if table.exists()})
+        publish_views(warehouse, {name: table.read() for name, table in tables.items()})
     catalog.setCurrentDatabase(database)
+    return {name: table.location.path for name, table in tables.items()}
 
 
 def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:

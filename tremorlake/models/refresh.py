@@ -27,10 +27,19 @@ from tremorlake.sources.upserts import IS_UPDATE
 from tremorlake.sources.warehouse import Warehouse
 
 
-def refresh_marts(warehouse: Warehouse, added: DataFrame, magnitude_types: DataFrame, describe: PlaceDescriber) -> None:
+def refresh_marts(
+    warehouse: Warehouse,
+    added: DataFrame,
+    magnitude_types: DataFrame,
+    describe: PlaceDescriber,
+    *,
+    whole_events: bool = True,
+) -> None:
     """Apply the rows that whole loads have `added` to the main table. Doing so again changes nothing.
 
-    The dimensions come first, so that a reader never meets a fact row without them.
+    The dimensions come first, so that a reader never meets a fact row without them. A load brings all rows
+    of an event, so the fact can have that event only on the same date. Where `added` may hold just some rows
+    of an event, `whole_events=False` looks for it on every date.
     """
     spark, staged = warehouse.spark, {**stage_all(added), "magnitude_types": magnitude_types}
 
@@ -40,9 +49,8 @@ def refresh_marts(warehouse: Warehouse, added: DataFrame, magnitude_types: DataF
         store_mart(warehouse, name, latest_rows(rows, KEY_ATTRIBUTES[MARTS[name].key], recency))
 
     def unseen_facts() -> DataFrame:
-        # All rows of an event come with one load. So if the fact has the event already, it has it on this date.
         facts = materialize(derive_mart(spark, FACT, staged, describe))
-        stored = prune_to(warehouse.table("marts", FACT).read(), facts, "date_key")
+        stored = prune_to(warehouse.table("marts", FACT).read(), facts, "date_key" if whole_events else "event_id")
         return new_rows(facts, stored, "event_id")
 
     updates = {name: partial(refresh_combinations, name) for name in ("dim_event_classification", "dim_alert_status")}

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.models.marts import derive_marts
-from tremorlake.models.presentation import describe_views, publish_views, store_marts
+from tremorlake.ingest.revisions import latest_revisions
+from tremorlake.models.diff import diff_marts
+from tremorlake.models.marts import MARTS, derive_marts
+from tremorlake.models.presentation import describe_views, open_views, publish_views, store_marts, view_name
 from tremorlake.models.staging import stage_all
 from tremorlake.places.gazetteer import gazetteer
 from tremorlake.plans.build import build
-from tremorlake.plans.release import release
+from tremorlake.plans.release import outcomes_frame, promote, release
+from tremorlake.quality.raw import clean_events, fits_marts
 from tremorlake.quality.suites import VIEW_CHECKS, record_checks
+from tremorlake.scratch import materialize
+from tremorlake.session import run_together, small_frame
 from tremorlake.sources.inputs import read_inputs
-from tremorlake.sources.warehouse import Warehouse
+from tremorlake.sources.warehouse import ENVIRONMENTS, Warehouse
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, env: str = "dev") -> DataFrame:
@@ -30,6 +35,42 @@ def warehouse_build_gated(spark: SparkSession, data_dir: str, fail_fast: bool =
     return report.to_frame(spark)
 
 
+def warehouse_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and build behind checks in dev, test and prod in turn, until one of them fails.
+
+    Each starts with the events that pass all checks. The feed has not reached dev yet.
+    """
+    raw, log, responses = read_inputs(spark, data_dir, "quake_raw", "ingest_audit", "feed_responses")
+    methods, countries = read_inputs(spark, data_dir, "magnitude_types", "countries")
+    dev = Warehouse.scratch(spark, main=materialize(clean_events(raw).where(fits_marts())), audit=log)
+    stages = [(dev.environment(env), responses.limit(0) if env == dev.env else responses) for env in ENVIRONMENTS]
+    return outcomes_frame(spark, promote(stages, methods, lambda _: gazetteer(countries)))
+
+
+def published_views_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release sound events and then all clean ones, and after each show what a new session sees in the views."""
+    raw, methods, countries = read_inputs(spark, data_dir, "quake_raw", "magnitude_types", "countries")
+    events, home, build_of_version, rows = materialize(clean_events(raw)), Warehouse.scratch(spark), {}, []
+    for number, main in enumerate([events.where(fits_marts()), events], 1):
+        release(Warehouse(spark, home.root, name=home.name, origins={"main": main}), methods, gazetteer(countries))
+        # Under another name, even a shared catalog holds nothing of the building session.
+        later = Warehouse(spark.newSession(), home.root, name=f"{home.name}_after_{number}")
+        versions = open_views(later)
+        counts = run_together(later.spark, {mart: later.spark.table(view_name(mart)).count for mart in versions})
+        shown = {mart: build_of_version.setdefault(version, number) for mart, version in versions.items()}
+        rows += [(number, view_name(mart), shown.get(mart), counts.get(mart)) for mart in MARTS]
+    return small_frame(spark, rows, "after_build int, view_name string, shown_build int, row_count bigint")
+
+
+def marts_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that would be added, removed or changed if each event had its latest revision."""
+    raw, batch = read_inputs(spark, data_dir, "quake_raw", "quake_landing")
+    methods, countries = read_inputs(spark, data_dir, "magnitude_types", "countries")
+    merged, describe = materialize(latest_revisions(raw, batch)), gazetteer(countries)
+    staged = ({**stage_all(main), "magnitude_types": methods} for main in (raw, merged))
+    return diff_marts(*(derive_marts(spark, tables, describe) for tables in staged))
+
+
 def _published(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[str, DataFrame]]:
     raw, methods, countries = read_inputs(spark, data_dir, "quake_raw", "magnitude_types", "countries")
     warehouse = Warehouse.scratch(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from tremorlake.ingest.load import Feed, ingest
 from tremorlake.models.marts import MARTS, derive_mart
 from tremorlake.models.presentation import publish_views, view_name
 from tremorlake.models.staging import STAGING_MODELS, stage_all
+from tremorlake.operators.joins import union_all
 from tremorlake.places.gazetteer import PlaceDescriber
 from tremorlake.plans.selftest import broken_examples
 from tremorlake.quality.suites import ALL_CHECKS, record_checks
@@ -35,6 +36,8 @@ _TIERS = (
     ("magnitude_types", *STAGING_MODELS, *[name for name, mart in MARTS.items() if not mart.parents]),
     tuple(name for name, mart in MARTS.items() if mart.parents),
 )
+_TABLES = tuple(node for tier in _TIERS for node in tier)
+_NODES = (*_TABLES, *map(view_name, MARTS))
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,15 @@ class Outcome:
 
 @dataclass(frozen=True)
 class ReleaseReport:
-    """The outcome of each table and view, by name."""
+    """The outcome of each table and view, by name. After an ingest also that of 'main', and its status text."""
 
     outcomes: dict[str, Outcome]
+    message: str | None = None
 
     @property
-    def failed(self) -> bool:
-        return any(outcome.status == FAILED for outcome in self.outcomes.values())
+    def failed(self) -> list[str]:
+        """The tables that failed a check."""
+        return [node for node, outcome in self.outcomes.items() if outcome.status == FAILED]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(node, *astuple(outcome)) for node, outcome in self.outcomes.items()]
@@ -73,11 +78,12 @@ def release(
     spark = warehouse.spark
     if broken := broken_examples(spark):
         raise RuntimeError("The business rules fail their examples:\n" + "\n".join(broken))
+    outcomes, message = dict.fromkeys(_NODES, Outcome(SKIPPED)), None
     if feed is not None:
-        logger.info("Ingest into %s: %s", warehouse.env, ingest(warehouse, feed).message)
+        message = ingest(warehouse, feed).message
+        logger.info("Ingest into %s: %s", warehouse.env, message)
+        outcomes["main"] = Outcome(PASSED, 0, warehouse.main.read().count())
     staging = {"magnitude_types": magnitude_types, **stage_all(warehouse.main.read())}
-    nodes = [node for tier in _TIERS for node in tier]
-    outcomes = dict.fromkeys([*nodes, *map(view_name, MARTS)], Outcome(SKIPPED))
     stored: dict[str, DataFrame] = {}
     accept: dict[str, Callable[[], DataFrame]] = {}
 
@@ -90,7 +96,7 @@ def release(
     def ready(node: str) -> bool:
         return node in staging or all(outcomes[parent].status == PASSED for parent in MARTS[node].parents)
 
-    for tier in [(node,) for node in nodes] if fail_fast else _TIERS:
+    for tier in [(node,) for node in _TABLES] if fail_fast else _TIERS:
         written = run_together(spark, {node: partial(write, node) for node in tier if ready(node)})
         stored |= {node: table.rows for node, table in written.items()}
         failures = _failed_checks(warehouse, list(written), stored)
@@ -102,7 +108,32 @@ def release(
                 outcomes[view_name(node)] = outcomes[node]
         if fail_fast and failures:
             break
-    return ReleaseReport(outcomes)
+    return ReleaseReport(outcomes, message)
+
+
+def promote(
+    stages: Iterable[tuple[Warehouse, Feed | None]],
+    magnitude_types: DataFrame,
+    describer: Callable[[Warehouse], PlaceDescriber],
+    *,
+    fail_fast: bool = False,
+) -> dict[str, ReleaseReport]:
+    """`release` each environment with its feed, in turn. Those after the first that fails are left untouched."""
+    reports = {}
+    for warehouse, feed in stages:
+        if any(report.failed for report in reports.values()):
+            nodes = _NODES if feed is None else (*_NODES, "main")
+            reports[warehouse.env] = ReleaseReport(dict.fromkeys(nodes, Outcome(SKIPPED)))
+        else:
+            describe = describer(warehouse)
+            reports[warehouse.env] = release(warehouse, magnitude_types, describe, feed=feed, fail_fast=fail_fast)
+    return reports
+
+
+def outcomes_frame(spark: SparkSession, reports: Mapping[str, ReleaseReport]) -> DataFrame:
+    """The result of `promote`, with one row per environment and node."""
+    frames = {env: report.to_frame(spark) for env, report in reports.items()}
+    return union_all(rows.selectExpr(f"'{env}' AS environment", "*") for env, rows in frames.items())
 
 
 def _failed_checks(warehouse: Warehouse, nodes: list[str], stored: dict[str, DataFrame]) -> Counter[str]:

@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.attributes import decode, magnitude_code
+from tremorlake.functions.attributes import MIN_MAGNITUDE, decode, magnitude_code
 from tremorlake.functions.text import folded
-from tremorlake.functions.times import floor_div, to_epoch_micros, utc_date, utc_timestamp
-from tremorlake.models.dimensions import magnitude_methods
+from tremorlake.functions.times import date_of, floor_div, to_epoch_micros, utc_date, utc_timestamp
+from tremorlake.models.dimensions import in_calendar, magnitude_methods
+from tremorlake.models.events import identified_events
 from tremorlake.operators.joins import union_all
 from tremorlake.quality.suites import ACCEPTED_VALUES, RAW_RULES
 from tremorlake.session import small_frame
@@ -29,6 +30,16 @@ def broken_rules() -> Column:
     return F.expr(f"concat_ws(',', {names})")
 
 
+def clean_events(raw: DataFrame) -> DataFrame:
+    """Each event's current row, unless that breaks a rule."""
+    return identified_events(raw).where(broken_rules() == "")
+
+
+def fits_marts() -> Column:
+    """Whether a clean event also passes the checks of the fact: it is strong enough, and within the calendar."""
+    return (F.col("mag") >= MIN_MAGNITUDE) & in_calendar(date_of("time"))
+
+
 def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store clean rows and rule-breaking rows apart, and return the latter with their `reasons`."""
     tables = {side: warehouse.table("raw", f"{side}_rows") for side in ("clean", "quarantined")}

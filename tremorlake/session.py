@@ -49,6 +49,11 @@ def single_machine_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """One task per core to list many folders, in place of one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

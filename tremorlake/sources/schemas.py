@@ -63,6 +63,8 @@ EVENT = {
     **dict.fromkeys(COORDINATES, "double"),
 }
 RAW = {**EVENT, LOAD_TIME: "timestamp"}
+# A raw row with the response, and the position in it, that it came from.
+TRACED_RAW = {"response_id": "bigint", "feature_index": "int", **RAW}
 RESPONSES = {"response_id": "bigint", "fetched_at": "timestamp_ntz", "http_status": "int", "body": "string"}
 AUDIT = {
     "load_id": "bigint",

@@ -1,6 +1,7 @@
 """Parquet tables whose writes appear all at once.
 
 A table is `<folder>/v<number>/part=<name>/*.parquet`, and its highest version is the current one.
+A compaction, which changes no row, makes a subversion: `v<number>.<compactions>`.
 Each write goes to a hidden folder and is published by one rename. So a job that stops half-way
 leaves the table as it was, and a job may read the very table that it replaces. Like Spark's stream
 checkpoints, this needs a file system with atomic renames and one writer per table at a time.
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tremorlake.folders import Folder, OwnFolder
 from tremorlake.scratch import write_observed
-from tremorlake.session import default_settings, small_frame
+from tremorlake.session import default_settings, listing_settings, small_frame
 
 # The part that a version starts with.
 BASE = "base"
@@ -56,6 +58,27 @@ class Written:
     observed: Sequence = ()
 
 
+@dataclass(frozen=True)
+class Compacted(Written):
+    """The rewritten rows, with the number of files that held them before and hold them now."""
+
+    files_before: int = 0
+    files_after: int = 0
+
+
+class Version(NamedTuple):
+    number: int = 0
+    compactions: int = 0
+
+    def __str__(self) -> str:
+        return f"v{self.number:06d}" + (f".{self.compactions}" if self.compactions else "")
+
+    @classmethod
+    def all_in(cls, folder: Folder) -> list[Version]:
+        found = (re.fullmatch(r"v(\d+)(?:\.(\d+))?", name) for name in folder.names())
+        return sorted(cls(*map(int, match.groups("0"))) for match in found if match)
+
+
 class Table:
     """A stored table, with a declared `schema` or else that of the rows written.
 
@@ -91,7 +114,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of earlier versions and of candidates that were not accepted. Expiring them is up to you."""
         candidates = [self.folder / name for name in self.folder.names() if name.startswith(_CANDIDATE)]
-        return [folder.path for folder in [*map(self._version, self._numbers()[:-1]), *candidates]]
+        return [folder.path for folder in [*map(self._version, Version.all_in(self.folder)[:-1]), *candidates]]
 
     def exists(self) -> bool:
         return self._origin is not None or self.location.exists()
@@ -106,30 +129,34 @@ class Table:
         version = self._version(number)
         if version.exists():
             stored = self._scan(version, self._schema)
-            return stored if self._origin is None or number > 0 else self._origin.unionByName(stored)
+            return stored if self._origin is None or number > Version() else self._origin.unionByName(stored)
         if self._origin is not None:
             return self._origin
         if self._schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
         return small_frame(self.spark, [], self._schema.toDDL())
 
-    def read_stream(self, *, bounded: bool = True) -> DataFrame:
-        """The rows written to the current version, without `origin`, as a stream that goes on with each append."""
+    def follow(self, folder: str, *, bounded: bool = True) -> tuple[DataFrame, str]:
+        """The stored rows and every later append as a stream, and the place within `folder` for a job over it.
+
+        That place is named after the version that the job began with. The job keeps its state through any
+        compaction, whose copies of earlier rows it skips; for a replaced table, it starts afresh.
+        """
         rows = self.read()
         if not self.location.exists():
             self.append(rows.limit(0), BASE)
-        return stream_parquet(self.spark, self.location.path, rows.schema, bounded=bounded)
-
-    def follower_folder(self, folder: str) -> str:
-        """The place within `folder` for a job over `read_stream`.
-
-        A replaced table offers all its rows again. The job then starts afresh, and so counts none twice.
-        """
-        return f"{folder}/from_v{self._current():06d}"
+        current = self._current()
+        begun = [version for version in Version.all_in(Folder(self.spark, folder)) if version.number == current.number]
+        first = min(begun, default=current)
+        files = stream_parquet(self.spark, f"{self.folder.path}/{Version(first.number)}*", rows.schema, bounded=bounded)
+        path = F.col("_metadata.file_path")
+        compactions = F.zeroifnull(F.regexp_extract(path, r"\.(\d+)/part=[^/]*/[^/]*$", 1).try_cast("int"))
+        appended_later = (compactions > first.compactions) & ~path.rlike(f"/part={BASE}/[^/]*$")
+        return files.where((compactions == first.compactions) | appended_later), f"{folder}/{first}"
 
     def replace(self, rows: DataFrame, *, observe: Sequence[Column] = (), unless_empty: bool = False) -> Written:
         """Make `rows` the table's contents. The aggregates in `observe` are computed in the same pass."""
-        rows, target = self._arrange(rows), self._version(self._current() + 1)
+        rows, target = self._arrange(rows), self._next()
         with self._draft() as draft:
             count, *observed = write_observed(rows, (draft / f"part={BASE}").path, F.count("*"), *observe)
             if unless_empty and count == 0:
@@ -137,6 +164,13 @@ class Table:
             draft.publish(target)
         return Written(self._scan(target, rows.schema), count, observed)
 
+    def replace_in_parts(self, rows: DataFrame, part: Column) -> None:
+        """Make `rows` the table's contents, as if those with each value of `part` had been appended on their own."""
+        rows = self._conform(rows)
+        with self._draft() as draft:
+            rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(draft.path)
+            draft.publish(self._next())
+
     def propose(self, rows: DataFrame) -> tuple[Written, Callable[[], DataFrame]]:
         """Store `rows` where no reader of the table sees them, and return the step that makes them its contents."""
         rows, candidate = self._arrange(rows), OwnFolder(self.folder, _CANDIDATE)
@@ -170,11 +204,17 @@ class Table:
         stored = self._scan(target, rows.schema)
         return Written(stored, stored.count() if repeated else count)
 
-    def compact(self) -> Written:
-        """Gather the parts that many appends have left into one, with the columns of them all."""
-        if self._schema is not None:
-            return self.replace(self.read())
-        return self.replace(self.spark.read.parquet(self.location.path, recursiveFileLookup=True, mergeSchema=True))
+    def compact(self) -> Compacted:
+        """Gather the parts that many appends have left into a few large files, with the columns of them all."""
+        current, rows = self._current(), self.read()
+        if self._schema is None:
+            rows = self.spark.read.parquet(self.location.path, recursiveFileLookup=True, mergeSchema=True)
+        gathered = self._arrange(rows) if self._layout else rows.hint("rebalance")
+        with self._draft() as draft:
+            (count,) = write_observed(gathered, (draft / f"part={BASE}").path, F.count("*"))
+            draft.publish(self._version(Version(current.number, current.compactions + 1)))
+        stored = self._scan(self.location, rows.schema)
+        return Compacted(stored, count, files_before=len(rows.inputFiles()), files_after=len(stored.inputFiles()))
 
     @contextmanager
     def _draft(self) -> Iterator[OwnFolder]:
@@ -185,17 +225,17 @@ class Table:
             draft.discard()
 
     def _adopt(self, written: OwnFolder, schema: StructType, within: str | None = None) -> DataFrame:
-        written.publish(self._version(self._current() + 1), within)
+        written.publish(self._next(), within)
         return self._scan(self.location, schema)
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
+    def _current(self) -> Version:
+        return max(Version.all_in(self.folder), default=Version())
 
-    def _current(self) -> int:
-        return max(self._numbers(), default=0)
+    def _version(self, version: Version) -> Folder:
+        return self.folder / str(version)
 
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"v{number:06d}"
+    def _next(self) -> Folder:
+        return self._version(Version(self._current().number + 1))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self._schema is None else rows.to(self._schema)
@@ -211,4 +251,5 @@ class Table:
 
     def _scan(self, folder: Folder, schema: StructType | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(folder.path, recursiveFileLookup=True)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return reader.parquet(folder.path, recursiveFileLookup=True)

@@ -54,6 +54,10 @@ class Warehouse:
         name = f"scratch_{uuid.uuid4().hex[:12]}"
         return cls(spark, scratch_folder(spark, "warehouse"), env, name=name, origins=origins)
 
+    def environment(self, env: str) -> Warehouse:
+        """Another environment of the same warehouse."""
+        return Warehouse(self.spark, self.root, env, name=self.name, origins=self._origins)
+
     def folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.env}/{_checked(layer)}/{name}"
 
@@ -85,6 +89,11 @@ class Warehouse:
         """One row per load."""
         return self.table("admin", "audit", schemas.AUDIT)
 
+    @property
+    def overlong_rows(self) -> Table:
+        """The rows that loads have set aside for a text too long for its column."""
+        return self.table("raw", "overlong_rows", schemas.TRACED_RAW)
+
     @property
     def rejected_responses(self) -> Table:
         """Feed responses that could not be loaded."""

@@ -10,13 +10,11 @@ from tremorlake.ingest.audit import Run, resume_after
 from tremorlake.ingest.load import in_scope, set_aside
 from tremorlake.operators.joins import lookup, new_rows, prune_to
 from tremorlake.sources.feed import sift_feed
-from tremorlake.sources.schemas import LOAD_TIME, RAW
+from tremorlake.sources.schemas import LOAD_TIME, TRACED_RAW
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.jobs import Batch, StreamJob
 from tremorlake.streaming.ranges import in_ranges
 
-_TRACED_RAW = {"response_id": "bigint", "feature_index": "int", **RAW}
-
 
 def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Add each event id to the main table once, from the first response that offers it.
@@ -26,7 +24,7 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     The stream's own progress takes the place of the resume point, so late events are not lost. Each
     row also records the response and position that it came from.
     """
-    main = warehouse.table("raw", "main", _TRACED_RAW)
+    main = warehouse.table("raw", "main", TRACED_RAW)
 
     def load(batch: Batch) -> None:
         run = Run.begin(warehouse.audit)

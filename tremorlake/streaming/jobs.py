@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.latest import latest_rows
 from tremorlake.scratch import temporary_scratch
-from tremorlake.session import default_settings, single_machine_settings
+from tremorlake.session import default_settings, listing_settings, single_machine_settings
 from tremorlake.sources.tables import BASE, Table, Written
 
 # State has no expiry here, so it belongs on disk rather than on the executors' heap.
@@ -78,7 +78,7 @@ class StreamJob:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/_checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(spark, STATE_SETTINGS | single_machine_settings(spark)):
+        with default_settings(spark, STATE_SETTINGS | listing_settings(spark) | single_machine_settings(spark)):
             return writer.foreachBatch(self._write_batch).start()
 
     def run(self, every: str | None = None) -> DataFrame:

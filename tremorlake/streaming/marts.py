@@ -27,7 +27,8 @@ def follow_main(warehouse: Warehouse, magnitude_types: DataFrame, describe: Plac
     """
 
     def refresh(batch: Batch) -> None:
-        refresh_marts(warehouse, batch.rows, magnitude_types, describe)
+        # The first batch may hold an adopted history, whose revisions of one event came with several loads.
+        refresh_marts(warehouse, batch.rows, magnitude_types, describe, whole_events=batch.number > 0)
 
     def sizes() -> DataFrame:
         return union_all(
@@ -36,6 +37,5 @@ def follow_main(warehouse: Warehouse, magnitude_types: DataFrame, describe: Plac
         )
 
     # All rows of an event come with one load. A limit on a batch's files could split it; one on load times can't.
-    loads = warehouse.main.read_stream(bounded=False)
-    folder = warehouse.main.follower_folder(warehouse.folder("admin", "marts_stream"))
+    loads, folder = warehouse.main.follow(warehouse.folder("admin", "marts_stream"), bounded=False)
     return StreamJob(loads, folder, in_ranges(refresh, F.unix_millis(LOAD_TIME), F.lit(_ROW_BYTES), folder), sizes)

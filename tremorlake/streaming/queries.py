@@ -6,10 +6,13 @@ the same one, it resumes where it stopped and reads only the files that have arr
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremorlake.functions.times import utc_date
 from tremorlake.ingest.load import insert_new
 from tremorlake.models.marts import derive_marts
 from tremorlake.models.presentation import store_marts
@@ -18,11 +21,13 @@ from tremorlake.places.gazetteer import gazetteer
 from tremorlake.scratch import scratch_folder
 from tremorlake.sources.feed import read_feed_table
 from tremorlake.sources.inputs import read_inputs, stream_input
-from tremorlake.sources.schemas import COORDINATES
+from tremorlake.sources.schemas import COORDINATES, LOAD_TIME
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming import events, feed, marts, neighbours
 from tremorlake.streaming.jobs import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 def _over_raw_rows(
     job: Callable[[DataFrame, str], StreamJob], spark: SparkSession, data_dir: str, folder: str | None
@@ -70,6 +75,25 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: str | Non
     return _over_raw_rows(events.quality_monitor, spark, data_dir, folder)
 
 
+def main_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the main table under its quality monitor, load the landed batch, and compare their counts per day."""
+    raw, batch = read_inputs(spark, data_dir, "quake_raw", "quake_landing")
+    warehouse, load_date = Warehouse.scratch(spark), utc_date(LOAD_TIME)
+    main = warehouse.main
+
+    def monitor() -> DataFrame:
+        return events.quality_monitor(*main.follow(warehouse.folder("marts", "live_quality"))).run()
+
+    main.replace_in_parts(raw, F.concat(F.lit("load-"), load_date))
+    monitor()
+    compacted = main.compact()
+    logger.info("Compacted %d files into %d.", compacted.files_before, compacted.files_after)
+    insert_new(main, batch)
+    counts = [F.count("*").alias("stored_rows"), F.count_distinct("id").alias("distinct_ids")]
+    monitored = monitor().selectExpr("load_date", "row_count AS monitored_rows", "failing_rows")
+    return main.read().groupBy(load_date.alias("load_date")).agg(*counts).join(monitored, "load_date", "left")
+
+
 def stream_swarm_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Swarms as they unfold: bursts of events in one grid cell without a long pause."""
     return _over_raw_rows(neighbours.swarms, spark, data_dir, folder)
