@@ -90,12 +90,14 @@ class KatzModel:
 
         path = scratch_folder(documents.sparkSession, "scores")
         with temporary_scratch():
-            blocks, home = _blocks(documents, self.block_bytes, self.route.fan_out)
-            blocks = self._with_word_ids(blocks, home)
+            blocks_path = scratch_folder(documents.sparkSession, "blocks")
+            with temporary_scratch():
+                spelled, home = _blocks(documents, self.block_bytes, self.route.fan_out)
+                blocks = self._with_word_ids(spelled, home, blocks_path)
             answers = [self._answers(blocks, home, level) for level in self.levels]
             return to_rows(store(by_shard(home, [blocks, *answers], score), path), "scores", _SCORES)
 
-    def _with_word_ids(self, blocks: DataFrame, home: Route) -> DataFrame:
+    def _with_word_ids(self, blocks: DataFrame, home: Route, path: str) -> DataFrame:
         """The blocks with each word's id and training count in place of its spelling."""
 
         def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
@@ -108,13 +110,13 @@ class KatzModel:
                     yield from home.deal("ids", _reply(asked, **ngrams.look_up_words(known, asked["word"])))
 
         def rewrite(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            texts, _, codes = next(parcels).tables
-            words = Parcel.of(number, "ids", _in_slot_order(stacked(parcels)))
-            yield Parcel(number, "block", [texts, *words.tables, codes])
+            block = next(parcels)
+            words, codes = ngrams.in_id_order(_in_slot_order(stacked(parcels)), block.open(2))
+            yield Parcel.of(number, "block", block.open(0), words, codes)
 
         asked = _dealt_words(blocks, self.route, lambda block, words: _sender(block, words).drop_columns("count"))
         ids = deliver(home, "ids", by_shard(self.route, [self.vocabulary, asked], look_up))
-        return store(by_shard(home, [blocks, ids], rewrite))
+        return store(by_shard(home, [blocks, ids], rewrite), path)
 
     def _answers(self, blocks: DataFrame, home: Route, level: Level) -> DataFrame:
         """For each block's distinct n-grams: their probability, or else their context's backoff weight."""
@@ -149,26 +151,28 @@ def fit_katz(
     """
     folder = scratch_folder(documents.sparkSession, "model")
     with temporary_scratch():
-        blocks, route = _blocks(documents.select(F.lit(0).alias("doc_id"), "text"), block_bytes, fan_out)
-        text_bytes = route.shards * block_bytes
-        # A token and its space are two bytes at least, which bounds the contexts with more than this count.
-        slice_count = max(block_bytes // 32, text_bytes // MAX_SPREAD_CONTEXTS, 1)
-        counted = _count_words(blocks, route, slice_count, f"{folder}/words")
-        tally = _tally(counted)
-        tokens, types = sum(tokens for _, tokens in tally.values()), sum(types for types, _ in tally.values())
-        unigrams = Unigrams.of(tokens, types, {count: types for count, (types, _) in tally.items()})
-        model = KatzModel(route, of_kind(counted, "vocabulary"), unigrams, (), block_bytes)
-        blocks, answers, texts = model._with_word_ids(blocks, route), [], documents.count()
+        blocks_path = scratch_folder(documents.sparkSession, "blocks")
+        with temporary_scratch():
+            spelled, route = _blocks(documents.select(F.lit(0).alias("doc_id"), "text"), block_bytes, fan_out)
+            # There are no more tokens than bytes, which bounds the contexts that exceed this count.
+            slice_count = max(block_bytes // 32, route.shards * block_bytes // MAX_SPREAD_CONTEXTS, 1)
+            counted = _count_words(spelled, route, slice_count, f"{folder}/words")
+            model = KatzModel(route, of_kind(counted, "vocabulary"), Unigrams.of(*_tally(counted)), (), block_bytes)
+            blocks = model._with_word_ids(spelled, route, blocks_path)
+        answers, texts = [], documents.count()
         for next_order in range(2, order + 1):
             answers += [model._answers(blocks, route, level) for level in model.levels[-1:]]
-            context = word_columns(next_order - 1)
-            common = to_rows(counted, "common", ", ".join(f"{name} long" for name in [*context, "count"])).collect()
+            common = to_rows(counted, "common", f"{_id_columns(next_order - 1)}, count long").collect()
             placement = Placement.of(next_order, route.shards, slice_count, texts, common)
-            counted = _count_ngrams(blocks, answers, route, placement, unigrams, slice_count)
+            counted = _count_ngrams(blocks, answers, model, placement, slice_count)
             model = replace(model, levels=(*model.levels, _weigh(counted, placement, f"{folder}/order{next_order}")))
     return model
 
 
+def _id_columns(order: int) -> str:
+    return ", ".join(f"{name} long" for name in word_columns(order))
+
+
 def _blocks(documents: DataFrame, block_bytes: int, fan_out: int) -> tuple[DataFrame, Route]:
     """The stored blocks of `documents`, and the route back to them."""
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -237,10 +241,10 @@ def _count_words(blocks: DataFrame, route: Route, slice_count: int, path: str) -
 
 
 def _count_ngrams(
-    blocks: DataFrame, answers: list[DataFrame], route: Route, placement: Placement, unigrams: Unigrams, slice_count: int
+    blocks: DataFrame, answers: list[DataFrame], model: KatzModel, placement: Placement, slice_count: int
 ) -> DataFrame:
     """Each n-gram's count, and `lower`: its last word's probability after the next shorter context."""
-    order, keys = placement.order, word_columns(placement.order)
+    route, unigrams, order, keys = model.route, model.unigrams, placement.order, word_columns(placement.order)
 
     def deal(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         block, known = _block_and_answers(parcels)
@@ -260,15 +264,16 @@ def _summaries(shard: int, grams: pa.Table, slice_count: int) -> Iterator[Parcel
     yield Parcel.of(shard, "common", grams.filter(pc.greater(grams["count"], slice_count)))
 
 
-def _tally(counted: DataFrame) -> dict[int, tuple[int, int]]:
-    """By count, with all high counts as one: the number of distinct n-grams, and of their occurrences."""
-    sums = to_rows(counted, "tally", "count long, types long, tokens long").groupBy("count").sum("types", "tokens")
-    return {count: (types, tokens) for count, types, tokens in sums.collect()}
+def _tally(counted: DataFrame) -> tuple[dict[int, int], int]:
+    """The number of distinct n-grams by their count, with all high counts as one, and the sum of the counts."""
+    rows = to_rows(counted, "tally", "count long, types long, tokens long")
+    sums = rows.groupBy("count").sum("types", "tokens").collect()
+    return {count: types for count, types, _ in sums}, sum(tokens for *_, tokens in sums)
 
 
 def _weigh(counted: DataFrame, placement: Placement, path: str) -> Level:
     """Discount the counts and work out every context's backoff weight."""
-    discounts = ngrams.good_turing({count: types for count, (types, _) in _tally(counted).items()})
+    discounts = ngrams.good_turing(_tally(counted)[0])
     context = word_columns(placement.order - 1)
 
     def weigh(parcel: Parcel) -> Iterator[Parcel]:
@@ -280,6 +285,6 @@ def _weigh(counted: DataFrame, placement: Placement, path: str) -> Level:
         yield Parcel.of(parcel.shard, "sums", sums.filter(is_spread))
 
     stored = store(map_parcels(of_kind(counted, "counts"), weigh), path)
-    columns = ", ".join([*[f"{name} long" for name in context], "count long, kept double, lower double"])
+    columns = f"{_id_columns(len(context))}, count long, kept double, lower double"
     sums = to_rows(stored, "sums", columns).groupBy(*context).agg(*[F.sum(name).alias(name) for name in ngrams.SUMS])
     return Level(of_kind(stored, "model"), placement, ngrams.backoff_weights(sums.toArrow(), context))

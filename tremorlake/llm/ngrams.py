@@ -58,10 +58,10 @@ class Unigrams:
     kept: float
 
     @classmethod
-    def of(cls, tokens: int, types: int, types_by_count: Mapping[int, int]) -> Unigrams:
+    def of(cls, types_by_count: Mapping[int, int], tokens: int) -> Unigrams:
         discounts = good_turing(types_by_count)
         freed = sum((1 - discount) * count * types_by_count.get(count, 0) for count, discount in enumerate(discounts))
-        return cls(tokens, types, discounts, tokens - freed)
+        return cls(tokens, sum(types_by_count.values()), discounts, tokens - freed)
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         total = _denominator(self.tokens, self.kept)
@@ -86,10 +86,10 @@ def encode(rows: pa.Table) -> tuple[pa.Table, pa.Table, pa.Table]:
     )
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """Number the distinct values in the order in which they first occur. Also returns how many there are."""
-    encoded = pc.dictionary_encode(pa.array(values))
-    return encoded.indices.to_numpy(), len(encoded.dictionary)
+def in_id_order(words: pa.Table, codes: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Renumber a block's words by their ids. Its n-grams then come out sorted, and so compress far better."""
+    _, rows, code = np.unique(words["id"].to_numpy(), return_index=True, return_inverse=True)
+    return words.take(rows), pa.table({"code": code.astype(np.int32)[codes["code"].to_numpy()]})
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Block:
         return np.add.reduceat(values, offsets(self.texts["n_tokens"].to_numpy())[:-1])
 
     def ngrams(self, order: int) -> pa.Table:
-        """The distinct n-grams, as word ids. A row's number is its *slot*."""
+        """The distinct n-grams in order, as word ids. A row's number is its *slot*."""
         return self._spelled(order, self._examples(*self._slots(order)))
 
     def counted_ngrams(self, order: int, lower: np.ndarray) -> pa.Table:
@@ -133,7 +133,8 @@ class Block:
     def _slots(self, order: int) -> tuple[np.ndarray, int]:
         slots, distinct = self.codes, len(self.words)
         for distance in range(1, order):
-            slots, distinct = _numbered(slots * np.int64(len(self.words) + 1) + self._earlier(distance))
+            grams, slots = np.unique(self._earlier(distance) * np.int64(distinct) + slots, return_inverse=True)
+            distinct = len(grams)
         return slots, distinct
 
     @staticmethod
