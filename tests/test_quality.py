@@ -16,7 +16,7 @@ from tremorlake.sources.schemas import RESPONSES
 def test_clean_and_quarantined_rows_together_are_the_raw_table(spark, warehouse, odd_dir):
     raw = read_input(spark, odd_dir, "quake_raw")
     quarantined = quarantine_rows(warehouse, raw)
-    clean = warehouse.table("raw", "clean_rows").read()
+    clean = warehouse.clean_rows.read()
     assert tuples(clean.select(broken_rules()).distinct()) == [("",)]
     assert tuples(clean.unionByName(quarantined.drop("reasons"))) == tuples(raw)
 

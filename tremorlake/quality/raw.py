@@ -42,7 +42,7 @@ def fits_marts() -> Column:
 
 def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store clean rows and rule-breaking rows apart, and return the latter with their `reasons`."""
-    tables = {side: warehouse.table("raw", f"{side}_rows") for side in ("clean", "quarantined")}
+    tables = {"clean": warehouse.clean_rows, "quarantined": warehouse.table("raw", "quarantined_rows")}
     side = F.when(F.col("reasons") == "", "clean").otherwise("quarantined")
     return Table.replace_each(tables, raw.withColumn("reasons", broken_rules()), side)["quarantined"]
 

@@ -89,6 +89,11 @@ class Warehouse:
         """One row per load."""
         return self.table("admin", "audit", schemas.AUDIT)
 
+    @property
+    def clean_rows(self) -> Table:
+        """The raw rows that the last quarantine found no fault with."""
+        return self.table("raw", "clean_rows", schemas.RAW)
+
     @property
     def overlong_rows(self) -> Table:
         """The rows that loads have set aside for a text too long for its column."""
