@@ -7,6 +7,8 @@ that can be salted and split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,23 +124,27 @@ def swarms(raw: DataFrame, folder: str) -> StreamJob:
 
 
 def _changed_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The periods of the bursts that the `arrived` rows start, extend or unite, with `max_mag` and `core`."""
+    """The periods of the bursts that the `arrived` rows start, extend or unite.
+
+    Each has its `max_mag`, its `core`, and the period from `known_from` to `known_to` that stored bursts span.
+    """
     periods = arrived.groupBy(*_CELL, _slot("time").alias("slot")).agg(
         F.min("time").alias("first_ms"), F.max("time").alias("last_ms"), F.max("mag").alias("max_mag")
     )
     core = F.expr("struct(events, last_ms - first_ms AS length, first_ms, last_ms)")
-    known = narrow_to(stored, arrived, _CELL).withColumn("core", core)
-    both = union_all([periods.withColumn("changed", F.lit(True)), known])
-    return _merge_periods(both, "changed", "max_mag", "core").where("changed").drop("changed")
+    known = narrow_to(stored, arrived, _CELL).selectExpr("*", "first_ms AS known_from", "last_ms AS known_to")
+    both = union_all([periods.withColumn("changed", F.lit(True)), known.withColumn("core", core)])
+    return _merge_periods(both, "changed", "max_mag", "core", "known_to", least=["known_from"]).where("changed")
 
 
 def _counted(bursts: DataFrame, arrived: DataFrame, history: _History, batch: int) -> DataFrame:
     """Add `events`. Earlier rows are moved only if they are of a smaller burst or have a candidate's id."""
     burst, in_core = [*_CELL, "first_ms"], F.col("time").between(F.col("core.first_ms"), F.col("core.last_ms"))
-    slots = bursts.select(*burst, "core", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))).alias("slot"))
+    slots = bursts.withColumn("slot", F.explode(F.sequence(_slot("first_ms"), _slot("last_ms"))))
     candidates = _placed(arrived, slots).select(*burst, "id")
     if not (cored := bursts.where("core IS NOT NULL")).isEmpty():
-        beside_core = slots.where(~F.col("slot").between(_slot("core.first_ms"), _slot("core.last_ms")))
+        known = slots.where(F.col("slot").between(_slot("known_from"), _slot("known_to")))
+        beside_core = known.where(~F.col("slot").between(_slot("core.first_ms"), _slot("core.last_ms")))
         start = F.col("slot") * SWARM_PAUSE_MS
         smaller = _placed(history.around(beside_core, start, start).where(F.col("batch") < batch), beside_core)
         candidates = materialize(candidates.unionByName(smaller.select(*burst, "id")).distinct())
@@ -159,7 +165,7 @@ def _slot(time: str) -> Column:
     return floor_div(time, SWARM_PAUSE_MS)
 
 
-def _merge_periods(periods: DataFrame, *greatest: str) -> DataFrame:
+def _merge_periods(periods: DataFrame, *greatest: str, least: Sequence[str] = ()) -> DataFrame:
     """Unite a cell's periods that overlap or have a short pause between them.
 
     Periods are slots or bursts, so a cell's window grows with the calendar, not with its events.
@@ -170,6 +176,9 @@ def _merge_periods(periods: DataFrame, *greatest: str) -> DataFrame:
         periods.withColumn("after_pause", F.col("first_ms") - reached > SWARM_PAUSE_MS)
         .withColumn("burst", F.count(F.when(F.col("after_pause"), 1)).over(in_order))
         .groupBy(*_CELL, "burst")
-        .agg(F.min("first_ms").alias("first_ms"), *[F.max(name).alias(name) for name in ("last_ms", *greatest)])
+        .agg(
+            *[F.min(name).alias(name) for name in ("first_ms", *least)],
+            *[F.max(name).alias(name) for name in ("last_ms", *greatest)],
+        )
         .drop("burst")
     )
