@@ -62,9 +62,10 @@ def test_every_cut_connects_what_all_close_pairs_do(spark, as_if_huge, segments)
     assert len(links) < len(close)
 
 
-def test_larger_tables_get_wider_segments():
-    assert [len(simhash.cheapest_segments(count, 4)) for count in (10**4, 10**7, 10**10)] == [4, 3, 2]
-    assert [segment.radius for segment in simhash.cheapest_segments(10**10, 0)] == [0]
+@pytest.mark.parametrize("max_distance", range(9))
+def test_no_close_pair_can_escape_the_standard_segments(max_distance):
+    radii = [segment.radius for segment in simhash.standard_segments(max_distance)]
+    assert max(radii) <= 1 and sum(radius + 1 for radius in radii) == max_distance + 1
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -9,7 +9,6 @@ on only a spanning forest of the links that it verifies, so no group of near cop
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, islice, repeat
@@ -24,7 +23,7 @@ from tremorlake.llm.arrays import offsets, ranges, slices
 from tremorlake.llm.text import text_function
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.joins import lookup, never_broadcast
-from tremorlake.scratch import materialize, materialize_counted
+from tremorlake.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -63,10 +62,6 @@ class Segment:
     width: int
     radius: int
 
-    @property
-    def ball_size(self) -> int:
-        return sum(math.comb(self.width, flips) for flips in range(self.radius + 1))
-
     def ball(self) -> list[int]:
         """The masks that turn a value into each one within the radius."""
         flipped = (bits for flips in range(self.radius + 1) for bits in combinations(range(self.width), flips))
@@ -84,13 +79,9 @@ def cut_into_segments(count: int, max_distance: int) -> list[Segment]:
     return [segment for segment in segments if segment.radius >= 0]
 
 
-def cheapest_segments(fingerprints: int, max_distance: int) -> list[Segment]:
-    """The cut with the fewest probes and chance matches. Larger tables get fewer, wider segments."""
-
-    def cost(segments: list[Segment]) -> float:
-        return sum(segment.ball_size * (1 + fingerprints / 2**segment.width) for segment in segments)
-
-    return min((cut_into_segments(count, max_distance) for count in range(2, max(2, max_distance) + 1)), key=cost)
+def standard_segments(max_distance: int) -> list[Segment]:
+    """The fewest, and so the widest and most selective, segments whose balls have a radius of one bit at most."""
+    return cut_into_segments(max(2, max_distance // 2 + 1), max_distance)
 
 
 def hamming_links(
@@ -163,8 +154,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
             "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle_words).alias("fingerprint")
         )
     )
-    distinct, count = materialize_counted(rows.select("fingerprint").distinct())
-    links = materialize(hamming_links(distinct, cheapest_segments(count, max_distance), max_distance).distinct())
+    distinct = materialize(rows.select("fingerprint").distinct())
+    links = materialize(hamming_links(distinct, standard_segments(max_distance), max_distance))
     components = materialize(connected_components(links)).toDF("fingerprint", "group")
     return lookup(rows, components, ["fingerprint"]).withColumn("group", F.coalesce("group", "fingerprint"))
 
@@ -196,7 +187,7 @@ def drop_near_duplicates(
     )
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     identity = F.struct("doc_id", "text_hash").alias("identity")
-    first = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row"))))
+    first = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return (
         rows.select(identity, "row")
         .withColumn("copy", first)
