@@ -74,7 +74,7 @@ class KatzModel:
 
         `score` is the log10 probability of the whole text, in which all unseen words count as one unknown word.
         `add_one_score` is that under add-one unigrams, as a baseline. A null or empty text is just its end.
-        Null and repeated ids are passed on, and other columns are ignored.
+        Null and repeated ids are passed on, an empty table gives no rows, and other columns are ignored.
         """
         unigrams, order = self.unigrams, len(self.levels) + 1
 

@@ -167,7 +167,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the least doc_id that
     links lead to. Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get a
-    result row. A row with a null id links too, but never names a group. Other columns are ignored.
+    result row. A row with a null id links too, but never names a group. A text of any length is hashed
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     rows = _grouped(documents, shingle_words, max_distance)
     least = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
