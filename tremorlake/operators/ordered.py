@@ -112,9 +112,16 @@ class OrderedGroups:
         return self._whole.unionByName(self._sliced.drop(_GROUP, _SLICE, _POSITION))
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
-    """Group `rows` by `keys` (null is a key) and order each group. They are read more than once."""
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], row_count: int | None = None
+) -> OrderedGroups:
+    """Group `rows` by `keys` (null is a key) and order each group. They are read more than once.
+
+    Given their `row_count`, a group is sliced as soon as it outgrows a shuffle partition's fair share.
+    """
     window, limit = Window.partitionBy(*keys).orderBy(*order), max_group_rows(rows.sparkSession)
+    if row_count:
+        limit = min(limit, math.ceil(row_count / shuffle_partitions(rows.sparkSession)))
     hot = estimate_groups(rows, keys, limit).hot
     if not hot:
         return OrderedGroups(window, rows, None)
