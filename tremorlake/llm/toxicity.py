@@ -31,8 +31,9 @@ MAX_CUES = 2_000
 
 STEM_LENGTHS = range(3, 9)
 # A cue occurs in this many toxic documents at least, and the distinct sentences that hold it lean towards toxic
-# documents with this G statistic. No document counts for more sentences than the last number.
+# documents with this odds ratio and G statistic. No document counts for more sentences than the last number.
 MIN_TOXIC_DOCUMENTS = 2
+MIN_ODDS_RATIO = 3.0
 MIN_ASSOCIATION = 10.0
 SENTENCES_PER_DOCUMENT = 5
 
@@ -205,7 +206,8 @@ def _telling_features(sample: DataFrame, toxic_share: float, max_cues: int) -> t
         .mapInArrow(count, "feature long, documents long, toxic long, clean long")
         .groupBy("feature")
         .agg(*[F.sum(name).alias(name) for name in ("documents", "toxic", "clean")])
-        .where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & (toxic > toxic_share * (toxic + clean)))
+        .where(F.col("documents") >= MIN_TOXIC_DOCUMENTS)
+        .where(toxic * (1 - toxic_share) > MIN_ODDS_RATIO * clean * toxic_share)
         .select("feature", (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("association"))
         .where(F.col("association") >= MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "feature")
