@@ -7,7 +7,7 @@ next shorter one. The context's backoff weight makes the whole sum to exactly on
 Every table, the vocabulary included, is cut into shards and stored. Texts are cut into blocks. For each order,
 a block asks the shards about its distinct n-grams, and then works out each token's probability from the answers.
 N-grams are sharded by context. Those of a very common context are spread over several shards by their last
-word, and only the sums of such contexts, a bounded number, pass through the driver.
+word, and only the sums of such contexts, a bounded number, are ever collected.
 """
 
 from __future__ import annotations
