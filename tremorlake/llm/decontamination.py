@@ -16,6 +16,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ PORTION_ENTRIES = 4_000_000
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 16
-_VOTES_AT_ONCE = 1 << 12
 _MATCHES = "array<struct<item_id: long, similarity: double, distance: int, start: long, end: long>>"
 
 
@@ -54,68 +55,85 @@ class Matching:
         return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= self.radius // _BLOCKS)
 
 
-def _running_votes(hashes: np.ndarray) -> np.ndarray:
-    """For each prefix of `hashes` and each bit: how many more of them have it set than clear."""
-    lane = np.int16 if len(hashes) < 1 << 15 else np.int32
-    ones = np.zeros((len(hashes) + 1, 64), lane)
-    ones[1:] = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    # No count overflows its lane, so several lanes are summed as one 64-bit number.
-    np.cumsum(ones.view(np.uint64), axis=0, out=ones.view(np.uint64))
-    return ones - (np.arange(len(ones), dtype=lane)[:, None] - ones)
+def simhash(hashes: np.ndarray) -> np.uint64:
+    """The bits that are set in more than half of `hashes`."""
+    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(2 * ones > len(hashes)).view(np.uint64)[0]
 
 
-def _majority(until: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return np.packbits(until > before, bitorder="little").view(np.uint64)
+# For each window and each of the 64 bits, a count. Array i holds digit i of all these binary numbers, so one
+# operation on a 64-bit word works on all 64 counts of a window.
+Counts = list[np.ndarray]
 
 
-def simhash(hashes: np.ndarray) -> np.uint64:
-    votes = _running_votes(hashes)
-    return _majority(votes[-1], votes[0])[0]
+def _sum(a: Counts, b: Counts, most: int) -> Counts:
+    """Written addition, of counts whose sums are `most` at most."""
+    digits, carry = [], []
+    for place in range(most.bit_length()):
+        digit, *others = a[place : place + 1] + b[place : place + 1] + carry
+        carry = []
+        for other in others:
+            carry, digit = [digit & other | carry[0] if carry else digit & other], digit ^ other
+        digits.append(digit)
+    return digits
+
+
+def _exceeds(counts: Counts, limit: int) -> np.ndarray:
+    above = np.zeros_like(counts[0])
+    for place, digit in enumerate(counts):
+        (np.bitwise_and if limit >> place & 1 else np.bitwise_or)(above, digit, out=above)
+    return above
 
 
-def _window_simhashes(hashes: np.ndarray, count: int, sizes: Sequence[int]) -> np.ndarray:
-    """Row i has the SimHash of the `sizes[i]` hashes from each of the first `count` positions on."""
-    prints = np.empty((len(sizes), count), np.uint64)
-    for start in range(0, count, _VOTES_AT_ONCE):
-        some = min(_VOTES_AT_ONCE, count - start)
-        votes = _running_votes(hashes[start : start + some + max(sizes)])
-        for row, size in zip(prints, sizes, strict=True):
-            row[start : start + some] = _majority(votes[size : size + some], votes[:some])
-    return prints
+def _window_simhashes(hashes: np.ndarray, count: int, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each of the rising `sizes`: the SimHash of so many hashes from each of the first `count` positions on.
+
+    The windows grow from one size to the next by runs whose lengths are powers of two.
+    """
+    of_runs, counts, length = {1: [hashes[: count + sizes[-1]]]}, [], 0
+    for size in sizes:
+        while 2 * (half := max(of_runs)) <= size - length:
+            halves = [digit[:-half] for digit in of_runs[half]], [digit[half:] for digit in of_runs[half]]
+            of_runs[2 * half] = _sum(*halves, 2 * half)
+        for run in [run for run in of_runs if run & (size - length)]:
+            counts = _sum(counts, [digit[length : length + count] for digit in of_runs[run]], length + run)
+            length += run
+        yield _exceeds(counts, size // 2)
 
 
 class BlockIndex:
-    """Finds every indexed fingerprint within the radius of a given one."""
+    """Finds every indexed fingerprint within the radius of a given one. A key is a block's value and number."""
+
+    # Bit i in byte i: what keeps, of the four values of a fingerprint, the mark of each one's own block.
+    _OWN_MARKS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)
 
     def __init__(self, prints: np.ndarray, matching: Matching):
-        self._prints, self._radius, self._tables, ball = prints, matching.radius, [], matching.block_ball()
-        for values in prints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            filed = (values[:, None] ^ ball).ravel()
-            keys, sizes = np.unique(filed, return_counts=True)
-            is_key, key_number = np.zeros(_BLOCK_VALUES, bool), np.zeros(_BLOCK_VALUES, np.uint16)
-            is_key[keys], key_number[keys] = True, np.arange(len(keys))
-            self._tables.append((is_key, key_number, offsets(sizes), np.argsort(filed, kind="stable") // len(ball)))
+        self._prints, self._radius, ball = prints, matching.radius, matching.block_ball()
+        filed = (prints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ ball) * _BLOCKS + np.arange(_BLOCKS)[:, None]
+        keys, self._sizes = np.unique(filed, return_counts=True)
+        self._key_numbers = np.zeros(_BLOCKS * _BLOCK_VALUES, np.min_scalar_type(len(keys)))
+        self._key_numbers[keys] = np.arange(len(keys))
+        self._starts, self._members = offsets(self._sizes), np.argsort(filed, axis=None) // filed[0].size
+        values, blocks = np.divmod(keys, _BLOCKS)
+        self._marks = pa.array(np.bincount(values, 1 << blocks, _BLOCK_VALUES).astype(np.uint8))
 
     def near(self, prints: np.ndarray) -> set[tuple[int, int, int]]:
         """(position in `prints`, position in the index, distance) of all close pairs."""
-        pairs = set()
-        for values, table in zip(prints.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables, strict=True):
-            is_key, key_number, bounds, members = table
-            hits = np.flatnonzero(is_key.take(values, mode="wrap"))
-            keys = key_number[values[hits]].astype(np.intp)
-            sizes = bounds[keys + 1] - bounds[keys]
-            given, indexed = np.repeat(hits, sizes), members[ranges(bounds[keys], sizes)]
-            distances = np.bitwise_count(prints[given] ^ self._prints[indexed])
-            close = np.flatnonzero(distances <= self._radius)
-            pairs.update(zip(given[close].tolist(), indexed[close].tolist(), distances[close].tolist(), strict=True))
-        return pairs
+        values = prints.view(np.uint16)
+        marks = pc.take(self._marks, values, boundscheck=False).to_numpy()
+        hits = np.flatnonzero((marks.view(np.uint32) & self._OWN_MARKS).view(np.uint8) != 0)
+        given, block = hits // _BLOCKS, hits & (_BLOCKS - 1)
+        keys = self._key_numbers[values[hits] * np.int64(_BLOCKS) + block].astype(np.intp)
+        sizes = self._sizes[keys]
+        given, indexed = np.repeat(given, sizes), self._members[ranges(self._starts[keys], sizes)]
+        distances = np.bitwise_count(prints[given] ^ self._prints[indexed])
+        close = np.flatnonzero(distances <= self._radius)
+        return set(zip(given[close].tolist(), indexed[close].tolist(), distances[close].tolist(), strict=True))
 
 
 class ItemIndex:
     """A portion of the benchmark. `shared` counts the items, of all `total`, that have each common shingle."""
 
-    _SIZES_AT_ONCE = 64
-
     def __init__(self, ids: list[int], texts: list[str], shared: dict[str, int], total: int, matching: Matching):
         self._ids, self._shared, self._total, self._matching = ids, shared, total, matching
         words = Words(texts)
@@ -140,28 +158,26 @@ class ItemIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, first word, end word, item, distance) of the windows within the radius of an item of their size."""
-        overhang, all_sizes = self._matching.shingle_words - 1, list(self._items)
+        overhang, sizes = self._matching.shingle_words - 1, list(self._items)
         hashes = hash_windows(words.hashes, self._matching.shingle_words)
         count, shingles = len(hashes), np.diff(words.first) - overhang
-        hashes = np.concatenate([hashes, np.zeros(max(all_sizes), np.uint64)])
+        hashes = np.concatenate([hashes, np.zeros(max(sizes), np.uint64)])
         # A text shorter than an item is one window.
-        short = np.flatnonzero((shingles > 0) & (shingles < max(all_sizes)))
+        short = np.flatnonzero((shingles > 0) & (shingles < max(sizes)))
         firsts, lengths = words.first[short], shingles[short]
         whole = np.array([simhash(hashes[at : at + size]) for at, size in zip(firsts, lengths, strict=True)], np.uint64)
         for origin in range(0, count, _WINDOWS_AT_ONCE):
             some = min(_WINDOWS_AT_ONCE, count - origin)
             here = (firsts >= origin) & (firsts < origin + some)
-            for number in range(0, len(all_sizes), self._SIZES_AT_ONCE):
-                sizes = all_sizes[number : number + self._SIZES_AT_ONCE]
-                for size, prints in zip(sizes, _window_simhashes(hashes[origin:], some, sizes), strict=True):
-                    shorter = here & (lengths < size)
-                    prints[firsts[shorter] - origin] = whole[shorter]
-                    for position, member, distance in self._index(size).near(prints):
-                        start = origin + position
-                        text = int(words.text_of(start))
-                        end = start + min(size, shingles[text]) + overhang
-                        if shingles[text] > 0 and end <= words.first[text + 1]:
-                            yield text, start, end, self._items[size][member], distance
+            for size, prints in zip(sizes, _window_simhashes(hashes[origin:], some, sizes), strict=True):
+                shorter = here & (lengths < size)
+                prints[firsts[shorter] - origin] = whole[shorter]
+                for position, member, distance in self._index(size).near(prints):
+                    start = origin + position
+                    text = int(words.text_of(start))
+                    end = start + min(size, shingles[text]) + overhang
+                    if shingles[text] > 0 and end <= words.first[text + 1]:
+                        yield text, start, end, self._items[size][member], distance
 
     def _index(self, size: int) -> BlockIndex:
         """Built in the task that needs it, since the tables are larger than the items."""
