@@ -243,7 +243,8 @@ def find_contamination(
     `documents` has (doc_id, text) and `benchmark` (item_id, text); other columns are ignored. `start` and `end`
     count code points from 0 and mark the most similar window, the first among equals. A text with fewer words
     than a shingle, null and empty ones too, matches nothing on either side. Null ids are passed on. Repeated
-    items count once, and repeated documents are each reported.
+    items count once, and repeated documents are each reported. Texts of any length are searched whole, and if either
+    table is empty there are no rows.
     """
     found = documents.limit(0).select("doc_id", F.inline(F.lit(None).cast(_MATCHES)))
     for index in _portions(benchmark, matching, portion_entries):
