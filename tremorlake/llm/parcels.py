@@ -47,10 +47,13 @@ class Parcel(NamedTuple):
 
 def _pack(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
+    # Only pieces of text repay a more thorough search for repeats.
+    holds_text = any(pa.types.is_fixed_size_binary(field.type) for field in table.schema)
     pq.write_table(
         table,
         sink,
         compression="zstd",
+        compression_level=4 if holds_text else 1,
         use_dictionary=[field.name for field in table.schema if pa.types.is_floating(field.type)],
         column_encoding={
             field.name: "DELTA_BINARY_PACKED" if _ascends(table[field.name].to_numpy()) else "BYTE_STREAM_SPLIT"
