@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators.joins import lookup, union_all
 from tremorlake.operators.ordered import last_before, lead, ordered_groups
-from tremorlake.scratch import materialize, materialize_observed
+from tremorlake.scratch import materialize, materialize_counted, materialize_observed
 
 # Of entries for one pattern and instant, the last in this order holds.
 ACTIONS = ("remove", "allow", "block")
@@ -100,7 +100,8 @@ def _rulings(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     listed = lookup(lookups, intervals.select("pattern").distinct(), ["pattern"], "left_semi")
     starts = intervals.select("pattern", F.col("valid_from").alias("at"), F.struct("*").alias("interval"))
-    in_time = ordered_groups(materialize(union_all([starts, listed])), ["pattern"], ["at", F.asc_nulls_first("url")])
+    both, count = materialize_counted(union_all([starts, listed]))
+    in_time = ordered_groups(both, ["pattern"], ["at", F.asc_nulls_first("url")], count)
     return (
         in_time.scan(ruling=last_before("interval"))
         .rows()
