@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import documents
 from tests.support import tuples
+from tremorlake.llm.cells import cut_into_cells
 from tremorlake.llm.cover_tree import BASE, CoverTree, search
 from tremorlake.llm.search import quantize, top_inner_products
 
@@ -41,6 +42,29 @@ def test_search_equals_brute_force(spark, block_rows):
     assert tuples(found) == plain_top(queries, data, 10)
 
 
+@pytest.mark.parametrize("span", [2, 1_000], ids=["many ties", "few ties"])
+def test_search_without_structure_crosses_cells_smaller_than_k(spark, span):
+    data = list(enumerate(np.random.default_rng(span).integers(-span, span, (200, 4)).tolist()))
+    found = top_inner_products(documents(spark, data[::9], VECTORS), documents(spark, data, VECTORS), 10, block_rows=12)
+    assert tuples(found) == plain_top(data[::9], data, 10)
+
+
+def test_a_query_travels_to_few_cells_and_misses_none_that_it_needs(spark):
+    data = list(enumerate(clustered(4, 2_400).tolist()))
+    cells, best = cut_into_cells(documents(spark, data, VECTORS), len(data), 100), plain_top(data[::40], data, 10)
+    floors = [(query_id, data[query_id][1], score) for query_id, rank, _, score in best if rank == 10]
+    queries = documents(spark, floors, f"{VECTORS}, floor long")
+    visited = dict(queries.select("vec_id", cells.reaching("vector", "floor")).collect())
+    cell_of = dict(tuples(cells.members, "vec_id", "cell"))
+    assert all(cell_of[vec_id] in visited[query_id] for query_id, _, vec_id, _ in best)
+    assert sum(cells.sizes[own].sum() for own in visited.values()) < len(floors) * len(data) / 6
+
+
+def test_an_empty_side_gives_no_rows(spark):
+    some = documents(spark, [(1, [1]), (2, [2])], VECTORS)
+    assert top_inner_products(some, some.limit(0), 1).count() == top_inner_products(some.limit(0), some, 1).count() == 0
+
+
 def test_few_candidates_and_scores_too_fine_for_doubles(spark):
     data = [(1, [1 << 31, 1]), (2, [1 << 31, 2]), (3, [1 << 31, 3])]
     found = top_inner_products(documents(spark, data, VECTORS), documents(spark, data, VECTORS), 10)

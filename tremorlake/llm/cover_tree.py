@@ -11,7 +11,7 @@ from tremorlake.llm.arrays import ranges
 # Each level covers with a radius this many times smaller than the level above (Beygelzimer et al., 2006).
 BASE = 1.3
 # Bounds are worked out in floating point, and widened by this share so that rounding never prunes a result.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 class CoverTree:
@@ -65,7 +65,7 @@ def search(queries: CoverTree, data: CoverTree, k: int) -> Iterator[tuple[int, n
         scores = data.vectors[data.point[nodes]] @ vector
         while True:
             norms, radii = data.norms[data.point[nodes]], data.radius[nodes]
-            doubt = spread * norms + _SLACK * length * (norms + radii)
+            doubt = spread * norms + SLACK * length * (norms + radii)
             if len(nodes) >= k:
                 floor = max(floor, np.partition(scores - doubt, -k)[-k])
             hopeful = scores + doubt + length * radii >= floor

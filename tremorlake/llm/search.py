@@ -1,8 +1,11 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
-Both sides are cut into blocks of bounded size. A task takes one block of each, indexes the two, and walks
-the trees together. Only each query's best `k` leave the task, and a last ranking merges them. Neither side is
-broadcast, and copies of one vector spread over the blocks like any other rows.
+The data is divided into cells, each with a centre and a covering radius. A query first searches its most
+promising cell, which gives a floor for its k-th score. It then travels only to the cells that can reach that floor.
+
+A cell's vectors and its visitors are cut into blocks of bounded size. A task takes one block of each, indexes the
+two, and walks the trees together. Only each query's best `k` leave the task, and a ranking merges them. Only the
+centres are broadcast, and copies of one vector spread over their cell's blocks like any other rows.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tremorlake.llm.cells import Cells, as_matrix, cut_into_cells
 from tremorlake.llm.cover_tree import CoverTree, search
-from tremorlake.scratch import materialize_counted
+from tremorlake.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 8192
 
@@ -41,42 +45,53 @@ def top_inner_products(
     and of the vectors that share an id, the best pair counts. If either side is empty there are no rows.
     A score beyond 64 bits is an error.
     """
-    (queries, query_blocks), (data, data_blocks) = (_blocked(rows, block_rows) for rows in (queries, data))
-
-    def tiles(rows: DataFrame, own: str, other: str, others: int) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        return rows.select("vec_id", "vector", F.lit(own).alias("side"), F.col("block").alias(own), every_other)
+    cells = cut_into_cells(*materialize_counted(_usable(data)), block_rows)
+    queries = materialize(_usable(queries).withColumn("cells", F.array(cells.most_promising("vector"))))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own_id)
 
-    found = (
-        tiles(queries, "query", "data", data_blocks)
-        .unionByName(tiles(data, "data", "query", query_blocks))
-        .groupBy("query", "data")
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def visit(visitors: DataFrame) -> DataFrame:
+        return _tiles(visitors, cells, block_rows).applyInArrow(search_tile, "query_id long, vec_id long, score long")
 
+    first = materialize(_ranked(visit(queries), k))
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    others = F.array_except(cells.reaching("vector", "floor"), "cells")
+    onward = materialize(queries.join(floors, "vec_id", "left").withColumn("cells", others))
+    return _ranked(first.drop("rank").unionByName(visit(onward)), k)
 
-def _blocked(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+
+def _usable(rows: DataFrame) -> DataFrame:
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull())
-    usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(whole)
-    stored, count = materialize_counted(usable.distinct())
-    blocks = max(1, math.ceil(count / block_rows))
-    return stored.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
+    return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(whole).distinct()
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _tiles(visitors: DataFrame, cells: Cells, block_rows: int) -> GroupedData:
+    """Each block of a cell's members with each block of the (vec_id, vector, cells) rows that visit it."""
+    visits = visitors.select("vec_id", "vector", F.explode("cells").alias("cell"))
+    sizes = {"query": np.zeros_like(cells.sizes), "data": cells.sizes}
+    for cell, count in visits.groupBy("cell").count().collect():
+        sizes["query"][cell] = count
+    blocks = {side: F.lit(np.ceil(own / block_rows).astype(np.int32))[F.col("cell")] for side, own in sizes.items()}
 
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = (F.pmod(F.xxhash64("vector", "vec_id"), blocks[own]) + 1).cast("int").alias(own)
+        every_other = F.explode(F.sequence(F.lit(1), blocks[other])).alias(other)
+        side = F.lit(own).alias("side")
+        return rows.where(blocks[other] > 0).select("vec_id", "vector", "cell", side, block, every_other)
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    both = dealt(visits, "query", "data").unionByName(dealt(cells.members, "data", "query"))
+    return both.groupBy("cell", "query", "data")
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"].combine_chunks())
+    ids, vectors = tile["vec_id"].to_numpy(), as_matrix(tile["vector"].combine_chunks())
     is_query = tile["side"].to_numpy() == "query"
     query_ids, queries, data_ids, data = ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query]
     best = {query_id: {} for query_id in query_ids.tolist()}
