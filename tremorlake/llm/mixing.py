@@ -131,7 +131,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(documents: DataFrame, recipe: Recipe, epoch: str = "epoch") -> DataFrame:
     """The mix itself: each row once per epoch that takes words of it, with `text` cut to those words.
 
-    All columns are kept, and `epoch`, which replaces any column of that name, counts from 1.
+    All columns are kept, and `epoch`, which replaces any column of that name, counts from 1. Rows that agree in
+    doc_id, source and text are each mixed, but all come out with the other columns of one of them.
     """
     plan = plan_mix(documents, recipe).select(F.struct(*_IDENTITY).alias("identity"), "size", "taken")
     identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("identity")
