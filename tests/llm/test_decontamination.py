@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -48,6 +49,47 @@ def test_sliding_windows_equal_brute_force():
     assert found[-1] and sum(0.6 <= match[1] < 1 for own in found for match in own) > 5
 
 
+@pytest.mark.parametrize("template_words", [0, 25])
+def test_the_default_matching_finds_every_window_that_is_similar_enough(template_words):
+    # Items and their corrupted copies are made up for the test.
+    rng, matching = random.Random(2), Matching()
+
+    def some_words(count: int) -> list[str]:
+        return [f"w{rng.randrange(500)}" for _ in range(count)]
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(" ".join(words[start : start + 5]) for start in range(len(words) - 4))
+
+    template, texts = some_words(template_words), []
+    items = [template + some_words(rng.randint(30, 60)) for _ in range(15)] + [some_words(7) * 8]
+    for item in items * 10:
+        at = rng.randrange(len(item))
+        edited = item[:at] + rng.choice([["x"], ["x"], [], ["x", item[at]]]) + item[at + 1 :]
+        texts.append(some_words(rng.randrange(4)) + edited * rng.choice([1, 1, 1, 2]) + some_words(rng.randrange(4)))
+    texts += [item[cut:] for item in items for cut in (8, 22)]
+    shared = Counter(shingle for item in items for shingle in shingles(item))
+
+    def similarity(ours: Counter, theirs: Counter) -> float:
+        common, either = (
+            math.fsum(count * math.log1p(len(items) / (shared[s] if s in ours else 1)) for s, count in some.items())
+            for some in (ours & theirs, ours | theirs)
+        )
+        return round(common / either, 12)
+
+    def copies(text: list[str]):
+        for number, item in enumerate(items):
+            if (ours := shingles(item)) & shingles(text):
+                starts = range(max(1, len(text) - len(item) + 1))
+                scores = [similarity(ours, shingles(text[start : start + len(item)])) for start in starts]
+                if max(scores) >= 0.8:
+                    yield number, max(scores), sum(len(word) + 1 for word in text[: scores.index(max(scores))])
+
+    index = ItemIndex(list(range(len(items))), list(map(" ".join, items)), shared, len(items), matching)
+    found = index.matches(list(map(" ".join, texts)))
+    assert [sorted((*match[:2], match[3]) for match in own) for own in found] == [list(copies(text)) for text in texts]
+    assert sum(match[2] > 11 for own in found for match in own) > 5
+
+
 @pytest.mark.parametrize("portion_entries", [1_500, 10**6])
 def test_planted_items_are_found_and_clean_texts_stay(spark, portion_entries):
     rng = random.Random(3)

@@ -1,9 +1,12 @@
 """Finding benchmark items in training documents.
 
-For each size of item, a window of as many words slides over every document, a word at a time, and gets the
-SimHash of its shingles. Items are indexed by the four 16-bit blocks of their own SimHash. A window within
-`radius` bits of an item is within a quarter of that in some block, and each item is filed under all such block
-values, so no such window is missed. A candidate counts if its exact weighted Jaccard similarity is high enough.
+A window is a run of as many words as an item has, or a whole text that is shorter. It counts as a copy if its
+exact weighted Jaccard similarity to the item is high enough. Such a window must hold one of the item's rarest
+shingles, so these are indexed, and every window around one of them is weighed. No copy is missed.
+
+With a `radius`, only windows whose SimHash is within so many bits of the item's are wanted. Items are then indexed
+by the four 16-bit blocks of their SimHash. A window within the radius is within a quarter of it in some block, and
+each item is filed under all such block values.
 
 The corpus is never shuffled. The index travels to it, in portions of bounded size.
 """
@@ -11,7 +14,7 @@ The corpus is never shuffled. The index travels to it, in portions of bounded si
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import hash_windows, offsets, ranges
+from tremorlake.llm.arrays import find, hash_windows, offsets, ranges
 from tremorlake.llm.text import Words, text_function
 from tremorlake.operators.joins import lookup
 from tremorlake.operators.ordered import ordered_groups, running_sum
@@ -29,9 +32,13 @@ from tremorlake.scratch import materialize, materialize_counted, materialize_obs
 
 # The most index entries and shingles that go to the tasks at once, besides those of one last item.
 PORTION_ENTRIES = 4_000_000
+# What an item of a `ShingleSearch` takes besides its shingles, counted in entries.
+_ITEM_ENTRIES = 128
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 16
+# Added to every bound on a similarity, so that rounding never rules a window out.
+_SLACK = 1e-6
 _MATCHES = "array<struct<item_id: long, similarity: double, distance: int, start: long, end: long>>"
 
 
@@ -39,12 +46,12 @@ _MATCHES = "array<struct<item_id: long, similarity: double, distance: int, start
 class Matching:
     """When a window counts as a copy of an item. Case and punctuation never matter.
 
-    A verbatim copy has distance 0 and is always found. An edited one is found if it is within `radius` bits;
-    at a similarity of 0.8, ten differing bits are to be expected.
+    Every window that reaches `min_similarity` counts. A `radius` also demands a SimHash within so many bits, which
+    loses some edited copies by chance: at a similarity of 0.8, ten bits differ on average, and now and then twenty.
     """
 
     shingle_words: int = 5
-    radius: int = 11
+    radius: int | None = None
     min_similarity: float = 0.8
 
     def shingles(self, words: Sequence[str]) -> list[str]:
@@ -131,35 +138,75 @@ class BlockIndex:
         return set(zip(given[close].tolist(), indexed[close].tolist(), distances[close].tolist(), strict=True))
 
 
-class ItemIndex:
-    """A portion of the benchmark. `shared` counts the items, of all `total`, that have each common shingle."""
+# A window's first word and end word, the position of an item in the search, and a bound on their similarity.
+Candidate = tuple[int, int, int, float]
 
-    def __init__(self, ids: list[int], texts: list[str], shared: dict[str, int], total: int, matching: Matching):
-        self._ids, self._shared, self._total, self._matching = ids, shared, total, matching
-        words = Words(texts)
-        hashes, firsts = hash_windows(words.hashes, matching.shingle_words), words.first
-        self._words = [" ".join(words.spelled(*firsts[item : item + 2])) for item in range(len(texts))]
-        sizes = np.diff(firsts) - matching.shingle_words + 1
-        prints = np.array([simhash(hashes[first : first + size]) for first, size in zip(firsts, sizes, strict=False)])
-        self._items = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes)}
-        self._prints, self._indexes = prints, {}
 
-    def matches(self, texts: list[str]) -> list[list[tuple]]:
-        """Per text, (item_id, similarity, distance, start, end) of each item's first best window."""
-        words, best, verified = Words(texts), [{} for _ in texts], {}
-        for text, start, end, item, distance in sorted(self._candidates(words)):
-            pair = item, tuple(words.spelled(start, end))
-            if pair not in verified:
-                verified[pair] = self._similarity(*pair)
-            if verified[pair] >= self._matching.min_similarity and verified[pair] > best[text].get(item, (0, -1))[1]:
-                span = np.array([words.starts[start], words.ends[end - 1]]) - words.text_starts[text]
-                best[text][item] = (self._ids[item], verified[pair], distance, *span)
-        return [list(found.values()) for found in best]
+def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers in any of the ranges `[start, end)`, once each. Neither starts nor ends may fall."""
+    starts = np.maximum(starts, np.concatenate([[0], ends])[:-1])
+    return ranges(starts, ends - starts)
+
+
+class ShingleSearch:
+    """Finds every window that can be similar enough to an item, given the hash and weight of each item's shingles.
+
+    An item's anchors are its heaviest shingles, so many that the others alone weigh too little for a copy.
+    """
+
+    def __init__(self, hashes: list[np.ndarray], weights: list[np.ndarray], foreign: float, matching: Matching):
+        self._foreign, self._matching = foreign, matching
+        self._items, anchors = [], []
+        for own, weight in zip(hashes, weights, strict=True):
+            known, firsts, counts = np.unique(own, return_index=True, return_counts=True)
+            self._items.append((known, weight[firsts], weight.sum(), len(own)))
+            lightest = np.argsort(weight[firsts], kind="stable")
+            shares = np.cumsum((weight[firsts] * counts)[lightest]) / weight.sum()
+            anchors.append(known[lightest[shares + _SLACK >= matching.min_similarity]])
+        filed = np.concatenate(anchors)
+        self._anchors, sizes = np.unique(filed, return_counts=True)
+        self._starts = offsets(sizes)
+        self._members = np.repeat(np.arange(len(anchors)), list(map(len, anchors)))[np.argsort(filed)]
+
+    def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[Candidate]:
+        by_anchor, by_item = defaultdict(list), defaultdict(list)
+        for position, anchor in zip(*(found.tolist() for found in find(hashes, self._anchors)), strict=True):
+            by_anchor[anchor].append(position)
+        for anchor, positions in by_anchor.items():
+            for item in self._members[self._starts[anchor] : self._starts[anchor + 1]].tolist():
+                by_item[item].append(positions)
+        for item, positions in by_item.items():
+            yield from self._around(np.sort(np.concatenate(positions)), item, words, hashes)
+
+    def _around(self, anchors: np.ndarray, item: int, words: Words, hashes: np.ndarray) -> Iterator[Candidate]:
+        """The windows over any of the positions `anchors` that would be similar enough if repeats did no harm."""
+        (known, weights, whole, size), overhang = self._items[item], self._matching.shingle_words - 1
+        starts = _covered(anchors - size + 1, anchors + 1)
+        texts = words.text_of(starts)
+        ends = np.minimum(starts + size, words.first[texts + 1] - overhang)
+        # A text shorter than an item is one window.
+        is_window = (ends - starts == size) | ((starts == words.first[texts]) & (ends > starts))
+        starts, ends = starts[is_window], ends[is_window]
+        positions = _covered(starts, ends)
+        held, shingles = find(hashes[positions], known)
+        sums = np.concatenate([[0], np.cumsum(weights[shingles])])
+        low, high = np.searchsorted(positions[held], [starts, ends])
+        union = whole + self._foreign * ((ends - starts) - (high - low))
+        bounds = np.minimum(sums[high] - sums[low], whole) / union + _SLACK
+        for window in np.flatnonzero(bounds >= self._matching.min_similarity):
+            yield int(starts[window]), int(ends[window]) + overhang, item, float(bounds[window])
+
+
+class SimHashSearch:
+    """Finds the windows within the radius of an item of their size, given the hashes of each item's shingles."""
+
+    def __init__(self, hashes: list[np.ndarray], matching: Matching):
+        sizes = np.array(list(map(len, hashes)))
+        self._items = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes)}
+        self._prints, self._indexes, self._matching = np.array(list(map(simhash, hashes))), {}, matching
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, first word, end word, item, distance) of the windows within the radius of an item of their size."""
+    def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[Candidate]:
         overhang, sizes = self._matching.shingle_words - 1, list(self._items)
-        hashes = hash_windows(words.hashes, self._matching.shingle_words)
         count, shingles = len(hashes), np.diff(words.first) - overhang
         hashes = np.concatenate([hashes, np.zeros(max(sizes), np.uint64)])
         # A text shorter than an item is one window.
@@ -172,12 +219,12 @@ class ItemIndex:
             for size, prints in zip(sizes, _window_simhashes(hashes[origin:], some, sizes), strict=True):
                 shorter = here & (lengths < size)
                 prints[firsts[shorter] - origin] = whole[shorter]
-                for position, member, distance in self._index(size).near(prints):
+                for position, member, _ in self._index(size).near(prints):
                     start = origin + position
                     text = int(words.text_of(start))
                     end = start + min(size, shingles[text]) + overhang
                     if shingles[text] > 0 and end <= words.first[text + 1]:
-                        yield text, start, end, self._items[size][member], distance
+                        yield start, end, self._items[size][member], 1.0
 
     def _index(self, size: int) -> BlockIndex:
         """Built in the task that needs it, since the tables are larger than the items."""
@@ -185,6 +232,57 @@ class ItemIndex:
             self._indexes[size] = BlockIndex(self._prints[self._items[size]], self._matching)
         return self._indexes[size]
 
+
+class ItemIndex:
+    """A portion of the benchmark. `shared` counts the items, of all `total`, that have each common shingle."""
+
+    def __init__(self, ids: list[int], texts: list[str], shared: dict[str, int], total: int, matching: Matching):
+        self._ids, self._shared, self._total, self._matching = ids, shared, total, matching
+        words = Words(texts)
+        hashes, firsts = hash_windows(words.hashes, matching.shingle_words), words.first
+        self._words = [" ".join(words.spelled(*firsts[item : item + 2])) for item in range(len(texts))]
+        sizes = np.diff(firsts) - matching.shingle_words + 1
+        own = [hashes[first : first + size] for first, size in zip(firsts, sizes, strict=False)]
+        self._prints = np.array(list(map(simhash, own)))
+        self._search = self._search_for(range(len(texts)), own, matching)
+
+    def matches(self, texts: list[str]) -> list[list[tuple]]:
+        """Per text, (item_id, similarity, distance, start, end) of each item's first best window."""
+        words, best, ranks, verified = Words(texts), [{} for _ in texts], {}, {}
+        for start, end, item, bound, hashes in self._candidates(words):
+            text = words.text_of(start)
+            to_beat = ranks.get((text, item), (self._matching.min_similarity, -math.inf))
+            if (bound, -start) < to_beat:
+                continue
+            pair = item, tuple(words.spelled(start, end))
+            if pair not in verified:
+                verified[pair] = self._similarity(*pair)
+            if (verified[pair], -start) > to_beat:
+                ranks[text, item] = verified[pair], -start
+                distance = int(simhash(hashes) ^ self._prints[item]).bit_count()
+                span = np.array([words.starts[start], words.ends[end - 1]]) - words.text_starts[text]
+                best[text][item] = (self._ids[item], verified[pair], distance, *span)
+        return [list(found.values()) for found in best]
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float, np.ndarray]]:
+        """Each candidate with the hashes of its shingles, the most promising first."""
+        width = self._matching.shingle_words
+        hashes = hash_windows(words.hashes, width)
+        for start, end, item, bound in sorted(self._search.candidates(words, hashes), key=lambda found: -found[3]):
+            yield start, end, item, bound, hashes[start : end - width + 1]
+
+    def _search_for(
+        self, items: Sequence[int], hashes: list[np.ndarray], matching: Matching
+    ) -> ShingleSearch | SimHashSearch:
+        if matching.radius is not None:
+            return SimHashSearch(hashes, matching)
+        weights = [np.array(list(map(self._weight, matching.shingles(self._words[item].split())))) for item in items]
+        return ShingleSearch(hashes, weights, self._weight(None), matching)
+
+    def _weight(self, shingle: str | None) -> float:
+        """The weight of one of an item's shingles, or with None that of a foreign one."""
+        return math.log1p(self._total / self._shared.get(shingle, 1))
+
     def _similarity(self, item: int, window: Sequence[str]) -> float:
         """Weighted Jaccard similarity of the shingles, repeats counted.
 
@@ -195,8 +293,7 @@ class ItemIndex:
 
         def weight(shingles: Counter) -> float:
             return math.fsum(
-                count * math.log1p(self._total / (self._shared.get(shingle, 1) if shingle in ours else 1))
-                for shingle, count in shingles.items()
+                count * self._weight(shingle if shingle in ours else None) for shingle, count in shingles.items()
             )
 
         return round(weight(ours & theirs) / weight(ours | theirs), 12)
@@ -212,7 +309,7 @@ def _portions(benchmark: DataFrame, matching: Matching, portion_entries: int) ->
     items, total = materialize_counted(
         distinct.withColumn("shingles", text_function(shingles, "array<string>")("text")), F.size("shingles") > 0
     )
-    entries = F.size("shingles") + _BLOCKS * len(matching.block_ball())
+    entries = F.size("shingles") + (_ITEM_ENTRIES if matching.radius is None else _BLOCKS * len(matching.block_ball()))
     # In order of size, so that each portion slides windows of few sizes.
     in_order = ordered_groups(
         items.where(F.size("shingles") > 0).withColumns({"entries": entries, "all": F.lit(True)}),
