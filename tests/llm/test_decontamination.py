@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -106,14 +107,30 @@ def test_planted_items_are_found_and_clean_texts_stay(spark, portion_entries):
     clean = [*ODD_TEXTS, "an be", items[3][:100], items[3][100:], *(prose(rng, 300) for _ in range(50))]
     given = documents(spark, [*enumerate(planted + clean), (0, items[0]), (None, items[0])])
     found = find_contamination(given, benchmark, portion_entries=portion_entries)
-    assert tuples(found, "doc_id", "item_id") == [(None, 0), (0, 0), (0, 0), (1, 1), (2, 2), (2, 3), (3, 4), (4, None)]
-    match = found.where("doc_id = 1").first()
+    longer = tuples(found.where("item_id IS DISTINCT FROM 9"), "doc_id", "item_id")
+    assert longer == [(None, 0), (0, 0), (0, 0), (1, 1), (2, 2), (2, 3), (3, 4), (4, None)]
+    with_short = {n: text for n, text in enumerate(planted + clean) if re.search(r"(?i)\ban\W+be\b", text or "")}
+    assert sorted(row.doc_id for row in found.where("item_id = 9").collect()) == list(with_short)
+    match = found.where("doc_id = 1 AND item_id = 1").first()
     assert (planted[1][match.start : match.end], match.similarity, match.distance) == (items[1].upper(), 1, 0)
     kept = drop_contaminated(given, benchmark, portion_entries=portion_entries)
-    assert Counter(row.text for row in kept.collect()) == Counter(clean)
+    assert Counter(row.text for row in kept.collect()) == Counter(clean) - Counter(with_short.values())
     assert_columns_kept(kept, given)
 
 
+@pytest.mark.parametrize("radius", [None, 11])
+def test_short_items_and_items_without_spaces_are_found(spark, radius):
+    # Items and texts are made up for the test.
+    items = ["Zorblat", "what is a quib", "紫色的河流有几座桥，哪一座最长", "แม่น้ำสีม่วงมีสะพานกี่แห่ง", "?!"]
+    planted = ["a ZORBLAT, a zorblat", "So: what is a quib?", f"请问{items[2]}呢", f"ถามว่า{items[3]}ครับ"]
+    clean = [*ODD_TEXTS, "zorblats", "so what is", "a quib", "what is a small quib", "紫色的河流", "?!"]
+    given, benchmark = documents(spark, enumerate(planted + clean)), documents(spark, enumerate(items), ITEMS)
+    found = find_contamination(given, benchmark, Matching(radius=radius))
+    assert tuples(found) == [(n, n, 1, 0, start, start + len(items[n])) for n, start in enumerate([2, 4, 2, 6])]
+    kept = drop_contaminated(given, benchmark, Matching(radius=radius))
+    assert Counter(row.text for row in kept.collect()) == Counter(clean)
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     rng = random.Random(4)
     template = prose(rng, 100)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,43 @@ _WINDOWS_AT_ONCE = 1 << 16
 _SLACK = 1e-6
 _MATCHES = "array<struct<item_id: long, similarity: double, distance: int, start: long, end: long>>"
 
+# The rising ranges `[start, end)` of the code points of scripts that put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai, Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai scripts, Buginese
+        (0x1B00, 0x1B80),  # Balinese
+        (0x3000, 0x3130),  # Ideographic marks, kana, Bopomofo
+        (0x31A0, 0xA490),  # Han, Yi
+        (0xA980, 0xAA00),  # Javanese
+        (0xF900, 0xFB00),  # Han variants
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
+
+
+class Terms(Words):
+    """Words, with each character of a script without spaces as a word of its own."""
+
+    def __init__(self, texts: Sequence[str]):
+        super().__init__(texts)
+        high = np.flatnonzero(self._letters >= _UNSPACED[0])
+        alone = high[np.searchsorted(_UNSPACED, self._letters[high], side="right") % 2 == 1]
+        if len(alone):
+            cuts = np.union1d(alone, alone + 1)
+            cuts = cuts[(self._letters[cuts - 1] != 0) & (self._letters[cuts] != 0)]
+            self.starts, self.ends = (np.sort(np.concatenate([edges, cuts])) for edges in (self.starts, self.ends))
+            self.first = np.searchsorted(self.starts, self.text_starts)
+            self.hashes = self.hash_spans(self.starts, self.ends)
+
+    def spelled(self, start: int, end: int) -> list[str]:
+        starts, ends = ((edges[start:end] - self.starts[start]).tolist() for edges in (self.starts, self.ends))
+        letters = self._letters[self.starts[start] : self.ends[end - 1]].tobytes().decode("utf-32-le")
+        return [letters[first:last] for first, last in zip(starts, ends, strict=True)]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -55,7 +92,8 @@ class Matching:
     min_similarity: float = 0.8
 
     def shingles(self, words: Sequence[str]) -> list[str]:
-        return list(map(" ".join, zip(*[words[shift:] for shift in range(self.shingle_words)])))
+        """Fewer words than a shingle has make one shingle together."""
+        return list(map(" ".join, zip(*[words[shift:] for shift in range(min(self.shingle_words, len(words)))])))
 
     def block_ball(self) -> np.ndarray:
         """The masks that turn a block's value into each value that it is filed under."""
@@ -238,17 +276,19 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], shared: dict[str, int], total: int, matching: Matching):
         self._ids, self._shared, self._total, self._matching = ids, shared, total, matching
-        words = Words(texts)
-        hashes, firsts = hash_windows(words.hashes, matching.shingle_words), words.first
-        self._words = [" ".join(words.spelled(*firsts[item : item + 2])) for item in range(len(texts))]
-        sizes = np.diff(firsts) - matching.shingle_words + 1
-        own = [hashes[first : first + size] for first, size in zip(firsts, sizes, strict=False)]
-        self._prints = np.array(list(map(simhash, own)))
-        self._search = self._search_for(range(len(texts)), own, matching)
+        words = Terms(texts)
+        self._words = [" ".join(words.spelled(*words.first[item : item + 2])) for item in range(len(texts))]
+        widths = np.minimum(np.diff(words.first), matching.shingle_words)
+        self._prints, self._searches = np.zeros(len(texts), np.uint64), {}
+        for width in np.unique(widths).tolist():
+            hashes, items = hash_windows(words.hashes, width), np.flatnonzero(widths == width)
+            own = [hashes[words.first[item] : words.first[item + 1] - width + 1] for item in items]
+            self._prints[items] = list(map(simhash, own))
+            self._searches[width] = items, self._search_for(items, own, replace(matching, shingle_words=width))
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         """Per text, (item_id, similarity, distance, start, end) of each item's first best window."""
-        words, best, ranks, verified = Words(texts), [{} for _ in texts], {}, {}
+        words, best, ranks, verified = Terms(texts), [{} for _ in texts], {}, {}
         for start, end, item, bound, hashes in self._candidates(words):
             text = words.text_of(start)
             to_beat = ranks.get((text, item), (self._matching.min_similarity, -math.inf))
@@ -266,10 +306,10 @@ class ItemIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float, np.ndarray]]:
         """Each candidate with the hashes of its shingles, the most promising first."""
-        width = self._matching.shingle_words
-        hashes = hash_windows(words.hashes, width)
-        for start, end, item, bound in sorted(self._search.candidates(words, hashes), key=lambda found: -found[3]):
-            yield start, end, item, bound, hashes[start : end - width + 1]
+        for width, (items, search) in self._searches.items():
+            hashes = hash_windows(words.hashes, width)
+            for start, end, member, bound in sorted(search.candidates(words, hashes), key=lambda found: -found[3]):
+                yield start, end, items[member], bound, hashes[start : end - width + 1]
 
     def _search_for(
         self, items: Sequence[int], hashes: list[np.ndarray], matching: Matching
@@ -301,7 +341,7 @@ class ItemIndex:
 
 def _portions(benchmark: DataFrame, matching: Matching, portion_entries: int) -> Iterator[ItemIndex]:
     def shingles(texts: list[str]) -> list[list[str]]:
-        words = Words(texts)
+        words = Terms(texts)
         spans = zip(words.first, words.first[1:], strict=False)
         return [matching.shingles(words.spelled(start, end)) if end > start else [] for start, end in spans]
 
@@ -338,10 +378,10 @@ def find_contamination(
     """(doc_id, item_id, similarity, distance, start, end): a row for each item found in a row of `documents`.
 
     `documents` has (doc_id, text) and `benchmark` (item_id, text); other columns are ignored. `start` and `end`
-    count code points from 0 and mark the most similar window, the first among equals. A text with fewer words
-    than a shingle, null and empty ones too, matches nothing on either side. Null ids are passed on. Repeated
-    items count once, and repeated documents are each reported. Texts of any length are searched whole, and if either
-    table is empty there are no rows.
+    count code points from 0 and mark the most similar window, the first among equals. An item with fewer words
+    than a shingle is found where all of them stand in a row. A text without words, null and empty ones too, matches
+    nothing on either side. Null ids are passed on. Repeated items count once, and repeated documents are each
+    reported. Texts of any length are searched whole, and if either table is empty there are no rows.
     """
     found = documents.limit(0).select("doc_id", F.inline(F.lit(None).cast(_MATCHES)))
     for index in _portions(benchmark, matching, portion_entries):
