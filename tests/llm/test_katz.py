@@ -10,6 +10,8 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same_rows, losing_first_attempts, tuples
 from tremorlake.llm.katz import fit_katz
+from tremorlake.llm.queries import TABLES, language_model_scores
+from tremorlake.session import small_frame
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -83,6 +85,18 @@ def test_scores_equal_the_textbook_recursion(spark, order, block_bytes):
     assert order < 3 or all(len(level.spread_contexts) for level in model.levels)
 
 
+def test_the_query_backs_off_from_trigrams(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [chain(rng, 60) for _ in range(60)]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    small_frame(spark, rows, TABLES["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = tuples(language_model_scores(spark, str(tmp_path)), "doc_id", "held_out", "score")
+    probability = plain_katz([texts[doc_id] for doc_id, held_out, _ in scored if not held_out], 3)
+    expected = [sum(math.log10(probability(gram)) for gram in ngrams(text, 3)) for text in texts]
+    assert [score for *_, score in scored] == pytest.approx(expected)
+    assert {held_out for _, held_out, _ in scored} == {False, True}
+
+
 def test_the_recursion_sums_to_one_in_every_context():
     texts = [chain(random.Random(seed), 200) for seed in range(20)]
     probability, words = plain_katz(texts, 3), {b"unknown", *(word for text in texts for word in tokens(text))}

@@ -42,7 +42,7 @@ from tremorlake.llm.parcels import (
 )
 from tremorlake.scratch import scratch_folder, temporary_scratch
 
-ORDER = 2
+ORDER = 3
 # The text in one block, and behind one shard. A task needs about twenty times as much memory.
 BLOCK_BYTES = 8 << 20
 MAX_SPREAD_CONTEXTS = 1 << 18
