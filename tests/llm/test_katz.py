@@ -5,11 +5,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same_rows, losing_first_attempts, tuples
 from tremorlake.llm.katz import fit_katz
+from tremorlake.llm.ngrams import merged_ngrams
 from tremorlake.llm.queries import TABLES, language_model_scores
 from tremorlake.session import small_frame
 
@@ -97,6 +100,23 @@ def test_the_query_backs_off_from_trigrams(spark, tmp_path):
     assert {held_out for _, held_out, _ in scored} == {False, True}
 
 
+def test_a_trigram_model_is_stored_in_a_few_bytes_per_ngram(spark):
+    rng = random.Random(0)
+    texts = [" ".join(f"w{int(2_000 ** rng.random())}" for _ in range(500)) for _ in range(200)]
+    model = fit_katz(documents(spark, enumerate(texts)).coalesce(1))
+    stored = sum(len(table) for level in model.levels for row in level.shards.collect() for table in row.tables)
+    distinct = {gram for text in texts for order in (2, 3) for gram in ngrams(text, order)}
+    assert 0 < stored < 2.9 * len(distinct)
+
+
+def test_ngrams_of_very_large_ids_stay_apart():
+    large = (1 << 32) - 1
+    ids = {"w0": [large, 2, large], "w1": [large] * 3, "w2": [large] * 3}
+    grams, lower, _ = merged_ngrams(pa.table({**ids, "count": [1, 2, 4], "lower": [7] * 3}), 3, np.ones(1))
+    assert (grams["w0"].to_pylist(), grams["count"].to_pylist()) == ([2, large], [2, 5])
+    assert lower["lower"].to_pylist() == [7, 7]
+
+
 def test_the_recursion_sums_to_one_in_every_context():
     texts = [chain(random.Random(seed), 200) for seed in range(20)]
     probability, words = plain_katz(texts, 3), {b"unknown", *(word for text in texts for word in tokens(text))}

@@ -8,14 +8,16 @@ Every table, the vocabulary included, is cut into shards and stored. Texts are c
 a block asks the shards about its distinct n-grams, and then works out each token's probability from the answers.
 N-grams are sharded by context. Those of a very common context are spread over several shards by their last
 word, and only the sums of such contexts, a bounded number, are ever collected.
+
+What is stored and sent for an n-gram is its count, which takes a fraction of the space of a probability.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ from tremorlake.llm.parcels import (
     to_parcels,
     to_rows,
 )
+from tremorlake.operators.joins import union_all
 from tremorlake.scratch import scratch_folder, temporary_scratch
 
 ORDER = 3
@@ -52,10 +55,11 @@ _SCORES = "doc_id long, n_tokens long, n_known long, add_one_score double, score
 
 @dataclass(frozen=True)
 class Level:
-    """The stored tables of one order from 2 up, and the weights of the contexts spread over several shards."""
+    """The stored tables of one order from 2 up, and the sums of the contexts spread over several shards."""
 
     shards: DataFrame
     placement: Placement
+    discounts: np.ndarray
     spread_contexts: pa.Table
 
 
@@ -76,15 +80,17 @@ class KatzModel:
         `add_one_score` is that under add-one unigrams, as a baseline. A null or empty text is just its end.
         Null and repeated ids are passed on, an empty table gives no rows, and other columns are ignored.
         """
-        unigrams, order = self.unigrams, len(self.levels) + 1
+        unigrams, levels = self.unigrams, [(level.placement, level.discounts) for level in self.levels]
 
         def score(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            block, answers = _block_and_answers(parcels)
+            block = _block(next(parcels))
+            by_order = zip(levels, groupby(parcels, lambda parcel: parcel.kind), strict=True)
+            answered = ((*level, stacked(some)) for level, (_, some) in by_order)
             counts = block.words["count"].to_numpy()
             scores = {
                 "n_known": block.sum_by_text((counts > 0).astype(np.int64)[block.codes]),
                 "add_one_score": block.sum_by_text(np.log10(unigrams.add_one(counts))[block.codes]),
-                "score": block.sum_by_text(np.log10(block.probabilities(order, unigrams, answers))),
+                "score": block.sum_by_text(np.log10(block.probabilities(unigrams, answered))),
             }
             yield Parcel.of(number, "scores", pa.table({**dict(zip(block.texts.column_names, block.texts)), **scores}))
 
@@ -119,27 +125,39 @@ class KatzModel:
         return store(by_shard(home, [blocks, ids], rewrite), path)
 
     def _answers(self, blocks: DataFrame, home: Route, level: Level) -> DataFrame:
-        """For each block's distinct n-grams: their probability, or else their context's backoff weight."""
-        route, placement, spread_contexts = self.route, level.placement, level.spread_contexts
+        """What `look_up_ngrams` finds for each block's distinct n-grams.
+
+        Longer n-grams are wider and repeat less. So their shards are asked in turns, each of which frees its shuffle.
+        """
+        turns = min(level.placement.order - 1, self.route.shards)
+        bounds = [self.route.shards * turn // turns for turn in range(turns + 1)]
+        return union_all(self._answers_of_shards(blocks, home, level, *shards) for shards in pairwise(bounds))
+
+    def _answers_of_shards(self, blocks: DataFrame, home: Route, level: Level, first: int, end: int) -> DataFrame:
+        route, placement, discounts, spread = self.route, level.placement, level.discounts, level.spread_contexts
         order, answer_kind = placement.order, f"order{placement.order}"
 
         def ask(parcel: Parcel) -> Iterator[Parcel]:
-            grams = _block(parcel).ngrams(order)
-            return route.deal("asked", _sender(parcel, grams).append_column("shard", placement.shards(grams)))
+            grams = _addressed(_block(parcel).ngrams(order), parcel.shard, placement)
+            shards = grams["shard"].to_numpy()
+            return route.deal("asked", grams.filter((first <= shards) & (shards < end)))
 
         def answer(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            grams, contexts = ngrams.no_ngrams(order), spread_contexts
+            grams, contexts = ngrams.no_ngrams(order), spread
             for kind, some in groupby(parcels, lambda parcel: parcel.kind):
                 if kind == "model":
                     model = next(some)
-                    grams, contexts = model.open(0), pa.concat_tables([model.open(1), spread_contexts])
+                    grams = model.open(0)
+                    contexts = ngrams.context_sums(grams, model.open(1), order, discounts)
+                    contexts = pa.concat_tables([contexts.filter(placement.slices(contexts) == 1), spread])
                     continue
                 for asked in _tables(some):
                     found = ngrams.look_up_ngrams(grams, contexts, asked, order)
-                    yield from home.deal(answer_kind, _reply(asked, **found))
+                    yield from home.deal(answer_kind, _reply_in_order(shard, asked, **found))
 
         asked = deliver(route, "asked", map_parcels(blocks, ask))
-        return store(deliver(home, answer_kind, by_shard(route, [level.shards, asked], answer)))
+        tables = level.shards.where(F.col("shard").between(first, end - 1))
+        return store(deliver(home, answer_kind, by_shard(route, [tables, asked], answer)))
 
 
 def fit_katz(
@@ -161,10 +179,10 @@ def fit_katz(
             blocks = model._with_word_ids(spelled, route, blocks_path)
         answers, texts = [], documents.count()
         for next_order in range(2, order + 1):
-            answers += [model._answers(blocks, route, level) for level in model.levels[-1:]]
             common = to_rows(counted, "common", f"{_id_columns(next_order - 1)}, count long").collect()
             placement = Placement.of(next_order, route.shards, slice_count, texts, common)
-            counted = _count_ngrams(blocks, answers, model, placement, slice_count)
+            counted = _count_ngrams(blocks, answers, model, placement, slice_count, reply=next_order < order)
+            answers = [of_kind(counted, "totals")]
             model = replace(model, levels=(*model.levels, _weigh(counted, placement, f"{folder}/order{next_order}")))
     return model
 
@@ -196,12 +214,6 @@ def _block(parcel: Parcel) -> Block:
     return Block(parcel.open(0), parcel.open(1), parcel.open(2)["code"].to_numpy())
 
 
-def _block_and_answers(parcels: Iterator[Parcel]) -> tuple[Block, Mapping[int, pa.Table]]:
-    block = _block(next(parcels))
-    by_order = groupby(parcels, lambda parcel: int(parcel.kind.removeprefix("order")))
-    return block, {order: _in_slot_order(stacked(some)) for order, some in by_order}
-
-
 def _tables(parcels: Iterator[Parcel], rows: int = 1 << 20) -> Iterator[pa.Table]:
     """The contents of any number of parcels, a bounded number of rows at a time."""
     return map(pa.concat_tables, gathered(map(Parcel.open, parcels), rows))
@@ -217,6 +229,15 @@ def _reply(asked: pa.Table, **answers: pa.Array) -> pa.Table:
     return pa.table({"shard": asked["block"], "slot": asked["slot"], **answers})
 
 
+def _addressed(grams: pa.Table, block: int, placement: Placement) -> pa.Table:
+    return grams.append_column("shard", placement.shards(grams)).append_column("block", pa.repeat(block, len(grams)))
+
+
+def _reply_in_order(shard: int, asked: pa.Table, **answers: np.ndarray) -> pa.Table:
+    """No row needs a number: those between one block and one shard always share a parcel, and keep their order."""
+    return pa.table({"shard": asked["block"], "sender": np.full(len(asked), shard, np.int32), **answers})
+
+
 def _in_slot_order(replies: pa.Table) -> pa.Table:
     order = np.empty(len(replies), np.int64)
     order[replies["slot"].to_numpy()] = np.arange(len(replies))
@@ -241,21 +262,29 @@ def _count_words(blocks: DataFrame, route: Route, slice_count: int, path: str) -
 
 
 def _count_ngrams(
-    blocks: DataFrame, answers: list[DataFrame], model: KatzModel, placement: Placement, slice_count: int
+    blocks: DataFrame, answers: list[DataFrame], model: KatzModel, placement: Placement, slice_count: int, reply: bool
 ) -> DataFrame:
-    """Each n-gram's count, and `lower`: its last word's probability after the next shorter context."""
-    route, unigrams, order, keys = model.route, model.unigrams, placement.order, word_columns(placement.order)
+    """The tables of one order. With `reply`, also the blocks' `totals`: the `answers` that the next order needs."""
+    route, order = model.route, placement.order
+    shorter = model.levels[-1].placement if model.levels else None
+    shorter_discounts = (model.unigrams, *model.levels)[-1].discounts
 
-    def deal(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        block, known = _block_and_answers(parcels)
-        grams = block.counted_ngrams(order, block.probabilities(order - 1, unigrams, known))
-        return route.deal("ngrams", grams.append_column("shard", placement.shards(grams)))
+    def deal(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        block = _block(next(parcels))
+        known = stacked(parcels) if shorter else block.words
+        lower = known["count"].to_numpy()[block.reply_rows(shorter, known) if shorter else block.codes]
+        return route.deal("ngrams", _addressed(block.counted_ngrams(order, lower), number, placement))
 
     def count(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        grams = ngrams.summed(_tables(parcels), keys, also="lower")
-        yield Parcel.of(shard, "counts", grams)
-        yield from _summaries(shard, grams.select([*keys, "count"]), slice_count)
-
+        # There is a shard per block and common contexts are spread, so this is about one block's worth of rows.
+        rows = stacked(parcels)
+        grams, lower, slots = ngrams.merged_ngrams(rows, order, shorter_discounts)
+        yield Parcel.of(shard, "model", grams, lower)
+        yield from _summaries(shard, grams, slice_count)
+        if reply:
+            yield from route.deal("totals", _reply_in_order(shard, rows, count=grams["count"].to_numpy()[slots]))
+
+    answers = [deliver(route, "totals", totals) for totals in answers]
     return store(by_shard(route, [deliver(route, "ngrams", by_shard(route, [blocks, *answers], deal))], count))
 
 
@@ -272,19 +301,15 @@ def _tally(counted: DataFrame) -> tuple[dict[int, int], int]:
 
 
 def _weigh(counted: DataFrame, placement: Placement, path: str) -> Level:
-    """Discount the counts and work out every context's backoff weight."""
+    """Keep the tables at `path`, and work out what no shard can: the discounts, and the sums of spread contexts."""
     discounts = ngrams.good_turing(_tally(counted)[0])
-    context = word_columns(placement.order - 1)
+    tables, context = store(of_kind(counted, "model"), path), word_columns(placement.order - 1)
 
-    def weigh(parcel: Parcel) -> Iterator[Parcel]:
-        grams = ngrams.discounted(parcel.open(), discounts)
-        sums = ngrams.context_sums(grams, context)
-        is_spread = placement.slices(sums) > 1
-        weights = ngrams.backoff_weights(sums.filter(~is_spread), context)
-        yield Parcel.of(parcel.shard, "model", grams.drop_columns(["count", "lower"]), weights)
-        yield Parcel.of(parcel.shard, "sums", sums.filter(is_spread))
+    def spread_sums(parcel: Parcel) -> Iterator[Parcel]:
+        sums = ngrams.context_sums(parcel.open(0), parcel.open(1), placement.order, discounts)
+        yield Parcel.of(parcel.shard, "sums", sums.filter(placement.slices(sums) > 1))
 
-    stored = store(map_parcels(of_kind(counted, "counts"), weigh), path)
     columns = f"{_id_columns(len(context))}, count long, kept double, lower double"
-    sums = to_rows(stored, "sums", columns).groupBy(*context).agg(*[F.sum(name).alias(name) for name in ngrams.SUMS])
-    return Level(of_kind(stored, "model"), placement, ngrams.backoff_weights(sums.toArrow(), context))
+    parts = to_rows(store(map_parcels(tables, spread_sums)), "sums", columns)
+    sums = parts.groupBy(*context).agg(*[F.sum(name).alias(name) for name in ngrams.SUMS])
+    return Level(tables, placement, discounts, sums.toArrow())

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tremorlake.llm.arrays import SpanHashes, find, hash_rows, offsets
+from tremorlake.llm.arrays import SpanHashes, find, hash_rows, offsets, runs
 
 # Counts up to this one are discounted; higher ones are taken as they are.
 MAX_DISCOUNTED = 5
@@ -25,7 +25,38 @@ def word_columns(order: int) -> list[str]:
 
 
 def no_ngrams(order: int) -> pa.Table:
-    return pa.schema({**dict.fromkeys(word_columns(order), pa.int64()), "kept": pa.float64()}).empty_table()
+    return pa.schema(dict.fromkeys([*word_columns(order), "count"], pa.int64())).empty_table()
+
+
+def _ids(rows: pa.Table, length: int) -> list[np.ndarray]:
+    return [rows[name].to_numpy() for name in word_columns(length)]
+
+
+def _sort_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One number for each row of equally long columns of ids. These compare exactly as the rows do."""
+    columns = iter(columns)
+    keys = next(columns).astype(np.int64)
+    for column in columns:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= span
+        keys += column
+    return keys
+
+
+def _distinct(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each distinct row, in sorted order, and each row's *slot*: the number of its example."""
+    keys = _sort_keys(columns)
+    order, slots = np.argsort(keys), np.empty(len(keys), np.int32)
+    starts, sizes = runs(keys[order])
+    slots[order] = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
+    return order[starts], slots
+
+
+def _by_number(shards: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    numbers = shards.to_numpy()
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
 def good_turing(types: Mapping[int, int]) -> np.ndarray:
@@ -43,6 +74,10 @@ def good_turing(types: Mapping[int, int]) -> np.ndarray:
     return discounts
 
 
+def _kept(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts * discounts.take(counts, mode="clip")
+
+
 def _denominator(count: np.ndarray | float, kept: np.ndarray | float) -> np.ndarray | float:
     """A context's count, plus one if no discount applied, so that something is always left for unseen words."""
     return count + (count - kept < 1e-6)
@@ -63,9 +98,13 @@ class Unigrams:
         freed = sum((1 - discount) * count * types_by_count.get(count, 0) for count, discount in enumerate(discounts))
         return cls(tokens, sum(types_by_count.values()), discounts, tokens - freed)
 
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        total = _denominator(self.tokens, self.kept)
-        return np.where(counts > 0, counts * self.discounts.take(counts, mode="clip"), total - self.kept) / total
+    @property
+    def total(self) -> float:
+        return _denominator(self.tokens, self.kept)
+
+    def mass(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities times `total`."""
+        return np.where(counts > 0, _kept(counts, self.discounts), self.total - self.kept)
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.tokens + self.types + 1)
@@ -104,49 +143,45 @@ class Block:
         return np.add.reduceat(values, offsets(self.texts["n_tokens"].to_numpy())[:-1])
 
     def ngrams(self, order: int) -> pa.Table:
-        """The distinct n-grams in order, as word ids. A row's number is its *slot*."""
-        return self._spelled(order, self._examples(*self._slots(order)))
+        """The distinct n-grams in order, as word ids."""
+        return self._ngrams(order)[0]
 
     def counted_ngrams(self, order: int, lower: np.ndarray) -> pa.Table:
         """`ngrams` with their counts, and with the value that their tokens have in `lower`."""
-        slots, distinct = self._slots(order)
-        examples = self._examples(slots, distinct)
-        grams = self._spelled(order, examples).append_column("count", pa.array(np.bincount(slots)))
+        grams, examples, slots = self._ngrams(order)
+        grams = grams.append_column("count", pa.array(np.bincount(slots)))
         return grams.append_column("lower", pa.array(lower[examples]))
 
-    def probabilities(self, order: int, unigrams: Unigrams, answers: Mapping[int, pa.Table]) -> np.ndarray:
-        """Katz's recursion for every token: its n-gram's probability if that was seen, else the backed-off one."""
-        if order == 1:
-            return unigrams.probability(self.words["count"].to_numpy())[self.codes]
-        slots, _ = self._slots(order)
-        seen, value = (answers[order][name].to_numpy()[slots] for name in ("seen", "value"))
-        return np.where(seen, value, value * self.probabilities(order - 1, unigrams, answers))
+    def reply_rows(self, placement: Placement, replies: pa.Table) -> np.ndarray:
+        """Each token's row among the `replies` about `ngrams`. Every `sender` replies in the order it was asked."""
+        grams, _, slots = self._ngrams(placement.order)
+        rows = np.empty(len(grams), np.int64)
+        rows[_by_number(placement.shards(grams))] = _by_number(replies["sender"])
+        return rows[slots]
+
+    def probabilities(self, unigrams: Unigrams, levels: Iterable[tuple[Placement, np.ndarray, pa.Table]]) -> np.ndarray:
+        """Katz's recursion for every token, from the placement, discounts and replies of each order in turn."""
+        mass, total = unigrams.mass(self.words["count"].to_numpy())[self.codes], unigrams.total
+        for placement, discounts, replies in levels:
+            rows = self.reply_rows(placement, replies)
+            mass *= replies["freed"].to_numpy()[rows]
+            mass /= total - replies["lower"].to_numpy()[rows]
+            mass += _kept(replies["count"].to_numpy(), discounts)[rows]
+            total = replies["total"].to_numpy()[rows]
+        return mass / total
 
     def _earlier(self, distance: int) -> np.ndarray:
-        """The code of the token so far back, or one past the last code where that is before the text."""
+        """One more than the code of the token so far back, or zero where that is before the text."""
         lengths = self.texts["n_tokens"].to_numpy()
-        codes, starts = np.roll(self.codes, distance), offsets(lengths)[:-1]
+        codes, starts = np.roll(self.codes, distance) + 1, offsets(lengths)[:-1]
         for position in range(distance):
-            codes[starts[lengths > position] + position] = len(self.words)
+            codes[starts[lengths > position] + position] = 0
         return codes
 
-    def _slots(self, order: int) -> tuple[np.ndarray, int]:
-        slots, distinct = self.codes, len(self.words)
-        for distance in range(1, order):
-            grams, slots = np.unique(self._earlier(distance) * np.int64(distinct) + slots, return_inverse=True)
-            distinct = len(grams)
-        return slots, distinct
-
-    @staticmethod
-    def _examples(slots: np.ndarray, distinct: int) -> np.ndarray:
-        tokens = np.empty(distinct, np.int32)
-        tokens[slots] = np.arange(len(slots), dtype=np.int32)
-        return tokens
-
-    def _spelled(self, order: int, tokens: np.ndarray) -> pa.Table:
-        ids = np.append(self.words["id"].to_numpy(), START)
-        columns = [ids[self._earlier(distance)[tokens]] for distance in reversed(range(order))]
-        return pa.table(columns, names=word_columns(order))
+    def _ngrams(self, order: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        columns = [self._earlier(distance) for distance in reversed(range(order))]
+        ids, (examples, slots) = np.append(START, self.words["id"].to_numpy()), _distinct(columns)
+        return pa.table([ids[codes[examples]] for codes in columns], names=word_columns(order)), examples, slots
 
 
 @dataclass(frozen=True)
@@ -178,7 +213,7 @@ class Placement:
         return pa.array((hashes % np.uint64(self.shard_count)).astype(np.int32))
 
     def _hashes(self, rows: pa.Table) -> np.ndarray:
-        return hash_rows(rows[name].to_numpy() for name in word_columns(self.order - 1))
+        return hash_rows(_ids(rows, self.order - 1))
 
     def _slices(self, hashes: np.ndarray) -> np.ndarray:
         slices, (rows, which) = np.ones(len(hashes), np.uint64), find(hashes, self.common)
@@ -200,9 +235,9 @@ def _aggregated(rows: pa.Table, keys: Sequence[str], functions: Mapping[str, str
     return renamed.select([*keys, *functions])
 
 
-def summed(tables: Iterable[pa.Table], keys: Sequence[str], also: str | None = None) -> pa.Table:
-    """Add up `count` by `keys`, one table at a time. Column `also` depends on the keys alone, and is kept."""
-    functions, so_far = {"count": "sum", **({also: "min"} if also else {})}, []
+def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> pa.Table:
+    """Add up `count` by `keys`, one table at a time."""
+    functions, so_far = {"count": "sum"}, []
     for table in tables:
         so_far = [_aggregated(pa.concat_tables([*so_far, table.select([*keys, *functions])]), keys, functions)]
     return so_far[0]
@@ -220,21 +255,25 @@ def tally(counts: np.ndarray) -> pa.Table:
     return _aggregated(rows, ["count"], {"types": "sum", "tokens": "sum"})
 
 
-def discounted(grams: pa.Table, discounts: np.ndarray) -> pa.Table:
-    counts = grams["count"].to_numpy()
-    return grams.append_column("kept", pa.array(counts * discounts.take(counts, mode="clip")))
+def merged_ngrams(rows: pa.Table, order: int, lower_discounts: np.ndarray) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """From the blocks' `counted_ngrams`: the distinct ones in order with their counts, `lower`, and each row's slot.
 
-
-def context_sums(grams: pa.Table, context: Sequence[str]) -> pa.Table:
-    return _aggregated(grams, context, dict.fromkeys(SUMS, "sum"))
+    `lower` has a row per context: the discounted counts that its words have after the next shorter context.
+    """
+    ids = _ids(rows, order)
+    examples, slots = _distinct(ids)
+    ids, counts = [column[examples] for column in ids], np.bincount(slots, rows["count"].to_numpy()).astype(np.int64)
+    starts, _ = runs(_sort_keys(ids[:-1]))
+    lower = np.add.reduceat(_kept(rows["lower"].to_numpy()[examples], lower_discounts), starts)
+    return pa.table([*ids, counts], schema=no_ngrams(order).schema), pa.table({"lower": lower}), slots
 
 
-def backoff_weights(sums: pa.Table, context: Sequence[str]) -> pa.Table:
-    """Per context, its denominator `total`, and the freed mass over the lower-order mass of its unseen words."""
-    count, kept, lower = (sums[name].to_numpy() for name in SUMS)
-    total = _denominator(count, kept)
-    weights = {"total": total, "backoff": (total - kept) / total / (1 - lower)}
-    return pa.table({**{name: sums[name].to_numpy() for name in context}, **weights})
+def context_sums(grams: pa.Table, lower: pa.Table, order: int, discounts: np.ndarray) -> pa.Table:
+    """The `SUMS` of each context in the tables of `merged_ngrams`; `kept` is that of the discounted counts."""
+    ids, counts = _ids(grams, order - 1), grams["count"].to_numpy()
+    starts, _ = runs(_sort_keys(ids))
+    sums = [np.add.reduceat(values, starts) for values in (counts, _kept(counts, discounts))]
+    return pa.table([*(column[starts] for column in ids), *sums, lower["lower"]], [*word_columns(order - 1), *SUMS])
 
 
 def look_up_words(vocabulary: pa.Table, words: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
@@ -242,14 +281,22 @@ def look_up_words(vocabulary: pa.Table, words: pa.ChunkedArray) -> dict[str, pa.
     return {"id": found["id"].fill_null(UNKNOWN), "count": found["count"].fill_null(0)}
 
 
+def _find_rows(asked: pa.Table, known: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of `asked` whose first `length` words stand in `known`, and their rows there."""
+    both = pa.concat_tables([rows.select(word_columns(length)) for rows in (known, asked)])
+    keys = _sort_keys(column.to_numpy() for column in both.columns)
+    order = np.argsort(keys[: len(known)], kind="stable")
+    rows, places = find(keys[len(known) :], keys[order])
+    return rows, order[places]
+
+
 def look_up_ngrams(grams: pa.Table, contexts: pa.Table, asked: pa.Table, order: int) -> dict[str, np.ndarray]:
-    """Per asked n-gram: whether it was `seen`, and as `value` its probability or else the backoff weight."""
-    keys = word_columns(order)
-    asked = asked.select(keys).append_column("row", pa.array(np.arange(len(asked))))
-    kept, total, backoff = np.zeros(len(asked)), np.ones(len(asked)), np.ones(len(asked))
-    found = asked.join(grams, keys, join_type="inner", use_threads=False)
-    kept[found["row"].to_numpy()] = found["kept"].to_numpy()
-    found = asked.drop_columns(keys[-1]).join(contexts, keys[:-1], join_type="inner", use_threads=False)
-    rows = found["row"].to_numpy()
-    total[rows], backoff[rows] = found["total"].to_numpy(), found["backoff"].to_numpy()
-    return {"seen": kept > 0, "value": np.where(kept > 0, kept / total, backoff)}
+    """Per asked n-gram: its `count` and its context's `total`; only if unseen, the context's `freed` and `lower`."""
+    counts, (rows, found) = np.zeros(len(asked), np.int64), _find_rows(asked, grams, order)
+    counts[rows] = grams["count"].to_numpy()[found]
+    count, kept, lower = (np.append(contexts[name].to_numpy(), 0) for name in SUMS)
+    context, (rows, found) = np.full(len(asked), len(contexts)), _find_rows(asked, contexts, order - 1)
+    context[rows] = found
+    total, unseen = _denominator(count, kept), counts == 0
+    backoff = {"freed": (total - kept)[context] * unseen, "lower": lower[context] * unseen}
+    return {"count": counts, "total": total[context], **backoff}
