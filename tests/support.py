@@ -155,6 +155,18 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Run a plan without adapting it, and add up what its shuffles write."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows.toArrow()
+    steps, written = [rows._jdf.queryExecution().executedPlan()], 0
+    for step in steps:
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            written += step.metrics().apply("shuffleBytesWritten").value()
+    return written
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in INPUT_TABLES:

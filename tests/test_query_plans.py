@@ -6,13 +6,16 @@ import re
 
 import pytest
 
-from tests.support import T0, configured, frame, plan_of, quake, rows_scanned, tuples
+from tests.support import T0, bytes_shuffled, configured, files_in, frame, plan_of, quake, rows_scanned, tuples
 from tremorlake.functions.times import DAY_MS
 from tremorlake.models.fact import fact_seismic_event
 from tremorlake.models.marts import FACT
 from tremorlake.models.presentation import publish_views, store_mart
 from tremorlake.models.staging import stage
+from tremorlake.operators import latest
+from tremorlake.operators.checks import run_checks, unique
 from tremorlake.operators.joins import lookup, new_rows, prune_to
+from tremorlake.quality.raw import clean_events
 from tremorlake.queries import all_queries
 from tremorlake.sources.inputs import read_inputs
 
@@ -35,6 +38,40 @@ def test_an_events_rows_are_cut_to_one_per_task_before_the_shuffle(spark, odd_di
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_events_without_revisions_are_not_shuffled_whole(spark):
+    ids = spark.range(2_020).selectExpr("string(id % 2000) AS id", "id AS updated")
+    # A made-up address of 1,280 characters that don't compress.
+    url = "array_join(transform(sequence(1, 40), part -> md5(concat(updated, '/', part))), '') AS url"
+    raw = ids.selectExpr("*", url).join(frame(spark, [quake("a")]).drop("id", "updated", "url"))
+    for rows in (clean_events(raw), fact_seismic_event(stage(raw, "seismic_event"), keep=["updated"])):
+        assert bytes_shuffled(rows) < 2_000 * 1_280 / 10
+        assert tuples(rows, "updated") == [(number,) for number in range(20, 2_020)]
+
+
+@pytest.mark.parametrize("blocks", [1, 1 << 16])
+def test_the_filter_of_repeated_keys_never_changes_the_latest_rows(spark, monkeypatch, blocks):
+    monkeypatch.setattr(latest, "_FILTER_BLOCKS", blocks)
+    rows = spark.range(1_000).selectExpr("nullif(string(id % 800), '7') AS key", "nullif(id, 900) AS version")
+    expected = tuples(latest.latest_rows(rows, ["key"], ["version"]))
+    assert tuples(latest.latest_of_mostly_unique(rows, "key", ["version"])) == expected
+
+
+def test_checks_shuffle_hashed_keys_in_fewer_bytes_than_their_digits(spark):
+    keys = spark.range(20_000).selectExpr("md5(string(id)) AS key")
+    assert bytes_shuffled(run_checks({"keys": keys}, {"keys": [unique("key")]})) < 20_000 * 32
+    # The first is the hexadecimal form of the second, and the others differ from it in case or by a line end.
+    texts = "repeat('6a', 16), repeat('j', 16), repeat('6A', 16), repeat('6a', 16) || char(10)"
+    alike = spark.range(1).selectExpr(f"explode(array({texts})) AS key")
+    results = run_checks({"a": alike, "b": alike.union(alike)}, dict.fromkeys("ab", [unique("key")]))
+    assert tuples(results, "model", "failures") == [("a", 0), ("b", 4)]
+
+
+def test_tables_store_hashed_keys_in_little_over_half_their_digits(spark, warehouse):
+    table = warehouse.table("staging", "keys")
+    table.replace(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
+    assert sum(path.stat().st_size for path in files_in(table.location.path)) < 20_000 * 20
+
+
 def test_the_feed_is_parsed_once_and_never_shuffled(spark, odd_dir):
     plan = plan_of(QUERIES["feed_flatten"](spark, odd_dir).where("mag >= 5"))
     assert plan.count("from_json") == 1

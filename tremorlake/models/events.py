@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tremorlake.operators.latest import latest_rows
+from tremorlake.operators.latest import latest_of_mostly_unique, latest_rows
 
 # Rows that are equal in all three are copies, so this order leaves no choice open.
 RECENCY = ("time", "updated", "id")
 
 
-def current_events(raw: DataFrame) -> DataFrame:
-    """The raw row behind each row of the fact. All rows without an id count as one event."""
-    return latest_rows(raw, ["id"], ("time", "updated"))
+def current_events(raw: DataFrame, *, wide: bool = False) -> DataFrame:
+    """The raw row behind each row of the fact. All rows without an id count as one event.
 
+    `wide` is for callers that keep most columns. It gives the same rows, with more scans and a far smaller shuffle.
+    """
+    recency = ("time", "updated")
+    return latest_of_mostly_unique(raw, "id", recency) if wide else latest_rows(raw, ["id"], recency)
 
-def identified_events(raw: DataFrame) -> DataFrame:
-    return current_events(raw.where("id IS NOT NULL"))
+
+def identified_events(raw: DataFrame, *, wide: bool = False) -> DataFrame:
+    return current_events(raw.where("id IS NOT NULL"), wide=wide)
 
 
 def current_places(rows: DataFrame) -> DataFrame:

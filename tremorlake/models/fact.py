@@ -11,7 +11,7 @@ from tremorlake.functions import attributes
 from tremorlake.functions.keys import star_key
 from tremorlake.functions.times import date_of, timestamp_of
 from tremorlake.models.dimensions import build_time
-from tremorlake.operators.latest import latest_rows
+from tremorlake.operators.latest import latest_of_mostly_unique, latest_rows
 from tremorlake.operators.validity import validity
 from tremorlake.places import parsing
 
@@ -49,6 +49,11 @@ def fact_rows(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fact_seismic_event(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per event id, from its newest row. No event is filtered out, whatever its magnitude."""
-    return fact_rows(latest_rows(staged, ["event_id"], ["unix_timestamp", "updated"]), keep)
+def fact_seismic_event(staged: DataFrame, keep: Sequence[str] = (), *, read_once: bool = False) -> DataFrame:
+    """One row per event id, from its newest row. No event is filtered out, whatever its magnitude.
+
+    `read_once` is for rows that are costly to read again. They are then all shuffled, not just the repeated ids.
+    """
+    key, recency = "event_id", ["unix_timestamp", "updated"]
+    newest = latest_rows(staged, [key], recency) if read_once else latest_of_mostly_unique(staged, key, recency)
+    return fact_rows(newest, keep)

@@ -64,7 +64,7 @@ def refresh_fact(warehouse: Warehouse, batch: DataFrame, main: DataFrame) -> Dat
     `new_location` tells whether `main`, the main table before the batch, lacks the event's place.
     """
     unseen = new_rows(stage(batch, "seismic_event"), warehouse.table("marts", FACT).read(), "event_id")
-    gained = materialize(fact_seismic_event(unseen, keep=["location"]))
+    gained = materialize(fact_seismic_event(unseen, keep=["location"], read_once=True))
     extend_mart(warehouse, FACT, gained.drop("location"))
     marked = mark_known(gained, main.selectExpr("place AS location"), ["location"], "known")
     return marked.withColumn("new_location", ~F.col("known")).drop("location", "known")

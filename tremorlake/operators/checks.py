@@ -86,13 +86,20 @@ def run_checks(
             probes[check.parent].append(_Probe(number, check, own=False))
     found = (
         union_all(_evidence(tables[model], its_probes) for model, its_probes in probes.items())
-        .groupBy("number", "value")
+        .groupBy("number", _compact("value").alias("value"))
         .agg(F.expr("count_if(own) AS own_rows"), F.expr("bool_or(NOT own) AS in_parent"))
         .select("number", _failures([check for _, check in checks]).alias("failures"))
     )
     return _totals(found, list(labels.values()))
 
 
+def _compact(text: str) -> Column:
+    """The text as bytes, one to one. A hashed key takes half as many, which a shuffle's compression can't achieve."""
+    is_hash = F.col(text).rlike(r"\A[0-9a-f]{32}\z")
+    packed, plain = F.concat(F.lit(b"#"), F.unhex(text)), F.concat(F.lit(b"="), F.col(text).cast("binary"))
+    return F.when(is_hash, packed).otherwise(plain)
+
+
 def _failures(checks: Sequence[Check]) -> Column:
     """What the evidence for one value adds to the failures of the check with that `number`."""
     numbers = defaultdict(list)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import ColumnOrName
+from tremorlake.operators import bloom
+
+# 4 MB of filter at most, which suits two million repeated keys. With more, it only lets more rows be shuffled.
+_FILTER_BLOCKS = 1 << 16
 
 
 def top_rows(
@@ -25,3 +29,16 @@ def top_rows(
 def latest_rows(rows: DataFrame, keys: Sequence[ColumnOrName], recency: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the `recency` columns. Nulls are lowest; null is a key."""
     return top_rows(rows, keys, [F.desc_nulls_last(name) for name in recency], 1, "_rank").drop("_rank")
+
+
+def latest_of_mostly_unique(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """`latest_rows` for wide, stored rows: the same result, but a row that has its key alone is rarely shuffled.
+
+    A pass over the keys puts those that repeat into a Bloom filter, and only the rows that it may hold are ranked.
+    `rows` are read three times, and must be the same each time.
+    """
+    repeated = bloom.summarize(rows.groupBy(key).count().where("count > 1"), key, _FILTER_BLOCKS)
+    marked = bloom.might_contain(rows, key, F.broadcast(repeated), _FILTER_BLOCKS, "_repeats")
+    contested = F.col("_repeats") | F.isnull(key)
+    alone, others = (marked.where(side).drop("_repeats") for side in (~contested, contested))
+    return alone.unionByName(latest_rows(others, [key], recency))

@@ -32,7 +32,7 @@ def broken_rules() -> Column:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Each event's current row, unless that breaks a rule."""
-    return identified_events(raw).where(broken_rules() == "")
+    return identified_events(raw, wide=True).where(broken_rules() == "")
 
 
 def fits_marts() -> Column:

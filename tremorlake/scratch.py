@@ -51,13 +51,14 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
-def write_observed(rows: DataFrame, path: str, *aggregates: Column) -> tuple:
+def write_observed(rows: DataFrame, path: str, *aggregates: Column, compression: str | None = None) -> tuple:
     """Write `rows` to a new folder, and return the values of `aggregates` over them from the same pass."""
     if not aggregates:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return ()
     seen, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
-    rows.observe(seen, *[value.alias(name) for value, name in zip(aggregates, names, strict=True)]).write.parquet(path)
+    watched = rows.observe(seen, *[value.alias(name) for value, name in zip(aggregates, names, strict=True)])
+    watched.write.parquet(path, compression=compression)
     values = seen.get
     return tuple(values[name] for name in names)
 

@@ -158,7 +158,7 @@ class Table:
         """Make `rows` the table's contents. The aggregates in `observe` are computed in the same pass."""
         rows, target = self._arrange(rows), self._next()
         with self._draft() as draft:
-            count, *observed = write_observed(rows, (draft / f"part={BASE}").path, F.count("*"), *observe)
+            count, *observed = self._write(rows, draft / f"part={BASE}", *observe)
             if unless_empty and count == 0:
                 return Written(rows.limit(0), 0, observed)
             draft.publish(target)
@@ -174,7 +174,7 @@ class Table:
     def propose(self, rows: DataFrame) -> tuple[Written, Callable[[], DataFrame]]:
         """Store `rows` where no reader of the table sees them, and return the step that makes them its contents."""
         rows, candidate = self._arrange(rows), OwnFolder(self.folder, _CANDIDATE)
-        (count,) = write_observed(rows, (candidate / f"part={BASE}").path, F.count("*"))
+        (count,) = self._write(rows, candidate / f"part={BASE}")
         return Written(self._scan(candidate, rows.schema), count), partial(self._adopt, candidate, rows.schema)
 
     @staticmethod
@@ -195,7 +195,7 @@ class Table:
         rows, target = self._arrange(rows), self.part(part or f"load-{uuid.uuid4().hex}")
         with self._draft() as draft:
             # Even a repeat computes its rows, since a stream saves its state only as they are read.
-            (count,) = write_observed(rows, draft.path, F.count("*"))
+            (count,) = self._write(rows, draft)
             if count == 0 and part is None:
                 return Written(rows.limit(0), 0)
             repeated = target.exists()
@@ -211,7 +211,7 @@ class Table:
             rows = self.spark.read.parquet(self.location.path, recursiveFileLookup=True, mergeSchema=True)
         gathered = self._arrange(rows) if self._layout else rows.hint("rebalance")
         with self._draft() as draft:
-            (count,) = write_observed(gathered, (draft / f"part={BASE}").path, F.count("*"))
+            (count,) = self._write(gathered, draft / f"part={BASE}")
             draft.publish(self._version(Version(current.number, current.compactions + 1)))
         stored = self._scan(self.location, rows.schema)
         return Compacted(stored, count, files_before=len(rows.inputFiles()), files_after=len(stored.inputFiles()))
@@ -224,6 +224,11 @@ class Table:
         finally:
             draft.discard()
 
+    def _write(self, rows: DataFrame, folder: Folder, *observe: Column) -> tuple:
+        """Returns the number of rows, then what was observed. Unlike Spark's default, zstd shrinks hashed keys."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return write_observed(rows, folder.path, F.count("*"), *observe, compression=codec)
+
     def _adopt(self, written: OwnFolder, schema: StructType, within: str | None = None) -> DataFrame:
         written.publish(self._next(), within)
         return self._scan(self.location, schema)

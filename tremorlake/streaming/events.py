@@ -43,7 +43,7 @@ def upsert_fact(raw: DataFrame, folder: str) -> StreamJob:
     )
 
     def upsert(batch: jobs.Batch) -> None:
-        fact.add(fact_seismic_event(batch.rows, keep=["updated"]), batch)
+        fact.add(fact_seismic_event(batch.rows, keep=["updated"], read_once=True), batch)
 
     return StreamJob(staged, folder, upsert, lambda: fact.read().drop("updated"))
 
