@@ -3,16 +3,19 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same_rows, losing_first_attempts, tuples
 from tremorlake.llm.katz import fit_katz
-from tremorlake.llm.ngrams import merged_ngrams
+from tremorlake.llm.ngrams import Block, context_sums, look_up_ngrams, merged_ngrams
+from tremorlake.llm.parcels import ArrowRoute
 from tremorlake.llm.queries import TABLES, language_model_scores
 from tremorlake.session import small_frame
 
@@ -117,6 +120,53 @@ def test_ngrams_of_very_large_ids_stay_apart():
     assert lower["lower"].to_pylist() == [7, 7]
 
 
+def test_texts_of_seen_trigrams_need_no_bigram_table(spark):
+    texts = [chain(random.Random(seed), 40) for seed in range(10)]
+    rows = documents(spark, enumerate(texts)).coalesce(1)
+    model, probability = fit_katz(rows), plain_katz(texts, 3)
+    bigrams, trigrams = model.levels
+    # Corrupted on purpose: these bytes are made up for the test, and fail any task that opens them.
+    unreadable = replace(bigrams, shards=bigrams.shards.withColumn("tables", F.array(F.lit(b"no table"))))
+    scored = tuples(replace(model, levels=(unreadable, trigrams)).score(rows), "doc_id", "score")
+    expected = [sum(math.log10(probability(gram)) for gram in ngrams(text, 3)) for text in texts]
+    assert [score for _, score in scored] == pytest.approx(expected)
+
+
+def test_parcels_of_small_and_large_numbers_arrive_whole_and_in_order():
+    route, sent = ArrowRoute(2), [[0, 0, 0], [300, 1, (1 << 31) - 1], [1 << 31, 2, 7], [-1, 3, 1 << 62]]
+    tables = [pa.table({"shard": [1, 0, 1], "n": some, "word": ["é", "b", ""], "x": [0.5, 1, 2]}) for some in sent]
+    parcels = [list(route.deal("rows", rows, sender=1_000 * number))[1] for number, rows in enumerate(tables)]
+    for end in range(1, len(sent) + 1):
+        assert route.stacked(parcels[:end]).to_pydict() == {
+            "n": [number for some in sent[:end] for number in some[::2]],
+            "word": ["é", ""] * end,
+            "x": [0.5, 2] * end,
+            "sender": [1_000 * (row // 2) for row in range(2 * end)],
+        }
+
+
+def test_ngrams_of_very_large_ids_are_found_or_back_off():
+    large, discounts = (1 << 32) - 1, np.ones(1)
+    ids = {"w0": [large, 2], "w1": [large] * 2, "w2": [large] * 2}
+    grams, lower, _ = merged_ngrams(pa.table({**ids, "count": [1 << 33, 2], "lower": [9, 7]}), 3, discounts)
+    asked = pa.table({"w0": [large, 3, 2, 2], "w1": [large] * 4, "w2": [large, large, 5, large]})
+    found = look_up_ngrams(grams, lower, context_sums(grams[:0], lower[:0], 3, discounts), asked, 3, discounts)
+    assert {name: values.tolist() for name, values in found.items()} == {
+        "count": [1 << 33, 0, 0, 2],
+        "total": [(1 << 33) + 1, 1, 3, 3],
+        "freed": [0, 1, 1, 0],
+        "lower": [0, 0, 7, 0],
+    }
+
+
+def test_ngrams_too_long_for_one_sort_key_stay_apart():
+    codes = [*range(2_000), *range(10)]
+    block = Block(pa.table({"n_tokens": [len(codes)]}), pa.table({"id": np.arange(2, 2_002)}), np.array(codes))
+    padded = [0] * 5 + [code + 2 for code in codes]
+    expected = sorted({tuple(padded[start : start + 6]) for start in range(len(codes))})
+    assert list(zip(*block.ngrams(6).to_pydict().values(), strict=True)) == expected
+
+
 def test_the_recursion_sums_to_one_in_every_context():
     texts = [chain(random.Random(seed), 200) for seed in range(20)]
     probability, words = plain_katz(texts, 3), {b"unknown", *(word for text in texts for word in tokens(text))}

@@ -67,6 +67,11 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def by_number(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of `numbers`, which are not negative. Small ones are sorted in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 def find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of those `values` that the sorted array `known` holds, and their positions in it."""
     places = np.searchsorted(known, values)

@@ -4,8 +4,8 @@ An n-gram seen r times has the probability d(r) * r / (count of its context), wi
 What the discounts free goes to the words not seen in that context, in proportion to their probability in the
 next shorter one. The context's backoff weight makes the whole sum to exactly one. No n-gram is pruned.
 
-Every table, the vocabulary included, is cut into shards and stored. Texts are cut into blocks. For each order,
-a block asks the shards about its distinct n-grams, and then works out each token's probability from the answers.
+Every table, the vocabulary included, is cut into shards and stored. Texts are cut into blocks. A block asks the
+shards about its distinct longest n-grams, and about shorter ones only for the tokens that have to back off.
 N-grams are sharded by context. Those of a very common context are spread over several shards by their last
 word, and only the sums of such contexts, a bounded number, are ever collected.
 
@@ -15,34 +15,32 @@ What is stored and sent for an n-gram is its count, which takes a fraction of th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tremorlake.llm import ngrams
 from tremorlake.llm.arrays import gathered, slices
-from tremorlake.llm.ngrams import Block, Placement, Unigrams, word_columns
+from tremorlake.llm.ngrams import Block, Placement, Scoring, Unigrams, word_columns
 from tremorlake.llm.parcels import (
     FAN_OUT,
+    ArrowRoute,
     Parcel,
-    Route,
     by_shard,
     deliver,
     map_parcels,
     of_kind,
-    stacked,
     store,
     to_parcels,
     to_rows,
 )
-from tremorlake.operators.joins import union_all
 from tremorlake.scratch import scratch_folder, temporary_scratch
 
 ORDER = 3
@@ -67,7 +65,7 @@ class Level:
 class KatzModel:
     """Made by `fit_katz`. A token is a word between ASCII white space, with A to Z lower-cased, or a text's end."""
 
-    route: Route
+    route: ArrowRoute
     vocabulary: DataFrame
     unigrams: Unigrams
     levels: tuple[Level, ...]
@@ -80,84 +78,68 @@ class KatzModel:
         `add_one_score` is that under add-one unigrams, as a baseline. A null or empty text is just its end.
         Null and repeated ids are passed on, an empty table gives no rows, and other columns are ignored.
         """
-        unigrams, levels = self.unigrams, [(level.placement, level.discounts) for level in self.levels]
-
-        def score(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            block = _block(next(parcels))
-            by_order = zip(levels, groupby(parcels, lambda parcel: parcel.kind), strict=True)
-            answered = ((*level, stacked(some)) for level, (_, some) in by_order)
-            counts = block.words["count"].to_numpy()
-            scores = {
-                "n_known": block.sum_by_text((counts > 0).astype(np.int64)[block.codes]),
-                "add_one_score": block.sum_by_text(np.log10(unigrams.add_one(counts))[block.codes]),
-                "score": block.sum_by_text(np.log10(block.probabilities(unigrams, answered))),
-            }
-            yield Parcel.of(number, "scores", pa.table({**dict(zip(block.texts.column_names, block.texts)), **scores}))
-
-        path = scratch_folder(documents.sparkSession, "scores")
+        unigrams, path = self.unigrams, scratch_folder(documents.sparkSession, "scores")
         with temporary_scratch():
-            blocks_path = scratch_folder(documents.sparkSession, "blocks")
-            with temporary_scratch():
-                spelled, home = _blocks(documents, self.block_bytes, self.route.fan_out)
-                blocks = self._with_word_ids(spelled, home, blocks_path)
-            answers = [self._answers(blocks, home, level) for level in self.levels]
-            return to_rows(store(by_shard(home, [blocks, *answers], score), path), "scores", _SCORES)
+            blocks, _ = self._scored_above(1, documents)
+            if not self.levels:
+                blocks = map_parcels(blocks, lambda one: [_scores(one.shard, _scoring(one, 1, unigrams), unigrams)])
+            return to_rows(store(blocks, path), "scores", _SCORES)
+
+    def _scored_above(self, order: int, documents: DataFrame) -> tuple[DataFrame, ArrowRoute]:
+        """The blocks as the n-grams longer than `order` leave them, and the route to them."""
+        if order > len(self.levels):
+            spelled, home = _blocks(documents, self.block_bytes, self.route.fan_out)
+            return _with_word_ids(spelled, self._word_ids(spelled, home), home), home
+        path = scratch_folder(documents.sparkSession, "blocks")
+        with temporary_scratch():
+            blocks, home = self._scored_above(order + 1, documents)
+            blocks = store(blocks, path)
+        return self._backed_off(blocks, home, self.levels[order - 1]), home
 
-    def _with_word_ids(self, blocks: DataFrame, home: Route, path: str) -> DataFrame:
-        """The blocks with each word's id and training count in place of its spelling."""
+    def _word_ids(self, blocks: DataFrame, home: ArrowRoute) -> DataFrame:
+        """The id and training count of each block's words, dealt to the blocks."""
+        route = self.route
 
         def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
             known = ngrams.NO_WORDS
             for kind, some in groupby(parcels, lambda parcel: parcel.kind):
                 if kind == "vocabulary":
-                    known = stacked(some)
+                    known = next(some).open()
                     continue
-                for asked in _tables(some):
+                for asked in route.pooled(some):
                     yield from home.deal("ids", _reply(asked, **ngrams.look_up_words(known, asked["word"])))
 
-        def rewrite(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            block = next(parcels)
-            words, codes = ngrams.in_id_order(_in_slot_order(stacked(parcels)), block.open(2))
-            yield Parcel.of(number, "block", block.open(0), words, codes)
-
-        asked = _dealt_words(blocks, self.route, lambda block, words: _sender(block, words).drop_columns("count"))
-        ids = deliver(home, "ids", by_shard(self.route, [self.vocabulary, asked], look_up))
-        return store(by_shard(home, [blocks, ids], rewrite), path)
+        return by_shard(route, [self.vocabulary, _dealt_words(blocks, route, ["word"])], look_up)
 
-    def _answers(self, blocks: DataFrame, home: Route, level: Level) -> DataFrame:
-        """What `look_up_ngrams` finds for each block's distinct n-grams.
-
-        Longer n-grams are wider and repeat less. So their shards are asked in turns, each of which frees its shuffle.
-        """
-        turns = min(level.placement.order - 1, self.route.shards)
-        bounds = [self.route.shards * turn // turns for turn in range(turns + 1)]
-        return union_all(self._answers_of_shards(blocks, home, level, *shards) for shards in pairwise(bounds))
-
-    def _answers_of_shards(self, blocks: DataFrame, home: Route, level: Level, first: int, end: int) -> DataFrame:
+    def _backed_off(self, blocks: DataFrame, home: ArrowRoute, level: Level) -> DataFrame:
+        """The blocks once their distinct n-grams are looked up in `level`; after the bigrams, their scores."""
         route, placement, discounts, spread = self.route, level.placement, level.discounts, level.spread_contexts
-        order, answer_kind = placement.order, f"order{placement.order}"
+        order, unigrams = placement.order, self.unigrams
 
-        def ask(parcel: Parcel) -> Iterator[Parcel]:
-            grams = _addressed(_block(parcel).ngrams(order), parcel.shard, placement)
-            shards = grams["shard"].to_numpy()
-            return route.deal("asked", grams.filter((first <= shards) & (shards < end)))
+        def ask(block: Parcel) -> Iterator[Parcel]:
+            grams = (_block(block) if block.kind == "block" else _scoring(block, order, unigrams)).ngrams(order)
+            return route.deal("asked", _addressed(grams, placement), block=block.shard)
 
         def answer(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-            grams, contexts = ngrams.no_ngrams(order), spread
+            model = None
             for kind, some in groupby(parcels, lambda parcel: parcel.kind):
                 if kind == "model":
                     model = next(some)
-                    grams = model.open(0)
-                    contexts = ngrams.context_sums(grams, model.open(1), order, discounts)
-                    contexts = pa.concat_tables([contexts.filter(placement.slices(contexts) == 1), spread])
                     continue
-                for asked in _tables(some):
-                    found = ngrams.look_up_ngrams(grams, contexts, asked, order)
-                    yield from home.deal(answer_kind, _reply_in_order(shard, asked, **found))
+                tables = (model.open(0), model.open(1)) if model else (ngrams.no_ngrams(order), ngrams.NO_CONTEXTS)
+                for asked in route.pooled(some):
+                    found = ngrams.look_up_ngrams(*tables, spread, asked, order, discounts)
+                    yield from _ordered_replies(home, "answers", shard, asked, **found)
+
+        def back_off(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            scoring = _scoring(next(parcels), order, unigrams)
+            if len(scoring.tokens):
+                scoring = scoring.backed_off(placement, discounts, home.stacked(parcels))
+            yield Parcel.of(number, "scoring", *scoring) if order > 2 else _scores(number, scoring, unigrams)
 
         asked = deliver(route, "asked", map_parcels(blocks, ask))
-        tables = level.shards.where(F.col("shard").between(first, end - 1))
-        return store(deliver(home, answer_kind, by_shard(route, [tables, asked], answer)))
+        answers = store(deliver(home, "answers", by_shard(route, [level.shards, asked], answer)))
+        return by_shard(home, [blocks, answers], back_off)
 
 
 def fit_katz(
@@ -174,16 +156,21 @@ def fit_katz(
             spelled, route = _blocks(documents.select(F.lit(0).alias("doc_id"), "text"), block_bytes, fan_out)
             # There are no more tokens than bytes, which bounds the contexts that exceed this count.
             slice_count = max(block_bytes // 32, route.shards * block_bytes // MAX_SPREAD_CONTEXTS, 1)
-            counted = _count_words(spelled, route, slice_count, f"{folder}/words")
-            model = KatzModel(route, of_kind(counted, "vocabulary"), Unigrams.of(*_tally(counted)), (), block_bytes)
-            blocks = model._with_word_ids(spelled, route, blocks_path)
-        answers, texts = [], documents.count()
+            counted = _count_words(spelled, route, slice_count)
+            vocabulary, common = store(of_kind(counted, "vocabulary"), f"{folder}/words"), _common(counted, 1)
+            model = KatzModel(route, vocabulary, Unigrams.of(*_tally(counted)), (), block_bytes)
+            blocks = store(_with_word_ids(spelled, of_kind(counted, "ids"), route), blocks_path)
+        totals, texts = None, documents.count()
         for next_order in range(2, order + 1):
-            common = to_rows(counted, "common", f"{_id_columns(next_order - 1)}, count long").collect()
             placement = Placement.of(next_order, route.shards, slice_count, texts, common)
-            counted = _count_ngrams(blocks, answers, model, placement, slice_count, reply=next_order < order)
-            answers = [of_kind(counted, "totals")]
-            model = replace(model, levels=(*model.levels, _weigh(counted, placement, f"{folder}/order{next_order}")))
+            path, reply = f"{folder}/order{next_order}", next_order < order
+            counted = _count_ngrams(blocks, totals, model, placement, slice_count, reply)
+            # The `totals` are of no use to the finished model, so where there are any, the tables are copied out.
+            counted = store(counted, None if reply else path)
+            tables = of_kind(counted, "model")
+            if reply:
+                tables, totals, common = store(tables, path), of_kind(counted, "totals"), _common(counted, next_order)
+            model = replace(model, levels=(*model.levels, _weigh(counted, tables, placement)))
     return model
 
 
@@ -191,7 +178,7 @@ def _id_columns(order: int) -> str:
     return ", ".join(f"{name} long" for name in word_columns(order))
 
 
-def _blocks(documents: DataFrame, block_bytes: int, fan_out: int) -> tuple[DataFrame, Route]:
+def _blocks(documents: DataFrame, block_bytes: int, fan_out: int) -> tuple[DataFrame, ArrowRoute]:
     """The stored blocks of `documents`, and the route back to them."""
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -207,90 +194,120 @@ def _blocks(documents: DataFrame, block_bytes: int, fan_out: int) -> tuple[DataF
             yield Parcel.of(unique, "block", *ngrams.encode(pa.Table.from_batches(some)))
 
     blocks = store(to_parcels(rows, encode))
-    return blocks, Route(max(1, blocks.count()), fan_out)
+    return blocks, ArrowRoute(max(1, blocks.count()), fan_out)
 
 
 def _block(parcel: Parcel) -> Block:
     return Block(parcel.open(0), parcel.open(1), parcel.open(2)["code"].to_numpy())
 
 
-def _tables(parcels: Iterator[Parcel], rows: int = 1 << 20) -> Iterator[pa.Table]:
-    """The contents of any number of parcels, a bounded number of rows at a time."""
-    return map(pa.concat_tables, gathered(map(Parcel.open, parcels), rows))
+def _scoring(parcel: Parcel, order: int, unigrams: Unigrams) -> Scoring:
+    """A block whose n-grams of `order` are next, whether or not longer ones came before."""
+    if parcel.kind == "block":
+        return Scoring.of(_block(parcel), order, unigrams)
+    return Scoring(parcel.open(0), parcel.open(1), parcel.open(2))
 
 
-def _sender(block: Parcel, rows: pa.Table) -> pa.Table:
-    """`rows` with the address that their answers go to."""
-    rows = rows.append_column("block", pa.repeat(block.shard, len(rows)))
-    return rows.append_column("slot", pa.array(np.arange(len(rows), dtype=np.int32)))
+def _scores(number: int, scoring: Scoring, unigrams: Unigrams) -> Parcel:
+    return Parcel.of(number, "scores", scoring.finished(unigrams))
 
 
 def _reply(asked: pa.Table, **answers: pa.Array) -> pa.Table:
     return pa.table({"shard": asked["block"], "slot": asked["slot"], **answers})
 
 
-def _addressed(grams: pa.Table, block: int, placement: Placement) -> pa.Table:
-    return grams.append_column("shard", placement.shards(grams)).append_column("block", pa.repeat(block, len(grams)))
+def _addressed(grams: pa.Table, placement: Placement) -> pa.Table:
+    return grams.append_column("shard", placement.shards(grams))
 
 
-def _reply_in_order(shard: int, asked: pa.Table, **answers: np.ndarray) -> pa.Table:
+def _ordered_replies(home: ArrowRoute, kind: str, shard: int, asked: pa.Table, **found: np.ndarray) -> Iterator[Parcel]:
     """No row needs a number: those between one block and one shard always share a parcel, and keep their order."""
-    return pa.table({"shard": asked["block"], "sender": np.full(len(asked), shard, np.int32), **answers})
+    return home.deal(kind, pa.table({"shard": asked["block"], **found}), sender=shard)
 
 
 def _in_slot_order(replies: pa.Table) -> pa.Table:
     order = np.empty(len(replies), np.int64)
     order[replies["slot"].to_numpy()] = np.arange(len(replies))
-    return replies.drop_columns(["shard", "slot"]).combine_chunks().take(order)
+    return replies.drop_columns("slot").take(order)
 
 
-def _dealt_words(blocks: DataFrame, route: Route, prepare: Callable[[Parcel, pa.Table], pa.Table]) -> DataFrame:
-    def deal(parcel: Parcel) -> Iterator[Parcel]:
-        words = prepare(parcel, parcel.open(1))
-        return route.deal("words", words.append_column("shard", ngrams.word_shards(words["word"], route.shards)))
+def _dealt_words(blocks: DataFrame, route: ArrowRoute, columns: list[str]) -> DataFrame:
+    def deal(block: Parcel) -> Iterator[Parcel]:
+        words = block.open(1).select(columns)
+        words = words.append_column("slot", pa.array(np.arange(len(words), dtype=np.int32)))
+        words = words.append_column("shard", ngrams.word_shards(words["word"], route.shards))
+        return route.deal("words", words, block=block.shard)
 
     return deliver(route, "words", map_parcels(blocks, deal))
 
 
-def _count_words(blocks: DataFrame, route: Route, slice_count: int, path: str) -> DataFrame:
+def _with_word_ids(blocks: DataFrame, ids: DataFrame, home: ArrowRoute) -> DataFrame:
+    """The blocks with each word's id and training count in place of its spelling."""
+
+    def rewrite(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        block = next(parcels)
+        words, codes = ngrams.in_id_order(_in_slot_order(home.stacked(parcels)), block.open(1))
+        yield Parcel.of(number, "block", block.open(0), words, codes)
+
+    texts_and_codes = blocks.withColumn("tables", F.array(F.col("tables")[0], F.col("tables")[2]))
+    return by_shard(home, [texts_and_codes, deliver(home, "ids", ids)], rewrite)
+
+
+def _count_words(blocks: DataFrame, route: ArrowRoute, slice_count: int) -> DataFrame:
+    """The vocabulary, and the `ids` of each block's words, dealt to the blocks."""
+
     def count(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        words = ngrams.numbered_words(ngrams.summed(_tables(parcels), ["word"]), shard, route.shards)
+        # There is a shard per block and a block names a word once, so this is about one block's worth of words.
+        rows = route.stacked(parcels)
+        words, slots = ngrams.merged_words(rows, shard, route.shards)
         yield Parcel.of(shard, "vocabulary", words)
-        yield from _summaries(shard, pa.table({"w0": words["id"], "count": words["count"]}), slice_count)
+        yield from _summaries(shard, pa.table({"w0": words["id"], "count": words["count"]}), 1, slice_count)
+        yield from route.deal("ids", _reply(rows, id=words["id"].take(slots), count=words["count"].take(slots)))
 
-    return store(by_shard(route, [_dealt_words(blocks, route, lambda _, words: words)], count), path)
+    return store(by_shard(route, [_dealt_words(blocks, route, ["word", "count"])], count))
 
 
 def _count_ngrams(
-    blocks: DataFrame, answers: list[DataFrame], model: KatzModel, placement: Placement, slice_count: int, reply: bool
+    blocks: DataFrame, totals: DataFrame | None, model: KatzModel, placement: Placement, slice_count: int, reply: bool
 ) -> DataFrame:
-    """The tables of one order. With `reply`, also the blocks' `totals`: the `answers` that the next order needs."""
+    """The tables of one order. With `reply`, also the `totals` of the blocks' n-grams, which the next order needs."""
     route, order = model.route, placement.order
     shorter = model.levels[-1].placement if model.levels else None
     shorter_discounts = (model.unigrams, *model.levels)[-1].discounts
 
-    def deal(number: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        block = _block(next(parcels))
-        known = stacked(parcels) if shorter else block.words
-        lower = known["count"].to_numpy()[block.reply_rows(shorter, known) if shorter else block.codes]
-        return route.deal("ngrams", _addressed(block.counted_ngrams(order, lower), number, placement))
+    def deal(block: Parcel, grams: pa.Table) -> Iterator[Parcel]:
+        return route.deal("ngrams", _addressed(grams, placement), **({"block": block.shard} if reply else {}))
+
+    def deal_longer(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        block = next(parcels)
+        return deal(block, _block(block).counted_ngrams(shorter, route.stacked(parcels)))
 
     def count(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         # There is a shard per block and common contexts are spread, so this is about one block's worth of rows.
-        rows = stacked(parcels)
+        rows = route.stacked(parcels)
         grams, lower, slots = ngrams.merged_ngrams(rows, order, shorter_discounts)
         yield Parcel.of(shard, "model", grams, lower)
-        yield from _summaries(shard, grams, slice_count)
+        yield Parcel.of(shard, "spread", *ngrams.of_spread_contexts(grams, lower, placement))
+        yield from _summaries(shard, grams, order, slice_count)
         if reply:
-            yield from route.deal("totals", _reply_in_order(shard, rows, count=grams["count"].to_numpy()[slots]))
+            yield from _ordered_replies(route, "totals", shard, rows, count=grams["count"].to_numpy().take(slots))
 
-    answers = [deliver(route, "totals", totals) for totals in answers]
-    return store(by_shard(route, [deliver(route, "ngrams", by_shard(route, [blocks, *answers], deal))], count))
+    if shorter:
+        dealt = by_shard(route, [blocks, deliver(route, "totals", totals)], deal_longer)
+    else:
+        dealt = map_parcels(blocks, lambda block: deal(block, _block(block).counted_bigrams()))
+    return by_shard(route, [deliver(route, "ngrams", dealt)], count)
 
 
-def _summaries(shard: int, grams: pa.Table, slice_count: int) -> Iterator[Parcel]:
+def _summaries(shard: int, grams: pa.Table, order: int, slice_count: int) -> Iterator[Parcel]:
+    common = grams.filter(pc.greater(grams["count"], slice_count))
     yield Parcel.of(shard, "tally", ngrams.tally(grams["count"].to_numpy()))
-    yield Parcel.of(shard, "common", grams.filter(pc.greater(grams["count"], slice_count)))
+    yield Parcel.of(shard, "common", common.cast(ngrams.no_ngrams(order).schema))
+
+
+def _common(counted: DataFrame, order: int) -> list[Row]:
+    """The word ids and count of each n-gram that is spread when it serves as a context."""
+    return to_rows(counted, "common", f"{_id_columns(order)}, count long").collect()
 
 
 def _tally(counted: DataFrame) -> tuple[dict[int, int], int]:
@@ -300,16 +317,15 @@ def _tally(counted: DataFrame) -> tuple[dict[int, int], int]:
     return {count: types for count, types, _ in sums}, sum(tokens for *_, tokens in sums)
 
 
-def _weigh(counted: DataFrame, placement: Placement, path: str) -> Level:
-    """Keep the tables at `path`, and work out what no shard can: the discounts, and the sums of spread contexts."""
-    discounts = ngrams.good_turing(_tally(counted)[0])
-    tables, context = store(of_kind(counted, "model"), path), word_columns(placement.order - 1)
+def _weigh(counted: DataFrame, tables: DataFrame, placement: Placement) -> Level:
+    """Work out what no shard can: the discounts, and the sums of spread contexts."""
+    discounts, context = ngrams.good_turing(_tally(counted)[0]), word_columns(placement.order - 1)
 
     def spread_sums(parcel: Parcel) -> Iterator[Parcel]:
         sums = ngrams.context_sums(parcel.open(0), parcel.open(1), placement.order, discounts)
-        yield Parcel.of(parcel.shard, "sums", sums.filter(placement.slices(sums) > 1))
+        yield Parcel.of(parcel.shard, "sums", sums)
 
     columns = f"{_id_columns(len(context))}, count long, kept double, lower double"
-    parts = to_rows(store(map_parcels(tables, spread_sums)), "sums", columns)
+    parts = to_rows(store(map_parcels(of_kind(counted, "spread"), spread_sums)), "sums", columns)
     sums = parts.groupBy(*context).agg(*[F.sum(name).alias(name) for name in ngrams.SUMS])
-    return Level(tables, placement, discounts, sums.toArrow())
+    return Level(tables, placement, discounts, sums.toArrow().sort_by([(name, "ascending") for name in context]))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tremorlake.llm.arrays import SpanHashes, find, hash_rows, offsets, runs
+from tremorlake.llm.arrays import SpanHashes, by_number, find, hash_rows, offsets, ranges, runs
 
 # Counts up to this one are discounted; higher ones are taken as they are.
 MAX_DISCOUNTED = 5
@@ -18,6 +19,7 @@ SUMS = ("count", "kept", "lower")
 # The ids of the padding before a text, of every unseen word, and of the first real token.
 START, UNKNOWN, _FIRST_ID = 0, 1, 2
 NO_WORDS = pa.schema({"word": pa.string(), "count": pa.int64(), "id": pa.int64()}).empty_table()
+NO_CONTEXTS = pa.schema({"lower": pa.float64()}).empty_table()
 
 
 def word_columns(order: int) -> list[str]:
@@ -45,18 +47,85 @@ def _sort_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def _distinct(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """An example of each distinct row, in sorted order, and each row's *slot*: the number of its example."""
-    keys = _sort_keys(columns)
-    order, slots = np.argsort(keys), np.empty(len(keys), np.int32)
-    starts, sizes = runs(keys[order])
-    slots[order] = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
-    return order[starts], slots
+def _shared_keys(*tables: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """`_sort_keys` for each of several lists of columns, comparable between them."""
+    keys = _sort_keys(map(np.concatenate, zip(*tables, strict=True)))
+    return np.split(keys, offsets([len(columns[0]) for columns in tables])[1:-1])
 
 
-def _by_number(shards: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    numbers = shards.to_numpy()
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.int32 if values.max(initial=0) < 1 << 31 else np.int64, copy=False)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit `keys` in order, and where each stood.
+
+    Plain numbers sort several times faster than positions do, so a key carries its position in its spare bits.
+    Keys too wide for that are mostly a shard's, which come in sorted runs that a stable sort only has to merge.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+        return keys.take(order), order
+    packed, order = keys << bits, np.arange(len(keys))
+    packed |= order
+    packed.sort()
+    np.bitwise_and(packed, (1 << bits) - 1, out=order)
+    packed >>= bits
+    return packed, order
+
+
+def _widths(columns: Sequence[np.ndarray]) -> list[int]:
+    return [int(column.max(initial=0)).bit_length() for column in columns]
+
+
+def _packed(columns: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
+    keys = columns[0].astype(np.int64)
+    for column, width in zip(columns[1:], widths[1:], strict=True):
+        keys <<= width
+        keys |= column
+    return keys
+
+
+def _unpacked(keys: np.ndarray, rows: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    keys, columns = keys.take(rows), []
+    for width in reversed(widths[1:]):
+        columns.insert(0, keys & ((1 << width) - 1))
+        keys >>= width
+    return [keys, *columns]
+
+
+def _distinct(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of columns of ids in sorted order, and each row's *slot*: its number among those."""
+    widths = _widths(columns)
+    if len(columns) > 2 or sum(widths) > 63:
+        heads, head_slots = _distinct(columns[:-1])
+        (head, last), slots = _distinct([head_slots, columns[-1]])
+        return [*(column.take(head) for column in heads), last], slots
+    keys, order = _sorted(_packed(columns, widths))
+    is_new, slots = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
+    slots[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return _unpacked(keys, np.flatnonzero(is_new), widths), slots
+
+
+def _counted(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows of `_distinct` and how often each occurs, which is much less work than their slots."""
+    widths = _widths(columns)
+    if sum(widths) > 63:
+        rows, slots = _distinct(columns)
+        return rows, _narrow(np.bincount(slots))
+    keys = _packed(columns, widths)
+    keys.sort()
+    starts, counts = runs(keys)
+    return _unpacked(keys, starts, widths), _narrow(counts)
+
+
+def _by_slot(values: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
+    """The value of each slot, where all its rows have the same."""
+    found = np.empty(size, values.dtype)
+    found[slots.astype(np.intp)] = values
+    return found
 
 
 def good_turing(types: Mapping[int, int]) -> np.ndarray:
@@ -127,8 +196,24 @@ def encode(rows: pa.Table) -> tuple[pa.Table, pa.Table, pa.Table]:
 
 def in_id_order(words: pa.Table, codes: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Renumber a block's words by their ids. Its n-grams then come out sorted, and so compress far better."""
-    _, rows, code = np.unique(words["id"].to_numpy(), return_index=True, return_inverse=True)
-    return words.take(rows), pa.table({"code": code.astype(np.int32)[codes["code"].to_numpy()]})
+    (ids,), code = _distinct([words["id"].to_numpy()])
+    words = pa.table({"id": _narrow(ids), "count": _by_slot(words["count"].to_numpy(), code, len(ids))})
+    return words, pa.table({"code": code.take(codes["code"].to_numpy())})
+
+
+def _as_ids(words: pa.Table, columns: Sequence[np.ndarray]) -> pa.Table:
+    """Rows of `Block.columns`, as word ids."""
+    ids = _narrow(np.append(START, words["id"].to_numpy()))
+    return pa.table([ids.take(column) for column in columns], names=word_columns(len(columns)))
+
+
+def _reply_rows(grams: pa.Table, placement: Placement, replies: pa.Table) -> np.ndarray:
+    """The row of each of `grams` among the `replies` about them. Every `sender` replies in the order it was asked."""
+    rows, senders = np.empty(len(grams), np.int32), replies["sender"].to_numpy()
+    starts, sizes = runs(senders)
+    by_sender = by_number(senders[starts])
+    rows[by_number(placement.shards(grams).to_numpy())] = ranges(starts[by_sender], sizes[by_sender])
+    return rows
 
 
 @dataclass(frozen=True)
@@ -139,49 +224,85 @@ class Block:
     words: pa.Table
     codes: np.ndarray
 
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets(self.texts["n_tokens"].to_numpy())[:-1])
+    def columns(self, order: int) -> list[np.ndarray]:
+        """The n-gram that ends in each token: one more than each of its codes, or zero before the text."""
+        columns = [self.codes + 1]
+        while len(columns) < order:
+            columns.insert(0, self._previous(columns[0]))
+        return columns
 
     def ngrams(self, order: int) -> pa.Table:
         """The distinct n-grams in order, as word ids."""
-        return self._ngrams(order)[0]
-
-    def counted_ngrams(self, order: int, lower: np.ndarray) -> pa.Table:
-        """`ngrams` with their counts, and with the value that their tokens have in `lower`."""
-        grams, examples, slots = self._ngrams(order)
-        grams = grams.append_column("count", pa.array(np.bincount(slots)))
-        return grams.append_column("lower", pa.array(lower[examples]))
-
-    def reply_rows(self, placement: Placement, replies: pa.Table) -> np.ndarray:
-        """Each token's row among the `replies` about `ngrams`. Every `sender` replies in the order it was asked."""
-        grams, _, slots = self._ngrams(placement.order)
-        rows = np.empty(len(grams), np.int64)
-        rows[_by_number(placement.shards(grams))] = _by_number(replies["sender"])
-        return rows[slots]
-
-    def probabilities(self, unigrams: Unigrams, levels: Iterable[tuple[Placement, np.ndarray, pa.Table]]) -> np.ndarray:
-        """Katz's recursion for every token, from the placement, discounts and replies of each order in turn."""
-        mass, total = unigrams.mass(self.words["count"].to_numpy())[self.codes], unigrams.total
-        for placement, discounts, replies in levels:
-            rows = self.reply_rows(placement, replies)
-            mass *= replies["freed"].to_numpy()[rows]
-            mass /= total - replies["lower"].to_numpy()[rows]
-            mass += _kept(replies["count"].to_numpy(), discounts)[rows]
-            total = replies["total"].to_numpy()[rows]
-        return mass / total
-
-    def _earlier(self, distance: int) -> np.ndarray:
-        """One more than the code of the token so far back, or zero where that is before the text."""
-        lengths = self.texts["n_tokens"].to_numpy()
-        codes, starts = np.roll(self.codes, distance) + 1, offsets(lengths)[:-1]
-        for position in range(distance):
-            codes[starts[lengths > position] + position] = 0
-        return codes
-
-    def _ngrams(self, order: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        columns = [self._earlier(distance) for distance in reversed(range(order))]
-        ids, (examples, slots) = np.append(START, self.words["id"].to_numpy()), _distinct(columns)
-        return pa.table([ids[codes[examples]] for codes in columns], names=word_columns(order)), examples, slots
+        return _as_ids(self.words, _counted(self.columns(order))[0])
+
+    def counted_bigrams(self) -> pa.Table:
+        """`ngrams` of two words with their `count`, and as `lower` that of their last word."""
+        columns, counts = _counted(self.columns(2))
+        grams = _as_ids(self.words, columns).append_column("count", pa.array(counts))
+        return grams.append_column("lower", pa.array(self.words["count"].to_numpy().take(columns[-1] - 1)))
+
+    def counted_ngrams(self, shorter: Placement, replies: pa.Table) -> pa.Table:
+        """The same for the order above `shorter`. `lower` is the count in the `replies` about the shorter n-grams."""
+        columns, slots = _distinct(self.columns(shorter.order))
+        parts = _as_ids(self.words, columns)
+        ids, lower = _ids(parts, shorter.order), replies["count"].to_numpy().take(_reply_rows(parts, shorter, replies))
+        # An n-gram is a pair of shorter ones that overlap: its context, and the one that it backs off to.
+        (context, rest), counts = _counted([self._previous(slots + 1), slots])
+        grams = [*(np.insert(column, 0, START).take(context) for column in ids), ids[-1].take(rest)]
+        return pa.table([*grams, counts, lower.take(rest)], [*word_columns(len(grams)), "count", "lower"])
+
+    def _previous(self, values: np.ndarray) -> np.ndarray:
+        """For each token the value of the one before it, or zero at the start of a text."""
+        values = np.roll(values, 1)
+        values[offsets(self.texts["n_tokens"].to_numpy())[:-1]] = 0
+        return values
+
+
+class Scoring(NamedTuple):
+    """A block on its way down Katz's recursion, from the longest n-grams to single words.
+
+    `texts` has the sums so far. `tokens` has a row for each token whose n-grams were all unseen until now: the row of
+    its `text`, the `Block.columns` of the n-gram to try next, and the `lower` of the context that it backs off from.
+    """
+
+    texts: pa.Table
+    words: pa.Table
+    tokens: pa.Table
+
+    @classmethod
+    def of(cls, block: Block, order: int, unigrams: Unigrams) -> Scoring:
+        counts, lengths = block.words["count"].to_numpy(), block.texts["n_tokens"].to_numpy()
+        texts, codes = block.texts, block.codes.astype(np.intp)
+        for name, values in {"n_known": counts > 0, "add_one_score": np.log10(unigrams.add_one(counts))}.items():
+            texts = texts.append_column(name, pa.array(np.add.reduceat(values.take(codes), offsets(lengths)[:-1])))
+        text = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        tokens = pa.table([text, *block.columns(order), np.zeros(len(text))], ["text", *word_columns(order), "lower"])
+        return cls(texts.append_column("score", pa.repeat(0.0, len(texts))), block.words, tokens)
+
+    def ngrams(self, order: int) -> pa.Table:
+        """The distinct n-grams to try next, in order and as word ids."""
+        return _as_ids(self.words, _counted(_ids(self.tokens, order))[0])
+
+    def backed_off(self, placement: Placement, discounts: np.ndarray, replies: pa.Table) -> Scoring:
+        """Add each token's factor from the `replies` about `ngrams`, and keep the tokens whose n-gram is unseen."""
+        columns, slots = _distinct(_ids(self.tokens, placement.order))
+        rows = _reply_rows(_as_ids(self.words, columns), placement, replies).take(slots).astype(np.intp)
+        count, total, freed, lower = (replies[name].to_numpy() for name in ("count", "total", "freed", "lower"))
+        texts = self._with_factors((_kept(count, discounts) + freed).take(rows), total.take(rows))
+        unseen = np.flatnonzero((count == 0).take(rows))
+        tokens = self.tokens.drop_columns(["w0", "lower"]).rename_columns(["text", *word_columns(placement.order - 1)])
+        return Scoring(texts, self.words, tokens.take(unseen).append_column("lower", pa.array(lower[rows[unseen]])))
+
+    def finished(self, unigrams: Unigrams) -> pa.Table:
+        """The `texts` with their whole scores, once only single words are left."""
+        counts = self.words["count"].to_numpy()[self.tokens["w0"].to_numpy() - 1]
+        return self._with_factors(unigrams.mass(counts), unigrams.total)
+
+    def _with_factors(self, mass: np.ndarray, total: np.ndarray | float) -> pa.Table:
+        """A token's factor is its share of that part of `total` which the words of its longer context don't take."""
+        factors = np.log10(mass / (total - self.tokens["lower"].to_numpy()))
+        scores = self.texts["score"].to_numpy() + np.bincount(self.tokens["text"].to_numpy(), factors, len(self.texts))
+        return self.texts.drop_columns("score").append_column("score", pa.array(scores))
 
 
 @dataclass(frozen=True)
@@ -201,24 +322,36 @@ class Placement:
         by_hash = np.argsort(hashes)
         return cls(order, shards, hashes[by_hash], np.minimum(counts // slice_count + 1, shards)[by_hash])
 
-    def slices(self, contexts: pa.Table) -> np.ndarray:
-        """Over how many shards each row's context is spread."""
-        return self._slices(self._hashes(contexts))
+    def spread_rows(self, contexts: pa.Table) -> np.ndarray:
+        """The rows whose context is spread over several shards."""
+        return self._spread(self._hashes(contexts))[0]
 
     def shards(self, grams: pa.Table) -> pa.Array:
         hashes = self._hashes(grams)
-        slices = self._slices(hashes)
-        spread = np.flatnonzero(slices > 1)
-        hashes[spread] += hash_rows([grams.column(self.order - 1).to_numpy()[spread]]) % slices[spread]
-        return pa.array((hashes % np.uint64(self.shard_count)).astype(np.int32))
+        shards, (rows, slices) = _below(hashes, self.shard_count), self._spread(hashes)
+        steps = _below(hash_rows([grams.column(self.order - 1).to_numpy()[rows]]), slices)
+        shards[rows] = (shards[rows] + steps) % self.shard_count
+        return pa.array(shards)
 
     def _hashes(self, rows: pa.Table) -> np.ndarray:
         return hash_rows(_ids(rows, self.order - 1))
 
-    def _slices(self, hashes: np.ndarray) -> np.ndarray:
-        slices, (rows, which) = np.ones(len(hashes), np.uint64), find(hashes, self.common)
-        slices[rows] = self.spreads[which]
-        return slices
+    def _spread(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of spread contexts, and over how many shards. The last bits of a hash rule out most others."""
+        possible = np.zeros(1 << 16, bool)
+        possible[self.common.astype(np.uint16)] = True
+        candidates = np.flatnonzero(possible.take(hashes.astype(np.uint16)))
+        rows, which = find(hashes[candidates], self.common)
+        slices = self.spreads[which]
+        return candidates[rows[slices > 1]], slices[slices > 1]
+
+
+def _below(hashes: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+    """Hashes scaled evenly to the numbers below `limits`."""
+    scaled = hashes >> np.uint64(32)
+    scaled *= np.asarray(limits, np.uint64)
+    scaled >>= np.uint64(32)
+    return scaled.astype(np.int32)
 
 
 def word_shards(words: pa.ChunkedArray, shards: int) -> pa.Array:
@@ -229,30 +362,26 @@ def word_shards(words: pa.ChunkedArray, shards: int) -> pa.Array:
     return pa.array((hashes % np.uint64(shards)).astype(np.int32))
 
 
-def _aggregated(rows: pa.Table, keys: Sequence[str], functions: Mapping[str, str]) -> pa.Table:
-    grouped = rows.group_by(keys, use_threads=False).aggregate(list(functions.items()))
-    renamed = grouped.rename_columns({f"{name}_{function}": name for name, function in functions.items()})
-    return renamed.select([*keys, *functions])
+def merged_words(rows: pa.Table, shard: int, shards: int) -> tuple[pa.Table, np.ndarray]:
+    """From the blocks' (word, count): the distinct words with their counts and ids, and each row's slot.
 
-
-def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> pa.Table:
-    """Add up `count` by `keys`, one table at a time."""
-    functions, so_far = {"count": "sum"}, []
-    for table in tables:
-        so_far = [_aggregated(pa.concat_tables([*so_far, table.select([*keys, *functions])]), keys, functions)]
-    return so_far[0]
-
-
-def numbered_words(words: pa.Table, shard: int, shards: int) -> pa.Table:
-    """Add ids that no other shard gives out. Frequent words get small ones, which compress well."""
-    words = words.combine_chunks().sort_by([("count", "descending"), ("word", "ascending")])
-    return words.append_column("id", pa.array(_FIRST_ID + shard + shards * np.arange(len(words))))
+    No other shard gives out these ids. Frequent words get small ones, which compress well.
+    """
+    encoded = pc.dictionary_encode(rows["word"].combine_chunks())
+    slots, ids = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    counts = np.bincount(slots, rows["count"].to_numpy()).astype(np.int64)
+    words = pa.table({"word": encoded.dictionary, "count": counts})
+    order = pc.sort_indices(words, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    ids[order] = _FIRST_ID + shard + shards * np.arange(len(words))
+    return words.append_column("id", pa.array(ids)), slots
 
 
 def tally(counts: np.ndarray) -> pa.Table:
     """(count, types, tokens), with all counts that Good-Turing doesn't look at in one row."""
-    rows = pa.table({"count": np.minimum(counts, MAX_DISCOUNTED + 2), "types": np.ones_like(counts), "tokens": counts})
-    return _aggregated(rows, ["count"], {"types": "sum", "tokens": "sum"})
+    types = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
+    tokens = types * np.arange(len(types))
+    tokens[-1] += counts.sum(dtype=np.int64) - tokens.sum()
+    return pa.table({"count": np.arange(len(types)), "types": types, "tokens": tokens})
 
 
 def merged_ngrams(rows: pa.Table, order: int, lower_discounts: np.ndarray) -> tuple[pa.Table, pa.Table, np.ndarray]:
@@ -260,20 +389,32 @@ def merged_ngrams(rows: pa.Table, order: int, lower_discounts: np.ndarray) -> tu
 
     `lower` has a row per context: the discounted counts that its words have after the next shorter context.
     """
-    ids = _ids(rows, order)
-    examples, slots = _distinct(ids)
-    ids, counts = [column[examples] for column in ids], np.bincount(slots, rows["count"].to_numpy()).astype(np.int64)
-    starts, _ = runs(_sort_keys(ids[:-1]))
-    lower = np.add.reduceat(_kept(rows["lower"].to_numpy()[examples], lower_discounts), starts)
-    return pa.table([*ids, counts], schema=no_ngrams(order).schema), pa.table({"lower": lower}), slots
+    ids, slots = _distinct(_ids(rows, order))
+    counts, (starts, _) = np.bincount(slots, rows["count"].to_numpy()), runs(_sort_keys(ids[:-1]))
+    lower = np.add.reduceat(_kept(_by_slot(rows["lower"].to_numpy(), slots, len(counts)), lower_discounts), starts)
+    grams = pa.table([_narrow(column) for column in (*ids, counts)], [*word_columns(order), "count"])
+    return grams, pa.table({"lower": lower}), slots
+
+
+def of_spread_contexts(grams: pa.Table, lower: pa.Table, placement: Placement) -> tuple[pa.Table, pa.Table]:
+    """That part of the tables of `merged_ngrams` whose contexts are spread over several shards."""
+    starts, sizes = runs(_sort_keys(_ids(grams, placement.order - 1)))
+    spread = placement.spread_rows(grams.select(word_columns(placement.order - 1)).take(starts))
+    return grams.take(ranges(starts[spread], sizes[spread])), lower.take(spread)
+
+
+def _sums(grams: pa.Table, lower: pa.Table, starts: np.ndarray, discounts: np.ndarray) -> list[np.ndarray]:
+    counts = grams["count"].to_numpy().astype(np.int64)
+    sums = [np.add.reduceat(values, starts) for values in (counts, _kept(counts, discounts))]
+    return [*sums, lower["lower"].to_numpy()]
 
 
 def context_sums(grams: pa.Table, lower: pa.Table, order: int, discounts: np.ndarray) -> pa.Table:
     """The `SUMS` of each context in the tables of `merged_ngrams`; `kept` is that of the discounted counts."""
-    ids, counts = _ids(grams, order - 1), grams["count"].to_numpy()
+    ids = _ids(grams, order - 1)
     starts, _ = runs(_sort_keys(ids))
-    sums = [np.add.reduceat(values, starts) for values in (counts, _kept(counts, discounts))]
-    return pa.table([*(column[starts] for column in ids), *sums, lower["lower"]], [*word_columns(order - 1), *SUMS])
+    contexts = [column[starts].astype(np.int64) for column in ids]
+    return pa.table([*contexts, *_sums(grams, lower, starts, discounts)], [*word_columns(order - 1), *SUMS])
 
 
 def look_up_words(vocabulary: pa.Table, words: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
@@ -281,22 +422,41 @@ def look_up_words(vocabulary: pa.Table, words: pa.ChunkedArray) -> dict[str, pa.
     return {"id": found["id"].fill_null(UNKNOWN), "count": found["count"].fill_null(0)}
 
 
-def _find_rows(asked: pa.Table, known: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of `asked` whose first `length` words stand in `known`, and their rows there."""
-    both = pa.concat_tables([rows.select(word_columns(length)) for rows in (known, asked)])
-    keys = _sort_keys(column.to_numpy() for column in both.columns)
-    order = np.argsort(keys[: len(known)], kind="stable")
-    rows, places = find(keys[len(known) :], keys[order])
-    return rows, order[places]
+def look_up_ngrams(
+    grams: pa.Table, lower: pa.Table, spread: pa.Table, asked: pa.Table, order: int, discounts: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Per asked n-gram: its `count` and its context's `total`; only if unseen, the context's `freed` and `lower`.
 
+    `grams` and `lower` are from `merged_ngrams`. `spread` has the whole `context_sums` of spread contexts, in order.
+    """
+    starts, counts, context = _located(grams, spread, asked, order)
+    own = zip(_sums(grams, lower, starts, discounts), SUMS, strict=True)
+    count, kept, covered = (np.concatenate([sums, spread[name].to_numpy(), [0]]) for sums, name in own)
+    total, unseen = _narrow(_denominator(count, kept)).take(context), np.flatnonzero(counts == 0)
+    backoff = {"freed": np.zeros(len(asked)), "lower": np.zeros(len(asked))}
+    backoff["freed"][unseen] = total[unseen] - kept[context[unseen]]
+    backoff["lower"][unseen] = covered[context[unseen]]
+    return {"count": counts, "total": total, **backoff}
+
+
+def _located(grams: pa.Table, spread: pa.Table, asked: pa.Table, order: int) -> tuple[np.ndarray, ...]:
+    """Where each context starts in `grams`, and each asked n-gram's count and the number of its context.
 
-def look_up_ngrams(grams: pa.Table, contexts: pa.Table, asked: pa.Table, order: int) -> dict[str, np.ndarray]:
-    """Per asked n-gram: its `count` and its context's `total`; only if unseen, the context's `freed` and `lower`."""
-    counts, (rows, found) = np.zeros(len(asked), np.int64), _find_rows(asked, grams, order)
-    counts[rows] = grams["count"].to_numpy()[found]
-    count, kept, lower = (np.append(contexts[name].to_numpy(), 0) for name in SUMS)
-    context, (rows, found) = np.full(len(asked), len(contexts)), _find_rows(asked, contexts, order - 1)
+    The contexts of `grams` come first, then those of `spread`, and last one that stands for all unseen ones.
+    """
+    own, common, wanted = _shared_keys(*(_ids(rows, order - 1) for rows in (grams, spread, asked)))
+    # A search for sorted values stays within the processor's cache, which makes it many times faster.
+    (starts, sizes), (wanted, places) = runs(own), _sorted(wanted)
+    context, (rows, found) = np.full(len(asked), len(starts) + len(spread), np.int32), find(wanted, own[starts])
     context[rows] = found
-    total, unseen = _denominator(count, kept), counts == 0
-    backoff = {"freed": (total - kept)[context] * unseen, "lower": lower[context] * unseen}
-    return {"count": counts, "total": total[context], **backoff}
+    known, keys = _shared_keys(
+        [np.repeat(np.arange(len(starts), dtype=np.int32), sizes), _ids(grams, order)[-1]],
+        [context, _ids(asked, order)[-1].take(places)],
+    )
+    stored, (rows, found) = grams["count"].to_numpy(), find(keys, known)
+    counts, contexts = np.zeros(len(asked), stored.dtype), np.empty_like(context)
+    counts[places[rows]] = stored[found]
+    rows, found = find(wanted, common)
+    context[rows] = len(starts) + found
+    contexts[places] = context
+    return starts, counts, contexts

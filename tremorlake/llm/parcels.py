@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import gathered, runs
+from tremorlake.llm.arrays import by_number, gathered, runs
 from tremorlake.operators.joins import union_all
 from tremorlake.scratch import scratch_folder
 from tremorlake.session import default_settings, shuffle_partitions
@@ -28,10 +29,11 @@ FAN_OUT = 256
 _ARROW_PARCELS = pa.schema({"shard": pa.int64(), "kind": pa.string(), "tables": pa.list_(pa.binary())})
 _BATCH_BYTES = 4 << 20
 _RELAY_BYTES = 48 << 20
+_POOLED_ROWS = 1 << 21
 
 
 class Parcel(NamedTuple):
-    """Some small tables, each as Parquet bytes. `kind` tells the receiver what they are."""
+    """Some small tables, each as Parquet bytes unless an `ArrowRoute` dealt them. `kind` tells what they are."""
 
     shard: int
     kind: str
@@ -70,10 +72,6 @@ def _ascends(values: np.ndarray) -> bool:
     return bool((values[1:] >= values[:-1]).all())
 
 
-def stacked(parcels: Iterable[Parcel]) -> pa.Table:
-    return pa.concat_tables([parcel.open() for parcel in parcels])
-
-
 def _as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     for some in gathered(parcels, _BATCH_BYTES, lambda parcel: sum(map(len, parcel.tables))):
         yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema=_ARROW_PARCELS)
@@ -131,25 +129,111 @@ class Route:
 
     def deal(self, kind: str, rows: pa.Table, hop: int = 1) -> Iterator[Parcel]:
         """Pack `rows` for the destinations in their column `shard`."""
-        stops = rows["shard"].to_numpy()
-        if self.fan_out**hop < self.shards:
-            stops = stops % self.fan_out**hop
-        order = np.argsort(stops.astype(np.min_scalar_type(stops.max(initial=0))), kind="stable")
+        stops = self._stops(rows, hop)
+        order = by_number(stops)
         rows = rows.combine_chunks()
         for start, size in zip(*runs(stops[order]), strict=True):
             yield Parcel.of(stops[order[start]], kind, rows.take(order[start : start + size]))
 
+    def pooled(self, parcels: Iterable[Parcel]) -> Iterator[pa.Table]:
+        """The contents of any number of dealt parcels, a bounded amount at a time."""
+        return map(pa.concat_tables, gathered(map(Parcel.open, parcels), _RELAY_BYTES, lambda table: table.nbytes))
+
+    def ends_at(self, hop: int) -> bool:
+        return self.fan_out**hop >= self.shards
+
+    def _stops(self, rows: pa.Table, hop: int) -> np.ndarray:
+        shards = rows["shard"].to_numpy()
+        return shards if self.ends_at(hop) else shards % self.fan_out**hop
+
+
+class ArrowRoute(Route):
+    """A route for narrow rows, whose parcels are too small to repay the making of a Parquet file.
+
+    They travel as compressed Arrow streams, and arrive without the column `shard`. Integers must not be null;
+    they arrive signed, with 32 bits where that is enough and otherwise with 64. No column's name may have a dot.
+    """
+
+    def deal(self, kind: str, rows: pa.Table, hop: int = 1, **constants: int) -> Iterator[Parcel]:
+        """`constants` become further columns, with one value in all rows."""
+        stops = self._stops(rows, hop)
+        rows = (rows.drop_columns("shard") if self.ends_at(hop) else rows).combine_chunks()
+        if not _is_grouped(stops, self.fan_out):
+            stops = stops.astype(np.min_scalar_type(stops.max()))
+            order = by_number(stops)
+            rows, stops = pc.take(rows, order, boundscheck=False), stops.take(order)
+        for name, value in constants.items():
+            rows = rows.append_column(name, pa.array(np.full(len(stops), value, np.min_scalar_type(value))))
+        rows, options = _split_bytes(rows), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for start, size in zip(*runs(stops), strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+                stream.write_table(rows.slice(start, size))
+            yield Parcel(int(stops[start]), kind, [sink.getvalue().to_pybytes()])
+
+    def pooled(self, parcels: Iterable[Parcel]) -> Iterator[pa.Table]:
+        return map(_join_bytes, gathered(_streams(parcels), _POOLED_ROWS))
+
+    def stacked(self, parcels: Iterable[Parcel]) -> pa.Table:
+        """The contents of one or more dealt parcels."""
+        return _join_bytes(_streams(parcels))
+
+
+def _is_grouped(stops: np.ndarray, most: int) -> bool:
+    """Whether equal numbers stand together, in `most` groups or fewer. Those of replies usually do."""
+    changes = stops[1:] != stops[:-1]
+    if np.count_nonzero(changes) >= most:
+        return False
+    groups = np.append(stops[:1], stops[1:][changes])
+    return len(np.unique(groups)) == len(groups)
+
+
+def _streams(parcels: Iterable[Parcel]) -> Iterator[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return (pa.ipc.open_stream(parcel.tables[0], options=options).read_all() for parcel in parcels)
+
+
+def _split_bytes(rows: pa.Table) -> pa.Table:
+    """Each integer column as a column `name.place` for every byte in use, since these compress far better apart."""
+    columns = {}
+    for name, column in zip(rows.column_names, rows.columns, strict=True):
+        if pa.types.is_integer(column.type):
+            values = column.to_numpy()
+            used = int(np.bitwise_or.reduce(values)) % (1 << 64) | 1
+            for place in range((used.bit_length() + 7) // 8):
+                columns[f"{name}.{place}"] = (values >> 8 * place).astype(np.uint8)
+        else:
+            columns[name] = column
+    return pa.table(columns)
+
+
+def _join_bytes(tables: Iterable[pa.Table]) -> pa.Table:
+    """Undo `_split_bytes` for several tables at once. A byte that one of them lacks is zero."""
+    rows, columns = pa.concat_tables(tables, promote_options="default"), {}
+    for name in dict.fromkeys(name.partition(".")[0] for name in rows.column_names):
+        if width := sum(other.startswith(f"{name}.") for other in rows.column_names):
+            places = (rows[f"{name}.{place}"] for place in reversed(range(width)))
+            highest, *others = ((some.fill_null(0) if some.null_count else some).to_numpy() for some in places)
+            bits = int(highest.max()).bit_length() + 8 * len(others)
+            columns[name] = highest.astype(np.int32 if bits < 32 else np.int64)
+            for other in others:
+                columns[name] <<= 8
+                columns[name] |= other
+        else:
+            columns[name] = rows[name]
+    return pa.table(columns)
+
 
 def deliver(route: Route, kind: str, dealt: DataFrame, hop: int = 1) -> DataFrame:
     """Pass the parcels made by `route.deal` on until each holds the rows of one shard. Other kinds ride along."""
-    if route.fan_out**hop >= route.shards:
+    if route.ends_at(hop):
         return dealt
 
     def relay(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         for is_dealt, some in groupby(parcels, lambda parcel: parcel.kind == kind):
             if is_dealt:
-                for tables in gathered(map(Parcel.open, some), _RELAY_BYTES, lambda table: table.nbytes):
-                    yield from route.deal(kind, pa.concat_tables(tables), hop + 1)
+                for rows in route.pooled(some):
+                    yield from route.deal(kind, rows, hop + 1)
             else:
                 yield from some
 
